@@ -1,0 +1,47 @@
+"""Incremental ingest: each run processes the raw click files that no earlier run has seen.
+
+Files are remembered by name in a stream checkpoint, so one that reaches an old folder late is still picked up.
+"""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
+
+from tillhouse import storage
+from tillhouse.datasets import CLICKS
+from tillhouse.lake import Lake
+from tillhouse.operators.columns import union_all
+from tillhouse.operators.parsing import parse_json_lines
+from tillhouse.sources.raw_files import click_folders, stream_lines
+from tillhouse.streaming import validation
+from tillhouse.streaming.control import CATCH_UP, Pace, run_to_end
+
+FEED = CLICKS.stored_as("clickstream_incremental")
+_ORIGIN = {"file_path": StringType(), "run_no": IntegerType()}
+
+
+def run(spark: SparkSession, lake: Lake, run_no: int, folders: str | None = None, pace: Pace = CATCH_UP) -> None:
+    """Process the unseen files below ``folders``, by default the raw zone's hour folders.
+
+    Every stored row notes its file and ``run_no``. A batch that a stopped run left unfinished is redone first.
+    """
+    folders, draining = folders or click_folders(lake.raw), replace(pace, drain=True)
+    if not storage.matches_anything(spark, folders):
+        return
+    parsed = parse_json_lines(stream_lines(spark, folders, draining), CLICKS).withColumn("run_no", F.lit(run_no))
+    run_to_end(validation.start(parsed.select(*CLICKS.columns, "landed_at", *_ORIGIN), lake, draining, FEED))
+
+
+def processed_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """For each file, the run that processed it and its valid and invalid rows, counted from what was stored."""
+    valid = validation.read_valid(spark, lake, FEED, **_ORIGIN).select(*_ORIGIN)
+    rejects = validation.read_rejects(spark, lake, FEED, **_ORIGIN).select(*_ORIGIN, "copies")
+    return (
+        union_all([valid, rejects])
+        .groupBy(*_ORIGIN)
+        .agg(F.count_if(F.isnull("copies")).alias("valid_count"), F.zeroifnull(F.sum("copies")).alias("invalid_rows"))
+    )
