@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ def fit(habits: DataFrame, segments: int = 5, seed: int = 0) -> SegmentModel:
     if None in means:
         return SegmentModel(origin, origin, [origin])
     scales = [1 / spread if spread > _NO_SPREAD else 0.0 for spread in spreads]
-    points = habits.select(F.array(*_point(means, scales)).alias("features"))
+    points = habits.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
     centres = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).clusterCenters()
     by_revenue = sorted(centres, key=lambda centre: centre[_HABITS.index("revenue")])
     return SegmentModel(means, scales, [centre.tolist() for centre in by_revenue])
