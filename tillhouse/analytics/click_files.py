@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKS
-from tillhouse.functions.json_fields import tagged_document, top_level_kinds
+from tillhouse.functions.json_fields import outline, tagged_document, top_level_kinds
 from tillhouse.functions.times import midnight
 from tillhouse.operators.columns import with_costly_column
 from tillhouse.operators.parsing import parse_json_lines
@@ -28,12 +28,12 @@ def hour_folders(lines: DataFrame, day: date) -> DataFrame:
 
     Paths are relative to the raw zone. The day's folder is pushed into the scan, so no other line is parsed.
     """
-    parts = F.split("file_path", "/")
-    of_day = lines.filter(F.col("file_path").startswith(f"{day:%Y/%m/%d}/") & (F.size(parts) == 5))
+    path, day_folder = F.col("file_path"), f"{day:%Y/%m/%d}/"
+    of_day = lines.filter(path.startswith(day_folder) & path.rlike(rf"\A{day_folder}[^/]+/[^/]+\z"))
     valid = is_valid(CLICKS)
     return (
         parse_json_lines(of_day, CLICKS)
-        .groupBy(F.get(parts, 3).alias("hour_folder"))
+        .groupBy(F.split_part(path, F.lit("/"), F.lit(4)).alias("hour_folder"))
         .agg(
             F.count_distinct("file_path").alias("file_count"),
             F.count("*").alias("row_count"),
@@ -44,12 +44,18 @@ def hour_folders(lines: DataFrame, day: date) -> DataFrame:
 
 
 def key_drift(lines: DataFrame) -> DataFrame:
-    """The top-level keys and kinds of value that senders use, when they were seen and whether they are declared."""
-    documents = with_costly_column(lines, "document", tagged_document(F.col("line_text")))
-    keys = documents.select("landed_at", F.inline(top_level_kinds(F.col("document"))))
+    """The top-level keys and kinds of value that senders use, when they were seen and whether they are declared.
+
+    Most lines differ only in their string values, so they are counted by outline and each outline is parsed once.
+    """
+    outlines = lines.groupBy(outline(F.col("line_text")).alias("outline")).agg(
+        F.count("*").alias("line_count"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
+    )
+    documents = with_costly_column(outlines, "document", tagged_document(F.col("outline")))
+    keys = documents.select("*", F.inline(top_level_kinds(F.col("document"))))
     return keys.groupBy("key_name", "value_kind").agg(
-        F.count("*").alias("line_count"),
-        F.min("landed_at").alias("first_seen"),
-        F.max("landed_at").alias("last_seen"),
+        F.sum("line_count").alias("line_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
         F.col("key_name").isin(CLICKS.columns).alias("declared"),
     )

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import summed, takings
+from tillhouse.analytics.revenue import takings
 from tillhouse.datasets import ADD_TO_CART
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import parse_date, utc_date, week_start
 from tillhouse.operators.running import value_ranks
 from tillhouse.operators.versions import current_users

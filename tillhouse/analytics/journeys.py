@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import summed, takings
+from tillhouse.analytics.revenue import takings
 from tillhouse.datasets import ADD_TO_CART, PAGE_VIEW, PURCHASE
+from tillhouse.functions.aggregates import sum_if, summed
 from tillhouse.functions.times import DAY, HOUR, shifted, time_slice, utc_date
 from tillhouse.functions.values import holds, page_path
 from tillhouse.operators.graphs import propagate
@@ -73,7 +74,7 @@ def purchase_reach(timed_clicks: DataFrame, max_moves: int = 20, gap: timedelta
     moves = _moves(timed_clicks, ["page_path", "action"], gap).filter(~holds(F.col("action") == PURCHASE))
     succeeds = holds(F.col("next.action") == PURCHASE)
     to_path = F.when(~succeeds, F.col("next.page_path")).alias("to_path")
-    successes = F.sum(F.when(succeeds, F.col("move_count")).otherwise(0)).alias("successes")
+    successes = sum_if(succeeds, "move_count").alias("successes")
     counts = checkpointed(moves.groupBy("page_path", to_path).agg(F.sum("move_count").alias("moves"), successes))
     pages = checkpointed(counts.groupBy("page_path").agg(F.sum("moves").alias("move_count"), *summed("successes")))
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.analytics.revenue import summed, takings
+from tillhouse.analytics.revenue import takings
 from tillhouse.datasets import CLICKS, USERS, Dataset
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import run_day
 from tillhouse.functions.values import digit_shape, holds
 from tillhouse.operators.columns import union_all

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKS
+from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import floor_div, parse_instant, utc_date, utc_hour
 from tillhouse.operators.columns import with_costly_column
 from tillhouse.operators.lookahead import sums_ahead
@@ -45,7 +46,7 @@ def active_users(timed_clicks: DataFrame) -> DataFrame:
     counted = {name: F.col("age") < days for name, days in _ACTIVE_PERIODS.items()}
     counted["new_users"] = counted["daily_users"] & F.col("is_first")
     days = spread.groupBy(F.date_add("day", "age").alias("activity_date")).agg(
-        *(F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name) for name, condition in counted.items())
+        *(sum_if(condition, "count").alias(name) for name, condition in counted.items())
     )
     return days.filter(F.col("daily_users") > 0)
 
@@ -80,5 +81,5 @@ def arrival_lag(timed_clicks: DataFrame) -> DataFrame:
         exact_percentile("lag", 99).alias("lag_p99"),
         F.max("lag").alias("lag_max"),
         F.max("earlier").alias("earlier_day_clicks"),
-        F.sum(F.when(F.col("lag") < 0, F.col("copies")).otherwise(0)).alias("future_clicks"),
+        sum_if(F.col("lag") < 0, "copies").alias("future_clicks"),
     )

@@ -16,6 +16,7 @@ _NUMBER_PATTERNS = {
     IntegerType(): r"\A[+-]?\d+\z",
     DoubleType(): r"\A(?:NaN|[+-]?(?:Infinity|(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?))\z",
 }
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 # Spark fails the job on a line with more fields than its limit, which is only 20,480 by default.
 _MAX_FIELDS = 1_000_000
 
@@ -51,6 +52,12 @@ def declared_columns(declared: StructType) -> list[Column]:
     return [_convert(field).alias(field.name) for field in declared]
 
 
+def field_count(line: Column) -> Column:
+    """The number of comma-separated fields in ``line``. A comma inside a quoted field separates nothing."""
+    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","))) + 1
+
+
 def _convert(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():

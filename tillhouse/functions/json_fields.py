@@ -11,10 +11,21 @@ from tillhouse.functions.values import has_content
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CORRUPT = "_corrupt_record"
+# Text without single quotes and control characters, which json_tuple would accept where JSON does not.
+_PLAIN_TEXT = r"\A[^'\x00-\x1f]*+\z"
 
 # Every stream record opens with this text. Inside a value the quotes would be escaped, so it marks nothing else.
 _BEFORE_RECORD = r'(?=\{"event_id")'
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_CONTENT = r'[^"\\\x00-\x1f]*+'
+
+
+def quick_fields(text: Column, keys: Sequence[str]) -> Column:
+    """A generator of one column per key that reads ordinary lines several times faster than :func:`leading_object`.
+
+    It gives only nulls for text that it cannot vouch for, which is then a case for :func:`leading_object`.
+    """
+    return F.json_tuple(F.when(text.rlike(_PLAIN_TEXT), text), *keys).alias(*keys)
 
 
 def leading_object(text: Column, keys: Sequence[str]) -> Column:
@@ -33,6 +44,11 @@ def split_records(text: Column) -> Column:
     return F.filter(F.split(text, _BEFORE_RECORD), has_content)
 
 
+def outline(text: Column) -> Column:
+    """``text`` with its plain string values emptied, which changes neither its keys, its kinds nor its validity."""
+    return F.regexp_replace(text, rf'("){_PLAIN_CONTENT}("[,}}])|("{_STRING_CONTENT}")', "$1$2$3")
+
+
 def tagged_document(text: Column) -> Column:
     """``text`` parsed without a schema, in the form that :func:`top_level_kinds` reads.
 
@@ -40,7 +56,7 @@ def tagged_document(text: Column) -> Column:
     string is tagged with a leading ``s``, and the text is parsed as the first element of an array that ends
     with an untagged marker, which the text therefore cannot imitate.
     """
-    tagged = F.regexp_replace(text, _STRING_LITERAL, '"s$1"')
+    tagged = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
     return F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)
 
 

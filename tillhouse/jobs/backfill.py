@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.datasets import DATASETS, Dataset
+from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import DAY, midnight, run_day
 from tillhouse.jobs.raw_to_processed import SUMMARY_FOLDER, SUMMARY_SCHEMA, Counts
 from tillhouse.lake import Lake, day_folder
@@ -76,9 +77,9 @@ def _process(landed: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     is_reject = F.col("reject").isNotNull()
     write_by_run_date(groups.filter(is_reject).select("reject.*", "run_date"), lake.error_path(dataset), CSV)
     return groups.groupBy("run_date", F.lit(dataset.name).alias("dataset")).agg(
-        F.sum(F.when(is_reject, 0).otherwise(F.col("count"))).alias("valid_count"),
+        sum_if(~is_reject, "count").alias("valid_count"),
         F.count("reject").alias("invalid_count"),
-        F.sum(F.when(is_reject, F.col("count")).otherwise(0)).alias("invalid_rows"),
+        sum_if(is_reject, "count").alias("invalid_rows"),
     )
 
 

@@ -16,9 +16,11 @@ from tillhouse.datasets import CLICKS
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.parsing import parse_json_lines
-from tillhouse.sources.raw_files import click_folders, stream_lines
+from tillhouse.pace import CATCH_UP, Pace
+from tillhouse.sources.raw_files import stream_lines
+from tillhouse.sources.raw_zone import hour_folders
 from tillhouse.streaming import validation
-from tillhouse.streaming.control import CATCH_UP, Pace, run_to_end
+from tillhouse.streaming.control import run_to_end
 
 FEED = CLICKS.stored_as("clickstream_incremental")
 _ORIGIN = {"file_path": StringType(), "run_no": IntegerType()}
@@ -29,7 +31,7 @@ def run(spark: SparkSession, lake: Lake, run_no: int, folders: str | None = None
 
     Every stored row notes its file and ``run_no``. A batch that a stopped run left unfinished is redone first.
     """
-    folders, draining = folders or click_folders(lake.raw), replace(pace, drain=True)
+    folders, draining = folders or hour_folders(lake.raw), replace(pace, drain=True)
     if not storage.matches_anything(spark, folders):
         return
     parsed = parse_json_lines(stream_lines(spark, folders, draining), CLICKS).withColumn("run_no", F.lit(run_no))

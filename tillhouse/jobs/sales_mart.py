@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.revenue import summed
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import utc_date
 from tillhouse.lake import Lake
 from tillhouse.runtime import cached

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import HOUR, floor_div, micros, midnight, time_slice
 
 _WEEK_HOURS = 168
@@ -85,7 +86,7 @@ def _with_day_volumes(hours: DataFrame) -> DataFrame:
 
 def _with_hour_shares(hours: DataFrame) -> DataFrame:
     """Add ``hour_share``: the hour's part of its weekday's clicks, drawn toward its part of all days' clicks."""
-    usual = F.sum(F.when(F.col("day_level") <= _BURST_FACTOR * F.col("week_level"), F.col("seen")).otherwise(0))
+    usual = sum_if(F.col("day_level") <= _BURST_FACTOR * F.col("week_level"), "seen")
     common_share = F.try_divide(_per(usual, "hour_of_day"), _per(usual))
     own_clicks = _per(usual, "weekday", "hour_of_day")
     return hours.withColumn(

@@ -88,14 +88,19 @@ def fit(activity: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) ->
     return PropensityModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
-def run(timed_clicks: DataFrame, timed_sales: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
-    """Fit and store the model, then score every visitor with it. ``bought`` is what came true, for evaluation."""
-    spark, activity = timed_clicks.sparkSession, checkpointed(daily_activity(timed_clicks, timed_sales))
-    fit(activity, cutoff).save(spark, lake)
-    probability = PropensityModel.load(spark, lake).probability().alias("probability")
+def score(activity: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
+    """Each visitor's ``probability`` by the stored model. ``bought`` is what has come true so far, for evaluation."""
+    probability = PropensityModel.load(activity.sparkSession, lake).probability().alias("probability")
     return visitors_at(activity, cutoff).select("user_id", "past_clicks", "bought", probability)
 
 
+def run(timed_clicks: DataFrame, timed_sales: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
+    """Fit and store the model, then score every visitor with it."""
+    activity = checkpointed(daily_activity(timed_clicks, timed_sales))
+    fit(activity, cutoff).save(activity.sparkSession, lake)
+    return score(activity, lake, cutoff)
+
+
 def _features() -> dict[str, Column]:
     logarithms = {name: F.log1p(name) for name in ("clicks", "carts", "purchases", "active_days", "buying_days")}
     # The added clicks pull the shares of barely known visitors toward zero.

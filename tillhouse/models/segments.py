@@ -64,11 +64,16 @@ def fit(habits: DataFrame, segments: int = 5, seed: int = 0) -> SegmentModel:
     return SegmentModel(means, scales, [centre.tolist() for centre in by_revenue])
 
 
+def score(habits: DataFrame, lake: Lake) -> DataFrame:
+    """Assign buyers, new ones included, to the segments of the stored model."""
+    return SegmentModel.load(habits.sparkSession, lake).assign(habits)
+
+
 def run(sales: DataFrame, lake: Lake) -> DataFrame:
     """Learn the segments, store the model and return every buyer's habits and segment."""
-    spark, habits = sales.sparkSession, checkpointed(buying_habits(sales))
-    fit(habits).save(spark, lake)
-    return SegmentModel.load(spark, lake).assign(habits)
+    habits = checkpointed(buying_habits(sales))
+    fit(habits).save(habits.sparkSession, lake)
+    return score(habits, lake)
 
 
 def _point(means: Sequence[float], scales: Sequence[float]) -> list[Column]:

@@ -22,7 +22,8 @@ def propagate(edges: DataFrame, start: DataFrame, base: DataFrame, steps: int) -
     for step in range(steps):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             values = checkpointed(values)
-        reached = salting.join(edges, values.withColumnRenamed("node", "source"), "source")
+        # A hash join lets the steps share one shuffle of the edges without sorting them each time.
+        reached = salting.join(edges, values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
         inflow = reached.select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
         values = base.unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
     return values

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKS, Dataset
 from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect, declared_columns
-from tillhouse.functions.json_fields import is_damaged, leading_object, split_records
+from tillhouse.functions.json_fields import is_damaged, leading_object, quick_fields, split_records
 from tillhouse.functions.values import has_content
 from tillhouse.operators.columns import with_costly_column
 
@@ -68,7 +68,10 @@ def parse_delivery_files(files: DataFrame) -> DataFrame:
 
 
 def _with_json_fields(rows: DataFrame, text_column: str, keys: Sequence[str]) -> DataFrame:
-    parsed = with_costly_column(rows, "_object", leading_object(F.col(text_column), keys))
-    damaged = is_damaged(F.col("_object"))
-    fields = {key: F.when(~damaged, F.col("_object")[key]) for key in keys}
+    """Add ``keys`` and ``damaged``. Only the rare text in which the quick parser finds nothing meets the strict one."""
+    text, unsettled, strict = F.col(text_column), F.coalesce(*keys).isNull(), F.col("_object")
+    skimmed = rows.select("*", quick_fields(text, keys))
+    parsed = with_costly_column(skimmed, "_object", F.when(unsettled, leading_object(text, keys)))
+    damaged = unsettled & is_damaged(strict)
+    fields = {key: F.when(~damaged, F.coalesce(key, strict[key])) for key in keys}
     return parsed.withColumns({**fields, "damaged": damaged}).drop("_object")

@@ -56,9 +56,8 @@ def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: da
 def processed_to_relational_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load two mornings in a row into the database, the later replacing the earlier, and describe its tables."""
     landing, lake, database = Landing(spark, data_dir), Lake.scratch(spark), Database.for_session(spark)
-    days = (run_date - DAY, run_date)
-    in_parallel(spark, lambda each: store_landed(backfill.landed_for(landing.raw(each), days), each, lake), DATASETS)
-    for day in days:
+    in_parallel(spark, lambda dataset: store_landed(landing.raw(dataset), dataset, lake), DATASETS)
+    for day in (run_date - DAY, run_date):
         processed_to_relational.run(spark, lake, database, day, now=midnight(day) + _LOAD_TIME)
     return processed_to_relational.loaded_tables(spark, database)
 
@@ -104,6 +103,13 @@ def glued_json_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_delivery_files(Landing(spark, data_dir).delivery_files())
 
 
+def delivery_files_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Take the events of the delivered files through validation and return the stored, typed clicks."""
+    events, lake = parsing.parse_delivery_files(Landing(spark, data_dir).delivery_files()), Lake.scratch(spark)
+    raw_to_processed.process_dataset(events.select(*CLICKS.columns), CLICKS, lake, run_date)
+    return read_day(spark, lake, CLICKS, run_date)
+
+
 def producer_event_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream record as a typed click, whichever kind of sender it came from, and whether it is valid."""
     return parsing.parse_payloads(Landing(spark, data_dir).stream_records()).select(

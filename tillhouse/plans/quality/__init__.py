@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import click_files, quality
-from tillhouse.datasets import CLICKS, USERS
+from tillhouse.analytics import click_files, csv_files, quality
+from tillhouse.datasets import CLICKS, TRANSACTIONS, USERS
+from tillhouse.operators.columns import union_all
 from tillhouse.sources.landing import Landing
 
 
@@ -34,6 +35,12 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_files.key_drift(Landing(spark, data_dir).lines(CLICKS))
 
 
+def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV upload, the lines that the reader silently pads, cuts or skips."""
+    landing = Landing(spark, data_dir)
+    return union_all(csv_files.line_shapes(landing.lines(dataset), dataset) for dataset in (USERS, TRANSACTIONS))
+
+
 def event_id_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each repeated event id, whether it marks redeliveries or different clicks."""
     return quality.event_id_reuse(Landing(spark, data_dir).clicks_as_sent())

@@ -14,6 +14,12 @@ def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.by_country(landing.sales(), landing.users())
 
 
+def revenue_by_country_and_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the buyer's country with the currencies kept apart, highest first."""
+    landing = Landing(spark, data_dir)
+    return revenue.by_country(landing.sales(), landing.users(), per_currency=True)
+
+
 def revenue_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the country report loses to unknown users and multiplies for repeated ones."""
     landing = Landing(spark, data_dir)

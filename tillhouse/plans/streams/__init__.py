@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import CLICKS
 from tillhouse.jobs import end_to_end
 from tillhouse.lake import Lake
+from tillhouse.pace import CATCH_UP
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import (
     abandoned_carts,
@@ -20,7 +21,7 @@ from tillhouse.streaming import (
     sessions,
     validation,
 )
-from tillhouse.streaming.control import CATCH_UP, run_to_end
+from tillhouse.streaming.control import run_to_end
 
 
 def click_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import journeys, sketches, traffic
+from tillhouse.analytics import journeys, shards, sketches, traffic
 from tillhouse.jobs import curated
 from tillhouse.lake import Lake
 from tillhouse.models import forecast
@@ -70,6 +70,11 @@ def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_users(Landing(spark, data_dir).clicks())
 
 
+def stream_shard_load(spark: SparkSession, data_dir: str, shard_count: int = 4) -> DataFrame:
+    """How evenly the stream's records, keyed by user, would spread over ``shard_count`` shards."""
+    return shards.shard_load(Landing(spark, data_dir).stream_records(), shard_count)
+
+
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
     """Forecast and actual clicks per action for each hour of the week from the cutoff."""
     return forecast.next_week(Landing(spark, data_dir).timed_clicks(), cutoff)

@@ -6,19 +6,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default, this type has column statistics, so filters on a time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line behind every expression takes longer than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies.
 
     No result depends on these settings: the library works in any session, whatever its time zone.
     """
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    builder = SparkSession.builder.appName("tillhouse").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session on ``cores`` threads of this machine, with Spark's cluster-sized defaults scaled down."""
+    one_machine = {
+        "spark.sql.shuffle.partitions": str(cores),
+        # Listing local folders is quicker than starting a job to list them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+        # Every stream runs in a copy of the session, which may then reuse the code compiled for the others.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
+    return build_session(f"local[{cores}]", {**one_machine, **(settings or {})})

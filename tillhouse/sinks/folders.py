@@ -7,11 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.runtime import estimated_bytes
 from tillhouse.sources.folders import PARQUET, FileFormat, read_folder
 
+_SMALL_WRITE_BYTES = 16 * 2**20
+
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together to avoid small files. Spark splits a large partition over many tasks."""
+    """Bring each partition's rows together to avoid small files. Spark splits a large partition over many tasks.
+
+    A small write spends its time opening files, so it is dealt out to all cores; Spark would give it to one.
+    """
+    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 

@@ -21,7 +21,7 @@ from tillhouse.datasets import (
 )
 from tillhouse.operators.parsing import parse_lines
 from tillhouse.operators.validation import processed_rows, sales_only, timed_rows, valid_rows
-from tillhouse.streaming.control import Pace
+from tillhouse.pace import Pace
 
 
 @dataclass(frozen=True)

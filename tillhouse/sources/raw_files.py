@@ -1,25 +1,17 @@
-"""The raw zone as text files.
-
-CSV uploads lie anywhere below ``users/`` and ``transactions/``; click files lie in ``yyyy/MM/dd/HH/``.
-"""
+"""Reading raw text files: CSV uploads, JSON lines, delivered files and landed stream records."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tillhouse.datasets import Dataset
+from tillhouse.datasets import STREAM_RECORDS_SCHEMA, Dataset, schema_of
 from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect, declared_columns
 from tillhouse.operators.parsing import parse_json_lines
+from tillhouse.pace import Pace
 from tillhouse.runtime import checkpointed
-from tillhouse.streaming.control import Pace
-
-
-def click_folders(raw_zone: str, day: date | None = None) -> str:
-    """The glob that matches the hour folders of one raw day, or of every day."""
-    return f"{raw_zone}/{day:%Y/%m/%d}/*" if day else f"{raw_zone}/[0-9][0-9][0-9][0-9]/*/*/*"
+from tillhouse.sources.folders import EXACT_TIMES
 
 
 def read_csv(spark: SparkSession, path: str, dataset: Dataset, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
@@ -30,26 +22,27 @@ def read_csv(spark: SparkSession, path: str, dataset: Dataset, dialect: CsvDiale
 
 def read_json_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """The declared columns of the JSON-lines files at or below ``path``; a damaged line is a row of nulls."""
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
     return parse_json_lines(lines, dataset).select(*dataset.columns)
 
 
-def read_dataset(
-    spark: SparkSession,
-    raw_zone: str,
-    dataset: Dataset,
-    raw_day: date | None = None,
-    dialect: CsvDialect = COMMA_SEPARATED,
-) -> DataFrame:
-    """A dataset's raw files. With ``raw_day``, only that day's click folders are listed and read."""
-    if dataset.csv_folder:
-        return read_csv(spark, f"{raw_zone}/{dataset.csv_folder}", dataset, dialect)
-    return read_json_lines(spark, click_folders(raw_zone, raw_day), dataset)
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path``, ``file_text`` and ``landed_at`` of the files, a few megabytes each, that a delivery wrote."""
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(*_text_with_origin("file_text"))
+
+
+def read_landed_records(spark: SparkSession, folder: str, pace: Pace | None = None) -> DataFrame:
+    """The stream records landed below ``folder``, each with its folder's ``date``; a stream if there is a ``pace``.
+
+    Spark follows the delivery's log of finished batches, so files that a stopped batch left behind are not read.
+    """
+    reader = spark.read if pace is None else pace.reader(spark)
+    return reader.schema(schema_of(*STREAM_RECORDS_SCHEMA, date=DateType())).options(**EXACT_TIMES).json(folder)
 
 
 def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     """``file_path``, ``line_text`` and ``landed_at`` for the lines of files as they appear at or below ``path``."""
-    return pace.reader(spark).text(path, recursiveFileLookup=True).select(*_line_columns())
+    return pace.reader(spark).text(path, lineSep="\n", recursiveFileLookup=True).select(*_text_with_origin("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = checkpointed(
         spark.read.text(path, recursiveFileLookup=True).select(
-            *_line_columns(),
+            *_text_with_origin("line_text"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
         )
@@ -72,6 +65,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _line_columns() -> list[Column]:
+def _text_with_origin(name: str) -> list[Column]:
     landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return [F.col("_metadata.file_path"), F.col("value").alias("line_text"), landed_at]
+    return [F.col("_metadata.file_path"), F.col("value").alias(name), landed_at]

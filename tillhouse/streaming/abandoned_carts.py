@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.datasets import ADD_TO_CART, PURCHASE
 from tillhouse.functions.times import MICROSECOND, shifted
 from tillhouse.lake import Lake
-from tillhouse.streaming.control import Pace
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.streaming.follow_ups import FollowUps
 
 PATIENCE = timedelta(minutes=30)
@@ -20,7 +20,7 @@ PATIENCE = timedelta(minutes=30)
 _PURCHASES = FollowUps("cart_additions", within=PATIENCE - MICROSECOND)
 
 
-def start(timed_clicks: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(timed_clicks: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Store every addition with the purchases that followed it. One that lands late still clears its addition."""
     additions = timed_clicks.filter(F.col("action") == ADD_TO_CART).select("user_id", F.col("ts").alias("at"))
     purchases = timed_clicks.filter(F.col("action") == PURCHASE).select(

@@ -1,49 +1,24 @@
-"""Pacing, starting and stopping streams."""
+"""Starting and stopping streams."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-POLL_SECONDS = 1
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# By default a file stream skips files dated more than a week before the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
-
-
-@dataclass(frozen=True)
-class Pace:
-    """How often a stream takes a batch, and how large.
-
-    Attributes:
-        interval_seconds: the time between batches.
-        max_bytes: the most input that a batch of a file stream takes, though never less than one file.
-        drain: take batches without pause until the input present at the start is done, then stop.
-    """
-
-    interval_seconds: int = 60
-    max_bytes: int = 5 * 2**20
-    drain: bool = False
-
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        return spark.readStream.options(maxBytesPerTrigger=self.max_bytes, maxFileAge=_ANY_FILE_AGE)
-
-    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", checkpoint)
-        if self.drain:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.interval_seconds} seconds")
+from tillhouse.pace import Pace
 
+POLL_SECONDS = 1
 
-# Works through a backlog in batches large enough to keep a cluster busy.
-CATCH_UP = Pace(max_bytes=2**40, drain=True)
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then saves only its changes, and does not look each key up again just to count the keys.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start_batches(
@@ -70,12 +45,12 @@ def run_to_end(*queries: StreamingQuery) -> None:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+    """Streams started in this block keep their state in RocksDB, off the heap. The session's own choices stand."""
+    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in added:
+            spark.conf.unset(name)

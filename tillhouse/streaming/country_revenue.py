@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.analytics.revenue import summed, takings
+from tillhouse.analytics.revenue import takings
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import join_null_safe
 from tillhouse.operators.versions import current_users
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import scratch_folder
 from tillhouse.sinks.folders import publish
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.streaming.control import Pace, start_batches
+from tillhouse.streaming.control import start_batches
 
 TABLE = "country_revenue"
 _KEYS = ("sale_date", "country", "currency")
 _SCHEMA = "sale_date date, country string, currency string, transaction_count bigint, revenue double"
 
 
-def start(sales: DataFrame, users: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(sales: DataFrame, users: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Credit each sale to the country that is current in ``users`` when the stream starts. Unknown users drop out.
 
     Each batch is summed per buyer before it meets the users, which a plain stream-to-table join could not do.

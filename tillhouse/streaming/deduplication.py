@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import CLICKS
 from tillhouse.lake import Lake
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.folders import read_folder
-from tillhouse.streaming.control import Pace, state_on_disk
+from tillhouse.streaming.control import state_on_disk
 
 TABLE = "clickstream_deduplicated"
 
 
-def start(clicks_as_sent: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(clicks_as_sent: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Append each click the first time it is seen, however much later a copy comes.
 
     Every click seen stays in the state store, which is therefore kept on disk.

@@ -9,35 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
-from tillhouse.datasets import CLICKS, STREAM_RECORDS_SCHEMA, schema_of
+from tillhouse.datasets import CLICKS
 from tillhouse.functions.times import utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.parsing import parse_payloads
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.folders import EXACT_TIMES
-from tillhouse.streaming.control import Pace
+from tillhouse.sources.raw_files import read_landed_records
+from tillhouse.sources.raw_zone import stream_folder
 
-_SCHEMA = schema_of(*STREAM_RECORDS_SCHEMA, date=DateType())
+FILE_BYTES = 5 * 2**20
+# Spark limits a file by its records rather than its bytes. A landed click is seldom longer than this.
+_RECORD_BYTES = 320
 
 
-def folder(lake: Lake) -> str:
-    return f"{lake.raw}/{CLICKS.name}"
+def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, file_bytes: int = FILE_BYTES) -> StreamingQuery:
+    """Append each record, damaged or repeated as it may be, to the folder of its UTC arrival date.
 
-
-def start(records: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each record, damaged or repeated as it may be, to the folder of its UTC arrival date."""
+    A file is closed at about ``file_bytes`` or at the end of the pace's interval, whichever comes first. A busy
+    interval thus delivers more files rather than fall behind.
+    """
     writer = pace.writer(records.withColumn("date", utc_date("arrived_at")), lake.checkpoint_path("delivery"))
-    return writer.format("json").options(**EXACT_TIMES).partitionBy("date").start(folder(lake))
+    writer = writer.format("json").options(**EXACT_TIMES, maxRecordsPerFile=max(1, file_bytes // _RECORD_BYTES))
+    return writer.partitionBy("date").start(stream_folder(lake.raw))
 
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
     """The records landed so far, each with its folder's ``landing_date``."""
-    landed = spark.read.schema(_SCHEMA).options(**EXACT_TIMES).json(folder(lake))
-    return landed.withColumnRenamed("date", "landing_date")
+    return read_landed_records(spark, stream_folder(lake.raw)).withColumnRenamed("date", "landing_date")
 
 
-def stream_clicks(spark: SparkSession, lake: Lake, pace: Pace = Pace()) -> DataFrame:
+def stream_clicks(spark: SparkSession, lake: Lake, pace: Pace = EVERY_MINUTE) -> DataFrame:
     """Follow the landed files as a stream of raw clicks, ready for validation."""
-    landed = pace.reader(spark).schema(_SCHEMA).options(**EXACT_TIMES).json(folder(lake))
-    return parse_payloads(landed).select(*CLICKS.columns, F.col("arrived_at").alias("landed_at"))
+    records = read_landed_records(spark, stream_folder(lake.raw), pace)
+    return parse_payloads(records).select(*CLICKS.columns, F.col("arrived_at").alias("landed_at"))

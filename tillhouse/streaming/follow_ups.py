@@ -14,16 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.analytics.revenue import summed
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import MICROSECOND, shifted, utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.lookahead import sums_ahead
+from tillhouse.pace import Pace
 from tillhouse.runtime import cached
 from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values
 from tillhouse.sinks.journal import Journal
 from tillhouse.sources.folders import read_folder
-from tillhouse.streaming.control import Pace, start_batches
+from tillhouse.streaming.control import start_batches
 
 _SCHEMA = "user_id string, at timestamp, follow_ups bigint, amount double"
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import HOUR, round_down, utc_date
 from tillhouse.lake import Lake
-from tillhouse.streaming.control import Pace
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.streaming.live_table import LiveTable
 
 _TABLE = LiveTable(
@@ -22,7 +22,7 @@ _TABLE = LiveTable(
 )
 
 
-def start(timed_clicks: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(timed_clicks: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Count each click in the hour in which it happened."""
     hours = timed_clicks.groupBy(round_down("ts", HOUR).alias("hour_start"), "action")
     counts = hours.agg(F.count("*").alias("event_count"))

@@ -10,7 +10,8 @@ from tillhouse.datasets import CLICKS
 from tillhouse.lake import Lake
 from tillhouse.operators.parsing import parse_payloads
 from tillhouse.operators.validation import is_valid
-from tillhouse.streaming.control import Pace, state_on_disk
+from tillhouse.pace import EVERY_MINUTE, Pace
+from tillhouse.streaming.control import state_on_disk
 from tillhouse.streaming.live_table import LiveTable
 
 # Part of the stored layout: changing it needs a new table. A large bucket is still written by many tasks.
@@ -24,7 +25,7 @@ _TABLE = LiveTable(
 )
 
 
-def start(records: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Follow the records. "Latest" is a maximum by sequence number, so records may be read in any order."""
     valid = is_valid(CLICKS)
     latest = F.max(F.when(valid, F.struct("sequence_number", "page", "action")))

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.lake import Lake
+from tillhouse.pace import Pace
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.streaming.control import Pace, start_batches
+from tillhouse.streaming.control import start_batches
 
 
 @dataclass(frozen=True)

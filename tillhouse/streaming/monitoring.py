@@ -13,23 +13,25 @@ from tillhouse.functions.times import DAY, time_slice
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.running import Before, running
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.folders import JSON, read_folder
 from tillhouse.streaming import delivery
-from tillhouse.streaming.control import POLL_SECONDS, Pace
+from tillhouse.streaming.control import POLL_SECONDS
 
 TABLE = "delivery_metrics"
 _OBSERVATION = "delivered"
 _SCHEMA = "batch_id bigint, started_at timestamp, duration_ms bigint, records bigint, payload_bytes bigint"
 
 
-def deliver(records: DataFrame, lake: Lake, pace: Pace = Pace()) -> None:
+def deliver(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, file_bytes: int = delivery.FILE_BYTES) -> None:
     """Run the delivery until it has drained or is stopped, storing one small JSON file per batch.
 
     Records and bytes are counted as they pass, without a second read.
     """
     size = F.zeroifnull(F.sum(F.octet_length("payload")))
     observed = records.observe(_OBSERVATION, F.count("*").alias("records"), size.alias("payload_bytes"))
-    query, last_stored, ended = delivery.start(observed, lake, pace), -1, False
+    query = delivery.start(observed, lake, pace, file_bytes)
+    last_stored, ended = -1, False
     try:
         while not ended:
             last_stored = _store_progress(records.sparkSession, query, lake, after=last_stored)

@@ -17,8 +17,9 @@ from tillhouse.datasets import CLICKS, schema_of
 from tillhouse.functions.times import shifted, utc_date
 from tillhouse.functions.values import page_path
 from tillhouse.lake import Lake
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.folders import read_folder
-from tillhouse.streaming.control import Pace, state_on_disk
+from tillhouse.streaming.control import state_on_disk
 from tillhouse.streaming.live_table import LiveTable
 
 _LATE = "late_clicks"
@@ -33,7 +34,7 @@ _TABLE = LiveTable(
 def start(
     timed_clicks: DataFrame,
     lake: Lake,
-    pace: Pace = Pace(),
+    pace: Pace = EVERY_MINUTE,
     allowed_lateness: timedelta = timedelta(minutes=10),
     window: str = "1 hour",
     slide: str = "30 minutes",

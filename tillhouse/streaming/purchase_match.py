@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import PURCHASE
 from tillhouse.lake import Lake
-from tillhouse.streaming.control import Pace
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.streaming.follow_ups import FollowUps
 
 _PAYMENTS = FollowUps("purchase_payments", within=timedelta(minutes=15))
 
 
-def start(timed_clicks: DataFrame, timed_sales: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+def start(timed_clicks: DataFrame, timed_sales: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
     """Follow both streams. A sale matches every purchase click of its user in the quarter of an hour up to it."""
     purchases = timed_clicks.filter(F.col("action") == PURCHASE).select("user_id", F.col("ts").alias("at"))
     payments = timed_sales.dropna(subset="user_id").select(

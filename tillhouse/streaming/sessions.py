@@ -20,10 +20,11 @@ from tillhouse.operators.columns import union_all
 from tillhouse.operators.parsing import parse_payloads
 from tillhouse.operators.sessions import SESSION_GAP, click_spans, merge_spans
 from tillhouse.operators.validation import timed_rows
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import cached
 from tillhouse.sinks.folders import partition_values
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.streaming.control import Pace, start_batches
+from tillhouse.streaming.control import start_batches
 
 TABLE = "live_sessions"
 _COLUMNS = ("user_id", "session_start", "session_end", "click_count")
@@ -33,7 +34,7 @@ _SCHEMA = (
 )
 
 
-def start(records: DataFrame, lake: Lake, pace: Pace = Pace(), gap: timedelta = SESSION_GAP) -> StreamingQuery:
+def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, gap: timedelta = SESSION_GAP) -> StreamingQuery:
     """Follow the stream records of both kinds of sender."""
 
     def extend(batch: DataFrame, batch_id: int) -> None:

@@ -18,11 +18,12 @@ from tillhouse.datasets import CLICKS, Dataset, schema_of
 from tillhouse.functions.times import run_day, utc_date
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake
 from tillhouse.operators.validation import is_valid, processed_rows, rejects
+from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import cached, literal_rows
 from tillhouse.sinks.folders import clustered, overwrite_folder
 from tillhouse.sinks.processed import with_run_day
 from tillhouse.sources.folders import CSV, read_folder
-from tillhouse.streaming.control import Pace, start_batches
+from tillhouse.streaming.control import start_batches
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ DELIVERED = CLICKS.stored_as("clickstream_delivered")
 _COUNTS_SCHEMA = "valid_count bigint, invalid_rows bigint"
 
 
-def start(raw: DataFrame, lake: Lake, pace: Pace = Pace(), feed: Dataset = LIVE) -> StreamingQuery:
+def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, feed: Dataset = LIVE) -> StreamingQuery:
     """Split a stream of the declared columns and ``landed_at``. Further columns are kept as notes on each row."""
     notes = [name for name in raw.columns if name not in (*feed.columns, "landed_at")]
 
