@@ -1,0 +1,34 @@
+"""Each raw click file is processed once. The damaged lines here are made up for the tests."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, forget_last_commit, write_lines
+from tillhouse.jobs import new_click_files
+
+VALID = '{"event_id": "E1", "user_id": "U1", "ts": "2025-11-03T10:00:00Z"}'
+
+
+def processed(spark, lake):
+    files = new_click_files.processed_files(spark, lake)
+    return files.withColumn("file_path", F.substring_index("file_path", "/", -1))
+
+
+def test_a_run_takes_only_unseen_files_even_old_ones_in_old_folders(spark, lake):
+    new_click_files.run(spark, lake, run_no=0)
+    write_lines(f"{lake.raw}/2025/11/03/10/first.json", VALID, VALID, "", "junk", "junk")
+    new_click_files.run(spark, lake, run_no=1)
+    write_lines(f"{lake.raw}/2020/01/01/00/late.json", VALID)
+    os.utime(f"{lake.raw}/2020/01/01/00/late.json", (1e9, 1e9))
+    new_click_files.run(spark, lake, run_no=2)
+    new_click_files.run(spark, lake, run_no=3)
+    assert_same_rows(processed(spark, lake), [("first.json", 1, 2, 2), ("late.json", 2, 1, 0)])
+
+
+def test_the_files_of_a_run_that_died_are_redone_by_the_next(spark, lake):
+    write_lines(f"{lake.raw}/2025/11/03/10/first.json", VALID, "junk")
+    new_click_files.run(spark, lake, run_no=1)
+    forget_last_commit(lake.checkpoint_path(new_click_files.FEED.name))
+    new_click_files.run(spark, lake, run_no=2)
+    assert_same_rows(processed(spark, lake), [("first.json", 2, 1, 1)])

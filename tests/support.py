@@ -4,25 +4,46 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.datasets import Dataset
+from tillhouse.operators.skew import ROWS_PER_SALT_SETTING
+
 START = datetime(2025, 11, 3)
 
+# Makes small data take the paths of large data, in a zone that is off UTC by 45 minutes and changes its clocks.
+STRAIN = {
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    ROWS_PER_SALT_SETTING: "4",
+}
+
 
 def data_folder(name: str) -> str:
     """One of the sets of landing tables below ``TEST_DATA_DIR``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def at(minutes: float = 0, **more: float) -> datetime:
     """A UTC time, counted from midnight at the start of a Monday."""
     return START + timedelta(minutes=minutes, **more)
@@ -32,6 +53,30 @@ def iso(moment: datetime) -> str:
     return moment.isoformat() + "Z"
 
 
+def user(user_id: str | None, country: str | None = "FR", age: int | None = 30, landed_at: datetime = START) -> tuple:
+    return user_id, "2024-05-06", country, age, "web", landed_at
+
+
+def sale(
+    transaction_id: str | None,
+    user_id: str | None = "U1",
+    total: float = 10.0,
+    created_at: datetime = START,
+    landed_at: datetime = START,
+) -> tuple:
+    return transaction_id, user_id, "I1", "books", total, 1, total, "USD", "card", iso(created_at), landed_at
+
+
+def click(
+    event_id: str | None,
+    user_id: str | None = "U1",
+    action: str | None = "page_view",
+    ts: datetime = START,
+    landed_at: datetime = START,
+) -> tuple:
+    return event_id, user_id, "/home", action, iso(ts), landed_at
+
+
 def arrow_table(rows: Iterable[Sequence[object]], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
@@ -42,6 +87,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructT
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def landed(spark: SparkSession, dataset: Dataset, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """Rows of a dataset's landing table, such as those made by :func:`user`, :func:`sale` and :func:`click`."""
+    return frame(spark, rows, dataset.landed_schema)
+
+
 def add_file(folder: Path, table: str, rows: pa.Table) -> None:
     """Let one more file land in a landing table."""
     target = folder / f"{table}.parquet"
@@ -49,6 +99,38 @@ def add_file(folder: Path, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
+def write_lines(path: str | Path, *lines: str) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_text("\n".join(lines), encoding="utf-8")
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The relative paths of the files that Spark wrote below ``folder``. A rewritten file has a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def forget_last_commit(checkpoint: str | Path) -> None:
+    """Leave a stream's checkpoint as if the job had died after writing its last batch but before noting that."""
+    commits = Path(checkpoint) / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def selected(request: pytest.FixtureRequest, argument: str) -> list[str]:
+    """The values of ``argument`` among this run's tests that use the requesting fixture."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    return list(dict.fromkeys(test.callspec.params[argument] for test in tests))
+
+
+def side_by_side(spark: SparkSession, run: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """The outcome of ``run`` for each name. Tiny jobs mostly wait, so several at once take far less time."""
+    # PySpark's first use of foreachBatch sets itself up in a way that is not safe in threads.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, their timestamps as UTC datetimes without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -59,8 +141,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB ``sql`` over the landing tables in ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -74,19 +157,20 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str | Path) -> None:
     """The same column names, types and rows as DuckDB gives."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    expected = run_sql(sql, folder)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    """The plan as ``explain("formatted")`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(each.name, "timestamp" if pa.types.is_timestamp(each.type) else str(each.type)) for each in table.schema]
 
 
 def _plain(value: object) -> object:
@@ -96,7 +180,7 @@ def _plain(value: object) -> object:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
 
 

@@ -11,15 +11,18 @@ from tillhouse.datasets import CLICKS
 from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import floor_div, parse_instant, utc_date, utc_hour
 from tillhouse.operators.columns import with_costly_column
-from tillhouse.operators.lookahead import sums_ahead
+from tillhouse.operators.lookahead import count_ahead
 from tillhouse.operators.running import exact_percentile, value_ranks
 
 _ACTIVE_PERIODS = {"daily_users": 1, "users_7d": 7, "users_28d": 28}
 
 
 def newest_first(clicks: DataFrame) -> DataFrame:
-    """All clicks by descending time, those without one last. Spark sorts them in parallel ranges."""
-    return clicks.select(*CLICKS.columns).orderBy(F.desc("ts"), "event_id")
+    """All clicks by descending time, those without one last.
+
+    Spark sorts them in parallel ranges. Ties go by input partition, so a time that many clicks share is split too.
+    """
+    return clicks.select(*CLICKS.columns).orderBy(F.desc("ts"), F.spark_partition_id())
 
 
 def activity_by_hour(clicks: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def bursts(clicks_as_sent: DataFrame, span: timedelta = timedelta(seconds=60), s
     distinct = clicks_as_sent.select(*CLICKS.columns).distinct()
     timed = with_costly_column(distinct, "ts", parse_instant(F.col("ts"))).dropna(subset="ts")
     instants = timed.groupBy("user_id", "ts").agg(F.count("*").alias("clicks"))
-    windows = sums_ahead(instants, "user_id", "ts", span, burst="clicks")
+    windows = count_ahead(instants, "user_id", "ts", span, "clicks", name="burst")
     peak = F.min(F.struct((-F.col("burst")).alias("negated"), "ts"))
     peaks = windows.groupBy("user_id").agg(
         F.sum("clicks").alias("click_count"), (-peak["negated"]).alias("peak_clicks"), peak["ts"].alias("peak_start")

@@ -54,10 +54,17 @@ class Dataset:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the declared columns."""
         return self.schema.fieldNames()
 
+    @property
+    def landed_schema(self) -> StructType:
+        """The declared columns and the time at which the row reached the raw zone."""
+        return schema_of(*self.schema, landed_at=TimestampType())
+
     @property
     def processed_schema(self) -> StructType:
+        """The declared columns with the date or time in its proper type."""
         types = {field.name: field.dataType for field in self.schema}
         return schema_of(**{**types, self.time_column: self.time_type})
 

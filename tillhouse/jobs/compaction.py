@@ -18,7 +18,6 @@ from tillhouse.sources.folders import no_rows, read_folder
 from tillhouse.sources.processed import stored_run_date, with_run_day_fields
 
 TARGET_FILE_BYTES = 128 * 2**20
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -41,9 +40,9 @@ def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: in
 
 def files_by_day(spark: SparkSession, path: str) -> DataFrame:
     """The ``files`` and ``bytes`` of each ``run_date``, from the listing alone."""
-    if not storage.exists(spark, path):
+    if not storage.matches_anything(spark, f"{path}/{RUN_DAY_COLUMNS[0]}=*"):
         return no_rows(spark, "run_date date, files bigint, bytes bigint")
-    files = spark.read.format("binaryFile").schema(with_run_day_fields(StructType.fromDDL(_LISTING))).load(path)
+    files = spark.read.format("binaryFile").load(path)
     return files.groupBy(stored_run_date().alias("run_date")).agg(
         F.count("*").alias("files"), F.sum("length").alias("bytes")
     )

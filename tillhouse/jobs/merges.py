@@ -45,13 +45,12 @@ def merge_transactions(upload: DataFrame, lake: Lake, run_date: date) -> None:
 
 def read_users(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each user's current profile, when it landed and when the user first landed."""
-    schema = schema_of(*USERS.schema, landed_at=TimestampType(), first_landed_at=TimestampType())
-    return _table(spark, lake, CURRENT_USERS).read(schema)
+    return _table(spark, lake, CURRENT_USERS).read(schema_of(*USERS.landed_schema, first_landed_at=TimestampType()))
 
 
 def read_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
     """Each transaction as last amended, and when that landed."""
-    return _table(spark, lake, CURRENT_TRANSACTIONS).read(schema_of(*TRANSACTIONS.schema, landed_at=TimestampType()))
+    return _table(spark, lake, CURRENT_TRANSACTIONS).read(TRANSACTIONS.landed_schema)
 
 
 def _table(spark: SparkSession, lake: Lake, dataset: Dataset) -> MutableTable:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import micros, shifted, time_slice
 
 # Longer slices copy fewer rows but split a busy key less finely.
-_REACHES_PER_SLICE = 4
+_REACHES_PER_SLICE = 8
 
 
 def with_next(rows: DataFrame, key: str, time: str, ties: Sequence[str], reach: timedelta) -> DataFrame:
@@ -30,6 +30,18 @@ def with_next(rows: DataFrame, key: str, time: str, ties: Sequence[str], reach:
     return linked.filter(~F.col("_copy")).select(*rows.columns, "next")
 
 
+def count_ahead(rows: DataFrame, key: str, time: str, span: timedelta, count: str, name: str) -> DataFrame:
+    """Add ``name``: the key's sum of the whole numbers ``count`` from the row's time until just before ``span`` later.
+
+    It is the difference of two running totals, which take one pass however many rows a span holds.
+    """
+    in_order = Window.partitionBy(key, "_slice").orderBy(F.unix_micros(time))
+    up_to_end = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, micros(span) - 1))
+    before_start = F.zeroifnull(F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
+    sliced = _with_overlap(rows, time, span * _REACHES_PER_SLICE, span)
+    return sliced.withColumn(name, up_to_end - before_start).filter(~F.col("_copy")).select(*rows.columns, name)
+
+
 def sums_ahead(rows: DataFrame, key: str, time: str, span: timedelta, **sums: str) -> DataFrame:
     """Add, for each ``name=column``, the key's sum of ``column`` from the row's time until just before ``span`` later.
 

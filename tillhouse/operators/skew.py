@@ -36,12 +36,13 @@ class Salting:
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left-sided join, with the same result as a plain one.
 
-        A row's salt follows from its values, so a task that is run again sends every row to the same place.
+        A row's salt follows from its values and its partition. So copies of one row spread too, and a task that is
+        run again sends every row to the same place.
         """
         if not self.salts:
             return rows.join(lookup, key, how)
         salts = self._salt_count(key)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copied, [key, "_salt"], how).drop("_salt")
 

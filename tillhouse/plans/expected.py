@@ -1,7 +1,7 @@
 """What each plan should return, stated in DuckDB SQL over the landing tables.
 
 A plan's statement is the ``.sql`` file of its name beside its code. It is written for plainness, not speed, and may
-use the shared views below. All its timestamps are UTC without a zone.
+use the views of :mod:`tillhouse.plans.shared_views`.
 """
 
 from __future__ import annotations
@@ -11,103 +11,7 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_STRING_OR_FILLER = r'"(?:[^"\\]|\\.)*"|[^"{}]'
-_LEADING_OBJECT = rf"^\s*\{{(?:{_STRING_OR_FILLER}|\{{(?:{_STRING_OR_FILLER})*\}})*\}}"
-
-_VALID_USER = "coalesce(user_id IS NOT NULL AND age > 0 AND length(signup_date) = 10, false)"
-_VALID_TRANSACTION = "coalesce(price > 0 AND quantity > 0 AND abs(total - price * quantity) <= 0.05 * total, false)"
-_VALID_CLICK = "coalesce(event_id IS NOT NULL AND user_id IS NOT NULL AND length(ts) >= 20, false)"
-
-
-def _instant(text: str) -> str:
-    local = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-    return rf"""timezone('UTC', try_cast(CASE
-        WHEN {text} LIKE '0000%' THEN NULL
-        WHEN regexp_full_match({text}, '{local}(Z|[+-]\d\d:\d\d)') THEN {text}
-        WHEN regexp_full_match({text}, '{local}') THEN {text} || 'Z' END AS TIMESTAMPTZ))"""
-
-
-def _landed(table: str) -> str:
-    return f"""(SELECT * REPLACE (timezone('UTC', landed_at) AS landed_at),
-        timezone('UTC', landed_at)::DATE + 1 AS run_date FROM {table})"""
-
-
-def _judged_users(rows: str) -> str:
-    return rf"""SELECT *, {_VALID_USER} AS is_valid,
-        try_cast(CASE WHEN regexp_full_match(signup_date, '\d{{4}}-\d\d-\d\d') AND signup_date NOT LIKE '0000%'
-            THEN signup_date END AS DATE) AS signed_up FROM {rows}"""
-
-
-def _judged_transactions(rows: str) -> str:
-    return f"SELECT *, {_VALID_TRANSACTION} AS is_valid, {_instant('created_at')} AS instant FROM {rows}"
-
-
-def _judged_clicks(rows: str) -> str:
-    return f"""SELECT *, {_VALID_CLICK} AS is_valid, {_instant("ts")} AS instant,
-        string_split(page, '?')[1] AS page_path FROM {rows}"""
-
-
-def _fields(lines: str, separator: str, skip: int = 0) -> str:
-    return rf"""(SELECT list_transform(
-            regexp_extract_all(line_text || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1),
-            lambda x: nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
-        )[{skip + 1}:] AS f FROM {lines} WHERE line_no > 1 AND regexp_matches(line_text, '\S'))"""
-
-
-def _integer(text: str) -> str:
-    return rf"try_cast(CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN {text} END AS INTEGER)"
-
-
-def _double(text: str) -> str:
-    return rf"try_cast(CASE WHEN regexp_full_match({text}, '[\d.eE+-]+|NaN|[+-]?Infinity') THEN {text} END AS DOUBLE)"
-
-
-def _transaction_fields(fields: str) -> str:
-    return f"""(SELECT f[1] AS transaction_id, f[2] AS user_id, f[3] AS item_id, f[4] AS item_category,
-        {_double("f[5]")} AS price, {_integer("f[6]")} AS quantity, {_double("f[7]")} AS total,
-        f[8] AS currency, f[9] AS payment_type, f[10] AS created_at FROM {fields})"""
-
-
-def _click_fields(rows: str, text: str, time_keys: tuple[str, ...]) -> str:
-    time = ", ".join(f"document ->> '{key}'" for key in time_keys)
-    return rf"""(SELECT *, document ->> 'event_id' AS event_id, document ->> 'user_id' AS user_id,
-            document ->> 'page' AS page, document ->> 'action' AS action, coalesce({time}) AS ts
-        FROM (SELECT *, CASE WHEN json_valid(head) THEN head END AS document
-            FROM (SELECT *, regexp_extract({text}, '{_LEADING_OBJECT}') AS head FROM {rows})))"""
-
-
-_TAB_EXPORT_LINES = """(SELECT * FROM transaction_csv_lines WHERE file_path IN
-    (SELECT file_path FROM transaction_csv_lines WHERE line_no = 1 AND starts_with(line_text, chr(9))))"""
-_CLICK_LINES = r"(SELECT * FROM click_json_lines WHERE regexp_matches(line_text, '\S'))"
-_DELIVERED_PIECES = r"""(SELECT file_path, generate_subscripts(pieces, 1) AS record_no, unnest(pieces) AS piece
-    FROM (SELECT file_path, list_filter(
-        list_transform(string_split(file_text, '{"event_id"'), lambda x, i: if(i = 1, x, '{"event_id"' || x)),
-        lambda x: regexp_matches(x, '\S')) AS pieces FROM delivery_files))"""
-
-# Each view may use those before it. The ``judged`` views hold all rows, with ``is_valid`` and the typed time.
-SHARED_VIEWS = {
-    "judged_users": _judged_users(_landed("raw_users")),
-    "judged_transactions": _judged_transactions(_landed("raw_transactions")),
-    "judged_clicks": _judged_clicks(_landed("raw_clickstream")),
-    "judged_user_lines": _judged_users(
-        f"""(SELECT f[1] AS user_id, f[2] AS signup_date, f[3] AS country, {_integer("f[4]")} AS age,
-        f[5] AS signup_channel FROM {_fields("user_csv_lines", ",")})"""
-    ),
-    "judged_transaction_lines": _judged_transactions(_transaction_fields(_fields("transaction_csv_lines", ","))),
-    "judged_tab_lines": _judged_transactions(_transaction_fields(_fields(_TAB_EXPORT_LINES, "\t", skip=1))),
-    "judged_click_lines": _judged_clicks(_click_fields(_CLICK_LINES, "line_text", ("ts",))),
-    "judged_payloads": _judged_clicks(_click_fields("stream_records", "payload", ("ts", "timestamp"))),
-    "judged_pieces": _judged_clicks(_click_fields(_DELIVERED_PIECES, "piece", ("ts", "timestamp"))),
-    "valid_users": "SELECT * FROM judged_users WHERE is_valid",
-    "current_users": """SELECT * FROM valid_users QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY
-        landed_at DESC, signup_date DESC, age DESC, country DESC NULLS LAST, signup_channel DESC NULLS LAST) = 1""",
-    "sales": "SELECT * FROM judged_transactions WHERE is_valid AND isfinite(total)",
-    "timed_sales": "SELECT * FROM sales WHERE instant IS NOT NULL",
-    "basket_items": """SELECT DISTINCT user_id, instant, item_id FROM timed_sales
-        WHERE user_id IS NOT NULL AND item_id IS NOT NULL""",
-    "valid_clicks": "SELECT * FROM judged_clicks WHERE is_valid",
-    "timed_clicks": "SELECT * FROM valid_clicks WHERE instant IS NOT NULL",
-}
+from tillhouse.plans.shared_views import SHARED_VIEWS
 
 
 def statement_file(plan: Callable[..., object]) -> Path:
@@ -116,8 +20,12 @@ def statement_file(plan: Callable[..., object]) -> Path:
 
 
 def expected_sql(plan: Callable[..., object]) -> str:
-    """A plan's statement together with the shared views that it needs, as one query."""
-    statement = statement_file(plan).read_text(encoding="utf-8")
+    """A plan's statement, ready to run."""
+    return with_shared_views(statement_file(plan).read_text(encoding="utf-8"))
+
+
+def with_shared_views(statement: str) -> str:
+    """``statement`` together with the shared views that it needs, as one query."""
     views: list[str] = []
     for name, body in reversed(SHARED_VIEWS.items()):
         if any(re.search(rf"\b{name}\b", user) for user in [statement, *views]):

@@ -11,8 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.operators.columns import join_null_safe
-from tillhouse.runtime import cached
-from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values
+from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values, publish
 from tillhouse.sources.folders import PARQUET, read_folder, read_partitions
 
 log = logging.getLogger(__name__)
@@ -34,10 +33,8 @@ class MutableTable:
     path: str
     partition_by: Sequence[str]
 
-    def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
-
     def read(self, schema: StructType | str) -> DataFrame:
+        """The columns of ``schema`` as stored. A table never written has no rows."""
         return read_folder(self.spark, self.path, schema)
 
     def recover(self) -> None:
@@ -61,10 +58,10 @@ class MutableTable:
 
     def rewrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions in which ``rows`` lie. Call :meth:`recover` before reading them from the table."""
-        with storage.staging_folder(self.spark, self._staging) as saved:
-            rows.write.parquet(saved)
-            storage.write_text(self.spark, self._note, saved)
-            self.overwrite(self.spark.read.schema(rows.schema).parquet(saved), arrange)
+        with storage.staging_folder(self.spark, self._staging) as folder:
+            saved = publish(rows, folder)
+            storage.write_text(self.spark, self._note, folder)
+            self.overwrite(saved, arrange)
             storage.write_text(self.spark, self._note, "")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -73,14 +70,16 @@ class MutableTable:
         No other partition is read. ``combine`` must give the same rows when it meets the same changes again.
         """
         self.recover()
-        if not self.exists():
+        if not storage.exists(self.spark, self.path):
             self.overwrite(changes)
             return
         column = self.partition_by[0]
-        with cached(changes):
-            touched = partition_values(changes, column)
+        # The changes are used several times, and those of a stateful stream must be computed only once.
+        with storage.staging_folder(self.spark, self._staging) as folder:
+            saved = publish(changes, folder)
+            touched = partition_values(saved, column)
             if touched:
-                self.rewrite(combine(read_partitions(self.spark, self.path, changes.schema, column, touched), changes))
+                self.rewrite(combine(read_partitions(self.spark, self.path, saved.schema, column, touched), saved))
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``changes``, replacing stored rows with the same ``keys``. A key must stay in one partition."""

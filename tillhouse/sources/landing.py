@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from tillhouse.datasets import (
     CLICKS,
@@ -17,7 +17,6 @@ from tillhouse.datasets import (
     TRANSACTIONS,
     USERS,
     Dataset,
-    schema_of,
 )
 from tillhouse.operators.parsing import parse_lines
 from tillhouse.operators.validation import processed_rows, sales_only, timed_rows, valid_rows
@@ -34,9 +33,10 @@ class Landing:
 
     def raw(self, dataset: Dataset) -> DataFrame:
         """A dataset's rows before validation, each with its ``landed_at``."""
-        return self._read(dataset.landing_table, schema_of(*dataset.schema, landed_at=TimestampType()))
+        return self._read(dataset.landing_table, dataset.landed_schema)
 
     def all_raw(self) -> dict[Dataset, DataFrame]:
+        """The :meth:`raw` rows of every dataset."""
         return {dataset: self.raw(dataset) for dataset in DATASETS}
 
     def lines(self, dataset: Dataset) -> DataFrame:

@@ -1,27 +1,36 @@
-"""Removing redelivered clicks. Senders reuse event ids, so only a click equal in every column is a copy."""
+"""Removing redelivered clicks. Senders reuse event ids, so only a click equal in every column is a copy.
+
+A copy is recognised however much later it comes. Every click seen therefore stays in the state store, on disk.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import CLICKS
 from tillhouse.lake import Lake
 from tillhouse.pace import EVERY_MINUTE, Pace
+from tillhouse.sinks.folders import overwrite_folder
 from tillhouse.sources.folders import read_folder
-from tillhouse.streaming.control import state_on_disk
+from tillhouse.streaming.control import start_batches, state_on_disk
 
 TABLE = "clickstream_deduplicated"
 
 
 def start(clicks_as_sent: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> StreamingQuery:
-    """Append each click the first time it is seen, however much later a copy comes.
+    """Append each click the first time it is seen. A batch that is run again replaces its own folder."""
+    # Unlike dropDuplicates, an aggregation reduces a flood of copies before the shuffle. A stream's clock stands
+    # still during a batch, so a click is new if it has been seen at only one time.
+    sightings = clicks_as_sent.withColumn("batch_time", F.current_timestamp()).groupBy(*CLICKS.columns)
+    fresh = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).filter("is_new")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        overwrite_folder(batch.drop("is_new"), f"{lake.processed_path(TABLE)}/batch_id={batch_id}")
 
-    Every click seen stays in the state store, which is therefore kept on disk.
-    """
-    fresh = clicks_as_sent.select(*CLICKS.columns).dropDuplicates()
     with state_on_disk(clicks_as_sent.sparkSession):
-        return pace.writer(fresh, lake.checkpoint_path(TABLE)).format("parquet").start(lake.processed_path(TABLE))
+        return start_batches(fresh, append, lake.checkpoint_path(TABLE), pace, output_mode="update")
 
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
