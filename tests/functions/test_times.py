@@ -54,8 +54,8 @@ def test_only_real_dates_in_the_one_format_are_read(spark):
 
 def test_days_and_hours_are_utc_on_both_sides_of_the_epoch(strained):
     moments = frame(strained, zip([datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2025, 12, 31)]), "t timestamp")
-    parts = moments.select(times.utc_date("t"), times.utc_hour("t"), times.round_down("t", times.HOUR), times.run_day("t"))
-    assert rows_of(parts) == [
+    parts = [times.utc_date("t"), times.utc_hour("t"), times.round_down("t", times.HOUR), times.run_day("t")]
+    assert rows_of(moments.select(parts)) == [
         (date(1969, 12, 31), 23, datetime(1969, 12, 31, 23), date(1970, 1, 1)),
         (date(2025, 12, 31), 0, datetime(2025, 12, 31), date(2026, 1, 1)),
     ]

@@ -57,7 +57,8 @@ def test_a_compaction_that_died_half_way_loses_no_rows(spark, clicks, table, dyi
 
 def test_the_plan_counts_every_valid_click_in_one_file_a_day(spark, odd_folder):
     expected = with_shared_views(
-        "SELECT run_date, count(*), count(DISTINCT (event_id, user_id, page, action, ts)), 1 FROM valid_clicks GROUP BY 1"
+        """SELECT run_date, count(*), count(DISTINCT (event_id, user_id, page, action, ts)), 1 AS files_after
+        FROM valid_clicks GROUP BY run_date"""
     )
     report = compact_click_partitions(spark, str(odd_folder))
     assert_same_rows(report.drop("files_before"), rows_of(run_sql(expected, odd_folder)))

@@ -31,7 +31,6 @@ def test_a_refresh_rewrites_only_its_dates_and_counts_a_returning_buyer_once(spa
     for _ in range(2):
         refresh("late", sale("T3", total=5.0), sale("T4", "U2"))
 
-    assert_same_rows(
-        sales_mart.read(spark, lake), [(MONDAY, "books", "USD", 3, 3, 25.0, 2), (TUESDAY, "books", "USD", 1, 1, 10.0, 1)]
-    )
+    expected = [(MONDAY, "books", "USD", 3, 3, 25.0, 2), (TUESDAY, "books", "USD", 1, 1, 10.0, 1)]
+    assert_same_rows(sales_mart.read(spark, lake), expected)
     assert [name.split("/")[1] for name in before & data_files(lake.curated)] == ["sale_date=2025-11-04"]

@@ -26,9 +26,10 @@ def test_the_forecast_is_better_than_repeating_last_week(shop):
 
 def test_clicks_from_the_cutoff_on_have_no_influence(small_shop):
     clicks = small_shop.timed_clicks()
+    history = clicks.filter(F.col("ts") < midnight(FORECAST_CUTOFF))
     assert_same_rows(
         forecast.next_week(clicks, FORECAST_CUTOFF).drop("actual_clicks"),
-        forecast.next_week(clicks.filter(F.col("ts") < midnight(FORECAST_CUTOFF)), FORECAST_CUTOFF).drop("actual_clicks"),
+        forecast.next_week(history, FORECAST_CUTOFF).drop("actual_clicks"),
     )
 
 

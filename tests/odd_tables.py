@@ -34,7 +34,7 @@ _ODD_TEXT = [None, "", " ", "NA", "null", 'a "b", c\\', "two\nlines\r", "#1 ", "
 _UNREADABLE_TIMES = [None, "", "1762128000000", "2025-02-30T10:00:00Z", "2025-11-03 10:00:00Z", "2025-11-03T10:00:00"]
 _FAR_TIMES = ["1969-12-31T23:59:59.5Z", "1970-01-01T00:00:00Z", "2031-01-01T00:00:00Z"]
 # Each is an hour before a midnight at which a load ends, a model is cut off or a run day begins.
-_EVENINGS = [datetime(2025, 10, 31, 23), datetime(2025, 11, 4, 23), datetime(2025, 11, 11, 23), datetime(2025, 11, 17, 23)]
+_EVENINGS = [datetime(2025, 11, day) - timedelta(hours=1) for day in (1, 5, 12, 18)]
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 0, 1e-6, -1e-6, 59.999999, 60)]
 _DELAYS = [timedelta(minutes=minutes) for minutes in (0, 1, 10, 10, 11, -90, 1440)]
 _ODD_AMOUNTS = [
@@ -54,7 +54,7 @@ _ODD_AMOUNTS = [
     (1.0, 1, None),
     (0.5, 2**31 - 1, 2.0**30),
 ]
-_ODD_CSV_LINES = ["", "  ", ",,,,", "#U1,2024-01-01", '"",2024-01-01,"",+7,web', "U1,2024-01-01,FR,34.0,web,1,2,3,4,5,6"]
+_ODD_CSV_LINES = ["", "  ", ",,,,", "#U1,short", '"",2024-01-01,"",+7,web', "U1,2024-01-01,FR,34.0,web,1,2,3,4,5,6"]
 _ODD_JSON_LINES = [
     "",
     " \t",

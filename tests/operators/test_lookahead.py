@@ -12,7 +12,7 @@ REACH = timedelta(minutes=10)
 def moments(seed, count):
     """Keys and times that often lie exactly, or all but exactly, the reach apart. Some are before the epoch."""
     random = Random(seed)
-    times = [at(5 * step, microseconds=tick, days=days) for step in range(30) for tick in (0, 1) for days in (0, -30000)]
+    times = [at(5 * step, microseconds=tick, days=day) for step in range(30) for tick in (0, 1) for day in (0, -30000)]
     return random.sample([(key, time) for key in ("a", "b", None) for time in times], count)
 
 

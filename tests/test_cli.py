@@ -111,7 +111,7 @@ def test_a_trained_model_scores_later_runs(ask, model):
 
 def test_streams(run, ask, expected):
     run("land LAKE LANDING --drain")
-    assert rows_of(ask("land-metrics LAKE LANDING").select("records")) == [(len(expected(streams.click_stream_landing)),)]
+    assert ask("land-metrics LAKE LANDING").first().records == len(expected(streams.click_stream_landing))
     assert_same_rows(ask("stream-to-peak-hours LAKE LANDING"), expected(streams.stream_to_peak_hour_report))
     run("stream hourly-activity LAKE LANDING --drain --batch-mb 0.5")
     assert_same_rows(ask("stream-result hourly-activity LAKE"), expected(streams.stream_hourly_activity))

@@ -83,7 +83,7 @@ def influence(sales: DataFrame, steps: int = 10, damping: float = 0.85) -> DataF
     purchases = checkpointed(purchases.distinct())
     links = purchases.union(purchases.select("target", "source"))
     degrees = checkpointed(links.groupBy("source").agg(F.count("*").alias("degree")))
-    edges = salted_join(links, degrees, "source").select("source", "target", (damping / F.col("degree")).alias("weight"))
+    edges = salted_join(links, degrees, "source").withColumn("weight", damping / F.col("degree")).drop("degree")
 
     even_share = 1 / max(degrees.count(), 1)
     nodes = degrees.select(F.col("source").alias("node"))

@@ -83,6 +83,6 @@ def arrival_lag(timed_clicks: DataFrame) -> DataFrame:
         exact_percentile("lag", 50).alias("lag_p50"),
         exact_percentile("lag", 99).alias("lag_p99"),
         F.max("lag").alias("lag_max"),
-        F.max("earlier").alias("earlier_day_clicks"),
+        F.sum("earlier").alias("earlier_day_clicks"),
         sum_if(F.col("lag") < 0, "copies").alias("future_clicks"),
     )

@@ -8,8 +8,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.cli import options
-from tillhouse.cli.options import Commands, add_command, deliver, lake_of, lake_options, landing_option, run_days_of
+from tillhouse.cli.options import (
+    Commands,
+    add_command,
+    deliver,
+    lake_of,
+    lake_options,
+    landing_option,
+    output_options,
+    run_date_option,
+    run_days_of,
+    run_days_options,
+)
 from tillhouse.datasets import TRANSACTIONS, USERS
 from tillhouse.jobs import curated, merges, sales_mart
 from tillhouse.jobs.backfill import landed_for
@@ -38,12 +48,12 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     add_command(commands, "publish", _publish, lake_options)
     add_command(commands, "publish-customers", _publish_customers, lake_options, landing_option)
-    add_command(commands, "refresh-sales", _refresh_sales, lake_options, landing_option, options.run_days_options)
+    add_command(commands, "refresh-sales", _refresh_sales, lake_options, landing_option, run_days_options)
 
-    parser = add_command(commands, "merge", _merge, lake_options, landing_option, options.run_days_options)
+    parser = add_command(commands, "merge", _merge, lake_options, landing_option, run_days_options)
     parser.add_argument("table", choices=_MERGES)
 
-    model_options = (lake_options, landing_option, options.run_date_option, options.output_options)
+    model_options = (lake_options, landing_option, run_date_option, output_options)
     add_command(commands, "train", _train, *model_options).add_argument("model", choices=_TRAINING)
     add_command(commands, "score", _score, *model_options).add_argument("model", choices=_SCORING)
 

@@ -7,8 +7,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.cli import options
-from tillhouse.cli.options import Commands, add_command, deliver, lake_of, lake_options, output_options, run_date_option
+from tillhouse.cli.options import (
+    Commands,
+    add_command,
+    day,
+    deliver,
+    lake_of,
+    lake_options,
+    landing_option,
+    megabytes,
+    output_options,
+    run_date_option,
+    run_days_of,
+    run_days_options,
+)
 from tillhouse.datasets import DATASETS, TRANSACTIONS, USERS, Dataset
 from tillhouse.functions.csv_fields import CsvDialect
 from tillhouse.functions.times import DAY
@@ -24,9 +36,7 @@ _BY_TABLE = {dataset.catalog_table: dataset for dataset in DATASETS}
 def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     add_command(commands, "process", _process, lake_options, _raw_file_options, output_options)
-    add_command(
-        commands, "backfill", _backfill, lake_options, options.landing_option, options.run_days_options, output_options
-    )
+    add_command(commands, "backfill", _backfill, lake_options, landing_option, run_days_options, output_options)
 
     parser = add_command(commands, "ingest-new", _ingest_new, lake_options)
     parser.add_argument("--run-no", type=int, required=True, help="noted on every row that this run stores")
@@ -38,14 +48,14 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "compact", _compact, lake_options, output_options)
     parser.add_argument("table", choices=_BY_TABLE)
     parser.add_argument(
-        "--target-mb", dest="target_bytes", type=options.megabytes, default=compaction.TARGET_FILE_BYTES, metavar="MB"
+        "--target-mb", dest="target_bytes", type=megabytes, default=compaction.TARGET_FILE_BYTES, metavar="MB"
     )
 
 
 def _raw_file_options(parser: ArgumentParser) -> None:
     run_date_option(parser)
     days = parser.add_mutually_exclusive_group()
-    days.add_argument("--raw-day", type=options.day, metavar="DAY", help="default: the day before the run date")
+    days.add_argument("--raw-day", type=day, metavar="DAY", help="default: the day before the run date")
     days.add_argument("--all-files", action="store_true", help="read the whole raw zone rather than one day")
     parser.add_argument("--separator", default=",", help=r"between CSV fields; \t for a tab")
     parser.add_argument("--index-column", action="store_true", help="CSV lines start with a row number")
@@ -63,7 +73,7 @@ def _process(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Process a range of run days from the landing tables, replacing those days and no others."""
-    deliver(backfill.run(spark, Landing(spark, args.landing).all_raw(), lake_of(args), options.run_days_of(args)), args)
+    deliver(backfill.run(spark, Landing(spark, args.landing).all_raw(), lake_of(args), run_days_of(args)), args)
 
 
 def _ingest_new(spark: SparkSession, args: Namespace) -> None:

@@ -8,8 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import click_files, csv_files, revenue, traffic
-from tillhouse.cli import options
-from tillhouse.cli.options import Commands, add_command, deliver, lake_of, lake_options, output_options
+from tillhouse.cli.options import (
+    Commands,
+    add_command,
+    day,
+    deliver,
+    lake_of,
+    lake_options,
+    landing_option,
+    output_options,
+)
 from tillhouse.datasets import CLICKS, TRANSACTIONS, USERS, Dataset
 from tillhouse.operators.validation import sales_only
 from tillhouse.plans.index import all_plans
@@ -37,7 +45,7 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     parser = add_command(commands, "report", _report, lake_options, output_options)
     parser.add_argument("report", choices=_REPORTS)
-    parser.add_argument("--run-date", type=options.day, metavar="DAY", help="read only this run day")
+    parser.add_argument("--run-date", type=day, metavar="DAY", help="read only this run day")
 
     add_command(commands, "database-report", _database_report, output_options).add_argument("report", choices=_REPORTS)
 
@@ -47,7 +55,7 @@ def add_commands(commands: Commands) -> None:
 
     add_command(commands, "sql", _sql, lake_options, output_options).add_argument("query")
 
-    parser = add_command(commands, "plan", _plan, options.landing_option, output_options)
+    parser = add_command(commands, "plan", _plan, landing_option, output_options)
     parser.add_argument("plan", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
 
 

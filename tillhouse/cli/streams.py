@@ -6,8 +6,16 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from tillhouse.cli import options
-from tillhouse.cli.options import Commands, add_command, deliver, lake_of, lake_options, landing_option, output_options
+from tillhouse.cli.options import (
+    Commands,
+    add_command,
+    deliver,
+    lake_of,
+    lake_options,
+    landing_option,
+    megabytes,
+    output_options,
+)
 from tillhouse.jobs import end_to_end
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.landing import Landing
@@ -19,7 +27,8 @@ def add_commands(commands: Commands) -> None:
     """Add this module's commands."""
     following = (lake_options, landing_option, _pace_options)
     parser = add_command(commands, "land", _land, *following)
-    parser.add_argument("--file-mb", dest="file_bytes", type=options.megabytes, default=delivery.FILE_BYTES, metavar="MB")
+    parser.add_argument("--file-mb", dest="file_bytes", type=megabytes, default=delivery.FILE_BYTES, metavar="MB")
+
     add_command(commands, "land-metrics", _land_metrics, lake_options, landing_option, output_options)
     add_command(commands, "stream", _stream, *following).add_argument("job", choices=STREAM_JOBS)
 
@@ -33,7 +42,7 @@ def _pace_options(parser: ArgumentParser) -> None:
     group.add_argument(
         "--interval", type=int, default=EVERY_MINUTE.interval_seconds, metavar="SECONDS", help="default: %(default)s"
     )
-    group.add_argument("--batch-mb", dest="batch_bytes", type=options.megabytes, metavar="MB", help="at most, per batch")
+    group.add_argument("--batch-mb", dest="batch_bytes", type=megabytes, metavar="MB", help="at most, per batch")
     group.add_argument("--drain", action="store_true", help="stop once the input that is waiting is done")
 
 

@@ -35,6 +35,7 @@ class CsvDialect:
 
     @property
     def options(self) -> dict[str, str]:
+        """The options of Spark's CSV parser for this layout."""
         return {"sep": self.separator, "escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
 
     def text_schema(self, declared: StructType) -> StructType:

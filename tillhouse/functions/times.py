@@ -29,6 +29,7 @@ def parse_instant(text: Column) -> Column:
 
 
 def micros(duration: timedelta) -> int:
+    """``duration`` in whole microseconds."""
     return duration // MICROSECOND
 
 
@@ -58,10 +59,12 @@ def shifted(instant: Column | str, duration: timedelta) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day on which ``instant`` lies."""
     return F.date_from_unix_date(time_slice(instant, DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The hour of the UTC day, from 0 to 23."""
     return F.pmod(time_slice(instant, HOUR), F.lit(24)).cast("int")
 
 

@@ -30,7 +30,9 @@ log = logging.getLogger(__name__)
 DayRange = tuple[date, date]
 
 
-def run(spark: SparkSession, landed: Mapping[Dataset, DataFrame], lake: Lake, days: DayRange | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, landed: Mapping[Dataset, DataFrame], lake: Lake, days: DayRange | None = None
+) -> DataFrame:
     """Process the run ``days``, first and last included, or all that have rows, and return their summaries.
 
     Each day processed is replaced as a whole. No other day is touched.

@@ -70,5 +70,6 @@ def _merge(
 ) -> None:
     table.recover()
     homes = table.read(f"{key} string, {_HOME} date")
-    changes = current(upload, [key]).join(homes, key, "left").withColumn(_HOME, F.coalesce(_HOME, utc_date("landed_at")))
+    placed = current(upload, [key]).join(homes, key, "left")
+    changes = placed.withColumn(_HOME, F.coalesce(_HOME, utc_date("landed_at")))
     table.merge(changes, lambda stored, new: current(stored.unionByName(new), [key, _HOME]))

@@ -27,16 +27,16 @@ _SCHEMA = (
 
 def refresh(sales: DataFrame, lake: Lake, load: str) -> None:
     """Add the ``sales`` of the load with this name. Repeating a load changes nothing."""
-    by_buyer = sales.withColumn("sale_date", utc_date("created_at")).groupBy(*_KEYS, "user_id")
-    by_buyer = by_buyer.agg(
+    dated = sales.withColumn("sale_date", utc_date("created_at"))
+    by_buyer = dated.groupBy(*_KEYS, "user_id").agg(
         F.count("*").alias("transaction_count"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue")
     )
     journal = Journal(sales.sparkSession, lake.journal_path(TABLE), by_buyer.schema, "sale_date")
     with cached(by_buyer):
         journal.record(by_buyer, load)
         dates = partition_values(by_buyer, "sale_date")
-    totals = journal.read_days(dates).groupBy(*_KEYS)
-    totals = totals.agg(*summed("transaction_count", "units", "revenue"), F.count_distinct("user_id").alias("buyer_count"))
+    buyer_count = F.count_distinct("user_id").alias("buyer_count")
+    totals = journal.read_days(dates).groupBy(*_KEYS).agg(*summed("transaction_count", "units", "revenue"), buyer_count)
     overwrite_partitions(clustered(totals, ["sale_date"]), lake.curated_path(TABLE), ["sale_date"])
 
 

@@ -51,22 +51,29 @@ class Lake:
         return cls.under(scratch_folder(spark, "lake"), f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}")
 
     def dataset_path(self, dataset: Dataset) -> str:
+        """The folder of a dataset's valid rows."""
         return f"{self.processed}/{dataset.name}"
 
     def error_path(self, dataset: Dataset) -> str:
+        """The folder of a dataset's rejects."""
         return f"{self.processed}/error/{dataset.name}"
 
     def processed_path(self, name: str) -> str:
+        """The folder of any other table of the processed zone."""
         return f"{self.processed}/{name}"
 
     def curated_path(self, name: str) -> str:
+        """The folder of a curated table."""
         return f"{self.curated}/{name}"
 
     def model_path(self, name: str) -> str:
+        """The file of a stored model."""
         return f"{self.curated}/models/{name}.json"
 
     def checkpoint_path(self, name: str) -> str:
+        """The folder from which a stream resumes."""
         return f"{self.state}/checkpoints/{name}"
 
     def journal_path(self, name: str) -> str:
+        """The folder of an incremental job's partial results."""
         return f"{self.state}/journals/{name}"

@@ -50,7 +50,7 @@ def _hourly_grid(timed_clicks: DataFrame, first_hour: Column, history_weeks: int
     """
     start, hour = -history_weeks * _WEEK_HOURS, F.col("hour")
     # All older clicks share one hour just before the history, which only tells that the action exists.
-    clicks = timed_clicks.select("action", F.greatest(time_slice("ts", HOUR) - first_hour, F.lit(start - 1)).alias("hour"))
+    clicks = timed_clicks.withColumn("hour", F.greatest(time_slice("ts", HOUR) - first_hour, F.lit(start - 1)))
     counts = clicks.filter(F.col("action").isNotNull() & (hour < _WEEK_HOURS)).groupBy("action", "hour").count()
     actions = counts.groupBy("action").agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),

@@ -51,9 +51,8 @@ def buying_habits(sales: DataFrame) -> DataFrame:
 
 def fit(habits: DataFrame, segments: int = 5, seed: int = 0) -> SegmentModel:
     """Learn up to ``segments`` segments, numbered from the lowest revenue up."""
-    means, spreads = habits.agg(
-        F.array(*(F.avg(F.log1p(name)) for name in _HABITS)), F.array(*(F.stddev_pop(F.log1p(name)) for name in _HABITS))
-    ).first()
+    logarithms = [F.log1p(name) for name in _HABITS]
+    means, spreads = habits.agg(F.array(*map(F.avg, logarithms)), F.array(*map(F.stddev_pop, logarithms))).first()
     origin = [0.0] * len(_HABITS)
     if None in means:
         return SegmentModel(origin, origin, [origin])

@@ -19,8 +19,10 @@ class StoredModel:
     name: ClassVar[str]
 
     def save(self, spark: SparkSession, lake: Lake) -> None:
+        """Make this the lake's model of its name."""
         storage.write_text(spark, lake.model_path(self.name), json.dumps(asdict(self), indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, lake: Lake) -> Self:
+        """The model that was saved last."""
         return cls(**json.loads(storage.read_text(spark, lake.model_path(cls.name))))

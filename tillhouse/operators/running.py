@@ -81,21 +81,13 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Col
     """The exact distribution of the non-null number ``value`` within each key.
 
     One row per key and different value: its ``copies``, the rows ``below`` it, the key's ``population`` and, for
-    each ``name=condition`` in ``tallies``, the key's rows that meet the condition.
+    each ``name=condition`` in ``tallies``, the copies that meet the condition.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *counts)
+    histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *counts))
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
-    copies = F.col("copies")
-    ranked = running(
-        histogram,
-        keys,
-        [value],
-        F.floor(magnitude * _BANDS_PER_LOG_UNIT),
-        below=Before(F.sum, copies),
-        population=Overall(F.sum, copies),
-        **{name: Overall(F.sum, F.col(name)) for name in tallies},
-    )
+    band, copies = F.floor(magnitude * _BANDS_PER_LOG_UNIT), F.col("copies")
+    ranked = running(histogram, keys, [value], band, below=Before(F.sum, copies), population=Overall(F.sum, copies))
     return ranked.fillna({"below": 0})
 
 

@@ -12,7 +12,8 @@ WITH days AS (
     SELECT *, invalid_rows / row_count AS reject_rate,
            (SELECT sum(earlier.invalid_rows) / sum(earlier.row_count)
             FROM days AS earlier
-            WHERE earlier.dataset = today.dataset AND today.run_date - earlier.run_date BETWEEN 1 AND 7) AS baseline_rate
+            WHERE earlier.dataset = today.dataset
+              AND today.run_date - earlier.run_date BETWEEN 1 AND 7) AS baseline_rate
     FROM days AS today
 )
 SELECT *, coalesce(reject_rate > 2 * baseline_rate, false) AS alert

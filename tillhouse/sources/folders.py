@@ -43,6 +43,7 @@ CSV = FileFormat("csv", _CSV_LAYOUT, {**_CSV_LAYOUT, "multiLine": "true", "nullV
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table, built inside the JVM so that no Python worker has to start."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in _parsed(schema)))
 
 

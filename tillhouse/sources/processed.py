@@ -14,6 +14,7 @@ from tillhouse.sources.folders import CSV, read_folder
 
 
 def with_run_day_fields(schema: StructType) -> StructType:
+    """``schema`` followed by the three partition columns of the processed zone."""
     return schema_of(*schema, **dict.fromkeys(RUN_DAY_COLUMNS, IntegerType()))
 
 

@@ -34,8 +34,8 @@ def start(sales: DataFrame, users: DataFrame, lake: Lake, pace: Pace = EVERY_MIN
     def add(batch: DataFrame, batch_id: int) -> None:
         by_buyer = takings(batch, "user_id", utc_date("created_at").alias("sale_date"), "currency")
         totals = by_buyer.join(countries, "user_id").groupBy(*_KEYS).agg(*summed("transaction_count", "revenue"))
-        totals = totals.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "month": F.trunc("sale_date", "month")})
-        _table(batch.sparkSession, lake).merge(totals, _add_once)
+        filing = {"batch_id": F.lit(batch_id).cast("bigint"), "month": F.trunc("sale_date", "month")}
+        _table(batch.sparkSession, lake).merge(totals.withColumns(filing), _add_once)
 
     return start_batches(sales, add, lake.checkpoint_path(TABLE), pace)
 

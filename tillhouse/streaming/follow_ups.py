@@ -47,7 +47,7 @@ class FollowUps:
         )
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
-        """``user_id``, ``at``, ``follow_ups`` and ``amount`` for every trigger so far; both are 0 if nothing followed."""
+        """``user_id``, ``at``, ``follow_ups`` and ``amount`` of every trigger so far; 0 if nothing followed."""
         return read_folder(spark, lake.curated_path(self.name), _SCHEMA)
 
     def _update(self, batch: DataFrame, batch_id: int, lake: Lake) -> None:

@@ -37,6 +37,7 @@ class LiveTable:
         return start_batches(partitioned, update, lake.checkpoint_path(self.name), pace, output_mode="update")
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        """The table as of the last finished batch."""
         return self._table(spark, lake).read(self.schema)
 
     def _table(self, spark: SparkSession, lake: Lake) -> MutableTable:

@@ -52,7 +52,8 @@ def read(spark: SparkSession, lake: Lake, records: DataFrame) -> DataFrame:
     departures = batches.withColumns({"at": ended_at, "change": -F.col("records")})
     arrivals = records.groupBy(F.date_trunc("second", "arrived_at").alias("at")).agg(F.count("*").alias("change"))
     ledger = union_all([departures, arrivals]).withColumn("stream", F.lit(TABLE))
-    queue = running(ledger, ["stream"], ["at", "batch_id"], time_slice("at", DAY), waiting=Before(F.sum, F.col("change")))
+    waiting = Before(F.sum, F.col("change"))
+    queue = running(ledger, ["stream"], ["at", "batch_id"], time_slice("at", DAY), waiting=waiting)
     return queue.dropna(subset="batch_id").select(
         *batches.columns,
         F.try_divide(F.col("records") * 1000, F.col("duration_ms")).alias("records_per_second"),

@@ -42,7 +42,7 @@ def start(
     """Start the stream that counts the punctual clicks and the stream that keeps the late ones."""
     is_late = F.col("landed_at") > shifted("ts", allowed_lateness)
     windows = timed_clicks.filter(~is_late).groupBy(F.window("ts", window, slide), page_path("page").alias("page_path"))
-    counts = windows.count().select("window.start", "page_path", "count").toDF("window_start", "page_path", "click_count")
+    counts = windows.agg(F.col("window.start").alias("window_start"), F.count("*").alias("click_count")).drop("window")
     with state_on_disk(timed_clicks.sparkSession):
         counting = _TABLE.follow(counts, utc_date("window_start"), lake, pace)
     late = pace.writer(timed_clicks.filter(is_late), lake.checkpoint_path(_LATE))
@@ -56,4 +56,5 @@ def read(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def read_late(spark: SparkSession, lake: Lake) -> DataFrame:
     """The clicks that are in no window because they landed too late."""
-    return read_folder(spark, lake.processed_path(_LATE), schema_of(*CLICKS.processed_schema, landed_at=TimestampType()))
+    schema = schema_of(*CLICKS.processed_schema, landed_at=TimestampType())
+    return read_folder(spark, lake.processed_path(_LATE), schema)

@@ -59,8 +59,11 @@ def _table(spark: SparkSession, lake: Lake) -> MutableTable:
 
 
 def _as_stored(sessions: DataFrame, batch_id: int, superseded: bool = False) -> DataFrame:
-    return sessions.select(*_COLUMNS).withColumns(
-        {"batch_id": F.lit(batch_id).cast("bigint"), "superseded": F.lit(superseded), "end_date": utc_date("session_end")}
+    return sessions.select(
+        *_COLUMNS,
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        F.lit(superseded).alias("superseded"),
+        utc_date("session_end").alias("end_date"),
     )
 
 

@@ -71,7 +71,7 @@ def read_valid(spark: SparkSession, lake: Lake, feed: Dataset = LIVE, **notes: D
 
 
 def read_rejects(spark: SparkSession, lake: Lake, feed: Dataset = LIVE, **notes: DataType) -> DataFrame:
-    """A feed's invalid rows with ``landed_at``, all the ``notes`` that the feed keeps, and ``copies`` in their batch."""
+    """A feed's invalid rows with ``landed_at``, all the feed's ``notes`` and their ``copies`` in one batch."""
     schema = schema_of(*feed.schema, landed_at=TimestampType(), **notes, copies=LongType())
     return read_folder(spark, lake.error_path(feed), schema, CSV)
 
