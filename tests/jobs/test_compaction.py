@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, rows_of, run_sql
+from tests.support import assert_same_rows, data_files, rows_of, sql_rows
 from tillhouse.datasets import CLICKS
 from tillhouse.jobs.compaction import compact
 from tillhouse.lake import RUN_DAY_COLUMNS
-from tillhouse.plans.expected import with_shared_views
 from tillhouse.plans.tables import compact_click_partitions
 from tillhouse.sinks.processed import with_run_day
 from tillhouse.sources.folders import read_folder
@@ -41,10 +40,10 @@ def test_a_small_day_ends_as_one_file_and_a_tidy_day_is_left_alone(spark, clicks
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
-def test_a_day_above_the_target_keeps_several_files(spark, clicks, table):
+def test_a_day_above_the_target_gets_as_many_files_as_its_size_calls_for(spark, clicks, table):
     day_bytes = sum(Path(table, name).stat().st_size for name in data_files(table) if "day=1/" in name)
     report = compact(spark, table, CLICKS.schema, target_bytes=day_bytes // 4 + 1)
-    assert 2 <= dict(rows_of(report.select("run_date", "files_after")))[CROWDED] <= 4
+    assert_same_rows(report, [(CROWDED, 12, 4), (TIDY, 1, 1)])
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
@@ -56,10 +55,8 @@ def test_a_compaction_that_died_half_way_loses_no_rows(spark, clicks, table, dyi
 
 
 def test_the_plan_counts_every_valid_click_in_one_file_a_day(spark, odd_folder):
-    expected = with_shared_views(
-        """SELECT run_date, count(*), count(DISTINCT (event_id, user_id, page, action, ts)), 1 AS files_after
+    expected = """SELECT run_date, count(*), count(DISTINCT (event_id, user_id, page, action, ts)), 1 AS files_after
         FROM valid_clicks GROUP BY run_date"""
-    )
     report = compact_click_partitions(spark, str(odd_folder))
-    assert_same_rows(report.drop("files_before"), rows_of(run_sql(expected, odd_folder)))
+    assert_same_rows(report.drop("files_before"), sql_rows(expected, odd_folder))
     assert report.agg(F.max("files_before")).first()[0] > 1

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sql_rows
 from tillhouse.functions.times import midnight
 from tillhouse.models import propensity
+from tillhouse.plans.customers import purchase_propensity
 from tillhouse.plans.defaults import PURCHASE_CUTOFF
 
 
@@ -37,3 +38,11 @@ def test_without_any_sale_everyone_gets_the_same_small_chance(small_shop, lake):
     scored = propensity.run(small_shop.timed_clicks(), small_shop.timed_sales().limit(0), lake, PURCHASE_CUTOFF)
     [(probability,)] = rows_of(scored.select("probability").distinct())
     assert 0 < probability < 0.1
+
+
+def test_past_clicks_and_outcomes_of_odd_visitors_are_exact(strained, odd_folder):
+    expected = """SELECT user_id, count(*), EXISTS (
+            FROM timed_sales WHERE user_id = visitor.user_id AND instant >= '2025-11-05' AND instant < '2025-11-19')
+        FROM timed_clicks AS visitor WHERE instant < '2025-11-05' GROUP BY user_id"""
+    scored = purchase_propensity(strained, str(odd_folder)).filter("probability BETWEEN 0 AND 1")
+    assert_same_rows(scored.drop("probability"), sql_rows(expected, odd_folder))

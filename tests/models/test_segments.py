@@ -2,8 +2,9 @@
 
 import numpy as np
 
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, sql_rows
 from tillhouse.models import segments
+from tillhouse.plans.customers import customer_segments
 
 HABITS = "user_id string, transaction_count bigint, revenue double, category_count bigint"
 
@@ -37,3 +38,10 @@ def test_the_stored_model_assigns_new_buyers(spark, lake):
 def test_buyers_who_are_all_alike_share_one_segment(spark):
     alike = frame(spark, [(f"U{number}", 3, 0.1, 2) for number in range(7)], HABITS)
     assert rows_of(segments.fit(alike).assign(alike).select("segment").distinct()) == [(0,)]
+
+
+def test_the_habits_of_odd_buyers_are_exact(spark, odd_folder):
+    expected = """SELECT user_id, count(*), sum(total), count(DISTINCT item_category)
+        FROM sales WHERE user_id IS NOT NULL GROUP BY user_id"""
+    assigned = customer_segments(spark, str(odd_folder)).filter("segment BETWEEN 0 AND 4")
+    assert_same_rows(assigned.drop("segment"), sql_rows(expected, odd_folder))

@@ -30,9 +30,10 @@ from tillhouse.datasets import (
 GUEST = "guest"
 
 # The last two sort one way by code point and the other way in UTF-16.
-_ODD_TEXT = [None, "", " ", "NA", "null", 'a "b", c\\', "two\nlines\r", "#1 ", "it's", "}{", "～", "\U0001f600"]
+_ODD_CHARACTERS = ["\x00", "\ufeff", "\u2028", "\uff5e", "\U0001f600"]
+_ODD_TEXT = [None, "", " ", "NA", "null", '"', 'a "b", c\\', "two\nlines\r", "#1 ", "it's", "}{", *_ODD_CHARACTERS]
 _UNREADABLE_TIMES = [None, "", "1762128000000", "2025-02-30T10:00:00Z", "2025-11-03 10:00:00Z", "2025-11-03T10:00:00"]
-_FAR_TIMES = ["1969-12-31T23:59:59.5Z", "1970-01-01T00:00:00Z", "2031-01-01T00:00:00Z"]
+_FAR_TIMES = ["1969-12-31T23:59:59.5Z", "1970-01-01T00:00:00Z", "0001-01-09T00:00:00Z", "9999-12-01T00:00:00Z"]
 # Each is an hour before a midnight at which a load ends, a model is cut off or a run day begins.
 _EVENINGS = [datetime(2025, 11, day) - timedelta(hours=1) for day in (1, 5, 12, 18)]
 _NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 0, 1e-6, -1e-6, 59.999999, 60)]

@@ -5,10 +5,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, rows_of, run_sql
+from tests.support import data_folder, rows_of, sql_rows
 from tillhouse.analytics import sketches
 from tillhouse.plans import revenue, traffic
-from tillhouse.plans.expected import with_shared_views
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -17,7 +16,7 @@ def folder(request, odd_folder):
 
 
 def exact(sql, folder, key_columns):
-    return {row[:key_columns]: row[key_columns:] for row in rows_of(run_sql(with_shared_views(sql), folder))}
+    return {row[:key_columns]: row[key_columns:] for row in sql_rows(sql, folder)}
 
 
 def test_visitors_are_within_five_percent_at_every_grain(spark, folder):

@@ -1,6 +1,7 @@
 """Landing the stream, and measuring how that goes."""
 
 import shutil
+import signal
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tillhouse.datasets import STREAM_RECORDS_SCHEMA
 from tillhouse.pace import CATCH_UP, Pace
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import delivery, monitoring
-from tillhouse.streaming.control import run_to_end, start_batches
+from tillhouse.streaming.control import run_to_end, start_batches, stopped_by_signals
 
 
 @pytest.fixture
@@ -70,3 +71,14 @@ def test_the_failure_of_one_stream_stops_its_companions(lake, records):
     with pytest.raises(StreamingQueryException, match="made-up failure"):
         run_to_end(healthy, start_batches(records(pace), fail, lake.checkpoint_path("failing"), pace))
     assert not healthy.isActive
+
+
+def test_a_termination_signal_stops_a_stream_without_an_error(spark, lake, records):
+    pace, handler = Pace(interval_seconds=1), signal.getsignal(signal.SIGTERM)
+    with stopped_by_signals(spark):
+        query = delivery.start(records(pace), lake, pace)
+        query.processAllAvailable()
+        signal.raise_signal(signal.SIGTERM)
+        assert query.awaitTermination(60)
+    assert query.exception() is None
+    assert signal.getsignal(signal.SIGTERM) == handler

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.skew import ROWS_PER_SALT_SETTING
+from tillhouse.plans.expected import with_shared_views
+from tillhouse.sinks.folders import SMALL_WRITE_SETTING
 
 START = datetime(2025, 11, 3)
 
@@ -29,6 +31,7 @@ STRAIN = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
     ROWS_PER_SALT_SETTING: "4",
+    SMALL_WRITE_SETTING: "0",
 }
 
 
@@ -147,6 +150,11 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(statement: str, folder: str | Path) -> list[tuple]:
+    """The rows of a DuckDB ``statement`` that may use the plans' shared views."""
+    return rows_of(run_sql(with_shared_views(statement), folder))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows as often, in any order. Floats may differ by the rounding that the order of a sum causes."""
     actual, expected = (

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import argparse
 import logging
-import signal
-import sys
 from collections.abc import Sequence
 
 from tillhouse.cli import curation, ingestion, reports, streams
@@ -28,6 +26,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     with local_session(args.cores) if args.cores else build_session() as spark:
-        # Leaving by an exception lets running streams stop in order.
-        signal.signal(signal.SIGTERM, lambda number, _frame: sys.exit(128 + number))
         args.run(spark, args)

@@ -20,6 +20,7 @@ from tillhouse.jobs import end_to_end
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import delivery, monitoring
+from tillhouse.streaming.control import stopped_by_signals
 from tillhouse.streaming.index import STREAM_JOBS
 
 
@@ -53,7 +54,8 @@ def _arriving(spark: SparkSession, args: Namespace) -> Landing:
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the click stream in the raw zone's date folders, recording metrics for each batch."""
     arriving = _arriving(spark, args)
-    monitoring.deliver(arriving.stream_records(), lake_of(args), arriving.pace, args.file_bytes)
+    with stopped_by_signals(spark):
+        monitoring.deliver(arriving.stream_records(), lake_of(args), arriving.pace, args.file_bytes)
 
 
 def _land_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +66,8 @@ def _land_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    STREAM_JOBS[args.job].run(_arriving(spark, args), lake_of(args))
+    with stopped_by_signals(spark):
+        STREAM_JOBS[args.job].run(_arriving(spark, args), lake_of(args))
 
 
 def _stream_result(spark: SparkSession, args: Namespace) -> None:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,12 +50,15 @@ def files_by_day(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _into_files(rows: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
-    """Deal each day's rows evenly over its number of files.
+    """Deal each day's rows evenly over its number of files, with one task for each file.
 
     A row's file follows from its place in the saved copy rather than its values, so that repeated rows spread too.
     """
-    files = F.map_from_arrays(F.lit(list(files_per_day)), F.lit(list(files_per_day.values())))[stored_run_date()]
-    file_no = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), files)
-    # A task writes one file per day, so spare tasks make it rare for two of a day's files to fall together.
-    tasks = max(sum(files_per_day.values()), 8 * max(files_per_day.values()))
-    return rows.withColumn("_file_no", file_no).repartition(tasks, *RUN_DAY_COLUMNS, "_file_no").drop("_file_no")
+
+    def of_day(numbers: Iterable[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files_per_day)), F.lit(list(numbers)))[stored_run_date()]
+
+    place = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
+    task = of_day(accumulate(files_per_day.values())) - 1 - F.pmod(place, of_day(files_per_day.values()))
+    numbered = rows.withColumn("_task", task.cast("int"))
+    return numbered.repartitionById(sum(files_per_day.values()), "_task").drop("_task")

@@ -24,6 +24,7 @@ from tillhouse.sinks.folders import publish
 TABLE = "item_recommendations"
 # Counted as further baskets of every item, so that a rule seen in few baskets is trusted less.
 _DOUBT_BASKETS = 5
+_BLOCK_POSITIONS = 256
 
 
 def association_rules(members: DataFrame, min_confidence: float = 0.02) -> DataFrame:
@@ -50,18 +51,34 @@ def recommend(history: DataFrame, top: int = 10) -> DataFrame:
 
     rules = salted_join(checkpointed(association_rules(members)), items.drop("position"), "suggestion")
     suggested = salted_join(owned, rules, "item_id").drop("item_id")
-    # Someone who owns n items has their most popular new ones among the n + top most popular of all.
-    positions = buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("owned_items") + top)).alias("position"))
-    popular = salted_join(positions, items, "position").drop("position")
+    popular = salted_join(_positions_to_try(buyers, top), items, "position").drop("position")
     excluded = owned.select("user_id", F.col("item_id").alias("suggestion"), F.lit(True).alias("is_owned"))
-
-    scores = union_all([suggested, popular, excluded]).groupBy("user_id", F.col("suggestion").alias("item_id"))
-    scores = scores.agg((F.zeroifnull(F.sum("confidence")) + F.max("popularity")).alias("score"), F.count("is_owned").alias("owned"))
-    item_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
-    ranked = scores.filter(F.col("owned") == 0).select("user_id", item_rank.alias("item_rank"), "item_id", "score")
-    return ranked.filter(F.col("item_rank") <= top)
+    return _best(union_all([suggested, popular, excluded]), top)
 
 
 def run(timed_sales: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
     """Publish recommendations learned from the sales before ``cutoff`` and return them as stored."""
     return publish(recommend(timed_sales.filter(F.col("created_at") < midnight(cutoff))), lake.curated_path(TABLE))
+
+
+def _positions_to_try(buyers: DataFrame, top: int) -> DataFrame:
+    """Each ``position`` in the order of popularity at which a buyer's ``top`` most popular new items may stand.
+
+    For the owner of n items those are the first n + ``top``. A long range is dealt out to the tasks in blocks.
+    """
+    last = F.col("owned_items") + top
+    blocks = buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_BLOCK_POSITIONS))))
+    dealt = blocks.repartition(buyers.sparkSession.sparkContext.defaultParallelism, "user_id", "first")
+    positions = F.sequence("first", F.least(F.col("first") + _BLOCK_POSITIONS - 1, last))
+    return dealt.select("user_id", F.explode(positions).alias("position"))
+
+
+def _best(evidence: DataFrame, top: int) -> DataFrame:
+    """Add up what speaks for each user and ``suggestion``, and rank those that the user does not own."""
+    scores = evidence.groupBy("user_id", F.col("suggestion").alias("item_id")).agg(
+        (F.zeroifnull(F.sum("confidence")) + F.max("popularity")).alias("score"),
+        (F.count("is_owned") == 0).alias("is_new"),
+    )
+    item_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
+    ranked = scores.filter("is_new").select("user_id", item_rank.alias("item_rank"), "item_id", "score")
+    return ranked.filter(F.col("item_rank") <= top)

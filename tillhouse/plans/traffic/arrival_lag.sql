@@ -1,6 +1,7 @@
 WITH lags AS (
     SELECT landed_at::DATE AS landing_date, instant::DATE AS click_date,
-           floor((epoch_us(landed_at) - epoch_us(instant)) / 1000000)::BIGINT AS waited
+           epoch_us(landed_at) - epoch_us(instant) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::BIGINT AS waited
     FROM timed_clicks
 ), ranked AS (
     SELECT *, count(*) OVER (PARTITION BY landing_date ORDER BY waited) AS reached,

@@ -8,7 +8,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
-from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,12 +22,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
-
-
-def local_folder() -> Path:
     """A temporary folder that lives as long as this process, for sessions confined to one machine."""
-    return Path(_process_folder().name)
+    return tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = f"file:{local_folder()}"
+        folder = f"file:{_process_folder().name}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

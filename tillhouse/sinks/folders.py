@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.runtime import estimated_bytes
 from tillhouse.sources.folders import PARQUET, FileFormat, read_folder
 
-_SMALL_WRITE_BYTES = 16 * 2**20
+SMALL_WRITE_SETTING = "spark.tillhouse.smallWriteBytes"
+_DEFAULT_SMALL_WRITE_BYTES = 16 * 2**20
+# Up to this many times the unavoidable number of files is a fair price for saving a shuffle.
+_SCATTER_TOLERANCE = 3
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -18,11 +21,24 @@ def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     A small write spends its time opening files, so it is dealt out to all cores; Spark would give it to one.
     """
-    if estimated_bytes(rows) < _SMALL_WRITE_BYTES:
+    if _is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
+def needs_clustering(rows: DataFrame, *partition_by: Column | str) -> bool:
+    """Whether ``rows`` should be :func:`clustered`: they are few, or their partitions are scattered over tasks.
+
+    Rows usually arrive day by day, and then need no shuffle. Finding that out reads only the partition columns.
+    """
+    if _is_small(rows):
+        return True
+    partitions = rows.select(F.struct(*partition_by).alias("partition"))
+    pieces = partitions.withColumn("task", F.spark_partition_id()).distinct()
+    files, unavoidable = pieces.agg(F.count("*"), F.count_distinct("task") + F.count_distinct("partition")).first()
+    return files > _SCATTER_TOLERANCE * unavoidable
+
+
 def overwrite_folder(
     rows: DataFrame, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
 ) -> None:
@@ -50,3 +66,7 @@ def partition_values(rows: DataFrame, partition: Column | str) -> list[str | Non
     partition = F.col(partition) if isinstance(partition, str) else partition
     values = rows.select(partition.alias("value")).distinct().select(F.col("value").cast("string"))
     return [row.value for row in values.collect()]
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_WRITE_SETTING, str(_DEFAULT_SMALL_WRITE_BYTES)))

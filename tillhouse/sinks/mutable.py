@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.operators.columns import join_null_safe
-from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values, publish
+from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_partitions, partition_values, publish
 from tillhouse.sources.folders import PARQUET, read_folder, read_partitions
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,9 @@ class MutableTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
         self.recover()
-        writer = clustered(rows, self.partition_by).write.options(**PARQUET.write_options)
-        writer.partitionBy(*self.partition_by).mode("append").parquet(self.path)
+        if needs_clustering(rows, *self.partition_by):
+            rows = clustered(rows, self.partition_by)
+        rows.write.options(**PARQUET.write_options).partitionBy(*self.partition_by).mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions in which ``rows`` lie, where those can be computed again without the table."""

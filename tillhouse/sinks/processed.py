@@ -11,7 +11,7 @@ from tillhouse.datasets import Dataset
 from tillhouse.functions.times import run_day
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
 from tillhouse.operators.validation import processed_rows
-from tillhouse.sinks.folders import clustered, overwrite_folder, overwrite_partitions, publish
+from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_folder, overwrite_partitions, publish
 from tillhouse.sources.folders import CSV, PARQUET, FileFormat
 
 
@@ -21,6 +21,12 @@ def with_run_day(rows: DataFrame, run_date: Column) -> DataFrame:
     return rows.withColumns(dict(zip(RUN_DAY_COLUMNS, parts)))
 
 
+def filed_by_run_day(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The valid, typed rows of ``raw`` with the run days of their ``landed_at``, arranged for a partitioned write."""
+    rows = with_run_day(processed_rows(raw, dataset), run_day("landed_at"))
+    return clustered(rows, RUN_DAY_COLUMNS) if needs_clustering(raw, run_day("landed_at")) else rows
+
+
 def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> None:
     """File each row under its ``run_date``, replacing the days that occur and no others."""
     partitioned = with_run_day(rows, F.col("run_date")).drop("run_date")
@@ -42,8 +48,8 @@ def store_day(raw: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> i
 
 def store_landed(raw: DataFrame, dataset: Dataset, lake: Lake) -> None:
     """Store the valid rows of ``raw``, in one pass, under the run days that follow from their ``landed_at``."""
-    rows = processed_rows(raw, dataset).select(*dataset.columns, run_day("landed_at").alias("run_date"))
-    write_by_run_date(rows, lake.dataset_path(dataset))
+    rows = filed_by_run_day(raw, dataset).select(*dataset.columns, *RUN_DAY_COLUMNS)
+    overwrite_partitions(rows, lake.dataset_path(dataset), RUN_DAY_COLUMNS)
 
 
 def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> DataFrame:

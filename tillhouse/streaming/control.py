@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import signal
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +46,32 @@ def run_to_end(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+@contextmanager
+def stopped_by_signals(spark: SparkSession, grace_seconds: float = 25) -> Iterator[None]:
+    """In this block, SIGINT and SIGTERM stop the session's streams rather than end the process.
+
+    A batch under way gets ``grace_seconds`` to finish. If that is not enough, it is run again after the restart.
+    """
+
+    def stop_streams() -> None:
+        deadline = time.monotonic() + grace_seconds
+        for query in spark.streams.active:
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(POLL_SECONDS)
+            query.stop()
+
+    def handle(_number: int, _frame: object) -> None:
+        # The interrupted thread may be in the middle of a call to Spark, and so cannot make another.
+        Thread(target=stop_streams).start()
+
+    earlier = {number: signal.signal(number, handle) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB, off the heap. The session's own choices stand."""

@@ -1,8 +1,8 @@
 """Visits built live. A click counts however late it comes, and may extend a session or join two.
 
 The stored table is the job's only state, so nothing expires and a restart has nothing to rebuild. Sessions are
-filed by the day they end. A batch looks only at days from its earliest click on, and rewrites only the days on
-which a session changed.
+filed by their first and last day. A batch reads and rewrites only those that span a day near one of its clicks, so
+one click from a clock that is years off does not make it read the years between.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ from tillhouse.streaming.control import start_batches
 
 TABLE = "live_sessions"
 _COLUMNS = ("user_id", "session_start", "session_end", "click_count")
+_PARTITIONS = ("start_date", "end_date")
 _SCHEMA = (
     "user_id string, session_start timestamp, session_end timestamp, click_count bigint, "
-    "batch_id bigint, superseded boolean, end_date date"
+    "batch_id bigint, start_date date, end_date date"
 )
 
 
@@ -51,18 +52,18 @@ def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, gap: timede
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
     """All sessions so far, the open ones included."""
-    return _table(spark, lake).read(_SCHEMA).filter(~F.col("superseded")).select(*_COLUMNS)
+    return _table(spark, lake).read(_SCHEMA).dropna(subset="user_id").select(*_COLUMNS)
 
 
 def _table(spark: SparkSession, lake: Lake) -> MutableTable:
-    return MutableTable(spark, lake.curated_path(TABLE), ["end_date"])
+    return MutableTable(spark, lake.curated_path(TABLE), _PARTITIONS)
 
 
-def _as_stored(sessions: DataFrame, batch_id: int, superseded: bool = False) -> DataFrame:
+def _as_stored(sessions: DataFrame, batch_id: int) -> DataFrame:
     return sessions.select(
         *_COLUMNS,
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(superseded).alias("superseded"),
+        utc_date("session_start").alias("start_date"),
         utc_date("session_end").alias("end_date"),
     )
 
@@ -70,23 +71,11 @@ def _as_stored(sessions: DataFrame, batch_id: int, superseded: bool = False) ->
 def _absorb(table: MutableTable, spans: DataFrame, gap: timedelta, batch_id: int) -> None:
     """Merge a batch's spans with the stored sessions they can reach, unless the table already shows this batch."""
     table.recover()
-    reach = spans.groupBy("user_id").agg(
-        shifted(F.min("session_start"), -gap).alias("reach_from"), shifted(F.max("session_end"), gap).alias("reach_to")
-    )
-    first_day = reach.agg(utc_date(F.min("reach_from")).cast("string")).first()[0]
-    recent = table.read(_SCHEMA).filter(F.col("end_date") >= F.lit(first_day).cast("date"))
-    if first_day is None or not recent.filter(F.col("batch_id") == batch_id).isEmpty():
-        return
-
-    current = recent.filter(~F.col("superseded"))
-    in_reach = (F.col("session_end") >= F.col("reach_from")) & (F.col("session_start") <= F.col("reach_to"))
-    with (
-        cached(current.join(reach, "user_id").filter(in_reach).select(*_COLUMNS)) as old,
-        cached(merge_spans(old.unionByName(spans), gap).select(*_COLUMNS)) as new,
-    ):
-        # A replaced session stays, marked, until its day is next rewritten. A day left without any row would
-        # not be overwritten at all.
-        replaced = _as_stored(old.subtract(new), batch_id, superseded=True)
-        changes = replaced.unionByName(_as_stored(new.subtract(old), batch_id))
-        same_days = current.filter(F.col("end_date").cast("string").isin(partition_values(changes, "end_date")))
-        table.rewrite(union_all([same_days.join(replaced, ["user_id", "session_start"], "left_anti"), changes]))
+    reach = F.sequence(utc_date(shifted("session_start", -gap)), utc_date(shifted("session_end", gap)))
+    days = partition_values(spans, F.explode(reach))
+    is_near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+    nearby = table.read(_SCHEMA).filter(is_near).dropna(subset="user_id")
+    if days and nearby.filter(F.col("batch_id") == batch_id).isEmpty():
+        merged = merge_spans(nearby.select(*_COLUMNS).unionByName(spans), gap)
+        # A row of nulls makes sure that a partition is replaced even if all its sessions have moved to others.
+        table.rewrite(union_all([_as_stored(merged, batch_id), nearby.select(*_PARTITIONS).distinct()]))

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, LongType, TimestampType
 
 from tillhouse.datasets import CLICKS, Dataset, schema_of
-from tillhouse.functions.times import run_day, utc_date
+from tillhouse.functions.times import utc_date
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake
-from tillhouse.operators.validation import is_valid, processed_rows, rejects
+from tillhouse.operators.validation import is_valid, rejects
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import cached, literal_rows
-from tillhouse.sinks.folders import clustered, overwrite_folder
-from tillhouse.sinks.processed import with_run_day
+from tillhouse.sinks.folders import overwrite_folder
+from tillhouse.sinks.processed import filed_by_run_day
 from tillhouse.sources.folders import CSV, read_folder
 from tillhouse.streaming.control import start_batches
 
@@ -41,7 +41,7 @@ def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, feed: Dataset =
     def split(batch: DataFrame, batch_id: int) -> None:
         own = f"batch_id={batch_id}"
         with cached(batch):
-            valid = clustered(with_run_day(processed_rows(batch, feed), run_day("landed_at")), RUN_DAY_COLUMNS)
+            valid = filed_by_run_day(batch, feed)
             overwrite_folder(valid, f"{lake.dataset_path(feed)}/{own}", partition_by=RUN_DAY_COLUMNS)
             overwrite_folder(rejects(batch, feed, "landed_at", *notes), f"{lake.error_path(feed)}/{own}", CSV)
             counts = batch.agg(F.count_if(is_valid(feed)), F.count_if(~is_valid(feed))).first()
