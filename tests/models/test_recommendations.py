@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import at, frame, rows_of, sql_rows
+from tests.support import at, frame, rows_of, stated_rows
 from tillhouse.models import recommendations
 from tillhouse.plans.defaults import PURCHASE_CUTOFF
 from tillhouse.plans.items import item_recommendations
@@ -56,17 +56,12 @@ def test_companions_come_before_best_sellers_and_owned_items_never(strained):
 
 
 def test_the_lists_are_those_found_by_scoring_every_item_for_every_user(strained, odd_folder):
-    baskets, owned = defaultdict(set), defaultdict(set)
-    for user_id, instant, item_id in sql_rows("FROM basket_items WHERE instant < '2025-11-05'", odd_folder):
-        baskets[item_id].add((user_id, instant))
-        owned[user_id].add(item_id)
+    scores = defaultdict(dict)
+    for user_id, item_id, score in stated_rows(item_recommendations, odd_folder, "scores_of_all_new_items"):
+        scores[user_id][item_id] = score
 
-    def score(user_id, item_id):
-        shared = {given: len(baskets[given] & baskets[item_id]) for given in owned[user_id]}
-        confidence = sum(count / (len(baskets[given]) + 5) for given, count in shared.items() if count >= 2)
-        return confidence + sum(item_id in items for items in owned.values()) / len(owned)
-
-    result = sorted(rows_of(item_recommendations(strained, str(odd_folder))))
-    for user_id, items in owned.items():
-        best = sorted((score(user_id, item_id) for item_id in set(baskets) - items), reverse=True)[:10]
-        assert [score(user_id, row[2]) for row in result if row[0] == user_id] == pytest.approx(best)
+    lists = lists_of(item_recommendations(strained, str(odd_folder)))
+    assert lists and set(lists) == set(scores)
+    for user_id, items in lists.items():
+        best = sorted(scores[user_id].values(), reverse=True)[:10]
+        assert [scores[user_id][item_id] for item_id in items] == pytest.approx(best)

@@ -8,6 +8,8 @@ import numpy as np
 from tests.support import assert_same_rows, frame
 from tillhouse.operators.graphs import connected_components, propagate
 
+EDGES = "source int, target int, weight double"
+
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(strained):
     chain = Random(1).sample(range(100, 160), 60)
@@ -20,15 +22,15 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(strained):
     )
 
 
-def test_propagation_is_repeated_matrix_multiplication(strained):
+def test_propagation_multiplies_by_the_layers_in_turn(strained):
     random = np.random.default_rng(1)
-    weights = random.random((8, 8)) * (random.random((8, 8)) < 0.6)
-    start, base, steps = random.random(8), random.random(8), 7
+    matrices, start = random.random((2, 8, 8)), random.random(8)
     expected = start
-    for _ in range(steps):
-        expected = base + expected @ weights
+    for step in range(7):
+        expected = 0.25 + expected @ matrices[step % 2]
 
-    edges = [(source, target, weight) for (source, target), weight in np.ndenumerate(weights) if weight]
-    start_rows, base_rows = (frame(strained, enumerate(values), "node int, value double") for values in (start, base))
-    result = propagate(frame(strained, edges, "source int, target int, weight double"), start_rows, base_rows, steps)
+    layers = [
+        frame(strained, [(*ends, weight) for ends, weight in np.ndenumerate(matrix)], EDGES) for matrix in matrices
+    ]
+    result = propagate(layers, frame(strained, enumerate(start), "node int, value double"), steps=7, base=0.25)
     assert_same_rows(result, enumerate(expected))

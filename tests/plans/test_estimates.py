@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_folder, rows_of, sql_rows
+from tests.support import data_folder, rows_of, stated_rows
 from tillhouse.analytics import sketches
 from tillhouse.plans import revenue, traffic
 
@@ -15,19 +15,12 @@ def folder(request, odd_folder):
     return data_folder("sf0.1") if request.param == "sample" else str(odd_folder)
 
 
-def exact(sql, folder, key_columns):
-    return {row[:key_columns]: row[key_columns:] for row in sql_rows(sql, folder)}
+def keyed(rows, key_columns):
+    return {row[:key_columns]: row[key_columns:] for row in rows}
 
 
 def test_visitors_are_within_five_percent_at_every_grain(spark, folder):
-    truth = exact(
-        """SELECT grain, period_start, action, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['day', 'week', 'all']) AS grain,
-                     unnest([instant::DATE, date_trunc('week', instant)::DATE, NULL]) AS period_start FROM timed_clicks)
-        GROUP BY ALL""",
-        folder,
-        key_columns=3,
-    )
+    truth = keyed(stated_rows(traffic.approx_visitor_rollup, folder, "exact_visitors"), 3)
     estimates = rows_of(traffic.approx_visitor_rollup(spark, folder))
     assert len(estimates) == len(truth)
     for *period, click_count, approx_users in estimates:
@@ -45,7 +38,7 @@ def test_a_visitor_sketch_stays_small_however_many_users_it_counts(spark):
 
 
 def test_quantiles_are_real_totals_within_half_a_percent_of_their_rank(spark, folder):
-    truth = exact("SELECT item_category, currency, list(total ORDER BY total) FROM sales GROUP BY ALL", folder, 2)
+    truth = keyed(stated_rows(revenue.approx_total_quantiles, folder, "sorted_totals"), 2)
     estimates = rows_of(revenue.approx_total_quantiles(spark, folder))
     assert len(estimates) == len(truth)
     for category, currency, count, *quantiles in estimates:
@@ -58,13 +51,8 @@ def test_quantiles_are_real_totals_within_half_a_percent_of_their_rank(spark, fo
 
 
 def test_heavy_users_include_all_above_two_percent_and_none_below_one(spark, folder):
-    truth = exact(
-        """SELECT landed_at::DATE AS landed, user_id, count(*), (sum(count(*)) OVER (PARTITION BY landed))::BIGINT
-        FROM valid_clicks GROUP BY landed, user_id""",
-        folder,
-        key_columns=2,
-    )
-    reported = {row[:2]: row[2:] for row in rows_of(traffic.approx_heavy_users(spark, folder))}
+    truth = keyed(stated_rows(traffic.approx_heavy_users, folder, "daily_user_clicks"), 2)
+    reported = keyed(rows_of(traffic.approx_heavy_users(spark, folder)), 2)
     assert {key for key, (clicks, total) in truth.items() if clicks >= 0.02 * total} <= set(reported)
     for key, (approx_clicks, day_clicks) in reported.items():
         clicks, total = truth[key]

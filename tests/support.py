@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
 from tillhouse.operators.skew import ROWS_PER_SALT_SETTING
-from tillhouse.plans.expected import with_shared_views
+from tillhouse.plans.expected import expected_sql
 from tillhouse.sinks.folders import SMALL_WRITE_SETTING
 
 START = datetime(2025, 11, 3)
@@ -150,9 +150,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_rows(statement: str, folder: str | Path) -> list[tuple]:
-    """The rows of a DuckDB ``statement`` that may use the plans' shared views."""
-    return rows_of(run_sql(with_shared_views(statement), folder))
+def stated_rows(plan: Callable[..., DataFrame], folder: str | Path, name: str | None = None) -> list[tuple]:
+    """The rows of a plan's SQL statement, or of the one called ``name`` beside it."""
+    return rows_of(run_sql(expected_sql(plan, name), folder))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:

@@ -4,12 +4,11 @@ import shlex
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, session_with, write_lines
+from tests.support import assert_same_rows, rows_of, session_with, stated_rows, write_lines
 from tillhouse.cli import build_parser
 from tillhouse.jobs import merges, new_click_files, sales_mart
 from tillhouse.lake import Lake
 from tillhouse.plans import streams, tables, traffic
-from tillhouse.plans.expected import expected_sql
 from tillhouse.sources.relational import Database
 
 ALL_DAYS = "--since 2025-11-01 --run-date 2025-11-20"
@@ -47,7 +46,7 @@ def ask(spark, run, tmp_path_factory):
 
 @pytest.fixture
 def expected(odd_folder):
-    return lambda plan: rows_of(run_sql(expected_sql(plan), odd_folder))
+    return lambda plan: stated_rows(plan, odd_folder)
 
 
 @pytest.fixture
@@ -71,9 +70,8 @@ def test_from_raw_files_to_reports(spark, lake, run, ask, raw_day, capsys):
 
 
 def test_from_raw_files_to_the_database(spark, run, ask, raw_day, monkeypatch):
-    database = Database.embedded(spark)
-    monkeypatch.setenv("TILLHOUSE_JDBC_URL", database.url)
-    monkeypatch.setenv("TILLHOUSE_JDBC_SCHEMA", database.schema)
+    monkeypatch.setenv("TILLHOUSE_JDBC_URL", Database.embedded(spark).url)
+    monkeypatch.setenv("TILLHOUSE_JDBC_SCHEMA", "reporting")
     assert rows_of(ask("files-to-revenue LAKE --all-files")) == [("FR", 5.0)]
     run("process LAKE --run-date 2025-12-01 --raw-day 2025-11-18")
     run("load LAKE --run-date 2025-12-01")

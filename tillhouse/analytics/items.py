@@ -12,8 +12,6 @@ from tillhouse.operators.running import exact_percentile, value_ranks
 from tillhouse.operators.skew import salted_join
 from tillhouse.runtime import checkpointed
 
-_USER_NODE, _ITEM_NODE = "u", "i"
-
 
 def best_sellers(sales: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` items of each category by units sold, with their buyers and their share of the category.
@@ -75,21 +73,22 @@ def families(timed_sales: DataFrame, min_percent: int = 10) -> DataFrame:
     return items.withColumn("family_id", F.coalesce("family_id", "item_id")).fillna({"family_size": 1})
 
 
-def influence(sales: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
-    """Each item's PageRank in the undirected graph of buyers and items, with its number of buyers."""
-    purchases = sales.dropna(subset=["user_id", "item_id"]).select(
-        F.concat(F.lit(_USER_NODE), "user_id").alias("source"), F.concat(F.lit(_ITEM_NODE), "item_id").alias("target")
-    )
-    purchases = checkpointed(purchases.distinct())
-    links = purchases.union(purchases.select("target", "source"))
-    degrees = checkpointed(links.groupBy("source").agg(F.count("*").alias("degree")))
-    edges = salted_join(links, degrees, "source").withColumn("weight", damping / F.col("degree")).drop("degree")
-
-    even_share = 1 / max(degrees.count(), 1)
-    nodes = degrees.select(F.col("source").alias("node"))
-    start = nodes.withColumn("value", F.lit(even_share))
-    base = nodes.withColumn("value", F.lit((1 - damping) * even_share))
-    scores = propagate(edges, start, base, steps).filter(F.col("node").startswith(_ITEM_NODE))
-    return scores.join(degrees.withColumnRenamed("source", "node"), "node").select(
-        F.substr("node", F.lit(2)).alias("item_id"), F.col("degree").alias("buyer_count"), F.col("value").alias("score")
-    )
+def influence(sales: DataFrame, cycles: int = 5, damping: float = 0.85) -> DataFrame:
+    """Each item's PageRank in the undirected graph of buyers and items, with its number of buyers.
+
+    A cycle is two iterations. An item's score depends only on the buyers' scores of the iteration before, and
+    theirs on the items' before that, so each iteration follows the edges in one direction only.
+    """
+    purchases = checkpointed(sales.select("user_id", "item_id").dropna().distinct())
+    degrees = {side: checkpointed(purchases.groupBy(side).count()) for side in purchases.columns}
+
+    def edges(source: str, target: str) -> DataFrame:
+        weighted = salted_join(purchases, degrees[source], source).select(source, target, damping / F.col("count"))
+        return weighted.toDF("source", "target", "weight")
+
+    even_share = 1 / max(sum(side.count() for side in degrees.values()), 1)
+    items = degrees["item_id"].toDF("item_id", "buyer_count")
+    start = items.select("item_id", F.lit(even_share)).toDF("node", "value")
+    there_and_back = [edges("item_id", "user_id"), edges("user_id", "item_id")]
+    scores = propagate(there_and_back, start, 2 * cycles, base=(1 - damping) * even_share)
+    return items.join(scores.toDF("item_id", "score"), "item_id")

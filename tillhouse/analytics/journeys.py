@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.revenue import takings
 from tillhouse.datasets import ADD_TO_CART, PAGE_VIEW, PURCHASE
-from tillhouse.functions.aggregates import sum_if, summed
+from tillhouse.functions.aggregates import summed
 from tillhouse.functions.times import DAY, HOUR, shifted, time_slice, utc_date
 from tillhouse.functions.values import holds, page_path
 from tillhouse.operators.graphs import propagate
@@ -18,10 +18,12 @@ from tillhouse.operators.lookahead import with_next
 from tillhouse.operators.running import as_of
 from tillhouse.operators.sessions import SESSION_GAP, click_spans, merge_spans
 from tillhouse.operators.skew import salted_join
-from tillhouse.runtime import checkpointed
+from tillhouse.runtime import checkpointed, literal_rows
 
 # Every buyer passes these pages, so they say nothing about what prompted the sale.
 CHECKOUT_PATHS = ("/cart", "/checkout")
+# Stands for a purchase among the paths, none of which can hold a question mark.
+_SUCCESS = "?purchase"
 
 
 def sessions(timed_clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -61,32 +63,23 @@ def funnel(timed_clicks: DataFrame) -> DataFrame:
 
 def page_transitions(timed_clicks: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """How often each path is followed by each other within ``gap``. A null ``to_path`` is an exit."""
-    moves = _moves(timed_clicks, ["page_path"], gap)
-    counts = moves.groupBy(F.col("page_path").alias("from_path"), F.col("next.page_path").alias("to_path"))
-    counts = checkpointed(counts.agg(*summed("move_count")))
-    totals = counts.groupBy("from_path").agg(F.sum("move_count").alias("all_moves"))
-    move_share = (F.col("move_count") / F.col("all_moves")).alias("move_share")
-    return salted_join(counts, totals, "from_path").select("from_path", "to_path", "move_count", move_share)
+    return _transitions(_moves(timed_clicks, ["page_path"], gap), F.col("next.page_path"))
 
 
 def purchase_reach(timed_clicks: DataFrame, max_moves: int = 20, gap: timedelta = SESSION_GAP) -> DataFrame:
     """For each path, the chance that a walk along the observed moves reaches a purchase within ``max_moves``."""
+    spark = timed_clicks.sparkSession
     moves = _moves(timed_clicks, ["page_path", "action"], gap).filter(~holds(F.col("action") == PURCHASE))
-    succeeds = holds(F.col("next.action") == PURCHASE)
-    to_path = F.when(~succeeds, F.col("next.page_path")).alias("to_path")
-    successes = sum_if(succeeds, "move_count").alias("successes")
-    counts = checkpointed(moves.groupBy("page_path", to_path).agg(F.sum("move_count").alias("moves"), successes))
-    pages = checkpointed(counts.groupBy("page_path").agg(F.sum("moves").alias("move_count"), *summed("successes")))
-
-    # The chance flows backwards: a page gets its share of the chance of each page that it leads to.
-    edges = salted_join(counts.dropna(subset="to_path"), pages.drop("successes"), "page_path").select(
-        F.col("to_path").alias("source"),
-        F.col("page_path").alias("target"),
-        (F.col("moves") / F.col("move_count")).alias("weight"),
-    )
-    at_once = pages.select("page_path", F.col("successes") / F.col("move_count")).toDF("node", "value")
-    chances = propagate(edges, start=at_once, base=at_once, steps=max_moves - 1).toDF("page_path", "probability")
-    return pages.drop("successes").join(chances, "page_path")
+    to_path = F.when(F.col("next.action") == PURCHASE, _SUCCESS).otherwise(F.col("next.page_path"))
+    transitions = _transitions(moves, to_path)
+
+    # The chance flows backwards from success, which keeps its own: a page gets its share of each that it leads to.
+    backwards = transitions.dropna(subset="to_path").select("to_path", "from_path", "move_share")
+    staying = literal_rows(spark, [(_SUCCESS, _SUCCESS, 1.0)], "source string, target string, weight double")
+    certain = literal_rows(spark, [(_SUCCESS, 1.0)], "node string, value double")
+    chances = propagate([staying.union(backwards)], certain, max_moves).toDF("page_path", "probability")
+    pages = transitions.groupBy(F.col("from_path").alias("page_path")).agg(*summed("move_count"))
+    return pages.join(chances, "page_path", "left").fillna({"probability": 0.0})
 
 
 def last_click_attribution(timed_sales: DataFrame, timed_clicks: DataFrame, lookback: timedelta = DAY) -> DataFrame:
@@ -114,3 +107,12 @@ def _moves(timed_clicks: DataFrame, state: Sequence[str], gap: timedelta) -> Dat
     in_place = F.struct(F.struct(*state).alias("next"), (F.col("copies") - 1).alias("move_count"))
     moves = F.when(F.col("copies") > 1, F.array(onward, in_place)).otherwise(F.array(onward))
     return with_next(steps, "user_id", "ts", state, gap).select(*state, F.inline(moves))
+
+
+def _transitions(moves: DataFrame, to_path: Column) -> DataFrame:
+    """The ``move_count`` from each ``from_path`` to each ``to_path``, and its ``move_share`` of all from there."""
+    pairs = moves.groupBy(F.col("page_path").alias("from_path"), to_path.alias("to_path"))
+    counts = checkpointed(pairs.agg(*summed("move_count")))
+    totals = counts.groupBy("from_path").agg(F.sum("move_count").alias("all_moves"))
+    move_share = (F.col("move_count") / F.col("all_moves")).alias("move_share")
+    return salted_join(counts, totals, "from_path").select("from_path", "to_path", "move_count", move_share)

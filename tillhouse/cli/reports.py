@@ -55,8 +55,12 @@ def add_commands(commands: Commands) -> None:
 
     add_command(commands, "sql", _sql, lake_options, output_options).add_argument("query")
 
-    parser = add_command(commands, "plan", _plan, landing_option, output_options)
-    parser.add_argument("plan", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
+    parser = add_command(commands, "plan", _plan)
+    plans = parser.add_subparsers(title="plans", dest="plan", metavar="NAME", required=True)
+    for name, plan in all_plans().items():
+        plan_parser = plans.add_parser(name, help=plan.__doc__.splitlines()[0], description=plan.__doc__)
+        landing_option(plan_parser)
+        output_options(plan_parser)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:

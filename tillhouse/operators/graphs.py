@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +14,22 @@ from tillhouse.runtime import checkpointed
 _STEPS_PER_CHECKPOINT = 5
 
 
-def propagate(edges: DataFrame, start: DataFrame, base: DataFrame, steps: int) -> DataFrame:
-    """Replace every node's value ``steps`` times by its base value plus the weighted values of its sources.
+def propagate(layers: Sequence[DataFrame], start: DataFrame, steps: int, base: float = 0.0) -> DataFrame:
+    """Pass values along edges ``steps`` times: a target's new value is ``base`` plus its sources' weighted values.
 
-    ``edges`` has ``source``, ``target`` and ``weight``; ``start``, ``base`` and the result have ``node`` and ``value``.
+    The steps take the ``layers`` of edges in turn, each with ``source``, ``target`` and ``weight``. ``start`` and the
+    result have ``node`` and ``value``; a node that the last step does not reach is not in the result.
     """
-    edges = checkpointed(edges)
-    salting = Salting.measure(edges, "source")
+    stored = [checkpointed(edges) for edges in layers]
+    turns = cycle([(edges, Salting.measure(edges, "source")) for edges in stored])
+    inflow = (base + F.sum(F.col("weight") * F.col("value"))).alias("value")
     values = start
-    for step in range(steps):
+    for step, (edges, salting) in zip(range(steps), turns):
         if step and step % _STEPS_PER_CHECKPOINT == 0:
             values = checkpointed(values)
         # A hash join lets the steps share one shuffle of the edges without sorting them each time.
         reached = salting.join(edges, values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        inflow = reached.select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
-        values = base.unionByName(inflow).groupBy("node").agg(F.sum("value").alias("value"))
+        values = reached.groupBy(F.col("target").alias("node")).agg(inflow)
     return values
 
 

@@ -1,7 +1,8 @@
 """What each plan should return, stated in DuckDB SQL over the landing tables.
 
 A plan's statement is the ``.sql`` file of its name beside its code. It is written for plainness, not speed, and may
-use the views of :mod:`tillhouse.plans.shared_views`.
+use the views of :mod:`tillhouse.plans.shared_views`. For estimates and models, other files there state the exact
+figures by which they are judged.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ def statement_file(plan: Callable[..., object]) -> Path:
     return Path(inspect.getfile(plan)).with_name(f"{plan.__name__}.sql")
 
 
-def expected_sql(plan: Callable[..., object]) -> str:
-    """A plan's statement, ready to run."""
-    return with_shared_views(statement_file(plan).read_text(encoding="utf-8"))
+def expected_sql(plan: Callable[..., object], name: str | None = None) -> str:
+    """A plan's statement, or the one called ``name`` beside it, ready to run."""
+    path = statement_file(plan).with_stem(name or plan.__name__)
+    return _with_shared_views(path.read_text(encoding="utf-8"))
 
 
-def with_shared_views(statement: str) -> str:
+def _with_shared_views(statement: str) -> str:
     """``statement`` together with the shared views that it needs, as one query."""
     views: list[str] = []
     for name, body in reversed(SHARED_VIEWS.items()):

@@ -16,7 +16,7 @@ from tillhouse.lake import Lake
 from tillhouse.operators import parsing
 from tillhouse.operators.validation import failed_rule, is_valid, rejects, typed_time
 from tillhouse.plans.defaults import PREVIOUS_RUN_DATE, RAW_DAY, RUN_DATE
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import in_parallel, spread_out
 from tillhouse.sinks.processed import store_landed, store_rejects
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.processed import read_day
@@ -83,13 +83,13 @@ def transactions_rejects(spark: SparkSession, data_dir: str, run_date: date = RU
 
 def clickstream_rejects_with_source(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Set aside invalid and malformed click lines, with the damaged text and the file and line it came from."""
-    found = click_files.rejects_with_source(Landing(spark, data_dir).lines(CLICKS))
+    found = click_files.rejects_with_source(spread_out(Landing(spark, data_dir).lines(CLICKS)))
     return store_rejects(found, CLICKS, Lake.scratch(spark), run_date)
 
 
 def day_folder_scan(spark: SparkSession, data_dir: str, day: date = RAW_DAY) -> DataFrame:
     """What each hour folder of one raw day holds."""
-    return click_files.hour_folders(Landing(spark, data_dir).lines(CLICKS), day)
+    return click_files.hour_folders(spread_out(Landing(spark, data_dir).lines(CLICKS)), day)
 
 
 def tab_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,19 +100,17 @@ def tab_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glued_json_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover every event from delivered files whose JSON records have nothing between them."""
-    return parsing.parse_delivery_files(Landing(spark, data_dir).delivery_files())
+    return parsing.parse_delivery_files(spread_out(Landing(spark, data_dir).delivery_files()))
 
 
 def delivery_files_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Take the events of the delivered files through validation and return the stored, typed clicks."""
-    events, lake = parsing.parse_delivery_files(Landing(spark, data_dir).delivery_files()), Lake.scratch(spark)
-    raw_to_processed.process_dataset(events.select(*CLICKS.columns), CLICKS, lake, run_date)
-    return read_day(spark, lake, CLICKS, run_date)
+    return _process(glued_json_split(spark, data_dir).select(*CLICKS.columns), CLICKS, run_date)
 
 
 def producer_event_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream record as a typed click, whichever kind of sender it came from, and whether it is valid."""
-    return parsing.parse_payloads(Landing(spark, data_dir).stream_records()).select(
+    return parsing.parse_payloads(spread_out(Landing(spark, data_dir).stream_records())).select(
         "sequence_number",
         *(typed_time(CLICKS).alias(name) if name == CLICKS.time_column else F.col(name) for name in CLICKS.columns),
         "time_field",
@@ -121,6 +119,10 @@ def producer_event_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _process_files(spark: SparkSession, data_dir: str, dataset: Dataset, run_date: date) -> DataFrame:
-    raw, lake = parsing.parse_lines(Landing(spark, data_dir).lines(dataset), dataset), Lake.scratch(spark)
+    return _process(Landing(spark, data_dir).parsed_files([dataset])[dataset], dataset, run_date)
+
+
+def _process(raw: DataFrame, dataset: Dataset, run_date: date) -> DataFrame:
+    lake = Lake.scratch(raw.sparkSession)
     raw_to_processed.process_dataset(raw, dataset, lake, run_date)
-    return read_day(spark, lake, dataset, run_date)
+    return read_day(raw.sparkSession, lake, dataset, run_date)

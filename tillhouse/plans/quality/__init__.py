@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import click_files, csv_files, quality
 from tillhouse.datasets import CLICKS, TRANSACTIONS, USERS
 from tillhouse.operators.columns import union_all
+from tillhouse.runtime import spread_out
 from tillhouse.sources.landing import Landing
 
 
@@ -32,7 +33,7 @@ def reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and kinds of value in the click files, including those that the schema ignores or converts."""
-    return click_files.key_drift(Landing(spark, data_dir).lines(CLICKS))
+    return click_files.key_drift(spread_out(Landing(spark, data_dir).lines(CLICKS)))
 
 
 def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from tillhouse.datasets import (
 from tillhouse.operators.parsing import parse_lines
 from tillhouse.operators.validation import processed_rows, sales_only, timed_rows, valid_rows
 from tillhouse.pace import Pace
+from tillhouse.runtime import spread_out
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Landing:
 
     def parsed_files(self, datasets: Iterable[Dataset]) -> dict[Dataset, DataFrame]:
         """The declared columns of the records in each dataset's raw files."""
-        return {dataset: parse_lines(self.lines(dataset), dataset) for dataset in datasets}
+        return {dataset: parse_lines(spread_out(self.lines(dataset)), dataset) for dataset in datasets}
 
     def stream_records(self) -> DataFrame:
         """The records of the click stream, their payloads still text."""
