@@ -26,6 +26,10 @@ def test_only_busy_keys_are_salted_and_in_proportion_to_their_rows(rows):
     assert sorted(Salting.measure(rows, "key").salts.values()) == [5, 23]
 
 
+def test_salts_stop_growing_once_a_key_covers_all_tasks(strained):
+    assert list(Salting.measure(strained.range(100_000).withColumn("key", F.lit(1)), "key").salts.values()) == [24]
+
+
 def test_no_task_gets_most_of_a_busy_key(rows, lookup):
     joined = salted_join(rows, lookup, "key").groupBy(F.spark_partition_id()).count()
     assert max(size for _, size in rows_of(joined)) < 60

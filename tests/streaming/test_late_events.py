@@ -8,6 +8,7 @@ from tests.support import add_file, arrow_table, assert_same_rows, at, click, is
 from tillhouse.datasets import ADD_TO_CART, CLICKS, PURCHASE, STREAM_RECORDS_SCHEMA, TRANSACTIONS
 from tillhouse.pace import CATCH_UP
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.processed import read_day
 from tillhouse.streaming import abandoned_carts, page_windows, validation
 from tillhouse.streaming.index import STREAM_JOBS
 
@@ -59,3 +60,10 @@ def test_validation_records_the_counts_of_every_batch(spark, lake, feed):
     feed("validation", [click("E1"), click(None), click(None)])
     assert_same_rows(feed("validation", [click(None)]), [(at().date(), 1, 1, 3)])
     assert_same_rows(validation.read_batch_counts(spark, lake), [(0, 1, 2), (1, 0, 1)])
+
+
+def test_a_feed_is_read_by_run_day_like_any_dataset(spark, lake, feed):
+    feed("validation", [click("first"), click("next day", landed_at=at(days=1))])
+    feed("validation", [click("second")])
+    one_day = read_day(spark, lake, validation.LIVE, at(days=1).date())
+    assert_same_rows(one_day.select("event_id"), [("first",), ("second",)])

@@ -88,6 +88,7 @@ def test_audits_and_incremental_ingest_of_raw_files(spark, lake, run, ask, raw_d
     assert rows_of(ask(f"audit user-lines {lake.raw}/users").select("complete_lines", "short_lines")) == [(1, 1)]
     run("ingest-new LAKE --run-no 4")
     assert rows_of(new_click_files.processed_files(spark, lake).drop("file_path")) == [(4, 1, 0)]
+    assert rows_of(ask("report peak-hours LAKE --clicks incremental")) == [(9, 1)]
 
 
 def test_curated_tables_from_the_landing_tables(spark, lake, run, ask, expected):

@@ -19,12 +19,14 @@ from tillhouse.cli.options import (
     output_options,
 )
 from tillhouse.datasets import CLICKS, TRANSACTIONS, USERS, Dataset
+from tillhouse.jobs import new_click_files
 from tillhouse.operators.validation import sales_only
 from tillhouse.plans.index import all_plans
 from tillhouse.sinks import catalog
 from tillhouse.sources.processed import read_all_days, read_day
 from tillhouse.sources.raw_files import read_numbered_lines
 from tillhouse.sources.relational import Database, read_table
+from tillhouse.streaming import validation
 
 _Reader = Callable[[Dataset], DataFrame]
 
@@ -33,6 +35,12 @@ _REPORTS: dict[str, Callable[[_Reader], DataFrame]] = {
     "peak-hours": lambda read: traffic.activity_by_hour(read(CLICKS)),
     "revenue-by-country": lambda read: revenue.by_country(sales_only(read(TRANSACTIONS)), read(USERS)),
 }
+_CLICK_FEEDS = {
+    "daily": CLICKS,
+    "live": validation.LIVE,
+    "delivered": validation.DELIVERED,
+    "incremental": new_click_files.FEED,
+}
 _AUDITS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "click-rejects": click_files.rejects_with_source,
     "click-keys": click_files.key_drift,
@@ -46,6 +54,7 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "report", _report, lake_options, output_options)
     parser.add_argument("report", choices=_REPORTS)
     parser.add_argument("--run-date", type=day, metavar="DAY", help="read only this run day")
+    parser.add_argument("--clicks", choices=_CLICK_FEEDS, default="daily", help="the feed (default: %(default)s)")
 
     add_command(commands, "database-report", _database_report, output_options).add_argument("report", choices=_REPORTS)
 
@@ -68,7 +77,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     lake = lake_of(args)
 
     def read(dataset: Dataset) -> DataFrame:
-        return read_day(spark, lake, dataset, args.run_date) if args.run_date else read_all_days(spark, lake, dataset)
+        stored = _CLICK_FEEDS[args.clicks] if dataset is CLICKS else dataset
+        return read_day(spark, lake, stored, args.run_date) if args.run_date else read_all_days(spark, lake, stored)
 
     deliver(_REPORTS[args.report](read), args)
 

@@ -17,6 +17,8 @@ ROWS_PER_SALT_SETTING = "spark.tillhouse.rowsPerSalt"
 _DEFAULT_ROWS_PER_SALT = 100_000
 # Any key beyond the busiest thousand holds less than a thousandth of the rows, and joins unsalted.
 _SALTED_KEYS = 1_000
+# More salts than this would copy the lookup more often without spreading a key more evenly.
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -28,10 +30,12 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """Find the busy keys of ``rows``. This runs a job, so ``rows`` should be cheap to read again."""
-        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+        settings = rows.sparkSession.conf
+        rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+        most_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
         sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("size"))
         busy = sizes.filter(F.col("size") > rows_per_salt).orderBy(F.desc("size")).limit(_SALTED_KEYS)
-        return cls({row.key_hash: math.ceil(row.size / rows_per_salt) for row in busy.collect()})
+        return cls({row.key_hash: min(math.ceil(row.size / rows_per_salt), most_salts) for row in busy.collect()})
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left-sided join, with the same result as a plain one.

@@ -1,8 +1,8 @@
 """Validating clicks as they arrive: valid ones to the processed zone, the rest to an error folder.
 
-Each batch owns a ``batch_id=`` folder in every output, with the usual run days below it. A batch that is run
-again replaces its own folders, so nothing counts twice. A feed is stored apart from the daily job's clicks, and
-``sources.processed.read_all_days`` reads it like any other dataset.
+Each batch writes to ``batch_id=`` folders of its own, which it replaces if it is run again, so nothing counts twice.
+The valid clicks form a feed: a dataset by run day like any other, but apart from the daily job's clicks, so that
+the two never write to the same table.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillhouse.lake import RUN_DAY_COLUMNS, Lake
 from tillhouse.operators.validation import is_valid, rejects
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import cached, literal_rows
-from tillhouse.sinks.folders import overwrite_folder
+from tillhouse.sinks.folders import overwrite_folder, overwrite_partitions
 from tillhouse.sinks.processed import filed_by_run_day
 from tillhouse.sources.folders import CSV, read_folder
 from tillhouse.streaming.control import start_batches
@@ -41,8 +41,8 @@ def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, feed: Dataset =
     def split(batch: DataFrame, batch_id: int) -> None:
         own = f"batch_id={batch_id}"
         with cached(batch):
-            valid = filed_by_run_day(batch, feed)
-            overwrite_folder(valid, f"{lake.dataset_path(feed)}/{own}", partition_by=RUN_DAY_COLUMNS)
+            valid = filed_by_run_day(batch, feed).withColumn("batch_id", F.lit(batch_id))
+            overwrite_partitions(valid, lake.dataset_path(feed), [*RUN_DAY_COLUMNS, "batch_id"])
             overwrite_folder(rejects(batch, feed, "landed_at", *notes), f"{lake.error_path(feed)}/{own}", CSV)
             counts = batch.agg(F.count_if(is_valid(feed)), F.count_if(~is_valid(feed))).first()
         recorded = literal_rows(batch.sparkSession, [counts], _COUNTS_SCHEMA)
