@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, rows_of, stated_rows
+from tests.support import assert_same_rows, click, data_files, landed, rows_of, stated_rows
 from tillhouse.datasets import CLICKS
 from tillhouse.jobs.compaction import compact
 from tillhouse.lake import RUN_DAY_COLUMNS
 from tillhouse.plans.tables import compact_click_partitions
-from tillhouse.sinks.processed import with_run_day
+from tillhouse.sinks.processed import store_day, with_run_day
 from tillhouse.sources.folders import read_folder
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.processed import read_day
 
 CROWDED, TIDY = date(2025, 11, 1), date(2025, 11, 2)
 
@@ -54,6 +55,14 @@ def test_a_compaction_that_died_half_way_loses_no_rows(spark, clicks, table, dyi
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
+def test_a_day_rerun_after_a_failed_compaction_is_not_undone_by_the_next(spark, lake, table, dying_mid_swap):
+    with dying_mid_swap():
+        compact(spark, table, CLICKS.schema)
+    store_day(landed(spark, CLICKS, [click("rerun")]), CLICKS, lake, CROWDED)
+    compact(spark, table, CLICKS.schema)
+    assert rows_of(read_day(spark, lake, CLICKS, CROWDED).select("event_id")) == [("rerun",)]
+
+
 def test_the_plan_counts_every_valid_click_in_one_file_a_day(spark, odd_folder):
     report = compact_click_partitions(spark, str(odd_folder))
     expected = stated_rows(compact_click_partitions, odd_folder, "clicks_per_run_day")

@@ -116,8 +116,10 @@ def test_streams(run, ask, expected):
     assert_same_rows(ask("stream-result hourly-activity LAKE"), expected(streams.stream_hourly_activity))
 
 
-def test_a_plan_by_name(ask, expected):
+def test_a_plan_by_name_and_with_its_own_settings(ask, expected):
     assert_same_rows(ask("plan purchase_funnel LANDING"), expected(traffic.purchase_funnel))
+    other_day = ask("plan users_day_slice LANDING --run-date 2025-11-05")
+    assert rows_of(other_day.select("processed_time_day").distinct()) == [(5,)]
 
 
 @pytest.mark.parametrize(

@@ -48,7 +48,8 @@ def heavy_users(clicks: DataFrame, share: float = 0.02, error: float = 0.0025) -
     ``approx_clicks`` is off by at most ``error`` times the day's clicks.
     """
     threshold = share - error
-    reported, counters = math.ceil(1 / (threshold - error)), math.ceil(_FREQUENT_ITEMS_ERROR / error)
+    reported = math.ceil(1 / (threshold - error))
+    counters = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     days = clicks.groupBy(utc_date("landed_at").alias("landing_date")).agg(
         F.count("*").alias("day_clicks"),
         F.call_function("approx_top_k", F.col("user_id"), F.lit(reported), F.lit(counters)).alias("leaders"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cli.options import (
     Commands,
     add_command,
-    deliver,
+    emit,
     lake_of,
     lake_options,
     landing_option,
@@ -88,9 +88,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model and give its results. Those that predict learn from the events before the run date."""
-    deliver(_TRAINING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)
+    emit(_TRAINING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Apply a stored model to the present customers without fitting it again."""
-    deliver(_SCORING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)
+    emit(_SCORING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)

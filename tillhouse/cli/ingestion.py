@@ -11,7 +11,7 @@ from tillhouse.cli.options import (
     Commands,
     add_command,
     day,
-    deliver,
+    emit,
     lake_of,
     lake_options,
     landing_option,
@@ -68,12 +68,12 @@ def _raw_files(spark: SparkSession, args: Namespace, datasets: Sequence[Dataset]
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Validate a day's raw files and store the valid rows, the rejects and a summary."""
-    deliver(raw_to_processed.run(spark, _raw_files(spark, args, DATASETS), lake_of(args), args.run_date), args)
+    emit(raw_to_processed.run(spark, _raw_files(spark, args, DATASETS), lake_of(args), args.run_date), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Process a range of run days from the landing tables, replacing those days and no others."""
-    deliver(backfill.run(spark, Landing(spark, args.landing).all_raw(), lake_of(args), run_days_of(args)), args)
+    emit(backfill.run(spark, Landing(spark, args.landing).all_raw(), lake_of(args), run_days_of(args)), args)
 
 
 def _ingest_new(spark: SparkSession, args: Namespace) -> None:
@@ -96,12 +96,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _files_to_revenue(spark: SparkSession, args: Namespace) -> None:
     """Process the CSV uploads, load them into the database and report revenue by country from there."""
-    database, raw = Database.from_environment(), _raw_files(spark, args, (USERS, TRANSACTIONS))
-    deliver(end_to_end.files_to_revenue(spark, raw, lake_of(args), database, args.run_date), args)
+    database = Database.from_environment()
+    raw = _raw_files(spark, args, (USERS, TRANSACTIONS))
+    emit(end_to_end.files_to_revenue(spark, raw, lake_of(args), database, args.run_date), args)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in each day of a processed table."""
     dataset = _BY_TABLE[args.table]
     path = lake_of(args).dataset_path(dataset)
-    deliver(compaction.compact(spark, path, dataset.processed_schema, args.target_bytes), args)
+    emit(compaction.compact(spark, path, dataset.processed_schema, args.target_bytes), args)

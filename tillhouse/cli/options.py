@@ -82,14 +82,14 @@ def run_days_of(args: Namespace) -> tuple[date, date]:
 
 
 def output_options(parser: ArgumentParser) -> None:
-    """What becomes of a result; see :func:`deliver`."""
+    """What becomes of a result; see :func:`emit`."""
     group = parser.add_argument_group("output")
     group.add_argument("--output", metavar="PATH", help="write the whole result to this new folder")
     group.add_argument("--format", choices=_FORMATS, default=PARQUET.name, help="of the files (default: %(default)s)")
     group.add_argument("--show", type=int, default=50, metavar="ROWS", help="to print otherwise (default: %(default)s)")
 
 
-def deliver(result: DataFrame, args: Namespace) -> None:
+def emit(result: DataFrame, args: Namespace) -> None:
     """Write ``result`` to a folder that must not exist yet, or print its first rows."""
     if args.output:
         result.write.format(args.format).options(**_FORMATS[args.format].write_options).save(args.output)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillhouse.cli.options import (
     Commands,
     add_command,
     day,
-    deliver,
+    emit,
     lake_of,
     lake_options,
     landing_option,
@@ -21,7 +22,7 @@ from tillhouse.cli.options import (
 from tillhouse.datasets import CLICKS, TRANSACTIONS, USERS, Dataset
 from tillhouse.jobs import new_click_files
 from tillhouse.operators.validation import sales_only
-from tillhouse.plans.index import all_plans
+from tillhouse.plans.index import Plan, all_plans, settings_of
 from tillhouse.sinks import catalog
 from tillhouse.sources.processed import read_all_days, read_day
 from tillhouse.sources.raw_files import read_numbered_lines
@@ -64,12 +65,18 @@ def add_commands(commands: Commands) -> None:
 
     add_command(commands, "sql", _sql, lake_options, output_options).add_argument("query")
 
-    parser = add_command(commands, "plan", _plan)
-    plans = parser.add_subparsers(title="plans", dest="plan", metavar="NAME", required=True)
+    plans = add_command(commands, "plan", _plan).add_subparsers(title="plans", metavar="NAME", required=True)
     for name, plan in all_plans().items():
-        plan_parser = plans.add_parser(name, help=plan.__doc__.splitlines()[0], description=plan.__doc__)
-        landing_option(plan_parser)
-        output_options(plan_parser)
+        _plan_options(plans.add_parser(name, help=plan.__doc__.splitlines()[0], description=plan.__doc__), plan)
+
+
+def _plan_options(parser: ArgumentParser, plan: Plan) -> None:
+    parser.set_defaults(plan=plan)
+    landing_option(parser)
+    output_options(parser)
+    for name, default in settings_of(plan).items():
+        kind = day if isinstance(default, date) else type(default)
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="default: %(default)s")
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -80,18 +87,18 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         stored = _CLICK_FEEDS[args.clicks] if dataset is CLICKS else dataset
         return read_day(spark, lake, stored, args.run_date) if args.run_date else read_all_days(spark, lake, stored)
 
-    deliver(_REPORTS[args.report](read), args)
+    emit(_REPORTS[args.report](read), args)
 
 
 def _database_report(spark: SparkSession, args: Namespace) -> None:
     """Run a standard report over the relational tables."""
     database = Database.from_environment()
-    deliver(_REPORTS[args.report](lambda dataset: read_table(spark, database, dataset.relational_table)), args)
+    emit(_REPORTS[args.report](lambda dataset: read_table(spark, database, dataset.relational_table)), args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Examine raw text files line by line."""
-    deliver(_AUDITS[args.audit](read_numbered_lines(spark, args.files)), args)
+    emit(_AUDITS[args.audit](read_numbered_lines(spark, args.files)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
@@ -99,9 +106,10 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     lake = lake_of(args)
     catalog.declare_tables(spark, lake)
     spark.catalog.setCurrentDatabase(lake.database)
-    deliver(spark.sql(args.query), args)
+    emit(spark.sql(args.query), args)
 
 
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries over the landing tables."""
-    deliver(all_plans()[args.plan](spark, args.landing), args)
+    settings = {name: getattr(args, name) for name in settings_of(args.plan)}
+    emit(args.plan(spark, args.landing, **settings), args)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tillhouse.cli.options import (
     Commands,
     add_command,
-    deliver,
+    emit,
     lake_of,
     lake_options,
     landing_option,
@@ -61,7 +61,7 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _land_metrics(spark: SparkSession, args: Namespace) -> None:
     """Give the size, duration, throughput and backlog of each batch that was landed."""
     metrics = monitoring.read(spark, lake_of(args), Landing(spark, args.landing).stream_records())
-    deliver(metrics.orderBy("batch_id", ascending=False), args)
+    emit(metrics.orderBy("batch_id", ascending=False), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -72,10 +72,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_result(spark: SparkSession, args: Namespace) -> None:
     """Give what a streaming job has stored so far."""
-    deliver(STREAM_JOBS[args.job].read(spark, lake_of(args)), args)
+    emit(STREAM_JOBS[args.job].read(spark, lake_of(args)), args)
 
 
 def _stream_to_peak_hours(spark: SparkSession, args: Namespace) -> None:
     """Land and validate the waiting stream records, then report activity by hour."""
     arriving = _arriving(spark, args)
-    deliver(end_to_end.stream_to_peak_hours(arriving.stream_records(), lake_of(args), arriving.pace), args)
+    emit(end_to_end.stream_to_peak_hours(arriving.stream_records(), lake_of(args), arriving.pace), args)

@@ -145,4 +145,6 @@ STREAM_RECORDS_SCHEMA = schema_of(
 )
 
 # The click actions that mark the steps of a purchase.
-PAGE_VIEW, ADD_TO_CART, PURCHASE = "page_view", "add_to_cart", "purchase"
+PAGE_VIEW = "page_view"
+ADD_TO_CART = "add_to_cart"
+PURCHASE = "purchase"

@@ -31,7 +31,8 @@ def run(spark: SparkSession, lake: Lake, run_no: int, folders: str | None = None
 
     Every stored row notes its file and ``run_no``. A batch that a stopped run left unfinished is redone first.
     """
-    folders, draining = folders or hour_folders(lake.raw), replace(pace, drain=True)
+    folders = folders or hour_folders(lake.raw)
+    draining = replace(pace, drain=True)
     if not storage.matches_anything(spark, folders):
         return
     parsed = parse_json_lines(stream_lines(spark, folders, draining), CLICKS).withColumn("run_no", F.lit(run_no))

@@ -58,7 +58,8 @@ def _hourly_grid(timed_clicks: DataFrame, first_hour: Column, history_weeks: int
         (F.min(hour) < 0).alias("is_known"),
     )
     grid = actions.filter("is_known").withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(_WEEK_HOURS - 1))))
-    count, day = F.zeroifnull(F.col("counts")[hour]), floor_div(hour, 24)
+    count = F.zeroifnull(F.col("counts")[hour])
+    day = floor_div(hour, 24)
     return grid.select(
         "action",
         "hour",

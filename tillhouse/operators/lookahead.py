@@ -51,17 +51,20 @@ def sums_ahead(rows: DataFrame, key: str, time: str, span: timedelta, **sums: st
     """
     is_copy = F.col("_copy")
     in_slice = Window.partitionBy(key, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest_of_own, start_of_next = in_slice.orderBy(F.desc("_offset")), in_slice.orderBy("_offset", "_copy")
+    rest_of_own = in_slice.orderBy(F.desc("_offset"))
+    start_of_next = in_slice.orderBy("_offset", "_copy")
     totals = {
         name: F.zeroifnull(F.sum(F.when(~is_copy, F.col(column))).over(rest_of_own))
         + F.zeroifnull(F.sum(F.when(is_copy, F.col(column))).over(start_of_next))
         for name, column in sums.items()
     }
-    return _with_overlap(rows, time, span, span).withColumns(totals).filter(~is_copy).select(*rows.columns, *sums)
+    sliced = _with_overlap(rows, time, span, span).filter(~is_copy | F.coalesce(*sums.values()).isNotNull())
+    return sliced.withColumns(totals).filter(~is_copy).select(*rows.columns, *sums)
 
 
 def _with_overlap(rows: DataFrame, time: str, length: timedelta, reach: timedelta) -> DataFrame:
-    own, both = F.array(F.lit(False)), F.array(F.lit(False), F.lit(True))
+    own = F.array(F.lit(False))
+    both = F.array(F.lit(False), F.lit(True))
     return (
         rows.withColumn("_offset", F.pmod(F.unix_micros(time), F.lit(micros(length))))
         .withColumn("_copy", F.explode(F.when(F.col("_offset") <= micros(reach), both).otherwise(own)))

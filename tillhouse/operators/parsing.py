@@ -69,7 +69,9 @@ def parse_delivery_files(files: DataFrame) -> DataFrame:
 
 def _with_json_fields(rows: DataFrame, text_column: str, keys: Sequence[str]) -> DataFrame:
     """Add ``keys`` and ``damaged``. Only the rare text in which the quick parser finds nothing meets the strict one."""
-    text, unsettled, strict = F.col(text_column), F.coalesce(*keys).isNull(), F.col("_object")
+    text = F.col(text_column)
+    unsettled = F.coalesce(*keys).isNull()
+    strict = F.col("_object")
     skimmed = rows.select("*", quick_fields(text, keys))
     parsed = with_costly_column(skimmed, "_object", F.when(unsettled, leading_object(text, keys)))
     damaged = unsettled & is_damaged(strict)

@@ -86,7 +86,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Col
     counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
     histogram = checkpointed(rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *counts))
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
-    band, copies = F.floor(magnitude * _BANDS_PER_LOG_UNIT), F.col("copies")
+    band = F.floor(magnitude * _BANDS_PER_LOG_UNIT)
+    copies = F.col("copies")
     ranked = running(histogram, keys, [value], band, below=Before(F.sum, copies), population=Overall(F.sum, copies))
     return ranked.fillna({"below": 0})
 
@@ -124,7 +125,8 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     extents = ranges.groupBy("_range").agg(F.min("_id").alias("first_id"), F.count("*").alias("size")).collect()
-    shifts, passed = [0] * (max((extent["_range"] for extent in extents), default=0) + 1), 0
+    shifts = [0] * (max((extent["_range"] for extent in extents), default=0) + 1)
+    passed = 0
     for number, first_id, size in sorted(extents):
         shifts[number] = passed + 1 - first_id
         passed += size

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import customers, ingest, items, quality, revenue, streams, tables, traffic
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[Concatenate[SparkSession, str, ...], DataFrame]
 
 
 def all_plans() -> dict[str, Plan]:
@@ -20,3 +21,9 @@ def all_plans() -> dict[str, Plan]:
         for name, member in vars(package).items()
         if inspect.isfunction(member) and member.__module__ == package.__name__ and not name.startswith("_")
     }
+
+
+def settings_of(plan: Plan) -> dict[str, object]:
+    """The arguments that a plan takes after the session and the folder, with their defaults."""
+    _spark, _folder, *settings = inspect.signature(plan).parameters.values()
+    return {setting.name: setting.default for setting in settings}

@@ -47,7 +47,8 @@ def clickstream_json_to_processed(spark: SparkSession, data_dir: str, run_date:
 
 def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
     """Process every run day, process one of them again, and count what the processed zone then holds."""
-    landed, lake = Landing(spark, data_dir).all_raw(), Lake.scratch(spark)
+    landed = Landing(spark, data_dir).all_raw()
+    lake = Lake.scratch(spark)
     backfill.run(spark, landed, lake)
     backfill.run(spark, landed, lake, days=(rerun_date, rerun_date))
     return backfill.stored_counts(spark, lake)
@@ -55,7 +56,9 @@ def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: da
 
 def processed_to_relational_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load two mornings in a row into the database, the later replacing the earlier, and describe its tables."""
-    landing, lake, database = Landing(spark, data_dir), Lake.scratch(spark), Database.for_session(spark)
+    landing = Landing(spark, data_dir)
+    lake = Lake.scratch(spark)
+    database = Database.for_session(spark)
     in_parallel(spark, lambda dataset: store_landed(landing.raw(dataset), dataset, lake), DATASETS)
     for day in (run_date - DAY, run_date):
         processed_to_relational.run(spark, lake, database, day, now=midnight(day) + _LOAD_TIME)

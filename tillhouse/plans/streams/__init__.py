@@ -26,7 +26,8 @@ from tillhouse.streaming.control import run_to_end
 
 def click_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream's records, exactly as received, in the raw zone's date folders."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(delivery.start(arriving.stream_records(), lake, CATCH_UP))
     return delivery.read(spark, lake).drop("arrived_at")
 
@@ -38,62 +39,71 @@ def stream_to_peak_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split arriving clicks into valid ones and rejects, and count both per landing day."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(validation.start(arriving.raw(CLICKS), lake, CATCH_UP))
     return validation.read(spark, lake)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clicks per clock hour and action up to date."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(hourly_activity.start(arriving.timed_clicks(), lake, CATCH_UP))
     return hourly_activity.read(spark, lake)
 
 
 def stream_page_windows_with_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count page traffic in sliding one-hour windows and divert the clicks that land too late."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(*page_windows.start(arriving.timed_clicks(), lake, CATCH_UP))
     return page_windows.read(spark, lake)
 
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each different valid click once."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(deduplication.start(arriving.clicks_as_sent(), lake, CATCH_UP))
     return deduplication.read(spark, lake)
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each stream key's record counts and its latest page and action."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(key_state.start(arriving.stream_records(), lake, CATCH_UP))
     return key_state.read(spark, lake)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build visits live from the stream's payloads."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(sessions.start(arriving.stream_records(), lake, CATCH_UP))
     return sessions.read(spark, lake)
 
 
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by country current as transactions arrive."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(country_revenue.start(arriving.sales(), Landing(spark, data_dir).users(), lake, CATCH_UP))
     return country_revenue.read(spark, lake)
 
 
 def stream_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match purchase clicks with the transactions that follow them, keeping the unpaid ones."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(purchase_match.start(arriving.timed_clicks(), arriving.timed_sales(), lake, CATCH_UP))
     return purchase_match.read(spark, lake)
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions that no purchase followed within half an hour, once all input is in."""
-    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    arriving = Landing(spark, data_dir, CATCH_UP)
+    lake = Lake.scratch(spark)
     run_to_end(abandoned_carts.start(arriving.timed_clicks(), lake, CATCH_UP))
     return abandoned_carts.read(spark, lake)

@@ -28,7 +28,8 @@ def declare_tables(spark: SparkSession, lake: Lake) -> None:
     """
     create_database(spark, lake)
     for dataset in DATASETS:
-        name, path = table_name(lake, dataset), lake.dataset_path(dataset)
+        name = table_name(lake, dataset)
+        path = lake.dataset_path(dataset)
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {name} ({with_run_day_fields(dataset.processed_schema).toDDL()})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
@@ -12,7 +12,8 @@ from tillhouse.functions.times import run_day
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
 from tillhouse.operators.validation import processed_rows
 from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_folder, overwrite_partitions, publish
-from tillhouse.sources.folders import CSV, PARQUET, FileFormat
+from tillhouse.sinks.mutable import MutableTable
+from tillhouse.sources.folders import CSV, PARQUET, FileFormat, no_rows
 
 
 def with_run_day(rows: DataFrame, run_date: Column) -> DataFrame:
@@ -35,21 +36,21 @@ def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQ
 
 def store_day(raw: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> int:
     """Make the valid rows of ``raw`` the contents of one run day, without a shuffle, and return their number."""
-    path = lake.dataset_path(dataset)
+    path = _settled_path(raw.sparkSession, lake, dataset)
     rows = processed_rows(raw, dataset).select(*dataset.columns)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     overwrite_partitions(with_run_day(counted, F.lit(run_date)), path, RUN_DAY_COLUMNS)
     if not written.get["rows"]:
         # No rows means no partition to replace, which would leave an earlier run's rows in place.
-        overwrite_folder(rows.limit(0), day_folder(path, run_date))
+        overwrite_folder(no_rows(raw.sparkSession, rows.schema), day_folder(path, run_date))
     return written.get["rows"]
 
 
 def store_landed(raw: DataFrame, dataset: Dataset, lake: Lake) -> None:
     """Store the valid rows of ``raw``, in one pass, under the run days that follow from their ``landed_at``."""
     rows = filed_by_run_day(raw, dataset).select(*dataset.columns, *RUN_DAY_COLUMNS)
-    overwrite_partitions(rows, lake.dataset_path(dataset), RUN_DAY_COLUMNS)
+    overwrite_partitions(rows, _settled_path(raw.sparkSession, lake, dataset), RUN_DAY_COLUMNS)
 
 
 def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> DataFrame:
@@ -60,3 +61,10 @@ def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: da
     notes = [name for name in rejects.columns if name not in dataset.columns]
     stored = publish(rejects.select(*dataset.columns, *notes), day_folder(lake.error_path(dataset), run_date), CSV)
     return stored.select(*rejects.columns)
+
+
+def _settled_path(spark: SparkSession, lake: Lake, dataset: Dataset) -> str:
+    """The dataset's folder, once any interrupted compaction is complete. Completing it later would undo new days."""
+    table = MutableTable(spark, lake.dataset_path(dataset), RUN_DAY_COLUMNS)
+    table.recover()
+    return table.path

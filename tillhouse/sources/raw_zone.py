@@ -82,7 +82,8 @@ def _uploads(
 
 
 def _click_deliveries(spark: SparkSession, raw_zone: str, day: date | None) -> Iterator[DataFrame]:
-    hourly, stream = hour_folders(raw_zone, day), stream_folder(raw_zone)
+    hourly = hour_folders(raw_zone, day)
+    stream = stream_folder(raw_zone)
     if storage.matches_anything(spark, hourly):
         yield raw_files.read_json_lines(spark, hourly, CLICKS)
 

@@ -58,7 +58,8 @@ class FollowUps:
             affected = instants.select(_days(utc_date(shifted("at", -self.within)), F.col("day"))).distinct()
             # An affected day is answered whole, which needs the start of the days after it too.
             needed = affected.select(_days(F.col("day"), F.date_add("day", self.within.days + 1)))
-            affected_days, needed_days = partition_values(affected, "day"), partition_values(needed, "day")
+            affected_days = partition_values(affected, "day")
+            needed_days = partition_values(needed, "day")
 
         known = _per_instant(journal.read_days(needed_days))
         answers = sums_ahead(known, "user_id", "at", self.within + MICROSECOND, follow_ups="events", total="amount")

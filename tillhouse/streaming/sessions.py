@@ -39,7 +39,8 @@ def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, gap: timede
     """Follow the stream records of both kinds of sender."""
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        table, spans = _table(batch.sparkSession, lake), click_spans(batch, gap)
+        table = _table(batch.sparkSession, lake)
+        spans = click_spans(batch, gap)
         if batch_id == 0:
             table.overwrite(_as_stored(merge_spans(spans, gap), batch_id))
         else:
