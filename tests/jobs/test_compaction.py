@@ -35,7 +35,7 @@ def table(clicks, lake):
 
 def test_a_small_day_ends_as_one_file_and_a_tidy_day_is_left_alone(spark, clicks, table):
     before = data_files(table)
-    assert_same_rows(compact(spark, table, CLICKS.schema), [(CROWDED, 12, 1), (TIDY, 1, 1)])
+    assert_same_rows(compact(spark, table), [(CROWDED, 12, 1), (TIDY, 1, 1)])
     assert len(before & data_files(table)) == 1
     assert len(data_files(Path(table).parent)) == 2
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
@@ -43,23 +43,30 @@ def test_a_small_day_ends_as_one_file_and_a_tidy_day_is_left_alone(spark, clicks
 
 def test_a_day_above_the_target_gets_as_many_files_as_its_size_calls_for(spark, clicks, table):
     day_bytes = sum(Path(table, name).stat().st_size for name in data_files(table) if "day=1/" in name)
-    report = compact(spark, table, CLICKS.schema, target_bytes=day_bytes // 4 + 1)
+    report = compact(spark, table, target_bytes=day_bytes // 4 + 1)
     assert_same_rows(report, [(CROWDED, 12, 4), (TIDY, 1, 1)])
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
+def test_a_column_that_only_newer_files_have_is_kept(spark, clicks, table):
+    newer = with_run_day(clicks.limit(1).withColumn("device", F.lit("phone")), F.lit(CROWDED))
+    newer.write.parquet(table, "append", list(RUN_DAY_COLUMNS))
+    compact(spark, table)
+    assert rows_of(read_folder(spark, table, "device string").dropna()) == [("phone",)]
+
+
 def test_a_compaction_that_died_half_way_loses_no_rows(spark, clicks, table, dying_mid_swap):
     with dying_mid_swap():
-        compact(spark, table, CLICKS.schema)
-    assert rows_of(compact(spark, table, CLICKS.schema).select("files_after")) == [(1,), (1,)]
+        compact(spark, table)
+    assert rows_of(compact(spark, table).select("files_after")) == [(1,), (1,)]
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
 def test_a_day_rerun_after_a_failed_compaction_is_not_undone_by_the_next(spark, lake, table, dying_mid_swap):
     with dying_mid_swap():
-        compact(spark, table, CLICKS.schema)
+        compact(spark, table)
     store_day(landed(spark, CLICKS, [click("rerun")]), CLICKS, lake, CROWDED)
-    compact(spark, table, CLICKS.schema)
+    compact(spark, table)
     assert rows_of(read_day(spark, lake, CLICKS, CROWDED).select("event_id")) == [("rerun",)]
 
 

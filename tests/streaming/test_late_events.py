@@ -4,12 +4,12 @@ from datetime import timezone
 
 import pytest
 
-from tests.support import add_file, arrow_table, assert_same_rows, at, click, iso, sale
-from tillhouse.datasets import ADD_TO_CART, CLICKS, PURCHASE, STREAM_RECORDS_SCHEMA, TRANSACTIONS
+from tests.support import add_file, arrow_table, assert_same_rows, at, click, forget_last_commit, iso, sale, user
+from tillhouse.datasets import ADD_TO_CART, CLICKS, PURCHASE, STREAM_RECORDS_SCHEMA, TRANSACTIONS, USERS
 from tillhouse.pace import CATCH_UP
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.processed import read_day
-from tillhouse.streaming import abandoned_carts, page_windows, validation
+from tillhouse.streaming import abandoned_carts, country_revenue, page_windows, validation
 from tillhouse.streaming.index import STREAM_JOBS
 
 
@@ -17,7 +17,8 @@ from tillhouse.streaming.index import STREAM_JOBS
 def feed(spark, lake, tmp_path):
     """Lets rows land, runs a job until it has caught up and returns what the job has stored."""
 
-    def run(name, clicks=(), sales=(), records=()):
+    def run(name, clicks=(), sales=(), records=(), users=()):
+        add_file(tmp_path, USERS.landing_table, arrow_table(users, USERS.landed_schema))
         add_file(tmp_path, CLICKS.landing_table, arrow_table(clicks, CLICKS.landed_schema))
         add_file(tmp_path, TRANSACTIONS.landing_table, arrow_table(sales, TRANSACTIONS.landed_schema))
         add_file(tmp_path, "stream_records", arrow_table(records, STREAM_RECORDS_SCHEMA))
@@ -50,6 +51,13 @@ def test_a_late_click_joins_two_sessions_of_different_days(feed):
     assert_same_rows(feed("sessions", records=[record(10)]), [("1", at(-20), at(40), 3)])
 
 
+def test_a_replayed_sale_counts_once_even_if_its_buyer_has_moved_since(lake, feed):
+    feed("country-revenue", sales=[sale("T1")], users=[user("U1", "FR")])
+    forget_last_commit(lake.checkpoint_path(country_revenue.TABLE))
+    totals = feed("country-revenue", sales=[sale("T2", total=5.0)], users=[user("U1", "JP", landed_at=at(1))])
+    assert_same_rows(totals.select("country", "revenue"), [("FR", 10.0), ("JP", 5.0)])
+
+
 def test_a_click_that_lands_too_late_is_kept_aside_and_counts_in_no_window(spark, lake, feed):
     clicks = [click("punctual", landed_at=at(10)), click("late", landed_at=at(10, microseconds=1))]
     assert_same_rows(feed("page-windows", clicks), [(at(-30), "/home", 1), (at(0), "/home", 1)])

@@ -124,7 +124,12 @@ def test_a_plan_by_name_and_with_its_own_settings(ask, expected):
 
 @pytest.mark.parametrize(
     "line",
-    ["process", "process LAKE --run-date soon", "backfill LAKE LANDING --since 2025-11-02 --run-date 2025-11-01"],
+    [
+        "process",
+        "process LAKE --run-date soon",
+        "backfill LAKE LANDING --since 2025-11-02 --run-date 2025-11-01",
+        "load LAKE --run-date 2025-11-19",
+    ],
 )
 def test_mistaken_arguments_are_refused(run, line):
     with pytest.raises(SystemExit):

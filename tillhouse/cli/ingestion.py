@@ -27,6 +27,7 @@ from tillhouse.functions.times import DAY
 from tillhouse.jobs import backfill, compaction, end_to_end, new_click_files, processed_to_relational, raw_to_processed
 from tillhouse.sinks import catalog
 from tillhouse.sources.landing import Landing
+from tillhouse.sources.processed import has_day
 from tillhouse.sources.raw_zone import read_raw_zone
 from tillhouse.sources.relational import Database
 
@@ -91,7 +92,10 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
     The database is given by TILLHOUSE_JDBC_URL, TILLHOUSE_JDBC_USER and TILLHOUSE_JDBC_PASSWORD.
     """
-    processed_to_relational.run(spark, lake_of(args), Database.from_environment(), args.run_date)
+    lake = lake_of(args)
+    if not has_day(spark, lake, args.run_date):
+        raise SystemExit(f"Run day {args.run_date} has not been processed; loading it would only empty the tables.")
+    processed_to_relational.run(spark, lake, Database.from_environment(), args.run_date)
 
 
 def _files_to_revenue(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +107,5 @@ def _files_to_revenue(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in each day of a processed table."""
-    dataset = _BY_TABLE[args.table]
-    path = lake_of(args).dataset_path(dataset)
-    emit(compaction.compact(spark, path, dataset.processed_schema, args.target_bytes), args)
+    path = lake_of(args).dataset_path(_BY_TABLE[args.table])
+    emit(compaction.compact(spark, path, args.target_bytes), args)

@@ -9,19 +9,18 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.lake import RUN_DAY_COLUMNS, day_folder
 from tillhouse.runtime import checkpointed
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.sources.folders import no_rows, read_folder
-from tillhouse.sources.processed import stored_run_date, with_run_day_fields
+from tillhouse.sources.folders import no_rows
+from tillhouse.sources.processed import stored_run_date
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
-def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days that have more files than their size calls for; report ``files_before`` and ``files_after``.
 
     Days that are already compact are not read. After a stop, the next run first completes the interrupted one.
@@ -33,7 +32,9 @@ def compact(spark: SparkSession, path: str, schema: StructType, target_bytes: in
     wanted = {day.run_date: max(1, math.ceil(day.bytes / target_bytes)) for day in days}
     crowded = {day.run_date: wanted[day.run_date] for day in days if day.files > wanted[day.run_date]}
     if crowded:
-        rows = read_folder(spark, path, with_run_day_fields(schema), only=[day_folder(path, day) for day in crowded])
+        # The files' own schemas are used, so that a column that only some of them have is kept too.
+        reader = spark.read.options(basePath=path, mergeSchema=True)
+        rows = reader.parquet(*(day_folder(path, day) for day in crowded))
         table.rewrite(rows, lambda saved: _into_files(saved, crowded))
     after = files_by_day(spark, path).select("run_date", F.col("files").alias("files_after"))
     return before.select("run_date", F.col("files").alias("files_before")).join(after, "run_date")

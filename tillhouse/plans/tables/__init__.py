@@ -67,7 +67,7 @@ def compact_click_partitions(
     clicks = with_run_day(Landing(spark, data_dir).clicks_as_sent(), run_day("landed_at"))
     for hour in range(0, 24, _DELIVERY_HOURS):
         table.append(clicks.filter(utc_hour("landed_at").between(hour, hour + _DELIVERY_HOURS - 1)).drop("landed_at"))
-    files = compaction.compact(spark, table.path, CLICKS.schema, target_bytes)
+    files = compaction.compact(spark, table.path, target_bytes)
     days = table.read(with_run_day_fields(CLICKS.schema)).groupBy(stored_run_date().alias("run_date"))
     counts = days.agg(
         F.count("*").alias("click_count"), F.count_distinct(F.struct(*CLICKS.columns)).alias("distinct_clicks")

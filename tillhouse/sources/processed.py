@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from tillhouse.datasets import Dataset, schema_of
+from tillhouse import storage
+from tillhouse.datasets import DATASETS, Dataset, schema_of
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
 from tillhouse.sources.folders import CSV, read_folder
 
@@ -23,6 +24,11 @@ def stored_run_date() -> Column:
     return F.make_date(*RUN_DAY_COLUMNS)
 
 
+def has_day(spark: SparkSession, lake: Lake, run_date: date) -> bool:
+    """Whether any dataset has been stored for this run day."""
+    return any(storage.exists(spark, day_folder(lake.dataset_path(dataset), run_date)) for dataset in DATASETS)
+
+
 def read_all_days(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """Every run day of a dataset."""
     return read_folder(spark, lake.dataset_path(dataset), with_run_day_fields(dataset.processed_schema))

@@ -50,8 +50,8 @@ def _table(spark: SparkSession, lake: Lake) -> MutableTable:
 
 
 def _add_once(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each row notes the last batch added to it, so a batch that is run again is not added twice."""
-    marks = [*_KEYS, "batch_id"]
-    unseen = join_null_safe(batch, stored.select(*marks), marks, "left_anti")
+    """Add the batch to the months that do not show it yet. A batch run again may have met other countries."""
+    marks = ["month", "batch_id"]
+    unseen = join_null_safe(batch, stored.select(*marks).distinct(), marks, "left_anti")
     merged = stored.unionByName(unseen).groupBy(*_KEYS, "month")
     return merged.agg(*summed("transaction_count", "revenue"), F.max("batch_id").alias("batch_id"))
