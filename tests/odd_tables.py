@@ -184,7 +184,7 @@ class _Shop(Random):
         return [(2**60 + 3 * no, self.user_id() or "", text, self.moment()) for no, text in enumerate(payloads)]
 
     def delivery_files(self) -> list[tuple]:
-        texts = [glue.join(self.payload() for _ in range(40)) for glue in ("", "\n", "  ")] + ["", " \n", "junk"]
+        texts = [gap.join(self.payload() for _ in range(40)) for gap in ("", "\n", "  ")] + ["", " \n", "junk"]
         return [(f"clickstream/2025-11-18/{no}", text, self.moment()) for no, text in enumerate(texts)]
 
 

@@ -15,34 +15,52 @@ from tillhouse.sources.landing import Landing
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one row per user with profile, browsing and spending."""
+    """Publish one row per user with profile, browsing and spending.
+
+    It is the table from which customer lists are drawn, and includes users who have done nothing yet.
+    """
     landing = Landing(spark, data_dir)
     return curated.publish_customers(landing.users(), landing.sales(), landing.clicks(), Lake.scratch(spark))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, today: date = RUN_DATE) -> DataFrame:
-    """Each buyer's recency, frequency and spend, scored from 1 to 5 against all buyers."""
+    """Each buyer's recency, frequency and spend, scored from 1 to 5 against all buyers.
+
+    High spend with low recency marks good customers who are drifting away.
+    """
     return customers.rfm_scores(Landing(spark, data_dir).timed_sales(), today)
 
 
 def signup_channel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of users who buy, and what they spend, by signup channel and age band."""
+    """The share of users who buy, and what they spend, by signup channel and age band.
+
+    It shows which channels bring paying customers rather than mere accounts.
+    """
     landing = Landing(spark, data_dir)
     return customers.channel_conversion(landing.users(), landing.sales())
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly signup cohort that is active in each later week."""
+    """The share of each weekly signup cohort that is active in each later week.
+
+    Comparing cohorts at the same age shows whether newer customers stay longer.
+    """
     landing = Landing(spark, data_dir)
     return customers.cohort_retention(landing.users(), landing.timed_clicks())
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five segments of buyers, store the model and assign every buyer."""
+    """Learn five segments of buyers, store the model and assign every buyer.
+
+    Segments are numbered from the lowest revenue up, so they keep their meaning when the model is fitted again.
+    """
     return segments.run(Landing(spark, data_dir).sales(), Lake.scratch(spark))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = PURCHASE_CUTOFF) -> DataFrame:
-    """Learn, store and apply a model of each visitor's chance of buying in the two weeks from the cutoff."""
+    """Learn, store and apply a model of each visitor's chance of buying in the two weeks from the cutoff.
+
+    Campaigns can then be aimed by probability. ``bought`` is the real outcome, for judging the model.
+    """
     landing = Landing(spark, data_dir)
     return propensity.run(landing.timed_clicks(), landing.timed_sales(), Lake.scratch(spark), cutoff)

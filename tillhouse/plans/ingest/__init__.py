@@ -26,27 +26,43 @@ _LOAD_TIME = timedelta(hours=6, minutes=30)
 
 
 def raw_to_processed_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Run the daily job over all user, transaction and click files and return its summary."""
+    """Run the daily job over all user, transaction and click files and return its summary.
+
+    The summary accounts for every record read, so a bad delivery shows up before anyone queries it.
+    """
     return raw_to_processed.run(spark, Landing(spark, data_dir).parsed_files(DATASETS), Lake.scratch(spark), run_date)
 
 
 def users_csv_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Process the user CSV files and return the stored, typed rows."""
+    """Process the user CSV files and return the stored, typed rows.
+
+    Analysts get real dates to work with. Repeated ids are kept; :func:`tillhouse.plans.tables.users_upsert` settles
+    them.
+    """
     return _process_files(spark, data_dir, USERS, run_date)
 
 
 def transactions_csv_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Process the transaction CSV files and return the stored rows, whose totals fit their price and quantity."""
+    """Process the transaction CSV files and return the stored rows, whose totals fit their price and quantity.
+
+    Refunds and miscalculated totals go to the error folder, where they cannot distort revenue.
+    """
     return _process_files(spark, data_dir, TRANSACTIONS, run_date)
 
 
 def clickstream_json_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Process the JSON-lines click files and return the stored, typed rows."""
+    """Process the JSON-lines click files and return the stored, typed rows.
+
+    A damaged line becomes a reject instead of failing its file. Keys that are not declared are ignored.
+    """
     return _process_files(spark, data_dir, CLICKS, run_date)
 
 
 def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: date = PREVIOUS_RUN_DATE) -> DataFrame:
-    """Process every run day, process one of them again, and count what the processed zone then holds."""
+    """Process every run day, process one of them again, and count what the processed zone then holds.
+
+    This is how a lake is first filled, and how a single day is repaired later without disturbing the rest.
+    """
     landed = Landing(spark, data_dir).all_raw()
     lake = Lake.scratch(spark)
     backfill.run(spark, landed, lake)
@@ -55,7 +71,10 @@ def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: da
 
 
 def processed_to_relational_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Load two mornings in a row into the database, the later replacing the earlier, and describe its tables."""
+    """Load two mornings in a row into the database, the later replacing the earlier, and describe its tables.
+
+    Dashboards read these tables, and the audit columns tell their users how fresh the figures are.
+    """
     landing = Landing(spark, data_dir)
     lake = Lake.scratch(spark)
     database = Database.for_session(spark)
@@ -66,53 +85,80 @@ def processed_to_relational_job(spark: SparkSession, data_dir: str, run_date: da
 
 
 def raw_files_to_revenue_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Take the CSV files through the processed zone and the database to revenue by country."""
+    """Take the CSV files through the processed zone and the database to revenue by country.
+
+    It shows in one figure per country whether the whole batch path works.
+    """
     raw = Landing(spark, data_dir).parsed_files([USERS, TRANSACTIONS])
     return end_to_end.files_to_revenue(spark, raw, Lake.scratch(spark), Database.for_session(spark), run_date)
 
 
 def users_rejects(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Set aside each different user row that fails validation."""
+    """Set aside each different user row that fails validation.
+
+    The sender can then correct each mistake once, however often it was uploaded.
+    """
     found = rejects(Landing(spark, data_dir).raw(USERS), USERS).drop("copies")
     return store_rejects(found, USERS, Lake.scratch(spark), run_date)
 
 
 def transactions_rejects(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Set aside each different transaction that fails validation, with the first rule that it breaks."""
+    """Set aside each different transaction that fails validation, with the first rule that it breaks.
+
+    The rule tells refunds and free items from totals that do not add up.
+    """
     found = rejects(Landing(spark, data_dir).raw(TRANSACTIONS), TRANSACTIONS).drop("copies")
     explained = found.withColumn("failed_rule", failed_rule(TRANSACTIONS))
     return store_rejects(explained, TRANSACTIONS, Lake.scratch(spark), run_date)
 
 
 def clickstream_rejects_with_source(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Set aside invalid and malformed click lines, with the damaged text and the file and line it came from."""
+    """Set aside invalid and malformed click lines, with the damaged text and the file and line it came from.
+
+    A malformed line has no fields to go by, so its text and place are the only way to trace the sender.
+    """
     found = click_files.rejects_with_source(spread_out(Landing(spark, data_dir).lines(CLICKS)))
     return store_rejects(found, CLICKS, Lake.scratch(spark), run_date)
 
 
 def day_folder_scan(spark: SparkSession, data_dir: str, day: date = RAW_DAY) -> DataFrame:
-    """What each hour folder of one raw day holds."""
+    """What each hour folder of one raw day holds.
+
+    Run it before the daily job to spot missing hours and clicks that belong to an earlier day.
+    """
     return click_files.hour_folders(spread_out(Landing(spark, data_dir).lines(CLICKS)), day)
 
 
 def tab_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the transaction exports that are tab-separated with an index column, and judge each row."""
+    """Read the transaction exports that are tab-separated with an index column, and judge each row.
+
+    Read as comma-separated, every line of such a file would be rejected.
+    """
     exports = parsing.files_with_header_prefix(Landing(spark, data_dir).lines(TRANSACTIONS), TAB_EXPORT.separator)
     return parsing.parse_csv_lines(exports, TRANSACTIONS, TAB_EXPORT).withColumn("is_valid", is_valid(TRANSACTIONS))
 
 
 def glued_json_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover every event from delivered files whose JSON records have nothing between them."""
+    """Recover every event from delivered files whose JSON records have nothing between them.
+
+    A reader of JSON lines would silently keep just the first event of each file.
+    """
     return parsing.parse_delivery_files(spread_out(Landing(spark, data_dir).delivery_files()))
 
 
 def delivery_files_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Take the events of the delivered files through validation and return the stored, typed clicks."""
+    """Take the events of the delivered files through validation and return the stored, typed clicks.
+
+    Stream events then stand beside the clicks from JSON files, and cut-off records are kept as rejects.
+    """
     return _process(glued_json_split(spark, data_dir).select(*CLICKS.columns), CLICKS, run_date)
 
 
 def producer_event_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream record as a typed click, whichever kind of sender it came from, and whether it is valid."""
+    """Each stream record as a typed click, whichever kind of sender it came from, and whether it is valid.
+
+    Producers name their time ``timestamp`` rather than ``ts``, and would otherwise all fail validation.
+    """
     return parsing.parse_payloads(spread_out(Landing(spark, data_dir).stream_records())).select(
         "sequence_number",
         *(typed_time(CLICKS).alias(name) if name == CLICKS.time_column else F.col(name) for name in CLICKS.columns),

@@ -14,30 +14,48 @@ from tillhouse.sources.landing import Landing
 
 
 def top_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling items of each category."""
+    """The ten best-selling items of each category.
+
+    Each item's share of the units shows how much a category depends on a few items.
+    """
     return items.best_sellers(Landing(spark, data_dir).sales())
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mistyped prices that pass validation because their total agrees with them."""
+    """Mistyped prices that pass validation because their total agrees with them.
+
+    A price is suspect if it is more than five times above or below the median for its item and currency.
+    """
     return items.price_outliers(Landing(spark, data_dir).sales())
 
 
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of items that recur in checkouts, with confidence and lift."""
+    """The pairs of items that recur in checkouts, with confidence and lift.
+
+    A lift well above 1 marks a pair worth offering as a bundle, rather than two items that are both just popular.
+    """
     return items.bought_together(Landing(spark, data_dir).timed_sales())
 
 
 def item_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Families of items that are linked, directly or through others, by often being bought together."""
+    """Families of items that are linked, directly or through others, by often being bought together.
+
+    They follow what customers do rather than the catalogue, and may cut across categories.
+    """
     return items.families(Landing(spark, data_dir).timed_sales())
 
 
 def item_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each item is in the graph of who bought what."""
+    """How central each item is in the graph of who bought what.
+
+    An item ranks high if it has many buyers and they buy little else.
+    """
     return items.influence(Landing(spark, data_dir).sales())
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cutoff: date = PURCHASE_CUTOFF) -> DataFrame:
-    """Publish ten new items for each buyer, learned from the purchases before the cutoff."""
+    """Publish ten new items for each buyer, learned from the purchases before the cutoff.
+
+    Items often bought with the buyer's own come first, and best sellers fill the rest of the list.
+    """
     return recommendations.run(Landing(spark, data_dir).timed_sales(), Lake.scratch(spark), cutoff)

@@ -12,42 +12,66 @@ from tillhouse.sources.landing import Landing
 
 
 def quality_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows pass each validation rule, fail it, leave it undecided or are rejected by it alone."""
+    """How many rows pass each validation rule, fail it, leave it undecided or are rejected by it alone.
+
+    Rows rejected by one rule alone are those that mending or relaxing that rule would win back.
+    """
     return quality.rule_breakdown(Landing(spark, data_dir).all_raw())
 
 
 def time_conform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The formats of date and time text that pass validation but cannot be read."""
+    """The formats of date and time text that pass validation but cannot be read.
+
+    Such rows are stored with a null time and drop out of every report by day. The format points to the sender.
+    """
     return quality.time_failures(Landing(spark, data_dir).all_raw())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, skew and length of every declared column before validation."""
+    """Nulls, distinct values, skew and length of every declared column before validation.
+
+    It shows which columns can serve as keys and which would skew a join.
+    """
     return quality.column_profile(Landing(spark, data_dir).all_raw())
 
 
 def reject_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dataset's daily reject rate, flagged where it is more than twice that of the week before."""
+    """Each dataset's daily reject rate, flagged where it is more than twice that of the week before.
+
+    Some rejects are normal. A jump usually means that a sender has changed its format.
+    """
     return quality.reject_rates(Landing(spark, data_dir).all_raw())
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and kinds of value in the click files, including those that the schema ignores or converts."""
+    """The keys and kinds of value in the click files, including those that the schema ignores or converts.
+
+    A new or renamed field never causes an error, so this is where it first becomes visible.
+    """
     return click_files.key_drift(spread_out(Landing(spark, data_dir).lines(CLICKS)))
 
 
 def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each CSV upload, the lines that the reader silently pads, cuts or skips."""
+    """For each CSV upload, the lines that the reader silently pads, cuts or skips.
+
+    A shifted or truncated export shows here even where its rows still pass validation.
+    """
     landing = Landing(spark, data_dir)
     return union_all(csv_files.line_shapes(landing.lines(dataset), dataset) for dataset in (USERS, TRANSACTIONS))
 
 
 def event_id_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each repeated event id, whether it marks redeliveries or different clicks."""
+    """For each repeated event id, whether it marks redeliveries or different clicks.
+
+    Wherever an id is reused, removing duplicates by id alone would discard real clicks.
+    """
     return quality.event_id_reuse(Landing(spark, data_dir).clicks_as_sent())
 
 
 def unknown_user_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that click or buy without a valid user row, with the activity that a join would lose."""
+    """The ids that click or buy without a valid user row, with the activity that a join would lose.
+
+    The reason says whether to correct a rejected profile or to ask for a missing one.
+    """
     landing = Landing(spark, data_dir)
     return quality.unknown_users(landing.raw(USERS), landing.sales(), landing.clicks())

@@ -9,46 +9,70 @@ from tillhouse.sources.landing import Landing
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the buyer's country, highest first, all currencies together."""
+    """Revenue by the buyer's country, highest first, all currencies together.
+
+    This is the dashboard's figure. A user with several rows counts once for each, and unknown buyers not at all.
+    """
     landing = Landing(spark, data_dir)
     return revenue.by_country(landing.sales(), landing.users())
 
 
 def revenue_by_country_and_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the buyer's country with the currencies kept apart, highest first."""
+    """Revenue by the buyer's country with the currencies kept apart, highest first.
+
+    Use this where not all sales are in one currency, since no exchange rates are applied.
+    """
     landing = Landing(spark, data_dir)
     return revenue.by_country(landing.sales(), landing.users(), per_currency=True)
 
 
 def revenue_join_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the country report loses to unknown users and multiplies for repeated ones."""
+    """What the country report loses to unknown users and multiplies for repeated ones.
+
+    It accounts for the difference between that report and the sum of all sales.
+    """
     landing = Landing(spark, data_dir)
     return revenue.join_reconciliation(landing.sales(), landing.users())
 
 
 def revenue_by_country_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the country that the buyer had on record when buying."""
+    """Revenue by the country that the buyer had on record when buying.
+
+    A customer who moves does not take their earlier purchases along.
+    """
     landing = Landing(spark, data_dir)
     return revenue.by_country_as_of(landing.timed_sales(), landing.users())
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per currency with every subtotal over country, item category and payment type."""
+    """Revenue per currency with every subtotal over country, item category and payment type.
+
+    A dashboard can drill down in any order by filtering this one table.
+    """
     landing = Landing(spark, data_dir)
     return revenue.cube(landing.sales(), landing.users())
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per currency with its trailing week, running total and the same day a week earlier."""
+    """Daily revenue per currency with its trailing week, running total and the same day a week earlier.
+
+    Comparing whole weeks and like weekdays separates growth from the weekly rhythm.
+    """
     return revenue.trend(Landing(spark, data_dir).timed_sales())
 
 
 def last_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the last page that the buyer browsed before cart and checkout."""
+    """Revenue by the last page that the buyer browsed before cart and checkout.
+
+    It suggests which pages sell. A sale with no such click in the day before it goes to a null page.
+    """
     landing = Landing(spark, data_dir)
     return journeys.last_click_attribution(landing.timed_sales(), landing.timed_clicks())
 
 
 def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and upper percentiles of the totals per category and currency."""
+    """The estimated median and upper percentiles of the totals per category and currency.
+
+    They show the typical and the unusually large purchase without sorting all sales.
+    """
     return sketches.total_quantiles(Landing(spark, data_dir).sales())

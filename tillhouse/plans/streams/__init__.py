@@ -25,7 +25,10 @@ from tillhouse.streaming.control import run_to_end
 
 
 def click_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the stream's records, exactly as received, in the raw zone's date folders."""
+    """Land the stream's records, exactly as received, in the raw zone's date folders.
+
+    Nothing is parsed or rejected here, so any later step can be run again from what really arrived.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(delivery.start(arriving.stream_records(), lake, CATCH_UP))
@@ -33,12 +36,18 @@ def click_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_to_peak_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the stream through the raw and processed zones to activity by hour."""
+    """Take the stream through the raw and processed zones to activity by hour.
+
+    It shows in one small report whether the whole stream path works.
+    """
     return end_to_end.stream_to_peak_hours(Landing(spark, data_dir, CATCH_UP).stream_records(), Lake.scratch(spark))
 
 
 def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split arriving clicks into valid ones and rejects, and count both per landing day."""
+    """Split arriving clicks into valid ones and rejects, and count both per landing day.
+
+    Valid clicks can be queried, and a broken sender noticed, within a batch rather than the next morning.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(validation.start(arriving.raw(CLICKS), lake, CATCH_UP))
@@ -46,7 +55,10 @@ def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the clicks per clock hour and action up to date."""
+    """Keep the clicks per clock hour and action up to date.
+
+    A live dashboard reads the stored table. Late clicks correct the hours they belong to.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(hourly_activity.start(arriving.timed_clicks(), lake, CATCH_UP))
@@ -54,7 +66,10 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_page_windows_with_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count page traffic in sliding one-hour windows and divert the clicks that land too late."""
+    """Count page traffic in sliding one-hour windows and divert the clicks that land too late.
+
+    A window's count is final once the clicks landed by ten minutes after its end are in.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(*page_windows.start(arriving.timed_clicks(), lake, CATCH_UP))
@@ -62,7 +77,10 @@ def stream_page_windows_with_late(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each different valid click once."""
+    """Store each different valid click once.
+
+    Senders retry, and their copies would otherwise inflate every count.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(deduplication.start(arriving.clicks_as_sent(), lake, CATCH_UP))
@@ -70,7 +88,10 @@ def stream_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each stream key's record counts and its latest page and action."""
+    """Keep each stream key's record counts and its latest page and action.
+
+    Looking up where a user is now then takes one row instead of a search through the stream.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(key_state.start(arriving.stream_records(), lake, CATCH_UP))
@@ -78,7 +99,10 @@ def stream_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build visits live from the stream's payloads."""
+    """Build visits live from the stream's payloads.
+
+    Visits still under way are included, so they can be acted on before the visitor leaves.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(sessions.start(arriving.stream_records(), lake, CATCH_UP))
@@ -86,7 +110,10 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily revenue by country current as transactions arrive."""
+    """Keep daily revenue by country current as transactions arrive.
+
+    Today's sales are visible without waiting for the daily job. Each counts under its buyer's current country.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(country_revenue.start(arriving.sales(), Landing(spark, data_dir).users(), lake, CATCH_UP))
@@ -94,7 +121,10 @@ def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match purchase clicks with the transactions that follow them, keeping the unpaid ones."""
+    """Match purchase clicks with the transactions that follow them, keeping the unpaid ones.
+
+    Purchases without a transaction point to failed payments.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(purchase_match.start(arriving.timed_clicks(), arriving.timed_sales(), lake, CATCH_UP))
@@ -102,7 +132,10 @@ def stream_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cart additions that no purchase followed within half an hour, once all input is in."""
+    """The cart additions that no purchase followed within half an hour, once all input is in.
+
+    They are the occasions for a reminder.
+    """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
     run_to_end(abandoned_carts.start(arriving.timed_clicks(), lake, CATCH_UP))

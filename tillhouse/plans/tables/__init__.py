@@ -24,22 +24,34 @@ _DELIVERY_HOURS = 8
 
 
 def users_day_slice(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Store the users of all run days and fetch those of one."""
+    """Store the users of all run days and fetch those of one.
+
+    Only that day's folder is listed and read, so the fetch does not slow down as history grows.
+    """
     return _day_slice(spark, data_dir, USERS, run_date)
 
 
 def transactions_day_slice(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Store the transactions of all run days and fetch those of one."""
+    """Store the transactions of all run days and fetch those of one.
+
+    A transaction belongs to the run that took it in, which for a late one is days after it was made.
+    """
     return _day_slice(spark, data_dir, TRANSACTIONS, run_date)
 
 
 def clickstream_day_slice(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Store the clicks of all run days and fetch those of one."""
+    """Store the clicks of all run days and fetch those of one.
+
+    This gives what one run added. For the clicks that happened on a day, see :func:`clicks_by_date_and_action`.
+    """
     return _day_slice(spark, data_dir, CLICKS, run_date)
 
 
 def catalog_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare the processed zone as external tables and count each day's rows through the tables' names."""
+    """Declare the processed zone as external tables and count each day's rows through the tables' names.
+
+    Analysts can then use plain SQL without knowing paths or schemas.
+    """
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark)
     in_parallel(spark, lambda dataset: store_landed(landing.raw(dataset), dataset, lake), DATASETS)
     catalog.declare_tables(spark, lake)
@@ -52,7 +64,10 @@ def catalog_external_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clicks_by_date_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clicks by event date and action, and count the clicks and users of each partition."""
+    """Store the clicks by event date and action, and count the clicks and users of each partition.
+
+    A question about one day's purchases then reads one folder, late clicks included.
+    """
     lake = Lake.scratch(spark)
     clicks_by_event.store(Landing(spark, data_dir).clicks(), lake)
     partitions = clicks_by_event.read(spark, lake).groupBy("event_date", "action")
@@ -62,7 +77,10 @@ def clicks_by_date_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_click_partitions(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Append the clicks in three deliveries a day, compact each day, and report its rows and files."""
+    """Append the clicks in three deliveries a day, compact each day, and report its rows and files.
+
+    Readers of many small files spend their time opening them. The row counts show that nothing was lost.
+    """
     table = MutableTable(spark, Lake.scratch(spark).processed_path("clickstream_appended"), RUN_DAY_COLUMNS)
     clicks = with_run_day(Landing(spark, data_dir).clicks_as_sent(), run_day("landed_at"))
     for hour in range(0, 24, _DELIVERY_HOURS):
@@ -76,7 +94,10 @@ def compact_click_partitions(
 
 
 def curated_zone_publish(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Publish the two dashboard tables from the processed zone and list them as ``mart``, ``label`` and ``metric``."""
+    """Publish the two dashboard tables from the processed zone and list them as ``mart``, ``label`` and ``metric``.
+
+    A dashboard then reads a few dozen rows instead of every click and sale.
+    """
     landing, lake = Landing(spark, data_dir), Lake.scratch(spark)
     in_parallel(spark, lambda dataset: store_day(landing.raw(dataset), dataset, lake, run_date), DATASETS)
     return union_all(
@@ -88,7 +109,10 @@ def curated_zone_publish(spark: SparkSession, data_dir: str, run_date: date = RU
 
 
 def users_upsert(spark: SparkSession, data_dir: str, first_load_end: date = FIRST_LOAD_END) -> DataFrame:
-    """Build the table of current users from the earlier uploads and merge the later ones into it."""
+    """Build the table of current users from the earlier uploads and merge the later ones into it.
+
+    Joined to this table, a sale meets its buyer once, however often the profile was uploaded.
+    """
     lake = Lake.scratch(spark)
     for run_date, upload in _loads(Landing(spark, data_dir).raw(USERS), first_load_end):
         merges.merge_users(upload, lake, run_date)
@@ -96,7 +120,10 @@ def users_upsert(spark: SparkSession, data_dir: str, first_load_end: date = FIRS
 
 
 def transactions_merge(spark: SparkSession, data_dir: str, first_load_end: date = FIRST_LOAD_END) -> DataFrame:
-    """Build the table of current transactions from the earlier uploads and merge the later ones into it."""
+    """Build the table of current transactions from the earlier uploads and merge the later ones into it.
+
+    A transaction that was sent again counts once, with the amounts of its latest amendment.
+    """
     lake = Lake.scratch(spark)
     for run_date, upload in _loads(Landing(spark, data_dir).raw(TRANSACTIONS), first_load_end):
         merges.merge_transactions(upload, lake, run_date)
@@ -106,7 +133,10 @@ def transactions_merge(spark: SparkSession, data_dir: str, first_load_end: date
 def revenue_mart_incremental_refresh(
     spark: SparkSession, data_dir: str, first_load_end: date = FIRST_LOAD_END
 ) -> DataFrame:
-    """Build the table of daily sales from the earlier uploads and refresh it with the later ones."""
+    """Build the table of daily sales from the earlier uploads and refresh it with the later ones.
+
+    A late sale corrects the date on which it was made, without the other dates being computed again.
+    """
     lake = Lake.scratch(spark)
     for number, (_, sales) in enumerate(_loads(Landing(spark, data_dir).sales(), first_load_end)):
         sales_mart.refresh(sales, lake, load=f"load-{number}")
@@ -114,7 +144,10 @@ def revenue_mart_incremental_refresh(
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every version of each user's profile with the period in which it was current."""
+    """Publish every version of each user's profile with the period in which it was current.
+
+    Past events can then be joined to the profile as it was at the time.
+    """
     return curated.publish_user_history(Landing(spark, data_dir).users(), Lake.scratch(spark))
 
 

@@ -15,66 +15,105 @@ from tillhouse.sources.landing import Landing
 
 
 def recent_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid clicks, newest first."""
+    """All valid clicks, newest first.
+
+    Support staff and engineers read it from the top to see what is happening on the site.
+    """
     return traffic.newest_first(Landing(spark, data_dir).clicks())
 
 
 def peak_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks per hour of the day, busiest first."""
+    """Clicks per hour of the day, busiest first.
+
+    It shows when capacity is needed and when maintenance disturbs the fewest visitors. Hours are UTC.
+    """
     return traffic.activity_by_hour(Landing(spark, data_dir).clicks())
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-weekly active users, and newcomers."""
+    """Exact daily, weekly and four-weekly active users, and newcomers.
+
+    Daily counts cannot be added up to longer periods, because the same users return.
+    """
     return traffic.active_users(Landing(spark, data_dir).timed_clicks())
 
 
 def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most clicks within a minute, which gives away scripted and shared accounts."""
+    """Each user's most clicks within a minute, which gives away scripted and shared accounts.
+
+    Ten or more count as suspect. Redelivered clicks are removed first, so retries accuse nobody.
+    """
     return traffic.bursts(Landing(spark, data_dir).clicks_as_sent())
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long clicks take to land, which tells when a day's reports are complete."""
+    """How long clicks take to land, which tells when a day's reports are complete.
+
+    A negative lag gives away a sender whose clock runs ahead.
+    """
     return traffic.arrival_lag(Landing(spark, data_dir).timed_clicks())
 
 
 def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's visits, separated by half an hour of silence."""
+    """Each user's visits, separated by half an hour of silence.
+
+    Visits, not clicks, are the unit for entry pages, time on site and conversion.
+    """
     return journeys.sessions(Landing(spark, data_dir).timed_clicks())
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the users who go from viewing to adding to the cart to purchasing."""
+    """Per day, the users who go from viewing to adding to the cart to purchasing.
+
+    The largest drop between two steps is where the shop loses its visitors.
+    """
     return journeys.funnel(Landing(spark, data_dir).timed_clicks())
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where users go next from each page, and where they leave."""
+    """Where users go next from each page, and where they leave.
+
+    A page with a high share of exits is a dead end.
+    """
     return journeys.page_transitions(Landing(spark, data_dir).timed_clicks())
 
 
 def purchase_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each page, the chance that a visitor there goes on to purchase."""
+    """For each page, the chance that a visitor there goes on to purchase.
+
+    It values a page by everything that tends to follow it, not only by the next click.
+    """
     return journeys.purchase_reach(Landing(spark, data_dir).timed_clicks())
 
 
 def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily visitor sketches and estimate from them the visitors per action by day, week and overall."""
+    """Store daily visitor sketches and estimate from them the visitors per action by day, week and overall.
+
+    Sketches merge where distinct counts cannot, so a longer period needs no second look at the clicks.
+    """
     stored = curated.publish_visitor_sketches(Landing(spark, data_dir).timed_clicks(), Lake.scratch(spark))
     return sketches.visitor_rollup(stored)
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user ids with two percent or more of a day's clicks: the hot keys of the stream."""
+    """The user ids with two percent or more of a day's clicks: the hot keys of the stream.
+
+    They are the ids that skew joins and overload a shard.
+    """
     return sketches.heavy_users(Landing(spark, data_dir).clicks())
 
 
 def stream_shard_load(spark: SparkSession, data_dir: str, shard_count: int = 4) -> DataFrame:
-    """How evenly the stream's records, keyed by user, would spread over ``shard_count`` shards."""
+    """How evenly the stream's records, keyed by user, would spread over ``shard_count`` shards.
+
+    Run it before adding shards, to see whether they would take any load off the busiest one.
+    """
     return shards.shard_load(Landing(spark, data_dir).stream_records(), shard_count)
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
-    """Forecast and actual clicks per action for each hour of the week from the cutoff."""
+    """Forecast and actual clicks per action for each hour of the week from the cutoff.
+
+    Capacity for the coming peaks can be booked from it.
+    """
     return forecast.next_week(Landing(spark, data_dir).timed_clicks(), cutoff)
