@@ -22,6 +22,8 @@ _STATE_ON_DISK = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A cluster may have only a few of its executors when a stream first starts.
+_LEAST_CLUSTER_STORES = 200
 
 
 def start_batches(
@@ -74,8 +76,14 @@ def stopped_by_signals(spark: SparkSession, grace_seconds: float = 25) -> Iterat
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, off the heap. The session's own choices stand."""
-    added = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    """Streams started in this block keep their state in RocksDB, off the heap, with a store for every core.
+
+    Whatever the session has chosen itself stands. The number of stores is fixed for the life of a checkpoint.
+    """
+    context = spark.sparkContext
+    least_stores = 1 if context.master.startswith("local") else _LEAST_CLUSTER_STORES
+    wanted = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least_stores))}
+    added = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)
     try:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.lake import Lake
 from tillhouse.pace import Pace
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.streaming.control import start_batches
+from tillhouse.streaming.control import start_batches, state_on_disk
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class LiveTable:
             self._table(changes.sparkSession, lake).upsert(changes, self.keys)
 
         partitioned = totals.withColumn(self.partition_column, partition)
-        return start_batches(partitioned, update, lake.checkpoint_path(self.name), pace, output_mode="update")
+        with state_on_disk(totals.sparkSession):
+            return start_batches(partitioned, update, lake.checkpoint_path(self.name), pace, output_mode="update")
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         """The table as of the last finished batch."""
