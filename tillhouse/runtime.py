@@ -55,6 +55,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, which is compact, read by column and of a known size."""
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""

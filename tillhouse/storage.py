@@ -42,9 +42,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 @contextmanager
