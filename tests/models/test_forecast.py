@@ -47,3 +47,15 @@ def test_every_action_seen_before_the_cutoff_gets_a_whole_week_and_no_other_does
     clicks = [("ancient", at(days=-20_000)), ("recent", at(-1)), ("future", at(0)), (None, at(-1))]
     weeks = forecast.next_week(frame(spark, clicks, CLICKS), date(2025, 11, 3)).groupBy("action")
     assert_same_rows(weeks.agg(F.count_if(F.col("forecast_clicks") < 10)), [("ancient", 168), ("recent", 168)])
+
+
+def test_weeks_nine_to_twelve_count_too_though_less_than_recent_ones(spark):
+    def daily(action, weeks, clicks=10):
+        return [(action, at(days=-day)) for week in weeks for day in range(7 * week - 6, 7 * week + 1)] * clicks
+
+    history = [click for action in ("steady", "was busy", "is busy") for click in daily(action, range(1, 13))]
+    history += daily("was busy", range(9, 13), 20) + daily("is busy", range(1, 5), 20) + daily("ended", range(9, 13))
+    weeks = forecast.next_week(frame(spark, history, CLICKS), date(2025, 11, 3)).groupBy("action")
+    totals = dict(rows_of(weeks.agg(F.sum("forecast_clicks"))))
+    assert totals["steady"] == pytest.approx(70) and totals["ended"] > 0
+    assert 0.1 < abs(totals["was busy"] - 70) < 10 < totals["is busy"] - 70

@@ -1,8 +1,8 @@
-"""Next week's clicks per hour and action, from a multiplicative seasonal model.
+"""Next week's clicks per hour and action, from a multiplicative seasonal model of all history, weighted by age.
 
-A forecast is the weekday's usual volume, times next week's level, times the hour's share of that weekday. Volumes
-and levels are medians and unusual days are left out of the shares, so a one-off burst is not forecast again.
-Clicks are reduced to hourly counts first; each action's model is then fitted by windows over its few weeks of them.
+A forecast is the weekday's usual volume, times next week's level, times the chance that the weekday has any clicks,
+times the hour's share of it. One-off bursts are levelled first, so they are not forecast again. Only hours with clicks
+are ever formed, so a clock that shows 1970 adds one row of negligible weight and not fifty years of empty ones.
 """
 
 from __future__ import annotations
@@ -12,30 +12,35 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import HOUR, floor_div, micros, midnight, time_slice
+from tillhouse.runtime import checkpointed
 
 _WEEK_HOURS = 168
+# The weight of a week relative to the next: levels change quickly, the weekly and daily pattern slowly.
+_LEVEL_DECAY = 0.5
+_PATTERN_DECAY = 0.92
 # A day this many times above its week's level is a burst.
 _BURST_FACTOR = 1.5
+# Added to the variance of the days, in days squared, so that a trend seen over few of them is hardly followed.
+_TREND_DOUBT = 50.0
 # A weekday's own hourly shape outweighs the shape of all days once it rests on this many clicks.
 _SHAPE_CLICKS = 20_000
 
 
-def next_week(timed_clicks: DataFrame, cutoff: date, history_weeks: int = 8) -> DataFrame:
+def next_week(timed_clicks: DataFrame, cutoff: date) -> DataFrame:
     """``forecast_clicks`` for the 168 hours from ``cutoff``, for each action seen before it.
 
     ``actual_clicks`` is what came true, for evaluation. The model never sees it.
     """
-    first_hour = time_slice(F.lit(midnight(cutoff)), HOUR)
-    hours = _hourly_grid(timed_clicks, first_hour, history_weeks)
-    fitted = _with_hour_shares(_with_day_volumes(hours))
-    forecast = F.greatest(F.col("weekday_volume") * F.col("next_level") * F.col("hour_share"), F.lit(0.0))
-    return fitted.filter(F.col("hour") >= 0).select(
+    first_hour, hour = time_slice(F.lit(midnight(cutoff)), HOUR), F.col("hour")
+    clicks = timed_clicks.dropna(subset="action").withColumn("hour", time_slice("ts", HOUR) - first_hour)
+    counts = checkpointed(clicks.filter(hour < _WEEK_HOURS).groupBy("action", "hour").count())
+    hours = _hourly_forecasts(_with_levels(_active_days(counts.filter(hour < 0))))
+    return hours.join(counts.filter(hour >= 0), ["action", "hour"], "left").select(
         "action",
-        F.timestamp_micros((first_hour + F.col("hour")) * micros(HOUR)).alias("hour_start"),
-        F.col("clicks").alias("actual_clicks"),
-        forecast.alias("forecast_clicks"),
+        F.timestamp_micros((first_hour + hour) * micros(HOUR)).alias("hour_start"),
+        F.zeroifnull("count").alias("actual_clicks"),
+        F.zeroifnull("forecast").alias("forecast_clicks"),
     )
 
 
@@ -43,53 +48,62 @@ def _per(aggregate: Column, *keys: str) -> Column:
     return aggregate.over(Window.partitionBy("action", *keys))
 
 
-def _hourly_grid(timed_clicks: DataFrame, first_hour: Column, history_weeks: int) -> DataFrame:
-    """``clicks`` for every action and ``hour`` counted from the cutoff, quiet hours included.
-
-    ``seen`` is the part that the model may learn from: null from the cutoff on and before the action's first day.
-    """
-    start, hour = -history_weeks * _WEEK_HOURS, F.col("hour")
-    # All older clicks share one hour just before the history, which only tells that the action exists.
-    clicks = timed_clicks.withColumn("hour", F.greatest(time_slice("ts", HOUR) - first_hour, F.lit(start - 1)))
-    counts = clicks.filter(F.col("action").isNotNull() & (hour < _WEEK_HOURS)).groupBy("action", "hour").count()
-    actions = counts.groupBy("action").agg(
-        F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"),
-        F.min(F.when(hour >= start, floor_div(hour, 24))).alias("first_day"),
-        (F.min(hour) < 0).alias("is_known"),
-    )
-    grid = actions.filter("is_known").withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(_WEEK_HOURS - 1))))
-    count = F.zeroifnull(F.col("counts")[hour])
-    day = floor_div(hour, 24)
-    return grid.select(
-        "action",
-        "hour",
-        count.alias("clicks"),
-        F.when((hour < 0) & (day >= F.col("first_day")), count).alias("seen"),
-        day.alias("day"),
-        floor_div(hour, _WEEK_HOURS).alias("week"),
-        F.pmod(day, F.lit(7)).alias("weekday"),
-        F.pmod(hour, F.lit(24)).alias("hour_of_day"),
+def _active_days(history: DataFrame) -> DataFrame:
+    """Each ``day`` with clicks, counted from the cutoff, with its ``volume`` and its clicks ``by_hour``."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct(F.pmod("hour", F.lit(24)), "count")))
+    days = history.groupBy("action", floor_div(F.col("hour"), 24).alias("day"))
+    return days.agg(F.sum("count").alias("volume"), by_hour.alias("by_hour")).withColumns(
+        {"week": floor_div(F.col("day"), 7), "weekday": F.pmod("day", F.lit(7))}
     )
 
 
-def _with_day_volumes(hours: DataFrame) -> DataFrame:
-    """Add ``weekday_volume``, the level of each day and week relative to it, and the level expected next week."""
-    last_level = _per(F.max(F.when(F.col("week") == -1, F.col("week_level"))))
+def _with_levels(days: DataFrame) -> DataFrame:
+    """Add each day's ``shape_weight``, and the ``expected`` volume of its weekday next week."""
+    volume, day, level = F.col("volume"), F.col("day"), F.col("level")
+    # Ages count from the action's last active week, so that its weights never all vanish.
+    age = _per(F.max("week")) - F.col("week")
+    typical = F.col("median_volume") * F.col("week_level")
+
+    def by_pattern(value: Column) -> Column:
+        return _per(F.sum(F.col("pattern_weight") * value), "weekday")
+
+    def recently(value: Column) -> Column:
+        return _per(F.sum(F.col("level_weight") * value)) / _per(F.sum("level_weight"))
+
+    mean_day, mean_level = recently(day), recently(level)
+    slope = (recently(day * level) - mean_day * mean_level) / (recently(day * day) - mean_day**2 + _TREND_DOUBT)
+    next_level = F.least(F.greatest(mean_level + slope * (3 - mean_day), mean_level / 2), mean_level * 2)
+    # The weights of all weeks since the weekday was first active, quiet ones included, form a geometric series.
+    all_weeks = (1 - F.pow(_LEVEL_DECAY, -_per(F.min("week"), "weekday"))) / (1 - _LEVEL_DECAY)
+    activity = _per(F.sum(F.pow(_LEVEL_DECAY, -1 - F.col("week"))), "weekday") / all_weeks
     return (
-        hours.withColumn("day_volume", _per(F.sum("seen"), "day"))
-        # With less than a week of history some weekdays are unknown, and are taken to be like the others.
-        .withColumn("weekday_volume", F.coalesce(_per(F.median("day_volume"), "weekday"), _per(F.median("day_volume"))))
-        .withColumn("day_level", F.try_divide("day_volume", "weekday_volume"))
-        .withColumn("week_level", _per(F.median("day_level"), "week"))
-        .withColumn("next_level", last_level + F.zeroifnull(_per(F.regr_slope("week_level", "week"))))
+        days.withColumns({"level_weight": F.pow(_LEVEL_DECAY, age), "pattern_weight": F.pow(_PATTERN_DECAY, age)})
+        .withColumn("median_volume", _per(F.median(volume), "weekday"))
+        .withColumn("week_level", _per(F.median(volume / F.col("median_volume")), "week"))
+        .withColumn("is_burst", volume > _BURST_FACTOR * typical)
+        .withColumn("volume", F.when(F.col("is_burst"), typical).otherwise(volume))
+        .withColumn("usual", F.try_divide(by_pattern(volume), by_pattern(F.col("week_level"))))
+        .withColumn("level", F.try_divide(volume, "usual"))
+        .withColumn("expected", F.col("usual") * next_level * activity)
+        .withColumn("shape_weight", F.when(~F.col("is_burst"), F.col("pattern_weight")))
     )
 
 
-def _with_hour_shares(hours: DataFrame) -> DataFrame:
-    """Add ``hour_share``: the hour's part of its weekday's clicks, drawn toward its part of all days' clicks."""
-    usual = sum_if(F.col("day_level") <= _BURST_FACTOR * F.col("week_level"), "seen")
-    common_share = F.try_divide(_per(usual, "hour_of_day"), _per(usual))
-    own_clicks = _per(usual, "weekday", "hour_of_day")
-    return hours.withColumn(
-        "hour_share", (own_clicks + _SHAPE_CLICKS * common_share) / (_per(usual, "weekday") + _SHAPE_CLICKS)
+def _hourly_forecasts(days: DataFrame) -> DataFrame:
+    """Each action's ``forecast`` for every ``hour`` of next week, which is null on a weekday that was never active.
+
+    An hour's share of its weekday's clicks is drawn toward its share of all days' clicks.
+    """
+    is_own = F.col("weekday") == F.col("target")
+    clicks = [F.zeroifnull(F.col("by_hour")[hour] * F.col("shape_weight")) for hour in range(24)]
+    offered = days.select("action", "weekday", "expected", F.posexplode(F.array(*clicks)).alias("hour", "clicks"))
+    offered = offered.withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    hours = offered.groupBy("action", "target", "hour").agg(
+        F.max(F.when(is_own, F.col("expected"))).alias("expected"),
+        F.sum(F.when(is_own, F.col("clicks")).otherwise(0)).alias("own"),
+        F.sum("clicks").alias("common"),
     )
+    common_share = F.try_divide("common", _per(F.sum("common"), "target"))
+    share = (F.col("own") + _SHAPE_CLICKS * common_share) / (_per(F.sum("own"), "target") + _SHAPE_CLICKS)
+    hour = 24 * F.col("target") + F.col("hour")
+    return hours.select("action", hour.alias("hour"), (F.col("expected") * share).alias("forecast"))
