@@ -3,7 +3,9 @@
 from datetime import timedelta
 from random import Random
 
-from tests.support import assert_same_rows, at, frame
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, at, frame, rows_of
 from tillhouse.operators.lookahead import count_ahead, sums_ahead, with_next
 
 REACH = timedelta(minutes=10)
@@ -34,6 +36,16 @@ def test_the_next_row_is_found_within_reach_only(strained):
     assert_same_rows(result.withColumn("next", result["next.tie"]), [(*row, next_tie(*row)) for row in rows])
 
 
+def test_a_third_of_all_rows_on_one_key_within_a_second_are_spread_over_the_tasks(strained):
+    strained.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = strained.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "timestamp_micros(if(id % 3 = 0, id, id * 10000000)) AS t", "0 AS tie"
+    )
+    linked = with_next(rows, "key", "t", ["tie"], REACH).withColumn("task", F.spark_partition_id())
+    by_task = [size for _, size in rows_of(linked.filter("key = 0").groupBy("task").agg(F.count("next")))]
+    assert sum(by_task) == 9_999 and max(by_task) < 4_000
+
+
 def test_counts_cover_the_span_without_its_end(strained):
     rows = [(*moment, 1 + place % 3) for place, moment in enumerate(moments(3, 200))]
     result = count_ahead(frame(strained, rows, "key string, t timestamp, n bigint"), "key", "t", REACH, "n", "ahead")

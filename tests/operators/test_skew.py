@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, session_with
 from tillhouse.operators.skew import Salting, salted_join
 
 
@@ -23,11 +23,17 @@ def test_the_result_is_that_of_a_plain_join(rows, lookup, how):
 
 
 def test_only_busy_keys_are_salted_and_in_proportion_to_their_rows(rows):
-    assert sorted(Salting.measure(rows, "key").salts.values()) == [5, 23]
+    assert sorted(Salting.measure(rows, "key").salts.values()) == [2, 9]
 
 
-def test_salts_stop_growing_once_a_key_covers_all_tasks(strained):
-    assert list(Salting.measure(strained.range(100_000).withColumn("key", F.lit(1)), "key").salts.values()) == [24]
+def test_a_key_with_all_rows_is_salted_alike_at_every_size(strained):
+    for size in (120, 120_000):
+        assert list(Salting.measure(strained.range(size).withColumn("key", F.lit(1)), "key").salts.values()) == [12]
+
+
+def test_every_busy_key_is_salted_however_many_there_are(spark):
+    wide = session_with(spark, {"spark.sql.shuffle.partitions": "600"})
+    assert len(Salting.measure(wide.range(24_000).withColumn("key", F.col("id") % 1200), "key").salts) == 1200
 
 
 def test_no_task_gets_most_of_a_busy_key(rows, lookup):

@@ -18,9 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
-from tillhouse.operators.skew import ROWS_PER_SALT_SETTING
 from tillhouse.plans.expected import expected_sql
-from tillhouse.sinks.folders import SMALL_WRITE_SETTING
 
 START = datetime(2025, 11, 3)
 
@@ -30,8 +28,6 @@ STRAIN = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
-    ROWS_PER_SALT_SETTING: "4",
-    SMALL_WRITE_SETTING: "0",
 }
 
 

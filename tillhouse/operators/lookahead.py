@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import micros, shifted, time_slice
+from tillhouse.operators.running import After, along_time
+from tillhouse.runtime import checkpointed
 
 # Longer slices copy fewer rows but split a busy key less finely.
 _REACHES_PER_SLICE = 8
@@ -21,13 +23,12 @@ _REACHES_PER_SLICE = 8
 def with_next(rows: DataFrame, key: str, time: str, ties: Sequence[str], reach: timedelta) -> DataFrame:
     """Add ``next``: the ``ties`` columns of the key's following row if that is at most ``reach`` later, else null.
 
-    Rows are ordered by ``time`` and then ``ties``, and no two of a key may be equal in all of those.
+    Rows are ordered by ``time`` and then ``ties``, and no two of a key may be equal in all of those. This needs no
+    overlapping slices: only the first row of each band of time is passed back to the band before.
     """
-    sliced = _with_overlap(rows, time, reach * _REACHES_PER_SLICE, reach)
-    in_order = Window.partitionBy(key, "_slice").orderBy(time, *ties)
-    following = F.struct(*(F.lead(name).over(in_order).alias(name) for name in ties))
-    linked = sliced.withColumn("next", F.when(F.lead(time).over(in_order) <= shifted(time, reach), following))
-    return linked.filter(~F.col("_copy")).select(*rows.columns, "next")
+    linked = along_time(checkpointed(rows), [key], [time, *ties], next=After(F.min, F.struct(time, *ties)))
+    following = F.col("next")
+    return linked.withColumn("next", F.when(following[time] <= shifted(time, reach), following.dropFields(time)))
 
 
 def count_ahead(rows: DataFrame, key: str, time: str, span: timedelta, count: str, name: str) -> DataFrame:

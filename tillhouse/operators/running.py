@@ -7,18 +7,20 @@ then placed at the head of its band, where a window over the band alone finishes
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import HOUR, time_slice
 from tillhouse.operators.columns import union_all
 from tillhouse.runtime import checkpointed
 
 # Numbers fall into bands on a logarithmic scale, each under one percent wide.
 _BANDS_PER_LOG_UNIT = 128
+_BANDS_PER_TASK = 2
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,19 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Co
     return finished.filter(F.col("_carry").isNull()).select(*rows.columns, *measures)
 
 
+def along_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`running` where ``order`` begins with a time, in bands that each hold an equal share of all rows.
+
+    The bands are narrow where rows are dense, so a key's burst is split however short it is. Finding them runs a job.
+    """
+    bands = _BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("_time", F.unix_micros(order[0]).cast("double"))
+    bounds = placed.approxQuantile("_time", [band / bands for band in range(1, bands)], 0.25 / bands) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="_time", outputCol="_period")
+    banded = bucketizer.transform(placed).drop("_time")
+    return running(banded, keys, order, F.col("_period").cast("int"), **measures).drop("_period")
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Column) -> DataFrame:
     """The exact distribution of the non-null number ``value`` within each key.
 
@@ -106,16 +121,9 @@ def as_of(events: DataFrame, marks: DataFrame, key: str, time: str) -> DataFrame
     """
     details = [name for name in marks.columns if name not in (key, time)]
     packed = marks.select(key, time, F.struct(time, *details).alias("_mark"))
-    timeline = union_all([checkpointed(events).withColumn("_event", F.lit(True)), packed])
+    timeline = checkpointed(union_all([events.withColumn("_event", F.lit(True)), packed]))
     mark = F.col("_mark")
-    matched = running(
-        timeline,
-        [key],
-        [time, "_event"],
-        time_slice(time, HOUR),
-        latest=Before(F.max, mark),
-        earliest=Overall(F.min, mark),
-    )
+    matched = along_time(timeline, [key], [time, "_event"], latest=Before(F.max, mark), earliest=Overall(F.min, mark))
     return matched.filter("_event").drop("_event", "_mark")
 
 

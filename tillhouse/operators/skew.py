@@ -7,18 +7,15 @@ lookup is an aggregate by the join key. These joins salt the busy keys instead.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT_SETTING = "spark.tillhouse.rowsPerSalt"
-_DEFAULT_ROWS_PER_SALT = 100_000
-# Any key beyond the busiest thousand holds less than a thousandth of the rows, and joins unsalted.
-_SALTED_KEYS = 1_000
-# More salts than this would copy the lookup more often without spreading a key more evenly.
-_SALTS_PER_TASK = 8
+# No key or salt gets more than this part of a task's fair share of the rows. That also bounds the busy keys' number.
+_PORTIONS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -30,12 +27,12 @@ class Salting:
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """Find the busy keys of ``rows``. This runs a job, so ``rows`` should be cheap to read again."""
-        settings = rows.sparkSession.conf
-        rows_per_salt = int(settings.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
-        most_salts = _SALTS_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
-        sizes = rows.groupBy(F.xxhash64(key).alias("key_hash")).agg(F.count("*").alias("size"))
-        busy = sizes.filter(F.col("size") > rows_per_salt).orderBy(F.desc("size")).limit(_SALTED_KEYS)
-        return cls({row.key_hash: min(math.ceil(row.size / rows_per_salt), most_salts) for row in busy.collect()})
+        portions = _PORTIONS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("size"))
+        # The total comes with the largest keys, and fewer than ``portions`` keys can hold more than a portion each.
+        largest = dict(sizes.orderBy(F.desc("size")).limit(portions).collect())
+        portion = math.ceil(largest.pop(None, 0) / portions)
+        return cls({key_hash: math.ceil(size / portion) for key_hash, size in largest.items() if size > portion})
 
     def join(self, rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left-sided join, with the same result as a plain one.
@@ -51,9 +48,11 @@ class Salting:
         return scattered.join(copied, [key, "_salt"], how).drop("_salt")
 
     def _salt_count(self, key: str) -> Column:
-        key_hash = F.xxhash64(key)
-        by_hash = F.map_from_arrays(F.lit(list(self.salts)).cast("array<bigint>"), F.lit(list(self.salts.values())))
-        return F.when(key_hash.isin(*self.salts), by_hash[key_hash]).otherwise(1)
+        hashes_by_count = defaultdict(list)
+        for key_hash, count in self.salts.items():
+            hashes_by_count[count].append(f"{key_hash}L")
+        cases = [f"WHEN xxhash64(`{key}`) IN ({', '.join(own)}) THEN {count}" for count, own in hashes_by_count.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

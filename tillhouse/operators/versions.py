@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import HOUR, time_slice
-from tillhouse.operators.running import After, Before, running
+from tillhouse.operators.running import After, Before, along_time
+from tillhouse.runtime import checkpointed
 
 # The latest upload wins. The other columns only settle ties, so that the choice never depends on row order.
 USER_PROFILE = ("signup_date", "age", "country", "signup_channel")
@@ -51,12 +51,13 @@ def profile_history(users: DataFrame) -> DataFrame:
 
     An upload that repeats the previous profile starts no version; one that returns to an older profile does.
     """
-    by_upload = (["user_id"], ["landed_at"], time_slice("landed_at", HOUR))
+    by_upload = (["user_id"], ["landed_at"])
     profile = F.struct(*USER_PROFILE)
     upload = F.struct("landed_at", profile.alias("profile"))
-    uploads = running(profiles_by_upload(users), *by_upload, previous=Before(F.max, upload))
-    changes = uploads.filter(~F.col("previous.profile").eqNullSafe(profile)).drop("previous")
-    versions = running(changes, *by_upload, earlier=Before(F.sum, F.lit(1)), valid_to=After(F.min, F.col("landed_at")))
+    uploads = along_time(checkpointed(profiles_by_upload(users)), *by_upload, previous=Before(F.max, upload))
+    changes = checkpointed(uploads.filter(~F.col("previous.profile").eqNullSafe(profile)).drop("previous"))
+    earlier, valid_to = Before(F.sum, F.lit(1)), After(F.min, F.col("landed_at"))
+    versions = along_time(changes, *by_upload, earlier=earlier, valid_to=valid_to)
     return versions.select(
         "user_id",
         (F.zeroifnull("earlier") + 1).cast("int").alias("version_no"),
