@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import basket_members, recurring_pairs
+from tillhouse.operators.baskets import basket_members, leading_members, recurring_pairs, twins
 from tillhouse.operators.columns import join_null_safe
 from tillhouse.operators.graphs import connected_components, propagate
 from tillhouse.operators.running import exact_percentile, value_ranks
@@ -65,12 +65,14 @@ def families(timed_sales: DataFrame, min_percent: int = 10) -> DataFrame:
     Two items are linked if they share at least two checkouts and at least ``min_percent`` of the checkouts of each.
     """
     members = basket_members(timed_sales)
-    is_link = F.col("basket_count") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent
-    links = recurring_pairs(members).filter(is_link)
-    linked = connected_components(links, "item_a", "item_b").toDF("item_id", "family_id")
-    sized = salted_join(linked, linked.groupBy("family_id").agg(F.count("*").alias("family_size")), "family_id")
-    items = members.select("item_id").distinct().join(sized, "item_id", "left")
-    return items.withColumn("family_id", F.coalesce("family_id", "item_id")).fillna({"family_size": 1})
+    items = twins(members)
+    links = recurring_pairs(leading_members(members, items), min_percent=min_percent)
+    linked = checkpointed(connected_components(links, "item_a", "item_b").toDF("leader", "family_id"))
+    # Twins share all their checkouts, which links them if there are two.
+    family_id = F.when(F.col("baskets") > 1, F.coalesce("family_id", "leader")).otherwise(F.col("item_id"))
+    named = checkpointed(items.join(linked, "leader", "left").select("item_id", family_id.alias("family_id")))
+    sized = salted_join(named, named.groupBy("family_id").agg(F.count("*").alias("family_size")), "family_id")
+    return sized.select("item_id", "family_id", "family_size")
 
 
 def influence(sales: DataFrame, cycles: int = 5, damping: float = 0.85) -> DataFrame:

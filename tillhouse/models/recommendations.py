@@ -2,7 +2,8 @@
 
 An item's score for a user is the summed confidence of the rules that lead to it from the user's items, plus the
 share of all buyers who bought it. Only items that a rule leads to and the most popular ones can come out on top,
-so only those are scored: the result is exact without pairing every user with every item.
+so only those are scored: the result is exact without pairing every user with every item. Items that were only ever
+bought together have the same buyers and scores, and are handled as one until the end.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import midnight
 from tillhouse.lake import Lake
-from tillhouse.operators.baskets import basket_members, recurring_pairs
+from tillhouse.operators.baskets import basket_members, leading_members, recurring_pairs, twins
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.running import numbered
 from tillhouse.operators.skew import salted_join
@@ -22,12 +23,14 @@ from tillhouse.runtime import checkpointed
 from tillhouse.sinks.folders import publish
 
 TABLE = "item_recommendations"
+# Weaker rules mostly say that a best seller turns up beside everything.
+MIN_CONFIDENCE = 0.02
 # Counted as further baskets of every item, so that a rule seen in few baskets is trusted less.
 _DOUBT_BASKETS = 5
 _BLOCK_POSITIONS = 256
 
 
-def association_rules(members: DataFrame, min_confidence: float = 0.02) -> DataFrame:
+def association_rules(members: DataFrame, min_confidence: float) -> DataFrame:
     """How surely a basket with ``item_id`` also holds ``suggestion``, where that is at least ``min_confidence``."""
     directions = [
         F.struct(
@@ -40,25 +43,32 @@ def association_rules(members: DataFrame, min_confidence: float = 0.02) -> DataF
     return recurring_pairs(members).select(F.inline(F.array(*directions))).filter(F.col("confidence") >= min_confidence)
 
 
-def recommend(history: DataFrame, top: int = 10) -> DataFrame:
-    """Each buyer's ``top`` items among those in ``history`` that they have not bought, or all if fewer remain."""
+def recommend(history: DataFrame, top: int = 10, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Each buyer's ``top`` items among those in ``history`` that they have not bought, or all if fewer remain.
+
+    The model consists of the rules with at least ``min_confidence``; with 0 it has them all.
+    """
     members = basket_members(history)
-    owned = checkpointed(members.select("basket.user_id", "item_id").distinct())
+    items = twins(members)
+    leaders = items.filter(F.col("item_id") == F.col("leader")).select("item_id", "twins")
+    owned = checkpointed(members.join(leaders, "item_id").select("basket.user_id", "item_id", "twins").distinct())
     buyers = checkpointed(owned.groupBy("user_id").agg(F.count("*").alias("owned_items")))
     popularity = owned.groupBy("item_id").agg((F.count("*") / max(buyers.count(), 1)).alias("popularity"))
-    items = numbered(popularity, [F.desc("popularity"), F.col("item_id")], "position")
-    items = items.withColumnRenamed("item_id", "suggestion")
+    offers = numbered(popularity, [F.desc("popularity"), F.col("item_id")], "position")
+    offers = offers.withColumnRenamed("item_id", "suggestion")
 
-    rules = salted_join(checkpointed(association_rules(members)), items.drop("position"), "suggestion")
-    suggested = salted_join(owned, rules, "item_id").drop("item_id")
-    popular = salted_join(_positions_to_try(buyers, top), items, "position").drop("position")
+    rules = checkpointed(association_rules(leading_members(members, items), min_confidence))
+    suggested = salted_join(owned, salted_join(rules, offers.drop("position"), "suggestion"), "item_id")
+    suggested = suggested.withColumn("confidence", F.col("confidence") * F.col("twins")).drop("item_id", "twins")
+    popular = salted_join(_positions_to_try(buyers, top), offers, "position").drop("position")
     excluded = owned.select("user_id", F.col("item_id").alias("suggestion"), F.lit(True).alias("is_owned"))
-    return _best(union_all([suggested, popular, excluded]), top)
+    return _with_twins(_best(union_all([suggested, popular, excluded]), top), items, top)
 
 
-def run(timed_sales: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
+def run(timed_sales: DataFrame, lake: Lake, cutoff: date, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Publish recommendations learned from the sales before ``cutoff`` and return them as stored."""
-    return publish(recommend(timed_sales.filter(F.col("created_at") < midnight(cutoff))), lake.curated_path(TABLE))
+    history = timed_sales.filter(F.col("created_at") < midnight(cutoff))
+    return publish(recommend(history, min_confidence=min_confidence), lake.curated_path(TABLE))
 
 
 def _positions_to_try(buyers: DataFrame, top: int) -> DataFrame:
@@ -79,6 +89,16 @@ def _best(evidence: DataFrame, top: int) -> DataFrame:
         (F.zeroifnull(F.sum("confidence")) + F.max("popularity")).alias("score"),
         (F.count("is_owned") == 0).alias("is_new"),
     )
+    return _ranked(scores.filter("is_new"), top)
+
+
+def _with_twins(winners: DataFrame, items: DataFrame, top: int) -> DataFrame:
+    """Rank each user's best leaders again together with their twins, of which only the first ``top`` can win."""
+    place = F.row_number().over(Window.partitionBy("leader").orderBy("item_id"))
+    first = checkpointed(items.withColumn("place", place).filter(F.col("place") <= top).select("leader", "item_id"))
+    return _ranked(winners.withColumnRenamed("item_id", "leader").join(first, "leader"), top)
+
+
+def _ranked(scores: DataFrame, top: int) -> DataFrame:
     item_rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id"))
-    ranked = scores.filter("is_new").select("user_id", item_rank.alias("item_rank"), "item_id", "score")
-    return ranked.filter(F.col("item_rank") <= top)
+    return scores.select("user_id", item_rank.alias("item_rank"), "item_id", "score").filter(F.col("item_rank") <= top)

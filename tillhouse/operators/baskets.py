@@ -23,13 +23,38 @@ def basket_members(sales: DataFrame) -> DataFrame:
     return checkpointed(known.select(F.struct("user_id", "created_at").alias("basket"), "item_id").distinct())
 
 
-def recurring_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """The pairs ``item_a < item_b`` with a ``basket_count`` of two or more, and each item's own number of baskets."""
+def twins(members: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its ``baskets``, and the ``leader`` and number of the ``twins`` that lie in just those.
+
+    The leader is the least of them. Twins relate alike to every other item, so only leaders need to be paired.
+    Sets of baskets are compared by their size and a 128-bit digest.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
+    signed = members.groupBy("item_id").agg(F.struct(F.count("*").alias("baskets"), *digests).alias("signature"))
+    signed = checkpointed(signed)
+    classes = signed.groupBy("signature").agg(F.min("item_id").alias("leader"), F.count("*").alias("twins"))
+    led = salted_join(signed, classes, "signature")
+    return checkpointed(led.select("item_id", "signature.baskets", "leader", "twins"))
+
+
+def leading_members(members: DataFrame, items: DataFrame) -> DataFrame:
+    """The members that are leaders among ``items``, the result of :func:`twins`, and have a second basket."""
+    leaders = items.filter((F.col("item_id") == F.col("leader")) & (F.col("baskets") > 1))
+    return checkpointed(members.join(leaders, "item_id", "left_semi"))
+
+
+def recurring_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS, min_percent: int = 0) -> DataFrame:
+    """The pairs ``item_a < item_b`` with a ``basket_count`` of two or more, and each item's own number of baskets.
+
+    The shared baskets must also be at least ``min_percent`` of those of each item.
+    """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     placed = salted_join(members, sizes, "basket").select("item_id", F.struct("size", "basket").alias("place"))
     items = placed.groupBy("item_id").agg(F.count("*").alias("baskets"), F.max("place").alias("last"))
     described = Salting.measure(members, "item_id").join(placed.filter(F.col("place.size") > 1), items, "item_id")
     candidates = _meetings(described.filter(F.col("place") < F.col("last")), block_items)
+    fewer, more = F.least("a.baskets", "b.baskets"), F.greatest("a.baskets", "b.baskets")
+    candidates = candidates.filter(fewer * 100 >= more * min_percent)
 
     # The only shared basket that can have been missed is the earlier of the two items' last baskets.
     a_ends_first = F.col("a.last") < F.col("b.last")
@@ -43,7 +68,8 @@ def recurring_pairs(members: DataFrame, block_items: int = BLOCK_ITEMS) -> DataF
     ).agg(F.count("*").alias("met"))
     settled = found.join(members.withColumn("missed", F.lit(1)), ["basket", "item_id"], "left")
     basket_count = (F.col("met") + F.zeroifnull("missed")).alias("basket_count")
-    return settled.select("item_a", "item_b", basket_count, "baskets_a", "baskets_b").filter("basket_count >= 2")
+    pairs = settled.select("item_a", "item_b", basket_count, "baskets_a", "baskets_b").filter("basket_count >= 2")
+    return pairs.filter(F.col("basket_count") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent)
 
 
 def _meetings(searching: DataFrame, block_items: int) -> DataFrame:

@@ -53,9 +53,15 @@ def item_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.influence(Landing(spark, data_dir).sales())
 
 
-def item_recommendations(spark: SparkSession, data_dir: str, cutoff: date = PURCHASE_CUTOFF) -> DataFrame:
+def item_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = PURCHASE_CUTOFF,
+    min_confidence: float = recommendations.MIN_CONFIDENCE,
+) -> DataFrame:
     """Publish ten new items for each buyer, learned from the purchases before the cutoff.
 
-    Items often bought with the buyer's own come first, and best sellers fill the rest of the list.
+    Items often bought with the buyer's own come first, and best sellers fill the rest of the list. A rule from one
+    item to another counts if it holds with the minimum confidence; 0 keeps every rule.
     """
-    return recommendations.run(Landing(spark, data_dir).timed_sales(), Lake.scratch(spark), cutoff)
+    return recommendations.run(Landing(spark, data_dir).timed_sales(), Lake.scratch(spark), cutoff, min_confidence)
