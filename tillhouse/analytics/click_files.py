@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKS
-from tillhouse.functions.json_fields import outline, tagged_document, top_level_kinds
+from tillhouse.functions.json_fields import entries_by_key, outline, tagged_document, top_level_kinds
 from tillhouse.functions.times import midnight
 from tillhouse.operators.columns import with_costly_column
 from tillhouse.operators.parsing import parse_json_lines
@@ -52,7 +52,8 @@ def key_drift(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
     )
     documents = with_costly_column(outlines, "document", tagged_document(F.col("outline")))
-    keys = documents.select("*", F.inline(top_level_kinds(F.col("document"))))
+    entries = with_costly_column(documents, "entries", entries_by_key(F.col("document")))
+    keys = entries.select("line_count", "first_seen", "last_seen", F.inline(top_level_kinds(F.col("entries"))))
     return keys.groupBy("key_name", "value_kind").agg(
         F.sum("line_count").alias("line_count"),
         F.min("first_seen").alias("first_seen"),

@@ -23,9 +23,10 @@ _PLAIN_CONTENT = r'[^"\\\x00-\x1f]*+'
 def quick_fields(text: Column, keys: Sequence[str]) -> Column:
     """A generator of one column per key that reads ordinary lines several times faster than :func:`leading_object`.
 
-    It gives only nulls for text that it cannot vouch for, which is then a case for :func:`leading_object`.
+    It gives only nulls for text that it cannot vouch for, which is then a case for :func:`leading_object`. That
+    includes all text with a null, because ``json_tuple`` would let an earlier value of the same key stand.
     """
-    return F.json_tuple(F.when(text.rlike(_PLAIN_TEXT), text), *keys).alias(*keys)
+    return F.json_tuple(F.when(text.rlike(_PLAIN_TEXT) & ~text.contains("null"), text), *keys).alias(*keys)
 
 
 def leading_object(text: Column, keys: Sequence[str]) -> Column:
@@ -50,7 +51,7 @@ def outline(text: Column) -> Column:
 
 
 def tagged_document(text: Column) -> Column:
-    """``text`` parsed without a schema, in the form that :func:`top_level_kinds` reads.
+    """``text`` parsed without a schema, in the form that :func:`entries_by_key` reads.
 
     Spark's parser forgets whether a value was quoted and ignores text after the first value. So every
     string is tagged with a leading ``s``, and the text is parsed as the first element of an array that ends
@@ -60,15 +61,20 @@ def tagged_document(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), tagged, F.lit(',{"end":0}]')), "array<map<string,string>>", _STRICT)
 
 
-def top_level_kinds(document: Column) -> Column:
-    """``(key_name, value_kind)`` for each key of a :func:`tagged_document`; null unless it is exactly one object.
-
-    A repeated key counts once, with its last value.
-    """
-    entries = F.reverse(F.map_entries(F.get(document, 0)))
-    last_values = F.filter(entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1)
+def entries_by_key(document: Column) -> Column:
+    """The entries of a :func:`tagged_document`, sorted by key and then place; null unless it is exactly one object."""
+    placed = F.transform(
+        F.map_entries(F.get(document, 0)),
+        lambda entry, place: F.struct(entry["key"].alias("key"), place.alias("place"), entry["value"].alias("value")),
+    )
     is_one_object = (F.size(document) == 2) & F.map_contains_key(F.get(document, 1), "end")
-    return F.when(is_one_object, F.transform(last_values, _describe_entry))
+    return F.when(is_one_object, F.sort_array(placed))
+
+
+def top_level_kinds(entries: Column) -> Column:
+    """``(key_name, value_kind)`` for each key of a column of :func:`entries_by_key`, with the last of its values."""
+    last_values = F.filter(entries, lambda entry, index: ~F.get(entries, index + 1)["key"].eqNullSafe(entry["key"]))
+    return F.transform(last_values, _describe_entry)
 
 
 def _describe_entry(entry: Column) -> Column:
