@@ -18,7 +18,7 @@ def shard_of(key: Column | str, shards: int) -> Column:
 
 
 def shard_load(records: DataFrame, shards: int) -> DataFrame:
-    """What each of ``shards`` would have carried, in all and in its busiest minute.
+    """What each of ``shards`` would have carried, in all and in its busiest minute; zeros if nothing.
 
     A key never leaves its shard, so a shard with a high ``top_key_share`` is not relieved by adding shards.
     """
@@ -32,4 +32,6 @@ def shard_load(records: DataFrame, shards: int) -> DataFrame:
         (F.max("record_count") / F.sum("record_count")).alias("top_key_share"),
     )
     minutes = routed.groupBy("shard", time_slice("arrived_at", timedelta(minutes=1))).count()
-    return totals.join(minutes.groupBy("shard").agg(F.max("count").alias("peak_minute_records")), "shard")
+    loaded = totals.join(minutes.groupBy("shard").agg(F.max("count").alias("peak_minute_records")), "shard")
+    every_shard = records.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
+    return every_shard.join(loaded, "shard", "left").fillna(0)
