@@ -23,14 +23,21 @@ def test_publishing_again_replaces_the_dashboard_tables(spark, lake):
 
 
 def test_a_refresh_rewrites_only_its_dates_and_counts_a_returning_buyer_once(spark, lake):
-    def refresh(load, *rows):
-        sales_mart.refresh(processed_rows(landed(spark, TRANSACTIONS, rows), TRANSACTIONS), lake, load)
+    def refresh(*rows):
+        sales_mart.refresh(processed_rows(landed(spark, TRANSACTIONS, rows), TRANSACTIONS), lake)
 
-    refresh("first", sale("T1"), sale("T2", created_at=at(days=1)))
+    refresh(sale("T1"), sale("T2", created_at=at(days=1)))
     before = data_files(lake.curated)
     for _ in range(2):
-        refresh("late", sale("T3", total=5.0), sale("T4", "U2"))
+        refresh(sale("T3", total=5.0, landed_at=at(days=5)), sale("T4", "U2", landed_at=at(days=5)))
 
     expected = [(MONDAY, "books", "USD", 3, 3, 25.0, 2), (TUESDAY, "books", "USD", 1, 1, 10.0, 1)]
     assert_same_rows(sales_mart.read(spark, lake), expected)
     assert [name.split("/")[1] for name in before & data_files(lake.curated)] == ["sale_date=2025-11-04"]
+
+
+def test_overlapping_refreshes_in_any_order_equal_one_build(spark, lake):
+    rows = [sale(f"T{day}", total=2.0**day, landed_at=at(days=day)) for day in range(3)]
+    for refreshed in (rows, rows[2:], rows[:1], rows[:2]):
+        sales_mart.refresh(processed_rows(landed(spark, TRANSACTIONS, refreshed), TRANSACTIONS), lake)
+        assert rows_of(sales_mart.read(spark, lake)) == [(MONDAY, "books", "USD", 3, 3, 7.0, 1)]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,19 +26,21 @@ from tillhouse.lake import Lake
 from tillhouse.models import forecast, propensity, recommendations, segments
 from tillhouse.sources.landing import Landing
 
-_ModelStep = Callable[[Landing, Lake, date], DataFrame]
+_ModelStep = Callable[[Landing, Lake, Namespace], DataFrame]
 
 _MERGES = {"users": (USERS, merges.merge_users), "transactions": (TRANSACTIONS, merges.merge_transactions)}
 _TRAINING: dict[str, _ModelStep] = {
     "segments": lambda data, lake, _: segments.run(data.sales(), lake),
-    "propensity": lambda data, lake, cutoff: propensity.run(data.timed_clicks(), data.timed_sales(), lake, cutoff),
-    "recommendations": lambda data, lake, cutoff: recommendations.run(data.timed_sales(), lake, cutoff),
-    "forecast": lambda data, _, cutoff: forecast.next_week(data.timed_clicks(), cutoff),
+    "propensity": lambda data, lake, args: propensity.run(data.timed_clicks(), data.timed_sales(), lake, args.run_date),
+    "recommendations": lambda data, lake, args: recommendations.run(
+        data.timed_sales(), lake, args.run_date, args.min_confidence
+    ),
+    "forecast": lambda data, _, args: forecast.next_week(data.timed_clicks(), args.run_date),
 }
 _SCORING: dict[str, _ModelStep] = {
     "segments": lambda data, lake, _: segments.score(segments.buying_habits(data.sales()), lake),
-    "propensity": lambda data, lake, cutoff: propensity.score(
-        propensity.daily_activity(data.timed_clicks(), data.timed_sales()), lake, cutoff
+    "propensity": lambda data, lake, args: propensity.score(
+        propensity.daily_activity(data.timed_clicks(), data.timed_sales()), lake, args.run_date
     ),
 }
 
@@ -54,7 +55,14 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("table", choices=_MERGES)
 
     model_options = (lake_options, landing_option, run_date_option, output_options)
-    add_command(commands, "train", _train, *model_options).add_argument("model", choices=_TRAINING)
+    parser = add_command(commands, "train", _train, *model_options)
+    parser.add_argument("model", choices=_TRAINING)
+    parser.add_argument(
+        "--min-confidence",
+        type=float,
+        default=recommendations.MIN_CONFIDENCE,
+        help="of a rule for recommendations; 0 keeps all (default: %(default)s)",
+    )
     add_command(commands, "score", _score, *model_options).add_argument("model", choices=_SCORING)
 
 
@@ -74,10 +82,10 @@ def _publish_customers(spark: SparkSession, args: Namespace) -> None:
 def _refresh_sales(spark: SparkSession, args: Namespace) -> None:
     """Add the sales of the run days to the table of daily sales per category.
 
-    A refresh may be repeated, but two different refreshes must not share a run day.
+    Refreshes may repeat, overlap and come in any order.
     """
     sales = landed_for(Landing(spark, args.landing).sales(), run_days_of(args))
-    sales_mart.refresh(sales, lake_of(args), load=f"run-{args.run_date}")
+    sales_mart.refresh(sales, lake_of(args))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -88,9 +96,9 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model and give its results. Those that predict learn from the events before the run date."""
-    emit(_TRAINING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)
+    emit(_TRAINING[args.model](Landing(spark, args.landing), lake_of(args), args), args)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Apply a stored model to the present customers without fitting it again."""
-    emit(_SCORING[args.model](Landing(spark, args.landing), lake_of(args), args.run_date), args)
+    emit(_SCORING[args.model](Landing(spark, args.landing), lake_of(args), args), args)

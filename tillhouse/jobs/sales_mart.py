@@ -1,6 +1,6 @@
 """The curated table of daily sales per category and currency, refreshed as new and late transactions land.
 
-Distinct buyers cannot be added up from one refresh to the next, so each load's sales are kept per buyer in a
+Distinct buyers cannot be added up from one refresh to the next, so each run day's sales are kept per buyer in a
 journal. A refresh reads its own rows and the journal's rows for the dates they fall on, and rewrites those dates.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import summed
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import run_day, utc_date
 from tillhouse.lake import Lake
 from tillhouse.runtime import cached
 from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values
@@ -25,15 +25,19 @@ _SCHEMA = (
 )
 
 
-def refresh(sales: DataFrame, lake: Lake, load: str) -> None:
-    """Add the ``sales`` of the load with this name. Repeating a load changes nothing."""
-    dated = sales.withColumn("sale_date", utc_date("created_at"))
-    by_buyer = dated.groupBy(*_KEYS, "user_id").agg(
+def refresh(sales: DataFrame, lake: Lake) -> None:
+    """Bring in ``sales``, which must be all that have landed so far for each of their run days.
+
+    The journal files a sale under the run day of its ``landed_at``, so refreshes may repeat, overlap and come in
+    any order.
+    """
+    dated = sales.withColumns({"sale_date": utc_date("created_at"), "entry": run_day("landed_at")})
+    by_buyer = dated.groupBy(*_KEYS, "user_id", "entry").agg(
         F.count("*").alias("transaction_count"), F.sum("quantity").alias("units"), F.sum("total").alias("revenue")
     )
     journal = Journal(sales.sparkSession, lake.journal_path(TABLE), by_buyer.schema, "sale_date")
     with cached(by_buyer):
-        journal.record(by_buyer, load)
+        journal.record(by_buyer)
         dates = partition_values(by_buyer, "sale_date")
     buyer_count = F.count_distinct("user_id").alias("buyer_count")
     totals = journal.read_days(dates).groupBy(*_KEYS).agg(*summed("transaction_count", "units", "revenue"), buyer_count)

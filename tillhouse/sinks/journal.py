@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sinks.folders import clustered, overwrite_partitions
@@ -22,10 +21,9 @@ class Journal:
     schema: StructType
     day_column: str
 
-    def record(self, rows: DataFrame, entry: str) -> None:
-        """File ``rows`` under ``entry``. Recording the same entry again replaces it, so nothing counts twice."""
-        labelled = clustered(rows, [self.day_column]).withColumn("entry", F.lit(entry))
-        overwrite_partitions(labelled, self.path, [self.day_column, "entry"])
+    def record(self, rows: DataFrame) -> None:
+        """File each row under its ``entry``. Recording an entry again replaces it, so nothing counts twice."""
+        overwrite_partitions(clustered(rows, [self.day_column, "entry"]), self.path, [self.day_column, "entry"])
 
     def read_days(self, days: Iterable[str | None]) -> DataFrame:
         """All entries' rows for the given days."""
