@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -68,6 +69,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.pmod(time_slice(instant, HOUR), F.lit(24)).cast("int")
 
 
+def is_on(day: Column, days: Iterable[str]) -> Column:
+    """Whether the date ``day`` is one of ``days``, as a filter that reaches the scan."""
+    return day.isin([F.lit(text).cast("date") for text in days])
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before ``day``."""
     return F.trunc(day, "week")

@@ -1,8 +1,8 @@
 """What follows an event within a time limit, however late either side lands.
 
 Spark's own outer join of two streams needs a watermark and drops what comes after it. Here each batch is reduced
-to one row per user and instant and filed in a journal by day. The days that the batch can affect are then answered
-again from the journal, so a late arrival corrects what was stored before, and so does a batch that is run again.
+to one row per user and instant. Only the slices of time around those are fetched from the table, for those users, and
+answered again. So a late arrival corrects what was stored before, and a batch writes only what it changes.
 """
 
 from __future__ import annotations
@@ -15,18 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.aggregates import summed
-from tillhouse.functions.times import MICROSECOND, shifted, utc_date
+from tillhouse.functions.times import MICROSECOND, is_on, shifted, time_slice, utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.lookahead import sums_ahead
 from tillhouse.pace import Pace
 from tillhouse.runtime import cached
-from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values
-from tillhouse.sinks.journal import Journal
-from tillhouse.sources.folders import read_folder
+from tillhouse.sinks.deltas import DeltaTable
+from tillhouse.sinks.folders import partition_values
 from tillhouse.streaming.control import start_batches
 
-_SCHEMA = "user_id string, at timestamp, follow_ups bigint, amount double"
+_KEYS = ("user_id", "at")
+_TALLIES = ("triggers", "events", "amount")
+_SCHEMA = (
+    "user_id string, at timestamp, triggers bigint, events bigint, amount double, "
+    "follow_ups bigint, total double, day date"
+)
 
 
 @dataclass(frozen=True)
@@ -48,29 +52,32 @@ class FollowUps:
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         """``user_id``, ``at``, ``follow_ups`` and ``amount`` of every trigger so far; 0 if nothing followed."""
-        return read_folder(spark, lake.curated_path(self.name), _SCHEMA)
-
-    def _update(self, batch: DataFrame, batch_id: int, lake: Lake) -> None:
-        instants = _per_instant(batch)
-        journal = Journal(batch.sparkSession, lake.journal_path(self.name), instants.schema, "day")
-        with cached(instants):
-            journal.record(instants, f"batch-{batch_id}")
-            affected = instants.select(_days(utc_date(shifted("at", -self.within)), F.col("day"))).distinct()
-            # An affected day is answered whole, which needs the start of the days after it too.
-            needed = affected.select(_days(F.col("day"), F.date_add("day", self.within.days + 1)))
-            affected_days = partition_values(affected, "day")
-            needed_days = partition_values(needed, "day")
-
-        known = _per_instant(journal.read_days(needed_days))
-        answers = sums_ahead(known, "user_id", "at", self.within + MICROSECOND, follow_ups="events", total="amount")
-        answers = answers.filter((F.col("triggers") > 0) & F.col("day").cast("string").isin(affected_days))
-        answers = answers.select("user_id", "at", "follow_ups", F.col("total").alias("amount"), "day")
-        overwrite_partitions(clustered(answers, ["day"]), lake.curated_path(self.name), ["day"])
+        answered = self._table(spark, lake).read().filter(F.col("triggers") > 0)
+        return answered.select(*_KEYS, "follow_ups", F.col("total").alias("amount"))
 
+    def _table(self, spark: SparkSession, lake: Lake) -> DeltaTable:
+        return DeltaTable(spark, lake.curated_path(self.name), _SCHEMA, _KEYS, order=["day", "user_id"])
 
-def _per_instant(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "at").agg(*summed("triggers", "events", "amount")).withColumn("day", utc_date("at"))
-
-
-def _days(first: Column, last: Column) -> Column:
-    return F.explode(F.sequence(first, last)).alias("day")
+    def _update(self, batch: DataFrame, batch_id: int, lake: Lake) -> None:
+        table, span = self._table(batch.sparkSession, lake), self.within + MICROSECOND
+        with cached(batch.groupBy(*_KEYS).agg(*summed(*_TALLIES))) as arrived:
+            # An instant affects the answers in its own slice and the one before; those also need the one after.
+            around = arrived.withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(1))))
+            slices = around.groupBy("user_id", (time_slice("at", span) + F.col("step")).alias("slice"))
+            slices = slices.agg((F.min("step") <= 0).alias("affected"))
+            days = partition_values(arrived, F.explode(F.sequence(*(_day(sign * 2 * span) for sign in (-1, 1)))))
+
+            def nearby(stored: DataFrame) -> DataFrame:
+                sliced = stored.filter(is_on(F.col("day"), days)).withColumn("slice", time_slice("at", span))
+                return sliced.join(slices, ["user_id", "slice"])
+
+            both = union_all([table.before(batch_id, nearby), arrived.withColumn("is_new", F.lit(True))])
+            marks = [F.max(name).alias(name) for name in ("is_new", "affected")]
+            known = both.groupBy(*_KEYS).agg(*summed(*_TALLIES), *marks, F.max("follow_ups").alias("answered"))
+            answers = sums_ahead(known, "user_id", "at", span, follow_ups="events", total="amount")
+            corrected = F.col("affected") & (F.col("triggers") > 0) & (F.col("follow_ups") != F.col("answered"))
+            table.write(answers.filter(F.col("is_new") | corrected).withColumn("day", utc_date("at")), batch_id)
+
+
+def _day(shift: timedelta) -> Column:
+    return utc_date(shifted("at", shift))

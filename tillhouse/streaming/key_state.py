@@ -11,16 +11,13 @@ from tillhouse.lake import Lake
 from tillhouse.operators.parsing import parse_payloads
 from tillhouse.operators.validation import is_valid
 from tillhouse.pace import EVERY_MINUTE, Pace
-from tillhouse.streaming.live_table import LiveTable
-
-# Part of the stored layout: changing it needs a new table. A large bucket is still written by many tasks.
-_BUCKETS = 16
-_TABLE = LiveTable(
-    name="stream_keys",
-    schema="partition_key string, record_count bigint, valid_count bigint, "
-    "last_sequence_number bigint, last_page string, last_action string",
-    keys=("partition_key",),
-    partition_column="bucket",
+from tillhouse.sinks.deltas import DeltaTable
+from tillhouse.streaming.control import start_batches, state_on_disk
+
+TABLE = "stream_keys"
+_SCHEMA = (
+    "partition_key string, record_count bigint, valid_count bigint, "
+    "last_sequence_number bigint, last_page string, last_action string"
 )
 
 
@@ -37,9 +34,18 @@ def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE) -> Streamin
             *(latest[name].alias(f"last_{name}") for name in ("sequence_number", "page", "action")),
         )
     )
-    return _TABLE.follow(states, F.pmod(F.xxhash64("partition_key"), F.lit(_BUCKETS)), lake, pace)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        _table(changed.sparkSession, lake).write(changed, batch_id)
+
+    with state_on_disk(records.sparkSession):
+        return start_batches(states, store, lake.checkpoint_path(TABLE), pace, output_mode="update")
 
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
     """One current row per key. A key without a valid record has no latest values."""
-    return _TABLE.read(spark, lake)
+    return _table(spark, lake).read()
+
+
+def _table(spark: SparkSession, lake: Lake) -> DeltaTable:
+    return DeltaTable(spark, lake.curated_path(TABLE), _SCHEMA, keys=["partition_key"], order=["partition_key"])

@@ -1,8 +1,7 @@
 """Visits built live. A click counts however late it comes, and may extend a session or join two.
 
-The stored table is the job's only state, so nothing expires and a restart has nothing to rebuild. Sessions are
-filed by their first and last day. A batch reads and rewrites only those that span a day near one of its clicks, so
-one click from a clock that is years off does not make it read the years between.
+The stored table is the job's only state, so nothing expires and a restart has nothing to rebuild. A batch looks only
+at its own users' sessions on the days near its clicks, and writes only those that it changes.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import CLICKS
-from tillhouse.functions.times import shifted, utc_date
+from tillhouse.functions.times import is_on, shifted, utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.parsing import parse_payloads
@@ -22,16 +21,16 @@ from tillhouse.operators.sessions import SESSION_GAP, click_spans, merge_spans
 from tillhouse.operators.validation import timed_rows
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.runtime import cached
+from tillhouse.sinks.deltas import DeltaTable
 from tillhouse.sinks.folders import partition_values
-from tillhouse.sinks.mutable import MutableTable
 from tillhouse.streaming.control import start_batches
 
 TABLE = "live_sessions"
 _COLUMNS = ("user_id", "session_start", "session_end", "click_count")
-_PARTITIONS = ("start_date", "end_date")
+_KEYS = _COLUMNS[:2]
 _SCHEMA = (
     "user_id string, session_start timestamp, session_end timestamp, click_count bigint, "
-    "batch_id bigint, start_date date, end_date date"
+    "start_date date, end_date date, is_long boolean"
 )
 
 
@@ -40,12 +39,8 @@ def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, gap: timede
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         table = _table(batch.sparkSession, lake)
-        spans = click_spans(batch, gap)
-        if batch_id == 0:
-            table.overwrite(_as_stored(merge_spans(spans, gap), batch_id))
-        else:
-            with cached(spans):
-                _absorb(table, spans, gap, batch_id)
+        with cached(click_spans(batch, gap)) as spans, cached(_nearby(table, spans, gap, batch_id)) as nearby:
+            table.write(_differences(nearby, merge_spans(nearby.unionByName(spans), gap)), batch_id)
 
     clicks = timed_rows(parse_payloads(records), CLICKS).select("user_id", "ts")
     return start_batches(clicks, extend, lake.checkpoint_path(TABLE), pace)
@@ -53,30 +48,29 @@ def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, gap: timede
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
     """All sessions so far, the open ones included."""
-    return _table(spark, lake).read(_SCHEMA).dropna(subset="user_id").select(*_COLUMNS)
+    return _table(spark, lake).read().select(*_COLUMNS)
 
 
-def _table(spark: SparkSession, lake: Lake) -> MutableTable:
-    return MutableTable(spark, lake.curated_path(TABLE), _PARTITIONS)
+def _table(spark: SparkSession, lake: Lake) -> DeltaTable:
+    return DeltaTable(spark, lake.curated_path(TABLE), _SCHEMA, _KEYS, order=["start_date", "user_id"])
 
 
-def _as_stored(sessions: DataFrame, batch_id: int) -> DataFrame:
-    return sessions.select(
-        *_COLUMNS,
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        utc_date("session_start").alias("start_date"),
-        utc_date("session_end").alias("end_date"),
-    )
-
-
-def _absorb(table: MutableTable, spans: DataFrame, gap: timedelta, batch_id: int) -> None:
-    """Merge a batch's spans with the stored sessions they can reach, unless the table already shows this batch."""
-    table.recover()
+def _nearby(table: DeltaTable, spans: DataFrame, gap: timedelta, batch_id: int) -> DataFrame:
+    """The stored sessions that the batch's spans may reach. Sessions only grow, so their later versions match too."""
     reach = F.sequence(utc_date(shifted("session_start", -gap)), utc_date(shifted("session_end", gap)))
     days = partition_values(spans, F.explode(reach))
-    is_near = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
-    nearby = table.read(_SCHEMA).filter(is_near).dropna(subset="user_id")
-    if days and nearby.filter(F.col("batch_id") == batch_id).isEmpty():
-        merged = merge_spans(nearby.select(*_COLUMNS).unionByName(spans), gap)
-        # A row of nulls makes sure that a partition is replaced even if all its sessions have moved to others.
-        table.rewrite(union_all([_as_stored(merged, batch_id), nearby.select(*_PARTITIONS).distinct()]))
+    first, last = F.col("start_date"), F.col("end_date")
+    spans_a_day = F.exists(F.lit(days).cast("array<date>"), lambda day: day.between(first, last))
+    is_near = is_on(first, days) | is_on(last, days) | (F.col("is_long") & spans_a_day)
+    users = spans.select("user_id").distinct()
+    return table.before(batch_id, lambda stored: stored.filter(is_near).join(users, "user_id")).select(*_COLUMNS)
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The sessions that are new or have grown, and as ``removed`` those that another has taken in."""
+    sides = union_all([before.withColumn("old", F.col("click_count")), after.withColumn("new", F.col("click_count"))])
+    both = sides.groupBy(*_KEYS).agg(*(F.max(name).alias(name) for name in (*_COLUMNS[2:], "old", "new")))
+    first, last = utc_date("session_start"), utc_date("session_end")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).withColumns(
+        {"start_date": first, "end_date": last, "is_long": F.datediff(last, first) > 1, "removed": F.isnull("new")}
+    )
