@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tillhouse import storage
 from tillhouse.sinks import mutable
 
 
@@ -26,3 +27,21 @@ def dying_mid_swap(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def dying_mid_change(monkeypatch):
+    """A block whose job dies when it has moved the files for the first of several tables."""
+    move_files = storage.move_files
+
+    def move_and_die(*arguments):
+        move_files(*arguments)
+        raise InterruptedError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(storage, "move_files", move_and_die)
+            yield
+
+    return block

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -65,6 +66,22 @@ def test_keys_and_kinds_are_those_that_python_finds_in_whole_objects(spark):
     assert_same_rows(drift, [(*pair, count) for pair, count in expected.items()])
 
 
+def test_spacing_and_apostrophes_do_not_change_what_a_repeated_key_means(spark):
+    values = ['"U"', "null", "7", "1.50", "[1, 2]", "true"]
+    texts = [
+        f'{{"page": "{first} {last}",{gap}"note": "{note}", "user_id": {values[first]}, "user_id": {values[last]}}}'
+        for first, last, gap, note in product(range(6), range(6), ["", " ", "\t"], ["", "it's"])
+    ]
+    parsed = parsing.parse_json_lines(lines_of(spark, texts), CLICKS).select("page", "user_id").distinct()
+    read_as = ["U", None, "7", "1.5", "[1,2]", "true"]
+    assert_same_rows(parsed, [(f"{first} {last}", read_as[last]) for first, last in product(range(6), repeat=2)])
+
+
+def test_any_number_of_extra_fields_is_ignored(spark):
+    parsed = parsing.parse_csv_lines(lines_of(spark, ["header", "U1,d,FR,30,web" + ",x" * 1_100_000]), USERS)
+    assert rows_of(parsed) == [("U1", "d", "FR", 30, "web")]
+
+
 def test_half_an_escaped_character_costs_no_other_field(spark):
     parsed = parsing.parse_json_lines(lines_of(spark, ['{"event_id": "E1", "page": "cut \\ud83d"}']), CLICKS)
     assert rows_of(parsed.select("event_id", "damaged")) == [("E1", False)]

@@ -1,14 +1,13 @@
-"""What is written reads back unchanged, and rows are shuffled for a write only where that saves files."""
+"""What is written reads back unchanged, and clustering gives files of a useful size."""
 
 import math
 from collections import Counter
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, data_files, frame
-from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_partitions, publish
+from tillhouse.sinks.folders import clustered, overwrite_partitions, publish
 from tillhouse.sources.folders import CSV
 
 
@@ -20,11 +19,6 @@ def test_csv_keeps_null_apart_from_empty_text_and_loses_no_character_or_microsec
     assert_same_rows(stored, rows)
 
 
-@pytest.mark.parametrize(("day", "scattered"), [("id div 100", False), ("id % 60", True)])
-def test_only_scattered_days_need_clustering(strained, day, scattered):
-    assert needs_clustering(strained.range(0, 6000, numPartitions=10), F.expr(day)) == scattered
-
-
 def test_clustering_gives_a_small_day_one_file_and_splits_a_large_one(strained, tmp_path):
     strained.conf.set("spark.sql.shuffle.partitions", "50")
     strained.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")

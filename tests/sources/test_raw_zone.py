@@ -10,7 +10,7 @@ from tillhouse.datasets import CLICKS, DATASETS, STREAM_RECORDS_SCHEMA, TRANSACT
 from tillhouse.functions.csv_fields import TAB_EXPORT
 from tillhouse.pace import CATCH_UP
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.raw_files import read_csv, read_numbered_lines
+from tillhouse.sources.raw_files import read_numbered_lines, read_records
 from tillhouse.sources.raw_zone import read_raw_zone
 from tillhouse.streaming.index import STREAM_JOBS
 
@@ -22,9 +22,13 @@ def test_files_give_the_same_records_as_their_lines_in_a_table(spark, lake, odd_
     lines = sorted(rows_of(odd_tables()[dataset.lines_table]))
     for path in {line[0] for line in lines}:
         write_lines(f"{lake.raw}/{path}", *(text for owner, _, text, _ in lines if owner == path))
-    assert_same_rows(
-        read_raw_zone(spark, lake.raw)[dataset], Landing(spark, str(odd_folder)).parsed_files([dataset])[dataset]
-    )
+    in_table = Landing(spark, str(odd_folder)).parsed_files([dataset])[dataset]
+    assert_same_rows(read_raw_zone(spark, lake.raw)[dataset].drop("file_path"), in_table.drop("file_path"))
+
+
+def test_a_blank_first_line_is_the_header(spark, tmp_path):
+    write_lines(tmp_path / "upload.csv", "", "U1", "U2")
+    assert_same_rows(read_records(spark, str(tmp_path), USERS).select("user_id"), [("U1",), ("U2",)])
 
 
 def test_a_day_has_the_records_of_all_its_deliveries_and_of_no_other_day(spark, lake, tmp_path):
@@ -53,7 +57,8 @@ def test_a_day_without_any_file_is_refused(spark, lake):
 
 def test_separator_and_index_column_are_options_of_the_csv_reader(spark, tmp_path):
     write_lines(tmp_path / "export.csv", "\tuser_id\tsignup_date", "1\tU1\t2024-01-01\tFR\t30\tweb")
-    assert rows_of(read_csv(spark, str(tmp_path), USERS, TAB_EXPORT)) == [("U1", "2024-01-01", "FR", 30, "web")]
+    records = read_records(spark, str(tmp_path), USERS, TAB_EXPORT).drop("file_path")
+    assert rows_of(records) == [("U1", "2024-01-01", "FR", 30, "web")]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

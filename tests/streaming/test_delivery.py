@@ -1,6 +1,5 @@
 """Landing the stream, and measuring how that goes."""
 
-import shutil
 import signal
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from tillhouse.pace import CATCH_UP, Pace
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import delivery, monitoring
 from tillhouse.streaming.control import run_to_end, start_batches, stopped_by_signals
+from tillhouse.streaming.index import STREAM_JOBS
 
 
 @pytest.fixture
@@ -37,25 +37,39 @@ def test_a_running_delivery_lands_records_unchanged_in_date_folders(spark, lake,
     assert folders == {"clickstream/date=2025-11-03", "clickstream/date=2025-11-04"}
 
 
-def test_the_size_limits_each_file_and_not_the_batch(lake, records):
-    query = delivery.start(records(CATCH_UP), lake, CATCH_UP, file_bytes=700)
+def test_files_are_cut_by_their_bytes_whatever_the_size_of_the_payloads(spark, lake, tmp_path):
+    rows = [(number, "key", "é" * (50 if number < 2000 else 2000), at()) for number in range(2200)]
+    add_file(tmp_path, "stream_records", arrow_table(rows, STREAM_RECORDS_SCHEMA))
+    query = delivery.follow(Landing(spark, str(tmp_path)), lake, CATCH_UP, file_bytes=100_000)
     run_to_end(query)
-    assert query.lastProgress.numInputRows == 10
-    sizes = [Path(lake.raw, name).stat().st_size for name in data_files(lake.raw)]
-    assert len(sizes) > 2 and max(sizes) <= 700
+    assert query.lastProgress.numInputRows == 2200
+    sizes = sorted(Path(lake.raw, name).stat().st_size for name in data_files(lake.raw))
+    assert len(sizes) > 10 and 90_000 < sizes[1] and sizes[-1] <= 100_000
 
 
-def test_a_file_that_a_lost_task_left_behind_is_not_read(spark, lake, records):
+def test_the_files_of_a_batch_that_failed_never_appear(spark, lake, records):
+    def fail():
+        raise OSError("made-up failure")
+
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        run_to_end(delivery.start(records(CATCH_UP), lake, CATCH_UP, count_arrived=fail))
+    assert delivery.read(spark, lake).isEmpty()
     run_to_end(delivery.start(records(CATCH_UP), lake, CATCH_UP))
-    landed = Path(lake.raw, min(data_files(lake.raw)))
-    shutil.copy(landed, landed.with_name("part-orphan.json"))
     assert delivery.read(spark, lake).count() == 10
 
 
-def test_every_batch_has_its_size_throughput_and_backlog(spark, lake, records):
-    pace = Pace(max_bytes=1, drain=True)
-    monitoring.deliver(records(pace), lake, pace)
-    metrics = monitoring.read(spark, lake, records()).orderBy("batch_id")
+def test_a_lost_metrics_file_does_not_inflate_the_backlog(spark, lake, records, tmp_path):
+    arriving = Landing(spark, str(tmp_path), CATCH_UP)
+    STREAM_JOBS["delivery"].run(arriving, lake)
+    Path(lake.curated_path(monitoring.TABLE), "batch-0.json").unlink()
+    add_file(tmp_path, "stream_records", arrow_table([(99, "key", "", at())], STREAM_RECORDS_SCHEMA))
+    STREAM_JOBS["delivery"].run(arriving, lake)
+    assert rows_of(monitoring.read(spark, lake).select("batch_id", "records", "backlog_records")) == [(1, 1, 0)]
+
+
+def test_every_batch_has_its_size_throughput_and_backlog(spark, lake, records, tmp_path):
+    run_to_end(delivery.follow(Landing(spark, str(tmp_path)), lake, Pace(max_bytes=1, drain=True)))
+    metrics = monitoring.read(spark, lake).orderBy("batch_id")
     sizes = metrics.select("batch_id", "records", "payload_bytes", "backlog_records")
     assert rows_of(sizes) == [(0, 5, 10, 5), (1, 5, 10, 0)]
     for duration_ms, per_second in rows_of(metrics.select("duration_ms", "records_per_second")):

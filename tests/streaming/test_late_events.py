@@ -2,9 +2,21 @@
 
 from datetime import timezone
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import add_file, arrow_table, assert_same_rows, at, click, forget_last_commit, iso, sale, user
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    at,
+    click,
+    data_files,
+    forget_last_commit,
+    iso,
+    sale,
+    user,
+)
 from tillhouse.datasets import ADD_TO_CART, CLICKS, PURCHASE, STREAM_RECORDS_SCHEMA, TRANSACTIONS, USERS
 from tillhouse.pace import CATCH_UP
 from tillhouse.sources.landing import Landing
@@ -28,6 +40,23 @@ def feed(spark, lake, tmp_path):
     return run
 
 
+def stream_record(minute, key=1):
+    return minute, str(key), f'{{"event_id": "E1", "user_id": {key}, "timestamp": "{iso(at(minute))}"}}', at(days=9)
+
+
+@pytest.mark.parametrize("name", ["key-state", "sessions", "purchase-match", "abandoned-carts"])
+def test_a_batch_writes_in_proportion_to_itself_and_not_to_the_table(lake, feed, name):
+    def arrive(users, minute, action):
+        clicks = [click("E1", str(key), action, at(minute)) for key in range(users)]
+        feed(name, clicks, records=[stream_record(minute, key) for key in range(users)])
+
+    arrive(3000, 5, PURCHASE)
+    before = data_files(lake.curated)
+    arrive(100, 1, ADD_TO_CART if name == "abandoned-carts" else PURCHASE)
+    written = data_files(lake.curated) - before
+    assert 100 <= sum(pq.read_metadata(f"{lake.curated}/{file}").num_rows for file in written) <= 200
+
+
 def test_a_late_purchase_after_midnight_clears_the_addition_before_it(spark, lake, feed):
     additions = [click("E1", action=ADD_TO_CART, ts=at(minute)) for minute in (-11, -10, 20)]
     assert feed("abandoned-carts", additions).count() == 3
@@ -44,11 +73,8 @@ def test_a_purchase_is_unpaid_until_its_sales_land(feed):
 
 
 def test_a_late_click_joins_two_sessions_of_different_days(feed):
-    def record(minute):
-        return minute, "1", f'{{"event_id": "E1", "user_id": 1, "timestamp": "{iso(at(minute))}"}}', at(days=9)
-
-    assert feed("sessions", records=[record(-20), record(40)]).count() == 2
-    assert_same_rows(feed("sessions", records=[record(10)]), [("1", at(-20), at(40), 3)])
+    assert feed("sessions", records=[stream_record(-20), stream_record(40)]).count() == 2
+    assert_same_rows(feed("sessions", records=[stream_record(10)]), [("1", at(-20), at(40), 3)])
 
 
 def test_a_replayed_sale_counts_once_even_if_its_buyer_has_moved_since(lake, feed):
@@ -70,8 +96,8 @@ def test_validation_records_the_counts_of_every_batch(spark, lake, feed):
     assert_same_rows(validation.read_batch_counts(spark, lake), [(0, 1, 2), (1, 0, 1)])
 
 
-def test_a_feed_is_read_by_run_day_like_any_dataset(spark, lake, feed):
+def test_streamed_clicks_are_read_by_run_day_like_all_others(spark, lake, feed):
     feed("validation", [click("first"), click("next day", landed_at=at(days=1))])
     feed("validation", [click("second")])
-    one_day = read_day(spark, lake, validation.LIVE, at(days=1).date())
+    one_day = read_day(spark, lake, CLICKS, at(days=1).date())
     assert_same_rows(one_day.select("event_id"), [("first",), ("second",)])

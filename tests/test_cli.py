@@ -6,7 +6,8 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, session_with, stated_rows, write_lines
 from tillhouse.cli import build_parser
-from tillhouse.jobs import merges, new_click_files, sales_mart
+from tillhouse.datasets import CLICKS
+from tillhouse.jobs import merges, new_files, sales_mart
 from tillhouse.lake import Lake
 from tillhouse.plans import streams, tables, traffic
 from tillhouse.sources.relational import Database
@@ -78,17 +79,20 @@ def test_from_raw_files_to_the_database(spark, run, ask, raw_day, monkeypatch):
     assert rows_of(ask("database-report peak-hours")) == [(9, 1)]
 
 
-def test_tab_exports_and_zones_in_other_places(ask, tmp_path):
+@pytest.mark.parametrize("dialect", ["", r"--separator '\t' --index-column"])
+def test_tab_exports_and_zones_in_other_places(ask, tmp_path, dialect):
     write_lines(tmp_path / "inbox/users/2025-11-18/a.csv", "\theader", "1\tU1\t2024-01-01\tFR\t30\tweb")
-    summary = ask(rf"process LAKE --raw {tmp_path}/inbox --run-date 2025-11-19 --separator '\t' --index-column")
+    summary = ask(f"process LAKE --raw {tmp_path}/inbox --run-date 2025-11-19 {dialect}")
     assert ("users_sample", 1, 0, 0) in rows_of(summary)
 
 
 def test_audits_and_incremental_ingest_of_raw_files(spark, lake, run, ask, raw_day):
     assert rows_of(ask(f"audit user-lines {lake.raw}/users").select("complete_lines", "short_lines")) == [(1, 1)]
     run("ingest-new LAKE --run-no 4")
-    assert rows_of(new_click_files.processed_files(spark, lake).drop("file_path")) == [(4, 1, 0)]
-    assert rows_of(ask("report peak-hours LAKE --clicks incremental")) == [(9, 1)]
+    run("replay LAKE")
+    assert rows_of(new_files.processed_files(spark, lake, CLICKS).select("run_no", "valid_count")) == [(4, 1)]
+    assert rows_of(ask("report peak-hours LAKE")) == [(9, 1)]
+    assert rows_of(ask("report revenue-by-country LAKE")) == [("FR", 5.0)]
 
 
 def test_curated_tables_from_the_landing_tables(spark, lake, run, ask, expected):
@@ -96,7 +100,8 @@ def test_curated_tables_from_the_landing_tables(spark, lake, run, ask, expected)
     assert_same_rows(ask("report peak-hours LAKE"), expected(traffic.peak_hour_activity))
     run(f"merge users LAKE LANDING {ALL_DAYS}")
     assert_same_rows(merges.read_users(spark, lake), expected(tables.users_upsert))
-    run(f"refresh-sales LAKE LANDING {ALL_DAYS}")
+    for days in (ALL_DAYS, "--run-date 2025-11-19", "--run-date 2025-11-05"):
+        run(f"refresh-sales LAKE LANDING {days}")
     assert_same_rows(sales_mart.read(spark, lake), expected(tables.revenue_mart_incremental_refresh))
     run("publish-customers LAKE LANDING")
     assert_same_rows(spark.read.parquet(lake.curated_path("user_history")), expected(tables.user_history))
@@ -110,12 +115,18 @@ def test_a_trained_model_scores_later_runs(ask, model):
 
 def test_streams(run, ask, expected):
     run("land LAKE LANDING --drain")
-    assert ask("land-metrics LAKE LANDING").first().records == len(expected(streams.click_stream_landing))
+    assert ask("land-metrics LAKE").first().records == len(expected(streams.click_stream_landing))
     assert_same_rows(ask("stream-to-peak-hours LAKE LANDING"), expected(streams.stream_to_peak_hour_report))
     run("stream hourly-activity LAKE LANDING --drain --batch-mb 0.5")
     assert_same_rows(ask("stream-result hourly-activity LAKE"), expected(streams.stream_hourly_activity))
 
 
+def test_carts_that_are_still_waiting_are_not_listed_as_abandoned(run, ask, expected):
+    run("stream abandoned-carts LAKE LANDING --drain")
+    overdue = [row for row in expected(streams.stream_abandoned_carts) if row[2].isoformat() < "2025-11-05"]
+    assert_same_rows(ask("stream-result abandoned-carts LAKE --now 2025-11-05"), overdue)
+
+
 def test_a_plan_by_name_and_with_its_own_settings(ask, expected):
     assert_same_rows(ask("plan purchase_funnel LANDING"), expected(traffic.purchase_funnel))
     other_day = ask("plan users_day_slice LANDING --run-date 2025-11-05")
@@ -126,6 +137,7 @@ def test_a_plan_by_name_and_with_its_own_settings(ask, expected):
     "line",
     [
         "process",
+        "declare LAKE",
         "process LAKE --run-date soon",
         "backfill LAKE LANDING --since 2025-11-02 --run-date 2025-11-01",
         "load LAKE --run-date 2025-11-19",

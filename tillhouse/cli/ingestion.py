@@ -24,7 +24,15 @@ from tillhouse.cli.options import (
 from tillhouse.datasets import DATASETS, TRANSACTIONS, USERS, Dataset
 from tillhouse.functions.csv_fields import CsvDialect
 from tillhouse.functions.times import DAY
-from tillhouse.jobs import backfill, compaction, end_to_end, new_click_files, processed_to_relational, raw_to_processed
+from tillhouse.jobs import (
+    backfill,
+    compaction,
+    end_to_end,
+    new_files,
+    processed_to_relational,
+    quarantine,
+    raw_to_processed,
+)
 from tillhouse.sinks import catalog
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.processed import has_day
@@ -41,7 +49,10 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, "ingest-new", _ingest_new, lake_options)
     parser.add_argument("--run-no", type=int, required=True, help="noted on every row that this run stores")
+    parser.add_argument("--run-date", type=day, metavar="DAY", help="default: the day after each file landed")
+    parser.add_argument("--tables", nargs="+", choices=_BY_TABLE, default=list(_BY_TABLE), help="default: all")
 
+    add_command(commands, "replay", _replay, lake_options, run_days_options)
     add_command(commands, "declare", _declare, lake_options)
     add_command(commands, "load", _load, lake_options, run_date_option)
     add_command(commands, "files-to-revenue", _files_to_revenue, lake_options, _raw_file_options, output_options)
@@ -58,13 +69,15 @@ def _raw_file_options(parser: ArgumentParser) -> None:
     days = parser.add_mutually_exclusive_group()
     days.add_argument("--raw-day", type=day, metavar="DAY", help="default: the day before the run date")
     days.add_argument("--all-files", action="store_true", help="read the whole raw zone rather than one day")
-    parser.add_argument("--separator", default=",", help=r"between CSV fields; \t for a tab")
+    parser.add_argument("--separator", help=r"between the fields of all CSV files, \t for a tab; default: by file")
     parser.add_argument("--index-column", action="store_true", help="CSV lines start with a row number")
 
 
 def _raw_files(spark: SparkSession, args: Namespace, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
     raw_day = None if args.all_files else args.raw_day or args.run_date - DAY
-    return read_raw_zone(spark, lake_of(args).raw, raw_day, CsvDialect(args.separator, args.index_column), datasets)
+    separator = (args.separator or ",").replace(r"\t", "\t")
+    dialect = CsvDialect(separator, args.index_column) if args.separator or args.index_column else None
+    return read_raw_zone(spark, lake_of(args).raw, raw_day, dialect, datasets)
 
 
 def _process(spark: SparkSession, args: Namespace) -> None:
@@ -78,12 +91,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_new(spark: SparkSession, args: Namespace) -> None:
-    """Process the raw click files that no earlier run has seen."""
-    new_click_files.run(spark, lake_of(args), args.run_no)
+    """Process the raw files that no earlier run has seen, comma files and tab exports alike."""
+    new_files.run(spark, lake_of(args), args.run_no, args.run_date, [_BY_TABLE[name] for name in args.tables])
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Read the quarantined click lines of the run days again, and move those that now pass to the click table."""
+    quarantine.replay(spark, lake_of(args), run_days_of(args))
 
 
 def _declare(spark: SparkSession, args: Namespace) -> None:
     """Declare the processed zone as external tables in the catalog and register all its days."""
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if in_memory and not any(name.startswith("spark.sql.catalog.") for name in spark.conf.getAll):
+        raise SystemExit("This session's catalog ends with the command. Configure a metastore, or use `sql`.")
     catalog.declare_tables(spark, lake_of(args))
 
 
@@ -107,5 +128,4 @@ def _files_to_revenue(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in each day of a processed table."""
-    path = lake_of(args).dataset_path(_BY_TABLE[args.table])
-    emit(compaction.compact(spark, path, args.target_bytes), args)
+    emit(compaction.compact_dataset(spark, lake_of(args), _BY_TABLE[args.table], args.target_bytes), args)

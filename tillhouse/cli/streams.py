@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,8 @@ from tillhouse.cli.options import (
 from tillhouse.jobs import end_to_end
 from tillhouse.pace import EVERY_MINUTE, Pace
 from tillhouse.sources.landing import Landing
-from tillhouse.streaming import delivery, monitoring
-from tillhouse.streaming.control import stopped_by_signals
+from tillhouse.streaming import abandoned_carts, delivery, monitoring
+from tillhouse.streaming.control import run_to_end, stopped_by_signals
 from tillhouse.streaming.index import STREAM_JOBS
 
 
@@ -30,14 +32,22 @@ def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "land", _land, *following)
     parser.add_argument("--file-mb", dest="file_bytes", type=megabytes, default=delivery.FILE_BYTES, metavar="MB")
 
-    add_command(commands, "land-metrics", _land_metrics, lake_options, landing_option, output_options)
+    add_command(commands, "land-metrics", _land_metrics, lake_options, output_options)
     add_command(commands, "stream", _stream, *following).add_argument("job", choices=STREAM_JOBS)
 
     parser = add_command(commands, "stream-result", _stream_result, lake_options, output_options)
     parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument(
+        "--now", type=_instant, metavar="TIME", help="carts still waiting then are not abandoned; default: the clock"
+    )
     add_command(commands, "stream-to-peak-hours", _stream_to_peak_hours, *following, output_options)
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _pace_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("pace")
     group.add_argument(
@@ -55,13 +65,12 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the click stream in the raw zone's date folders, recording metrics for each batch."""
     arriving = _arriving(spark, args)
     with stopped_by_signals(spark):
-        monitoring.deliver(arriving.stream_records(), lake_of(args), arriving.pace, args.file_bytes)
+        run_to_end(delivery.follow(arriving, lake_of(args), arriving.pace, args.file_bytes))
 
 
 def _land_metrics(spark: SparkSession, args: Namespace) -> None:
     """Give the size, duration, throughput and backlog of each batch that was landed."""
-    metrics = monitoring.read(spark, lake_of(args), Landing(spark, args.landing).stream_records())
-    emit(metrics.orderBy("batch_id", ascending=False), args)
+    emit(monitoring.read(spark, lake_of(args)).orderBy("batch_id", ascending=False), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -72,10 +81,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_result(spark: SparkSession, args: Namespace) -> None:
     """Give what a streaming job has stored so far."""
-    emit(STREAM_JOBS[args.job].read(spark, lake_of(args)), args)
+    read = STREAM_JOBS[args.job].read
+    if read is abandoned_carts.read:
+        read = partial(read, now=args.now or datetime.now(timezone.utc))
+    emit(read(spark, lake_of(args)), args)
 
 
 def _stream_to_peak_hours(spark: SparkSession, args: Namespace) -> None:
     """Land and validate the waiting stream records, then report activity by hour."""
     arriving = _arriving(spark, args)
-    emit(end_to_end.stream_to_peak_hours(arriving.stream_records(), lake_of(args), arriving.pace), args)
+    emit(end_to_end.stream_to_peak_hours(arriving, lake_of(args), arriving.pace), args)

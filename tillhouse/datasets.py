@@ -69,7 +69,7 @@ class Dataset:
         return schema_of(**{**types, self.time_column: self.time_type})
 
     def stored_as(self, name: str) -> Dataset:
-        """The same records in folders of their own, for a feed that is written apart from the daily job."""
+        """The same records in folders of their own, for a table that is kept apart from the processed one."""
         return replace(self, name=name)
 
 

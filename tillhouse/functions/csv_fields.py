@@ -17,8 +17,8 @@ _NUMBER_PATTERNS = {
     DoubleType(): r"\A(?:NaN|[+-]?(?:Infinity|(?:\d++\.?\d*+|\.\d+)(?:[eE][+-]?\d+)?))\z",
 }
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
-# Spark fails the job on a line with more fields than its limit, which is only 20,480 by default.
-_MAX_FIELDS = 1_000_000
+# Spark's parser fails on a line with more fields than it has room for, so the surplus is cut off beforehand.
+_PARSER_FIELDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -33,15 +33,13 @@ class CsvDialect:
     separator: str = ","
     index_column: bool = False
 
-    @property
-    def options(self) -> dict[str, str]:
-        """The options of Spark's CSV parser for this layout."""
-        return {"sep": self.separator, "escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_MAX_FIELDS)}
-
-    def text_schema(self, declared: StructType) -> StructType:
-        """The fields of a line by position, all as text."""
+    def split(self, line: Column, declared: StructType) -> Column:
+        """A struct of the declared fields of ``line`` by position, all as text. Any further fields are ignored."""
         names = ["_index", *declared.fieldNames()] if self.index_column else declared.fieldNames()
-        return StructType([StructField(name, StringType()) for name in names])
+        options = {"sep": self.separator, "escape": '"', "mode": "PERMISSIVE", "maxColumns": str(_PARSER_FIELDS + 1)}
+        leading = F.substring_index(line, self.separator, _PARSER_FIELDS)
+        fields = F.from_csv(leading, ", ".join(f"{name} string" for name in names), options)
+        return F.transform(F.array(fields), lambda once: once.dropFields("_index"))[0] if self.index_column else fields
 
 
 COMMA_SEPARATED = CsvDialect()

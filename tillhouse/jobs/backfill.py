@@ -15,14 +15,16 @@ from tillhouse.datasets import DATASETS, Dataset
 from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import DAY, midnight, run_day
 from tillhouse.jobs.raw_to_processed import SUMMARY_FOLDER, SUMMARY_SCHEMA, Counts
-from tillhouse.lake import Lake, day_folder
+from tillhouse.lake import Lake, Route, day_folder
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.validation import is_valid
 from tillhouse.runtime import checkpointed, in_parallel
+from tillhouse.sinks import taken_files
 from tillhouse.sinks.catalog import create_database
 from tillhouse.sinks.folders import overwrite_folder
-from tillhouse.sinks.processed import store_landed, write_by_run_date
-from tillhouse.sources.folders import CSV, PARQUET, FileFormat, no_rows
+from tillhouse.sinks.processed import store_day, store_landed, write_by_run_date
+from tillhouse.sinks.shared import SharedTable
+from tillhouse.sources.folders import CSV, no_rows
 from tillhouse.sources.processed import read_all_days, read_rejects, stored_run_date
 
 log = logging.getLogger(__name__)
@@ -35,7 +37,8 @@ def run(
 ) -> DataFrame:
     """Process the run ``days``, first and last included, or all that have rows, and return their summaries.
 
-    Each day processed is replaced as a whole. No other day is touched.
+    Each day processed loses its earlier daily and live rows, and the live stream adds no more to it. Rows from files
+    and from the delivered stream stay, and no other day is touched.
     """
     tallies = in_parallel(spark, lambda dataset: _process(landed_for(landed[dataset], days), dataset, lake), landed)
     summary = checkpointed(union_all(tallies))
@@ -72,10 +75,13 @@ def stored_counts(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def _process(landed: DataFrame, dataset: Dataset, lake: Lake) -> DataFrame:
     """Store a dataset's valid rows and rejects, and return ``run_date`` followed by its :class:`Counts`."""
-    store_landed(landed, dataset, lake)
     # All valid rows of a day fall into one group, so this shuffles little more than the different rejects.
     reject = F.when(~is_valid(dataset), F.struct(*dataset.columns)).alias("reject")
     groups = checkpointed(landed.groupBy(run_day("landed_at").alias("run_date"), reject).count())
+    with SharedTable(landed.sparkSession, lake.dataset_path(dataset)).held():
+        days = taken_files.names_of(groups.select(taken_files.landed_day(dataset, F.col("run_date"))))
+        days.write.parquet(lake.taken_files_path(dataset, Route.BACKFILL), mode="append")
+        store_landed(landed, dataset, lake)
     is_reject = F.col("reject").isNotNull()
     write_by_run_date(groups.filter(is_reject).select("reject.*", "run_date"), lake.error_path(dataset), CSV)
     return groups.groupBy("run_date", F.lit(dataset.name).alias("dataset")).agg(
@@ -94,18 +100,18 @@ def _clear_leftovers(
 ) -> None:
     """Empty the folders that an earlier run filled and this one, having no rows for them, did not replace."""
 
-    def clear(root: str, day: date, schema: StructType | str, file_format: FileFormat) -> None:
+    def clear(root: str, day: date, schema: StructType | str) -> None:
         if storage.exists(spark, day_folder(root, day)):
-            overwrite_folder(no_rows(spark, schema), day_folder(root, day), file_format)
+            overwrite_folder(no_rows(spark, schema), day_folder(root, day), CSV)
 
     with_rows = {day for day, _ in counts}
     covered = {days[0] + offset * DAY for offset in range((days[1] - days[0]).days + 1)} if days else with_rows
     for day in covered:
         for dataset in datasets:
             found = counts.get((day, dataset.name), Counts(dataset.name, 0, 0, 0))
-            if not found.valid_count:
-                clear(lake.dataset_path(dataset), day, dataset.processed_schema, PARQUET)
+            if not found.valid_count and storage.exists(spark, day_folder(lake.dataset_path(dataset), day)):
+                store_day(no_rows(spark, dataset.schema), dataset, lake, day)
             if not found.invalid_count:
-                clear(lake.error_path(dataset), day, dataset.schema, CSV)
+                clear(lake.error_path(dataset), day, dataset.schema)
         if day not in with_rows:
-            clear(lake.processed_path(SUMMARY_FOLDER), day, SUMMARY_SCHEMA, CSV)
+            clear(lake.processed_path(SUMMARY_FOLDER), day, SUMMARY_SCHEMA)

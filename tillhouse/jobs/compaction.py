@@ -11,32 +11,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import storage
-from tillhouse.lake import RUN_DAY_COLUMNS, day_folder
+from tillhouse.datasets import Dataset
+from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
 from tillhouse.runtime import checkpointed
-from tillhouse.sinks.mutable import MutableTable
+from tillhouse.sinks import catalog
+from tillhouse.sinks.shared import SharedTable
 from tillhouse.sources.folders import no_rows
 from tillhouse.sources.processed import stored_run_date
 
 TARGET_FILE_BYTES = 128 * 2**20
 
 
+def compact_dataset(
+    spark: SparkSession, lake: Lake, dataset: Dataset, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """:func:`compact` a processed dataset, with the rows of all its routes, and show the new files to SQL."""
+    report = compact(spark, lake.dataset_path(dataset), target_bytes)
+    catalog.refresh_table(spark, lake, dataset)
+    return report
+
+
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days that have more files than their size calls for; report ``files_before`` and ``files_after``.
 
-    Days that are already compact are not read. After a stop, the next run first completes the interrupted one.
+    Days that are already compact are not read. Other writers wait meanwhile, so streams need not be stopped. After
+    a stop, the next writer first completes the interrupted run.
     """
-    table = MutableTable(spark, path, RUN_DAY_COLUMNS)
-    table.recover()
-    before = checkpointed(files_by_day(spark, path))
-    days = before.collect()
-    wanted = {day.run_date: max(1, math.ceil(day.bytes / target_bytes)) for day in days}
-    crowded = {day.run_date: wanted[day.run_date] for day in days if day.files > wanted[day.run_date]}
-    if crowded:
-        # The files' own schemas are used, so that a column that only some of them have is kept too.
-        reader = spark.read.options(basePath=path, mergeSchema=True)
-        rows = reader.parquet(*(day_folder(path, day) for day in crowded))
-        table.rewrite(rows, lambda saved: _into_files(saved, crowded))
-    after = files_by_day(spark, path).select("run_date", F.col("files").alias("files_after"))
+    with SharedTable(spark, path).held() as table:
+        before = checkpointed(files_by_day(spark, path))
+        days = before.collect()
+        wanted = {day.run_date: max(1, math.ceil(day.bytes / target_bytes)) for day in days}
+        crowded = {day.run_date: wanted[day.run_date] for day in days if day.files > wanted[day.run_date]}
+        if crowded:
+            # The files' own schemas are used, so that a column that only some of them have is kept too.
+            reader = spark.read.options(basePath=path, mergeSchema=True)
+            rows = reader.parquet(*(day_folder(path, day) for day in crowded))
+            table.rewrite(rows, lambda saved: _into_files(saved, crowded))
+        after = files_by_day(spark, path).select("run_date", F.col("files").alias("files_after"))
     return before.select("run_date", F.col("files").alias("files_before")).join(after, "run_date")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,17 @@ RUN_DAY_COLUMNS = ("processed_time_year", "processed_time_month", "processed_tim
 DEFAULT_DATABASE = "tillhouse"
 
 
+class Route(StrEnum):
+    """The ways by which rows reach a processed dataset."""
+
+    DAILY = "daily"
+    BACKFILL = "backfill"
+    FILES = "files"
+    LIVE = "live"
+    DELIVERED = "delivered"
+    REPLAY = "replay"
+
+
 def day_folder(root: str, run_date: date) -> str:
     """The partition of ``root`` that holds one run day. Its numbers are not padded."""
     values = (run_date.year, run_date.month, run_date.day)
@@ -55,9 +67,17 @@ class Lake:
         return f"{self.processed}/{dataset.name}"
 
     def error_path(self, dataset: Dataset) -> str:
-        """The folder of a dataset's rejects."""
+        """The folder of the rejects of a dataset's daily runs."""
         return f"{self.processed}/error/{dataset.name}"
 
+    def quarantine_path(self, dataset: Dataset) -> str:
+        """The folder of the invalid rows that reach a dataset between its daily runs."""
+        return f"{self.error_path(dataset)}_quarantine"
+
+    def taken_files_path(self, dataset: Dataset, route: Route) -> str:
+        """The folder that lists the raw files which a route has taken into a dataset."""
+        return f"{self.processed}/taken_files/{dataset.name}/{route}"
+
     def processed_path(self, name: str) -> str:
         """The folder of any other table of the processed zone."""
         return f"{self.processed}/{name}"

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CLICKS, Dataset
-from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect, declared_columns
+from tillhouse.functions.csv_fields import COMMA_SEPARATED, TAB_EXPORT, CsvDialect, declared_columns
 from tillhouse.functions.json_fields import is_damaged, leading_object, quick_fields, split_records
 from tillhouse.functions.values import has_content
 from tillhouse.operators.columns import with_costly_column
@@ -17,28 +17,41 @@ from tillhouse.operators.columns import with_costly_column
 _PRODUCER_TIME = "timestamp"
 
 
-def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """The declared columns of each record in a dataset's raw files, given line by line."""
-    if dataset.csv_folder:
-        return parse_csv_lines(lines, dataset)
-    return parse_json_lines(lines, dataset).select(*dataset.columns)
+def parse_lines(lines: DataFrame, dataset: Dataset, dialect: CsvDialect | None = COMMA_SEPARATED) -> DataFrame:
+    """The declared columns and the ``file_path`` of each record in a dataset's raw files, given line by line.
+
+    With a ``dialect`` of None each CSV file is read in its own.
+    """
+    if not dataset.csv_folder:
+        records = parse_json_lines(lines, dataset)
+    else:
+        records = parse_csv_lines(lines, dataset, dialect, "file_path") if dialect else parse_uploads(lines, dataset)
+    return records.select(*dataset.columns, "file_path")
 
 
-def parse_csv_lines(lines: DataFrame, dataset: Dataset, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
-    """The declared columns of every line but headers and blank lines.
+def parse_csv_lines(lines: DataFrame, dataset: Dataset, dialect: CsvDialect = COMMA_SEPARATED, *kept: str) -> DataFrame:
+    """The declared and the ``kept`` columns of every line but line 1 and blank ones.
 
     Fields fill the columns by position. Extra fields are ignored; missing, empty and unconvertible ones are null.
     """
-    records = lines.filter((F.col("line_no") != 1) & has_content(F.col("line_text")))
-    fields = F.from_csv("line_text", dialect.text_schema(dataset.schema).simpleString(), dialect.options)
-    split = with_costly_column(records, "_fields", fields).select("_fields.*")
-    return split.select(*declared_columns(dataset.schema))
+    return _with_csv_fields(lines, dataset, dialect.split(F.col("line_text"), dataset.schema), kept)
+
+
+def parse_uploads(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Like :func:`parse_csv_lines`, keeping all columns and adding each file's ``dialect``.
+
+    That is ``tab`` if line 1 starts with a tab, as an export with an unnamed index column does, and else ``comma``.
+    """
+    exports = _headers_starting_with(lines, TAB_EXPORT.separator).withColumn("dialect", F.lit("tab"))
+    known = lines.join(exports, "file_path", "left").fillna({"dialect": "comma"})
+    by_tab, by_comma = (dialect.split(F.col("line_text"), dataset.schema) for dialect in (TAB_EXPORT, COMMA_SEPARATED))
+    fields = F.when(F.col("dialect") == "tab", by_tab).otherwise(by_comma)
+    return _with_csv_fields(known, dataset, fields, known.columns)
 
 
 def files_with_header_prefix(lines: DataFrame, prefix: str) -> DataFrame:
     """The lines of those files whose header starts with ``prefix``."""
-    headers = lines.filter((F.col("line_no") == 1) & F.col("line_text").startswith(prefix))
-    return lines.join(headers.select("file_path"), "file_path", "left_semi")
+    return lines.join(_headers_starting_with(lines, prefix), "file_path", "left_semi")
 
 
 def parse_json_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -67,6 +80,16 @@ def parse_delivery_files(files: DataFrame) -> DataFrame:
     return parse_payloads(pieces).select("file_path", record_no, *CLICKS.columns, "damaged")
 
 
+def _headers_starting_with(lines: DataFrame, prefix: str) -> DataFrame:
+    return lines.filter((F.col("line_no") == 1) & F.col("line_text").startswith(prefix)).select("file_path")
+
+
+def _with_csv_fields(lines: DataFrame, dataset: Dataset, fields: Column, kept: Sequence[str]) -> DataFrame:
+    records = lines.filter((F.col("line_no") != 1) & has_content(F.col("line_text")))
+    split = with_costly_column(records, "_fields", fields).select("_fields.*", *kept)
+    return split.select(*declared_columns(dataset.schema), *kept)
+
+
 def _with_json_fields(rows: DataFrame, text_column: str, keys: Sequence[str]) -> DataFrame:
     """Add ``keys`` and ``damaged``. Only the rare text in which the quick parser finds nothing meets the strict one."""
     text = F.col(text_column)

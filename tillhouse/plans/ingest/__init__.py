@@ -11,12 +11,13 @@ from tillhouse.analytics import click_files
 from tillhouse.datasets import CLICKS, DATASETS, TRANSACTIONS, USERS, Dataset
 from tillhouse.functions.csv_fields import TAB_EXPORT
 from tillhouse.functions.times import DAY, midnight
-from tillhouse.jobs import backfill, end_to_end, processed_to_relational, raw_to_processed
+from tillhouse.jobs import backfill, end_to_end, new_files, processed_to_relational, quarantine, raw_to_processed
 from tillhouse.lake import Lake
 from tillhouse.operators import parsing
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.validation import failed_rule, is_valid, rejects, typed_time
 from tillhouse.plans.defaults import PREVIOUS_RUN_DATE, RAW_DAY, RUN_DATE
-from tillhouse.runtime import in_parallel, spread_out
+from tillhouse.runtime import checkpointed, in_parallel
 from tillhouse.sinks.processed import store_landed, store_rejects
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.processed import read_day
@@ -70,6 +71,37 @@ def daily_backfill_with_rerun(spark: SparkSession, data_dir: str, rerun_date: da
     return backfill.stored_counts(spark, lake)
 
 
+def incremental_csv_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Ingest the user and transaction uploads three times as more of them turn up, and say which run took each file.
+
+    The first run, on the day before, sees only the comma files that had landed by then. The second also finds the tab
+    exports and the later files, and the third nothing new.
+    """
+    landing, lake = Landing(spark, data_dir), Lake.scratch(spark)
+
+    def ingest_thrice(dataset: Dataset) -> DataFrame:
+        lines = landing.lines(dataset)
+        is_export = (F.col("line_no") == 1) & F.col("line_text").startswith(TAB_EXPORT.separator)
+        unseen = lines.filter(is_export | (F.col("landed_at") >= midnight(run_date - DAY))).select("file_path")
+        early = lines.join(checkpointed(unseen.distinct()), "file_path", "left_anti")
+        for run_no, (seen, day) in enumerate([(early, run_date - DAY), (lines, run_date), (lines, run_date)], 1):
+            new_files.ingest(seen, dataset, lake, run_no, day)
+        return new_files.processed_files(spark, lake, dataset)
+
+    return union_all(in_parallel(spark, ingest_thrice, [USERS, TRANSACTIONS]))
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the click files, replay the quarantined lines with ``timestamp`` standing in for ``ts``, and count.
+
+    A mended reading rule then wins back the clicks that it had cost, without the raw files being read again.
+    """
+    lake = Lake.scratch(spark)
+    new_files.ingest(Landing(spark, data_dir).lines(CLICKS), CLICKS, lake, run_no=1)
+    quarantine.replay(spark, lake)
+    return quarantine.outcome(spark, lake)
+
+
 def processed_to_relational_job(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Load two mornings in a row into the database, the later replacing the earlier, and describe its tables.
 
@@ -117,7 +149,7 @@ def clickstream_rejects_with_source(spark: SparkSession, data_dir: str, run_date
 
     A malformed line has no fields to go by, so its text and place are the only way to trace the sender.
     """
-    found = click_files.rejects_with_source(spread_out(Landing(spark, data_dir).lines(CLICKS)))
+    found = click_files.rejects_with_source(Landing(spark, data_dir).lines(CLICKS))
     return store_rejects(found, CLICKS, Lake.scratch(spark), run_date)
 
 
@@ -126,7 +158,7 @@ def day_folder_scan(spark: SparkSession, data_dir: str, day: date = RAW_DAY) ->
 
     Run it before the daily job to spot missing hours and clicks that belong to an earlier day.
     """
-    return click_files.hour_folders(spread_out(Landing(spark, data_dir).lines(CLICKS)), day)
+    return click_files.hour_folders(Landing(spark, data_dir).lines(CLICKS), day)
 
 
 def tab_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +175,7 @@ def glued_json_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A reader of JSON lines would silently keep just the first event of each file.
     """
-    return parsing.parse_delivery_files(spread_out(Landing(spark, data_dir).delivery_files()))
+    return parsing.parse_delivery_files(Landing(spark, data_dir).delivery_files())
 
 
 def delivery_files_to_processed(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -159,7 +191,7 @@ def producer_event_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Producers name their time ``timestamp`` rather than ``ts``, and would otherwise all fail validation.
     """
-    return parsing.parse_payloads(spread_out(Landing(spark, data_dir).stream_records())).select(
+    return parsing.parse_payloads(Landing(spark, data_dir).stream_records()).select(
         "sequence_number",
         *(typed_time(CLICKS).alias(name) if name == CLICKS.time_column else F.col(name) for name in CLICKS.columns),
         "time_field",

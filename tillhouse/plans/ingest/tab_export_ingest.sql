@@ -1,2 +1,2 @@
-SELECT * EXCLUDE (instant)
+SELECT * EXCLUDE (file_path, instant)
 FROM judged_tab_lines

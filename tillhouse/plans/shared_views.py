@@ -44,8 +44,8 @@ def _judged_clicks(rows: str) -> str:
 
 
 def _fields(lines: str, separator: str, skip: int = 0) -> str:
-    """The list ``f`` of the unquoted fields of each record line, without the first ``skip``."""
-    return rf"""(SELECT list_transform(
+    """The ``file_path`` and the list ``f`` of the unquoted fields of each record line, without the first ``skip``."""
+    return rf"""(SELECT file_path, list_transform(
             regexp_extract_all(line_text || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1),
             lambda x: nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
         )[{skip + 1}:] AS f FROM {lines} WHERE line_no > 1 AND regexp_matches(line_text, '\S'))"""
@@ -59,8 +59,19 @@ def _double(text: str) -> str:
     return rf"try_cast(CASE WHEN regexp_full_match({text}, '[\d.eE+-]+|NaN|[+-]?Infinity') THEN {text} END AS DOUBLE)"
 
 
+def _user_fields(fields: str) -> str:
+    return f"""(SELECT file_path, f[1] AS user_id, f[2] AS signup_date, f[3] AS country, {_integer("f[4]")} AS age,
+        f[5] AS signup_channel FROM {fields})"""
+
+
+def _export_fields(lines: str) -> str:
+    """The fields of the files whose header starts with a tab, without their index."""
+    exports = f"(SELECT file_path FROM {lines} WHERE line_no = 1 AND starts_with(line_text, chr(9)))"
+    return _fields(f"(SELECT * FROM {lines} WHERE file_path IN {exports})", "\t", skip=1)
+
+
 def _transaction_fields(fields: str) -> str:
-    return f"""(SELECT f[1] AS transaction_id, f[2] AS user_id, f[3] AS item_id, f[4] AS item_category,
+    return f"""(SELECT file_path, f[1] AS transaction_id, f[2] AS user_id, f[3] AS item_id, f[4] AS item_category,
         {_double("f[5]")} AS price, {_integer("f[6]")} AS quantity, {_double("f[7]")} AS total,
         f[8] AS currency, f[9] AS payment_type, f[10] AS created_at FROM {fields})"""
 
@@ -74,8 +85,6 @@ def _click_fields(rows: str, text: str, time_keys: tuple[str, ...]) -> str:
             FROM (SELECT *, regexp_extract({text}, '{_LEADING_OBJECT}') AS head FROM {rows})))"""
 
 
-_TAB_EXPORT_LINES = """(SELECT * FROM transaction_csv_lines WHERE file_path IN
-    (SELECT file_path FROM transaction_csv_lines WHERE line_no = 1 AND starts_with(line_text, chr(9))))"""
 _CLICK_LINES = r"(SELECT * FROM click_json_lines WHERE regexp_matches(line_text, '\S'))"
 _DELIVERED_PIECES = r"""(SELECT file_path, generate_subscripts(pieces, 1) AS record_no, unnest(pieces) AS piece
     FROM (SELECT file_path, list_filter(
@@ -87,13 +96,12 @@ SHARED_VIEWS = {
     "judged_users": _judged_users(_landed("raw_users")),
     "judged_transactions": _judged_transactions(_landed("raw_transactions")),
     "judged_clicks": _judged_clicks(_landed("raw_clickstream")),
-    "judged_user_lines": _judged_users(
-        f"""(SELECT f[1] AS user_id, f[2] AS signup_date, f[3] AS country, {_integer("f[4]")} AS age,
-        f[5] AS signup_channel FROM {_fields("user_csv_lines", ",")})"""
-    ),
+    "judged_user_lines": _judged_users(_user_fields(_fields("user_csv_lines", ","))),
     "judged_transaction_lines": _judged_transactions(_transaction_fields(_fields("transaction_csv_lines", ","))),
-    "judged_tab_lines": _judged_transactions(_transaction_fields(_fields(_TAB_EXPORT_LINES, "\t", skip=1))),
+    "judged_tab_lines": _judged_transactions(_transaction_fields(_export_fields("transaction_csv_lines"))),
+    "judged_user_tab_lines": _judged_users(_user_fields(_export_fields("user_csv_lines"))),
     "judged_click_lines": _judged_clicks(_click_fields(_CLICK_LINES, "line_text", ("ts",))),
+    "reread_click_lines": _judged_clicks(_click_fields(_CLICK_LINES, "line_text", ("ts", "timestamp"))),
     "judged_payloads": _judged_clicks(_click_fields("stream_records", "payload", ("ts", "timestamp"))),
     "judged_pieces": _judged_clicks(_click_fields(_DELIVERED_PIECES, "piece", ("ts", "timestamp"))),
     "valid_users": "SELECT * FROM judged_users WHERE is_valid",

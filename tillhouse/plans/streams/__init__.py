@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import CLICKS
 from tillhouse.jobs import end_to_end
 from tillhouse.lake import Lake
 from tillhouse.pace import CATCH_UP
@@ -31,7 +30,7 @@ def click_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
-    run_to_end(delivery.start(arriving.stream_records(), lake, CATCH_UP))
+    run_to_end(delivery.follow(arriving, lake, CATCH_UP))
     return delivery.read(spark, lake).drop("arrived_at")
 
 
@@ -40,7 +39,7 @@ def stream_to_peak_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows in one small report whether the whole stream path works.
     """
-    return end_to_end.stream_to_peak_hours(Landing(spark, data_dir, CATCH_UP).stream_records(), Lake.scratch(spark))
+    return end_to_end.stream_to_peak_hours(Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark))
 
 
 def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     arriving = Landing(spark, data_dir, CATCH_UP)
     lake = Lake.scratch(spark)
-    run_to_end(validation.start(arriving.raw(CLICKS), lake, CATCH_UP))
+    run_to_end(validation.start(validation.landed_clicks(arriving), lake, CATCH_UP))
     return validation.read(spark, lake)
 
 

@@ -6,19 +6,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillhouse.datasets import CLICKS, DATASETS, TRANSACTIONS, USERS, Dataset
 from tillhouse.functions.times import midnight, run_day, utc_hour
-from tillhouse.jobs import clicks_by_event, compaction, curated, merges, sales_mart
-from tillhouse.lake import RUN_DAY_COLUMNS, Lake
+from tillhouse.jobs import (
+    backfill,
+    clicks_by_event,
+    compaction,
+    curated,
+    merges,
+    new_files,
+    raw_to_processed,
+    sales_mart,
+)
+from tillhouse.lake import RUN_DAY_COLUMNS, Lake, Route
 from tillhouse.operators.columns import union_all
-from tillhouse.plans.defaults import FIRST_LOAD_END, RUN_DATE
+from tillhouse.operators.parsing import parse_lines
+from tillhouse.pace import CATCH_UP
+from tillhouse.plans.defaults import FIRST_LOAD_END, RAW_DAY, RUN_DATE
 from tillhouse.runtime import in_parallel
-from tillhouse.sinks import catalog
-from tillhouse.sinks.mutable import MutableTable
-from tillhouse.sinks.processed import store_day, store_landed, with_run_day
+from tillhouse.sinks import arrivals, catalog
+from tillhouse.sinks.folders import partition_values
+from tillhouse.sinks.processed import store_day, store_landed
+from tillhouse.sinks.shared import SharedTable
 from tillhouse.sources.landing import Landing
-from tillhouse.sources.processed import read_day, stored_run_date, with_run_day_fields
+from tillhouse.sources.processed import read_day, stored_run_date
+from tillhouse.streaming import delivery, validation
+from tillhouse.streaming.control import run_to_end
 
 _DELIVERY_HOURS = 8
 
@@ -77,22 +92,44 @@ def clicks_by_date_and_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_click_partitions(
     spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Append the clicks in three deliveries a day, compact each day, and report its rows and files.
+    """Add the clicks as a stream would, three times a day, compact each day, and report its rows and files.
 
     Readers of many small files spend their time opening them. The row counts show that nothing was lost.
     """
-    table = MutableTable(spark, Lake.scratch(spark).processed_path("clickstream_appended"), RUN_DAY_COLUMNS)
-    clicks = with_run_day(Landing(spark, data_dir).clicks_as_sent(), run_day("landed_at"))
+    lake = Lake.scratch(spark)
+    clicks = Landing(spark, data_dir).clicks_as_sent().withColumn("ts_as_sent", F.col("ts"))
     for hour in range(0, 24, _DELIVERY_HOURS):
-        table.append(clicks.filter(utc_hour("landed_at").between(hour, hour + _DELIVERY_HOURS - 1)).drop("landed_at"))
-    files = compaction.compact(spark, table.path, target_bytes)
-    days = table.read(with_run_day_fields(CLICKS.schema)).groupBy(stored_run_date().alias("run_date"))
-    counts = days.agg(
+        delivered = clicks.filter(utc_hour("landed_at").between(hour, hour + _DELIVERY_HOURS - 1))
+        with SharedTable(spark, lake.dataset_path(CLICKS)).change() as change:
+            arrivals.add(change, delivered, CLICKS, lake, Route.LIVE, run_day("landed_at"))
+    files = compaction.compact_dataset(spark, lake, CLICKS, target_bytes)
+    stored = arrivals.read_valid(spark, lake, CLICKS, ts_as_sent=StringType()).withColumn("ts", F.col("ts_as_sent"))
+    counts = stored.groupBy(stored_run_date().alias("run_date")).agg(
         F.count("*").alias("click_count"), F.count_distinct(F.struct(*CLICKS.columns)).alias("distinct_clicks")
     )
     return counts.join(files, "run_date")
 
 
+def unified_click_table(spark: SparkSession, data_dir: str, day: date = RAW_DAY) -> DataFrame:
+    """Fill the click table by the daily job, incremental ingest and both validating streams, and read it by name.
+
+    SQL, loading, publishing and compaction then see every click once, also from a file that two routes came across.
+    """
+    arriving, lake = Landing(spark, data_dir, CATCH_UP), Lake.scratch(spark)
+    catalog.declare_tables(spark, lake)
+    lines = Landing(spark, data_dir).lines(CLICKS)
+    of_day = lines.filter(F.col("file_path").startswith(f"{day:%Y/%m/%d}/"))
+    for run_date in map(date.fromisoformat, partition_values(of_day, run_day("landed_at"))):
+        records = parse_lines(backfill.landed_for(of_day, (run_date, run_date)), CLICKS)
+        raw_to_processed.process_dataset(records, CLICKS, lake, run_date)
+    new_files.ingest(lines, CLICKS, lake, run_no=1)
+    run_to_end(
+        validation.start(validation.landed_clicks(arriving), lake, CATCH_UP),
+        validation.start(delivery.raw_clicks(arriving.stream_records()), lake, CATCH_UP, Route.DELIVERED),
+    )
+    return spark.table(catalog.table_name(lake, CLICKS))
+
+
 def curated_zone_publish(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Publish the two dashboard tables from the processed zone and list them as ``mart``, ``label`` and ``metric``.
 
@@ -138,8 +175,8 @@ def revenue_mart_incremental_refresh(
     A late sale corrects the date on which it was made, without the other dates being computed again.
     """
     lake = Lake.scratch(spark)
-    for number, (_, sales) in enumerate(_loads(Landing(spark, data_dir).sales(), first_load_end)):
-        sales_mart.refresh(sales, lake, load=f"load-{number}")
+    for _, sales in _loads(Landing(spark, data_dir).sales(), first_load_end):
+        sales_mart.refresh(sales, lake)
     return sales_mart.read(spark, lake)
 
 

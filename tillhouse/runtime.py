@@ -19,8 +19,6 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SPREAD_BYTES_PER_CORE = 16 * 2**20
-
 
 @cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -72,20 +70,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's optimizer expects ``rows`` to have, as ``explain("cost")`` shows it. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_out(rows: DataFrame) -> DataFrame:
-    """Deal a table that is too small to give every core a split out to all of them, ahead of costly work per row.
-
-    A large table is returned as it is, without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE else rows
-
-
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions side by side, so that small datasets fill the gaps left by large ones."""
     with ThreadPoolExecutor() as pool:

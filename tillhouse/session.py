@@ -32,6 +32,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """Start or join a session on ``cores`` threads of this machine, with Spark's cluster-sized defaults scaled down."""
     one_machine = {
         "spark.sql.shuffle.partitions": str(cores),
+        # Writing many small partitions takes time in proportion to their number rather than their bytes.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         # Every stream runs in a copy of the session, which may then reuse the code compiled for the others.

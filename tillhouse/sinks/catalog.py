@@ -38,8 +38,14 @@ def declare_tables(spark: SparkSession, lake: Lake) -> None:
             LOCATION {_literal(storage.qualified(spark, path))}
             """
         )
-        if storage.exists(spark, path):
-            spark.catalog.recoverPartitions(name)
+        refresh_table(spark, lake, dataset)
+
+
+def refresh_table(spark: SparkSession, lake: Lake, dataset: Dataset) -> None:
+    """Make all of a dataset's days and files visible through its table's name, if that has been declared."""
+    name = table_name(lake, dataset)
+    if spark.catalog.tableExists(name) and storage.exists(spark, lake.dataset_path(dataset)):
+        spark.catalog.recoverPartitions(name)
 
 
 def _identifier(name: str) -> str:

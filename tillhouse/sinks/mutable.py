@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.operators.columns import join_null_safe
-from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_partitions, partition_values, publish
-from tillhouse.sources.folders import PARQUET, read_folder, read_partitions
+from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values, publish
+from tillhouse.sources.folders import read_folder, read_partitions
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +45,6 @@ class MutableTable:
             storage.write_text(self.spark, self._note, "")
             log.warning("Completed an interrupted change of %s; %s is no longer needed.", self.path, pending)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
-        self.recover()
-        if needs_clustering(rows, *self.partition_by):
-            rows = clustered(rows, self.partition_by)
-        rows.write.options(**PARQUET.write_options).partitionBy(*self.partition_by).mode("append").parquet(self.path)
-
     def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the partitions in which ``rows`` lie, where those can be computed again without the table."""
         arranged = arrange(rows) if arrange else clustered(rows, self.partition_by)

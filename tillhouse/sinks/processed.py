@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse import storage
 from tillhouse.datasets import Dataset
 from tillhouse.functions.times import run_day
-from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
+from tillhouse.lake import RUN_DAY_COLUMNS, Lake, Route, day_folder
+from tillhouse.operators.columns import union_all
 from tillhouse.operators.validation import processed_rows
-from tillhouse.sinks.folders import clustered, needs_clustering, overwrite_folder, overwrite_partitions, publish
+from tillhouse.sinks import catalog
+from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values, publish
 from tillhouse.sinks.mutable import MutableTable
-from tillhouse.sources.folders import CSV, PARQUET, FileFormat, no_rows
+from tillhouse.sinks.shared import SharedTable, empty_day
+from tillhouse.sources.folders import CSV, PARQUET, FileFormat, read_folder
 
 
 def with_run_day(rows: DataFrame, run_date: Column) -> DataFrame:
@@ -22,12 +27,6 @@ def with_run_day(rows: DataFrame, run_date: Column) -> DataFrame:
     return rows.withColumns(dict(zip(RUN_DAY_COLUMNS, parts)))
 
 
-def filed_by_run_day(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The valid, typed rows of ``raw`` with the run days of their ``landed_at``, arranged for a partitioned write."""
-    rows = with_run_day(processed_rows(raw, dataset), run_day("landed_at"))
-    return clustered(rows, RUN_DAY_COLUMNS) if needs_clustering(raw, run_day("landed_at")) else rows
-
-
 def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> None:
     """File each row under its ``run_date``, replacing the days that occur and no others."""
     partitioned = with_run_day(rows, F.col("run_date")).drop("run_date")
@@ -35,22 +34,33 @@ def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQ
 
 
 def store_day(raw: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> int:
-    """Make the valid rows of ``raw`` the contents of one run day, without a shuffle, and return their number."""
-    path = _settled_path(raw.sparkSession, lake, dataset)
-    rows = processed_rows(raw, dataset).select(*dataset.columns)
+    """Replace the daily rows of one run day by the valid rows of ``raw``, and return their number.
+
+    Rows that reached the day by other routes stay. Where there are none, nothing is shuffled.
+    """
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    overwrite_partitions(with_run_day(counted, F.lit(run_date)), path, RUN_DAY_COLUMNS)
-    if not written.get["rows"]:
-        # No rows means no partition to replace, which would leave an earlier run's rows in place.
-        overwrite_folder(no_rows(raw.sparkSession, rows.schema), day_folder(path, run_date))
+    rows = processed_rows(raw, dataset).select(*dataset.columns).observe(written, F.count("*").alias("rows"))
+    with SharedTable(raw.sparkSession, lake.dataset_path(dataset)).held() as table:
+        others = _arrivals(table, [run_date], Route)
+        _replace(table, with_run_day(rows, F.lit(run_date)), others)
+        if others is None and not written.get["rows"]:
+            # No rows means no partition to replace, which would leave an earlier run's rows in place.
+            empty_day(raw.sparkSession, table.path, run_date, rows.schema)
+    catalog.refresh_table(raw.sparkSession, lake, dataset)
     return written.get["rows"]
 
 
 def store_landed(raw: DataFrame, dataset: Dataset, lake: Lake) -> None:
-    """Store the valid rows of ``raw``, in one pass, under the run days that follow from their ``landed_at``."""
-    rows = filed_by_run_day(raw, dataset).select(*dataset.columns, *RUN_DAY_COLUMNS)
-    overwrite_partitions(rows, _settled_path(raw.sparkSession, lake, dataset), RUN_DAY_COLUMNS)
+    """Store the valid rows of a landing table under the run days that follow from their ``landed_at``.
+
+    They replace those days' daily rows and the live rows, which come from the same table. A landing table grows in
+    the order of time, so its rows are written where they lie.
+    """
+    rows = with_run_day(processed_rows(raw, dataset), run_day("landed_at")).select(*dataset.columns, *RUN_DAY_COLUMNS)
+    with SharedTable(raw.sparkSession, lake.dataset_path(dataset)).held() as table:
+        days = partition_values(raw, run_day("landed_at")) if storage.exists(table.spark, table.path) else []
+        _replace(table, rows, _arrivals(table, map(date.fromisoformat, days), set(Route) - {Route.LIVE}))
+    catalog.refresh_table(raw.sparkSession, lake, dataset)
 
 
 def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> DataFrame:
@@ -63,8 +73,17 @@ def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: da
     return stored.select(*rejects.columns)
 
 
-def _settled_path(spark: SparkSession, lake: Lake, dataset: Dataset) -> str:
-    """The dataset's folder, once any interrupted compaction is complete. Completing it later would undo new days."""
-    table = MutableTable(spark, lake.dataset_path(dataset), RUN_DAY_COLUMNS)
-    table.recover()
-    return table.path
+def _arrivals(table: MutableTable, days: Iterable[date], routes: Iterable[Route]) -> DataFrame | None:
+    """The rows of ``days``, with all their notes, that name one of ``routes``, if any do. Daily rows name none."""
+    folders = [folder for day in days if storage.exists(table.spark, folder := day_folder(table.path, day))]
+    is_wanted = F.col("route").isin([route.value for route in routes])
+    if not folders or read_folder(table.spark, table.path, "route string", only=folders).filter(is_wanted).isEmpty():
+        return None
+    return table.spark.read.options(basePath=table.path, mergeSchema=True).parquet(*folders).filter(is_wanted)
+
+
+def _replace(table: MutableTable, rows: DataFrame, staying: DataFrame | None) -> None:
+    if staying is None:
+        overwrite_partitions(rows, table.path, RUN_DAY_COLUMNS)
+    else:
+        table.rewrite(union_all([rows, staying]))

@@ -24,10 +24,10 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet", {"compression": "snappy"}, {})
-JSON = FileFormat("json", {}, {})
 
 # Spark's default time format for text files would cut times to milliseconds.
 EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON = FileFormat("json", EXACT_TIMES, {})
 
 _CSV_LAYOUT = {
     "header": "true",

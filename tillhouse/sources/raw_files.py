@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StringType
 
+from tillhouse import storage
 from tillhouse.datasets import STREAM_RECORDS_SCHEMA, Dataset, schema_of
-from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect, declared_columns
-from tillhouse.operators.parsing import parse_json_lines
+from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect
+from tillhouse.operators.parsing import parse_lines
 from tillhouse.pace import Pace
 from tillhouse.runtime import checkpointed
-from tillhouse.sources.folders import EXACT_TIMES
+from tillhouse.sources.folders import EXACT_TIMES, no_rows
+
+_FILE_PATH = "_metadata.file_path"
 
 
-def read_csv(spark: SparkSession, path: str, dataset: Dataset, dialect: CsvDialect = COMMA_SEPARATED) -> DataFrame:
-    """The declared columns of the CSV files at or below ``path``. Headers are skipped, not matched by name."""
-    reader = spark.read.schema(dialect.text_schema(dataset.schema)).options(**dialect.options)
-    return reader.csv(path, header=True, recursiveFileLookup=True).select(*declared_columns(dataset.schema))
+def read_records(
+    spark: SparkSession, path: str, dataset: Dataset, dialect: CsvDialect | None = COMMA_SEPARATED
+) -> DataFrame:
+    """What :func:`~tillhouse.operators.parsing.parse_lines` finds in a dataset's files at or below ``path``."""
+    read = read_numbered_lines if dataset.csv_folder else read_lines
+    return parse_lines(read(spark, path), dataset, dialect)
 
 
-def read_json_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The declared columns of the JSON-lines files at or below ``path``; a damaged line is a row of nulls."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line_text")
-    return parse_json_lines(lines, dataset).select(*dataset.columns)
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or below ``path``: the ``file_path`` that their rows will name, and the ``path`` to open."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(_FILE_PATH, "path")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -31,21 +37,26 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(*_text_with_origin("file_text"))
 
 
-def read_landed_records(spark: SparkSession, folder: str, pace: Pace | None = None) -> DataFrame:
-    """The stream records landed below ``folder``, each with its folder's ``date``; a stream if there is a ``pace``.
+def read_landed_records(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """The stream records landed below ``folder`` on one ``day`` or on all, with their ``date`` and ``file_path``."""
+    schema, days = schema_of(*STREAM_RECORDS_SCHEMA, date=DateType()), f"{folder}/date={day or '*'}"
+    if not storage.matches_anything(spark, days):
+        return no_rows(spark, schema_of(*schema, file_path=StringType()))
+    return spark.read.schema(schema).options(**EXACT_TIMES, basePath=folder).json(days).select("*", _FILE_PATH)
 
-    Spark follows the delivery's log of finished batches, so files that a stopped batch left behind are not read.
-    """
-    reader = spark.read if pace is None else pace.reader(spark)
-    return reader.schema(schema_of(*STREAM_RECORDS_SCHEMA, date=DateType())).options(**EXACT_TIMES).json(folder)
+
+def stream_landed_records(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """The stream records, with their ``file_path``, as they land below ``folder``."""
+    reader = pace.reader(spark).schema(STREAM_RECORDS_SCHEMA).options(**EXACT_TIMES, recursiveFileLookup=True)
+    return reader.json(f"{folder}/date=*").select("*", _FILE_PATH)
 
 
-def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
-    """``file_path``, ``line_text`` and ``landed_at`` for the lines of files as they appear at or below ``path``."""
-    return pace.reader(spark).text(path, lineSep="\n", recursiveFileLookup=True).select(*_text_with_origin("line_text"))
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_path``, ``line_text`` and ``landed_at`` for the lines of the files at or below ``path``."""
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(*_text_with_origin("line_text"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Text files in the shape of a lines table: ``file_path``, ``line_no``, ``line_text`` and ``landed_at``.
 
     A large file is still read in splits by many tasks. Only the splits' line counts meet, to give each its offset.
@@ -67,4 +78,4 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _text_with_origin(name: str) -> list[Column]:
     landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return [F.col("_metadata.file_path"), F.col("value").alias(name), landed_at]
+    return [F.col(_FILE_PATH), F.col("value").alias(name), landed_at]

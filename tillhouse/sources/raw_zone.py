@@ -17,10 +17,10 @@ from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillhouse import storage
-from tillhouse.datasets import CLICKS, DATASETS, Dataset
+from tillhouse.datasets import CLICKS, DATASETS, Dataset, schema_of
 from tillhouse.functions.csv_fields import COMMA_SEPARATED, CsvDialect
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.parsing import parse_delivery_files, parse_payloads
@@ -32,8 +32,10 @@ log = logging.getLogger(__name__)
 _ANY_YEAR = "[0-9][0-9][0-9][0-9]"
 
 
-def hour_folders(raw_zone: str, day: date | None = None) -> str:
-    """The glob that matches the click files' hour folders of one day, or of every day."""
+def upload_folders(raw_zone: str, dataset: Dataset, day: date | None = None) -> str:
+    """The glob that matches the folders of a dataset's CSV or JSON-lines files of one day, or of every day."""
+    if dataset.csv_folder:
+        return f"{raw_zone}/{dataset.csv_folder}/{day or ''}".rstrip("/")
     return f"{raw_zone}/{day:%Y/%m/%d}/*" if day else f"{raw_zone}/{_ANY_YEAR}/*/*/*"
 
 
@@ -46,51 +48,33 @@ def read_raw_zone(
     spark: SparkSession,
     raw_zone: str,
     day: date | None = None,
-    dialect: CsvDialect = COMMA_SEPARATED,
+    dialect: CsvDialect | None = COMMA_SEPARATED,
     datasets: Sequence[Dataset] = DATASETS,
 ) -> dict[Dataset, DataFrame]:
-    """The declared columns of each dataset's records. With ``day``, only that day's files are read.
+    """The declared columns and the ``file_path`` of each dataset's records. With ``day``, only its files are read.
 
-    A dataset that had no delivery has no rows. If none had one, the path or the day is taken to be a mistake.
+    With a ``dialect`` of None each CSV file is read in its own. A dataset that had no delivery has no rows. If none
+    had one, the path or the day is taken to be a mistake.
     """
-    found = {}
-    for dataset in datasets:
-        if dataset.csv_folder:
-            parts = list(_uploads(spark, raw_zone, day, dataset, dialect))
-        else:
-            parts = list(_click_deliveries(spark, raw_zone, day))
-        if parts:
-            found[dataset] = union_all(part.select(*dataset.columns) for part in parts)
-        else:
-            log.warning("%s has no raw files for %s.", dataset.name, day or "any day")
-    if not found:
+    found = {dataset: list(_deliveries(spark, raw_zone, day, dataset, dialect)) for dataset in datasets}
+    if not any(found.values()):
         raise FileNotFoundError(f"{raw_zone} has no raw files for {day or 'any day'}.")
-    return {dataset: found[dataset] if dataset in found else no_rows(spark, dataset.schema) for dataset in datasets}
-
-
-def _day_folders(prefix: str, day: date | None) -> str:
-    return f"{prefix}{day:%Y-%m-%d}" if day else f"{prefix}{_ANY_YEAR}-*"
+    for dataset, parts in found.items():
+        if not parts:
+            log.warning("%s has no raw files for %s.", dataset.name, day or "any day")
+            parts.append(no_rows(spark, schema_of(*dataset.schema, file_path=StringType())))
+    return {each: union_all(part.select(*each.columns, "file_path") for part in parts) for each, parts in found.items()}
 
 
-def _uploads(
-    spark: SparkSession, raw_zone: str, day: date | None, dataset: Dataset, dialect: CsvDialect
+def _deliveries(
+    spark: SparkSession, raw_zone: str, day: date | None, dataset: Dataset, dialect: CsvDialect | None
 ) -> Iterator[DataFrame]:
-    root = f"{raw_zone}/{dataset.csv_folder}"
-    folder = _day_folders(f"{root}/", day) if day else root
-    if storage.exists(spark, folder):
-        yield raw_files.read_csv(spark, folder, dataset, dialect)
-
-
-def _click_deliveries(spark: SparkSession, raw_zone: str, day: date | None) -> Iterator[DataFrame]:
-    hourly = hour_folders(raw_zone, day)
+    if storage.matches_anything(spark, uploads := upload_folders(raw_zone, dataset, day)):
+        yield raw_files.read_records(spark, uploads, dataset, dialect)
+    if dataset.csv_folder:
+        return
     stream = stream_folder(raw_zone)
-    if storage.matches_anything(spark, hourly):
-        yield raw_files.read_json_lines(spark, hourly, CLICKS)
-
-    glued = _day_folders(f"{stream}/", day)
-    if storage.matches_anything(spark, glued):
+    if storage.matches_anything(spark, glued := f"{stream}/{day or _ANY_YEAR + '-*'}"):
         yield parse_delivery_files(raw_files.read_whole_files(spark, glued))
-
-    if storage.matches_anything(spark, _day_folders(f"{stream}/date=", day)):
-        records = raw_files.read_landed_records(spark, stream)
-        yield parse_payloads(records.filter(F.col("date") == day) if day else records)
+    if storage.matches_anything(spark, f"{stream}/date={day or '*'}"):
+        yield parse_payloads(raw_files.read_landed_records(spark, stream, day))

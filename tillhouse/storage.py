@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -9,6 +12,9 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# A claim that has not been renewed for this long belongs to a process that has died.
+_LEASE_SECONDS = 120
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -52,6 +58,54 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def move_files(spark: SparkSession, source: str, target: str, levels: int, kept_levels: int) -> None:
+    """Move the data files that lie ``levels`` partition folders below ``source`` to the same folders of ``target``.
+
+    The values of folders beyond the first ``kept_levels`` become part of the file's name. Repeating an interrupted
+    move completes it.
+    """
+    file_system, pattern = _resolve(spark, f"{source}/{'*=*/' * levels}part-*")
+    for status in file_system.globStatus(pattern) or []:
+        *folders, name = status.getPath().toString().split("/")[-levels - 1 :]
+        labels = "".join(f"{folder.partition('=')[2]}-" for folder in folders[kept_levels:])
+        _, location = _resolve(spark, "/".join([target, *folders[:kept_levels], name.replace("-", f"-{labels}", 1)]))
+        if not (file_system.mkdirs(location.getParent()) and file_system.rename(status.getPath(), location)):
+            raise OSError(f"Could not move {status.getPath()} to {location}.")
+
+
+@contextmanager
+def exclusive(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Wait until no other thread or process is in a block for ``folder``, and keep them out of this one.
+
+    Each leaves a claim there and goes ahead only if it then sees no other that is alive.
+    """
+    file_system, claim = _resolve(spark, f"{folder}/{uuid.uuid4().hex}")
+    released = threading.Event()
+
+    def is_alone() -> bool:
+        file_system.create(claim, True).close()
+        claims = file_system.listStatus(claim.getParent())
+        renewed = {each.getPath().getName(): each.getModificationTime() / 1000 for each in claims}
+        now = renewed.pop(claim.getName())
+        return all(now - then > _LEASE_SECONDS for then in renewed.values())
+
+    def keep_alive() -> None:
+        while not released.wait(_LEASE_SECONDS / 6):
+            file_system.create(claim, True).close()
+
+    while not is_alone():
+        file_system.delete(claim, False)
+        time.sleep(random.uniform(0.05, 0.5))
+    keeper = threading.Thread(target=keep_alive, daemon=True)
+    keeper.start()
+    try:
+        yield
+    finally:
+        released.set()
+        keeper.join()
+        file_system.delete(claim, False)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent`` that is removed once the block succeeds and kept if it fails."""

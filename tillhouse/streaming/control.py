@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import signal
 import time
 from collections.abc import Callable, Iterator
@@ -11,7 +12,9 @@ from threading import Thread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse import storage
 from tillhouse.pace import Pace
+from tillhouse.sinks.shared import Change, SharedTable
 
 POLL_SECONDS = 1
 
@@ -37,6 +40,26 @@ def start_batches(
     return pace.writer(stream, checkpoint).outputMode(output_mode).foreachBatch(handle).start()
 
 
+def store_once(
+    spark: SparkSession,
+    table: str,
+    checkpoint: str,
+    batch_id: int,
+    prepare: Callable[[Change, dict[str, int]], dict[str, int]],
+) -> None:
+    """Let ``prepare`` fill a change of the shared ``table``, unless this batch has been stored before.
+
+    It gets the totals of the counts that it returned for all earlier batches. Those and the batch's number are kept
+    beside the stream's checkpoint and written as part of the change, so they do not depend on the table's files.
+    """
+    receipt = f"{checkpoint}/stored.json"
+    with SharedTable(spark, table).change() as change:
+        last = json.loads(storage.read_text(spark, receipt)) if storage.exists(spark, receipt) else {}
+        if batch_id > last.pop("batch_id", -1):
+            totals = {name: last.get(name, 0) + count for name, count in prepare(change, last).items()}
+            change.note(receipt, {"batch_id": batch_id, **totals})
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait until the streams have drained or are stopped. A failure of one, or an interrupt, stops them all."""
     try:

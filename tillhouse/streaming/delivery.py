@@ -1,12 +1,15 @@
 """Landing the click stream in the raw zone exactly as received, as JSON lines in ``date=yyyy-MM-dd`` folders.
 
-Spark's file sink logs the files of each finished batch, so a reader of the folder sees every record once even if
-a batch was written twice.
+A batch's files are moved into place only once all are written, together with its metrics. The folders therefore hold
+every record once and can be read by any tool.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,32 +18,80 @@ from tillhouse.functions.times import utc_date
 from tillhouse.lake import Lake
 from tillhouse.operators.parsing import parse_payloads
 from tillhouse.pace import EVERY_MINUTE, Pace
-from tillhouse.sources.folders import EXACT_TIMES
-from tillhouse.sources.raw_files import read_landed_records
+from tillhouse.sinks.shared import Change
+from tillhouse.sources.folders import EXACT_TIMES, JSON
+from tillhouse.sources.landing import Landing
+from tillhouse.sources.raw_files import read_landed_records, stream_landed_records
 from tillhouse.sources.raw_zone import stream_folder
+from tillhouse.streaming import monitoring
+from tillhouse.streaming.control import start_batches, store_once
 
 FILE_BYTES = 5 * 2**20
-# Spark limits a file by its records rather than its bytes. A landed click is seldom longer than this.
-_RECORD_BYTES = 320
 
 
-def start(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, file_bytes: int = FILE_BYTES) -> StreamingQuery:
+def start(
+    records: DataFrame,
+    lake: Lake,
+    pace: Pace = EVERY_MINUTE,
+    file_bytes: int = FILE_BYTES,
+    count_arrived: Callable[[], int] | None = None,
+) -> StreamingQuery:
     """Append each record, damaged or repeated as it may be, to the folder of its UTC arrival date.
 
-    A file is closed at about ``file_bytes`` or at the end of the pace's interval, whichever comes first. A busy
-    interval thus delivers more files rather than fall behind.
+    A file is closed at ``file_bytes`` or at the end of the pace's interval, whichever comes first. A busy interval
+    thus delivers more files rather than fall behind. ``count_arrived`` tells how many records the stream has ever
+    taken; without it no backlog is recorded.
     """
-    writer = pace.writer(records.withColumn("date", utc_date("arrived_at")), lake.checkpoint_path("delivery"))
-    writer = writer.format("json").options(**EXACT_TIMES, maxRecordsPerFile=max(1, file_bytes // _RECORD_BYTES))
-    return writer.partitionBy("date").start(stream_folder(lake.raw))
+    checkpoint, folder = lake.checkpoint_path("delivery"), stream_folder(lake.raw)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        def prepare(change: Change, totals: dict[str, int]) -> dict[str, int]:
+            started_at, size = datetime.now(timezone.utc), Observation()
+            payload_bytes = F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes")
+            filed = _in_files(batch, file_bytes).observe(size, F.count("*").alias("records"), payload_bytes)
+            change.add(filed, folder, ["date"], JSON, file_by=["task", "file"])
+            delivered = totals.get("records", 0) + size.get["records"]
+            backlog = max(count_arrived() - delivered, 0) if count_arrived else None
+            monitoring.record(change, lake, batch_id, started_at, backlog_records=backlog, **size.get)
+            return size.get
+
+        store_once(batch.sparkSession, folder, checkpoint, batch_id, prepare)
+
+    return start_batches(records, land, checkpoint, pace)
+
+
+def follow(arriving: Landing, lake: Lake, pace: Pace = EVERY_MINUTE, file_bytes: int = FILE_BYTES) -> StreamingQuery:
+    """:func:`start` on the landing table of stream records, whose footers tell how many have arrived."""
+    records = Landing(arriving.spark, arriving.folder, pace).stream_records()
+    table = Landing(arriving.spark, arriving.folder)
+    return start(records, lake, pace, file_bytes, lambda: table.stream_records().count())
 
 
 def read(spark: SparkSession, lake: Lake) -> DataFrame:
     """The records landed so far, each with its folder's ``landing_date``."""
-    return read_landed_records(spark, stream_folder(lake.raw)).withColumnRenamed("date", "landing_date")
+    records = read_landed_records(spark, stream_folder(lake.raw))
+    return records.drop("file_path").withColumnRenamed("date", "landing_date")
 
 
 def stream_clicks(spark: SparkSession, lake: Lake, pace: Pace = EVERY_MINUTE) -> DataFrame:
-    """Follow the landed files as a stream of raw clicks, ready for validation."""
-    records = read_landed_records(spark, stream_folder(lake.raw), pace)
-    return parse_payloads(records).select(*CLICKS.columns, F.col("arrived_at").alias("landed_at"))
+    """Follow the landed files as a stream of :func:`raw_clicks`."""
+    return raw_clicks(stream_landed_records(spark, stream_folder(lake.raw), pace), "file_path")
+
+
+def raw_clicks(records: DataFrame, *notes: str) -> DataFrame:
+    """Stream records as raw clicks, ready for validation."""
+    return parse_payloads(records).select(*CLICKS.columns, F.col("arrived_at").alias("landed_at"), *notes)
+
+
+def _in_files(records: DataFrame, file_bytes: int) -> DataFrame:
+    """Add ``date``, ``task`` and ``file``: what each task read of each date is cut by the bytes of its lines.
+
+    Room is left for the longest line, so only one of more than half the size can make a file too large.
+    """
+    line_bytes = F.octet_length(F.to_json(F.struct(*records.columns), EXACT_TIMES)) + 1
+    sized = records.withColumns({"date": utc_date("arrived_at"), "task": F.spark_partition_id(), "bytes": line_bytes})
+    in_order = Window.partitionBy("date", "task").orderBy("sequence_number")
+    before = F.zeroifnull(F.sum("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    longest = F.max("bytes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    room = F.greatest(file_bytes + 1 - longest, F.lit(file_bytes // 2 + 1))
+    return sized.withColumn("file", F.floor(before / room)).drop("bytes")

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.datasets import CLICKS
 from tillhouse.lake import Lake
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import (
@@ -31,7 +30,7 @@ class StreamJob:
     """How a job is started, the ``inputs`` that it takes before its lake and pace, and how its result is read."""
 
     start: Callable[..., StreamingQuery | tuple[StreamingQuery, ...]]
-    inputs: Sequence[Callable[[Landing], DataFrame]]
+    inputs: Sequence[Callable[[Landing], DataFrame | Landing]]
     read: Callable[[SparkSession, Lake], DataFrame]
 
     def run(self, arriving: Landing, lake: Lake) -> None:
@@ -40,17 +39,13 @@ class StreamJob:
         run_to_end(*(started if isinstance(started, tuple) else [started]))
 
 
-def _raw_clicks(arriving: Landing) -> DataFrame:
-    return arriving.raw(CLICKS)
-
-
 def _users_so_far(arriving: Landing) -> DataFrame:
     return replace(arriving, pace=None).users()
 
 
 STREAM_JOBS = {
-    "delivery": StreamJob(delivery.start, [Landing.stream_records], delivery.read),
-    "validation": StreamJob(validation.start, [_raw_clicks], validation.read),
+    "delivery": StreamJob(delivery.follow, [lambda arriving: arriving], delivery.read),
+    "validation": StreamJob(validation.start, [validation.landed_clicks], validation.read),
     "deduplication": StreamJob(deduplication.start, [Landing.clicks_as_sent], deduplication.read),
     "hourly-activity": StreamJob(hourly_activity.start, [Landing.timed_clicks], hourly_activity.read),
     "page-windows": StreamJob(page_windows.start, [Landing.timed_clicks], page_windows.read),

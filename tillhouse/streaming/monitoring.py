@@ -1,76 +1,30 @@
-"""Operational metrics for each batch of the click stream's delivery."""
+"""Operational metrics for each batch of the click stream's delivery, stored together with the batch itself."""
 
 from __future__ import annotations
 
-import json
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse import storage
-from tillhouse.functions.times import DAY, time_slice
 from tillhouse.lake import Lake
-from tillhouse.operators.columns import union_all
-from tillhouse.operators.running import Before, running
-from tillhouse.pace import EVERY_MINUTE, Pace
+from tillhouse.sinks.shared import Change
 from tillhouse.sources.folders import JSON, read_folder
-from tillhouse.streaming import delivery
-from tillhouse.streaming.control import POLL_SECONDS
 
 TABLE = "delivery_metrics"
-_OBSERVATION = "delivered"
-_SCHEMA = "batch_id bigint, started_at timestamp, duration_ms bigint, records bigint, payload_bytes bigint"
+_MEASURED = "batch_id bigint, started_at timestamp, duration_ms bigint, records bigint, payload_bytes bigint"
 
 
-def deliver(records: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, file_bytes: int = delivery.FILE_BYTES) -> None:
-    """Run the delivery until it has drained or is stopped, storing one small JSON file per batch.
+def record(change: Change, lake: Lake, batch_id: int, started_at: datetime, **figures: int | None) -> None:
+    """Make the metrics of a batch that ends now part of its ``change``."""
+    duration_ms = (datetime.now(timezone.utc) - started_at) // timedelta(milliseconds=1)
+    began = started_at.isoformat(timespec="microseconds")
+    metrics = {"batch_id": batch_id, "started_at": began, "duration_ms": duration_ms, **figures}
+    change.note(f"{lake.curated_path(TABLE)}/batch-{batch_id}.json", metrics)
 
-    Records and bytes are counted as they pass, without a second read.
-    """
-    size = F.zeroifnull(F.sum(F.octet_length("payload")))
-    observed = records.observe(_OBSERVATION, F.count("*").alias("records"), size.alias("payload_bytes"))
-    query = delivery.start(observed, lake, pace, file_bytes)
-    last_stored, ended = -1, False
-    try:
-        while not ended:
-            last_stored = _store_progress(records.sparkSession, query, lake, after=last_stored)
-            ended = query.awaitTermination(POLL_SECONDS)
-    finally:
-        query.stop()
-        _store_progress(records.sparkSession, query, lake, after=last_stored)
 
-
-def read(spark: SparkSession, lake: Lake, records: DataFrame) -> DataFrame:
-    """Each batch's size, duration and throughput, and its backlog.
-
-    The backlog is the number of the stream's ``records``, read as a table, that had arrived but were not yet
-    delivered when the batch ended. Arrivals are counted by the second.
-    """
-    ended_at = F.timestamp_millis(F.unix_millis("started_at") + F.col("duration_ms"))
-    batches = read_folder(spark, lake.curated_path(TABLE), _SCHEMA, JSON)
-    departures = batches.withColumns({"at": ended_at, "change": -F.col("records")})
-    arrivals = records.groupBy(F.date_trunc("second", "arrived_at").alias("at")).agg(F.count("*").alias("change"))
-    ledger = union_all([departures, arrivals]).withColumn("stream", F.lit(TABLE))
-    waiting = Before(F.sum, F.col("change"))
-    queue = running(ledger, ["stream"], ["at", "batch_id"], time_slice("at", DAY), waiting=waiting)
-    return queue.dropna(subset="batch_id").select(
-        *batches.columns,
-        F.try_divide(F.col("records") * 1000, F.col("duration_ms")).alias("records_per_second"),
-        F.greatest(F.col("waiting") - F.col("records"), F.lit(0)).alias("backlog_records"),
-    )
-
-
-def _store_progress(spark: SparkSession, query: StreamingQuery, lake: Lake, after: int) -> int:
-    """Store the batches finished since batch ``after`` and return the last one's number."""
-    for progress in query.recentProgress:
-        if progress.batchId > after and _OBSERVATION in progress.observedMetrics:
-            metrics = {
-                "batch_id": progress.batchId,
-                "started_at": progress.timestamp,
-                "duration_ms": progress.batchDuration,
-                **progress.observedMetrics[_OBSERVATION].asDict(),
-            }
-            storage.write_text(spark, f"{lake.curated_path(TABLE)}/batch-{progress.batchId}.json", json.dumps(metrics))
-            after = progress.batchId
-    return after
+def read(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Each batch's size, duration and throughput, and the records that were still waiting when it ended."""
+    batches = read_folder(spark, lake.curated_path(TABLE), f"{_MEASURED}, backlog_records bigint", JSON)
+    throughput = F.try_divide(F.col("records") * 1000, F.col("duration_ms")).alias("records_per_second")
+    return batches.select(*batches.drop("backlog_records").columns, throughput, "backlog_records")

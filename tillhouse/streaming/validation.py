@@ -1,8 +1,7 @@
-"""Validating clicks as they arrive: valid ones to the processed zone, the rest to an error folder.
+"""Validating clicks as they arrive: valid ones join the click table, the rest go to its quarantine.
 
-Each batch writes to ``batch_id=`` folders of its own, which it replaces if it is run again, so nothing counts twice.
-The valid clicks form a feed: a dataset by run day like any other, but apart from the daily job's clicks, so that
-the two never write to the same table.
+A batch's clicks, rejects and counts are stored together and only once, so the table may be compacted, and the daily
+job may run, while the stream is running or stopped.
 """
 
 from __future__ import annotations
@@ -12,74 +11,66 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType, LongType, TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
-from tillhouse.datasets import CLICKS, Dataset, schema_of
-from tillhouse.functions.times import utc_date
-from tillhouse.lake import RUN_DAY_COLUMNS, Lake
-from tillhouse.operators.validation import is_valid, rejects
+from tillhouse.datasets import CLICKS
+from tillhouse.functions.times import run_day, utc_date
+from tillhouse.lake import Lake, Route
 from tillhouse.pace import EVERY_MINUTE, Pace
-from tillhouse.runtime import cached, literal_rows
-from tillhouse.sinks.folders import overwrite_folder, overwrite_partitions
-from tillhouse.sinks.processed import filed_by_run_day
-from tillhouse.sources.folders import CSV, read_folder
-from tillhouse.streaming.control import start_batches
+from tillhouse.sinks import arrivals, catalog, taken_files
+from tillhouse.sinks.shared import Change
+from tillhouse.sources.folders import JSON, read_folder
+from tillhouse.sources.landing import Landing
+from tillhouse.streaming.control import start_batches, store_once
 
 log = logging.getLogger(__name__)
 
-# The feeds of clicks that arrive as rows, and of those parsed from delivered stream records.
-LIVE = CLICKS.stored_as("clickstream_live")
-DELIVERED = CLICKS.stored_as("clickstream_delivered")
 
-_COUNTS_SCHEMA = "valid_count bigint, invalid_rows bigint"
+def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, route: Route = Route.LIVE) -> StreamingQuery:
+    """Split a stream of the declared columns and ``landed_at``. Further columns are kept as notes on each row.
 
-
-def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, feed: Dataset = LIVE) -> StreamingQuery:
-    """Split a stream of the declared columns and ``landed_at``. Further columns are kept as notes on each row."""
-    notes = [name for name in raw.columns if name not in (*feed.columns, "landed_at")]
+    Rows with a ``file_path`` that the daily job or a backfill has already taken are left out.
+    """
+    checkpoint = lake.checkpoint_path(f"{CLICKS.name}_{route}")
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        own = f"batch_id={batch_id}"
-        with cached(batch):
-            valid = filed_by_run_day(batch, feed).withColumn("batch_id", F.lit(batch_id))
-            overwrite_partitions(valid, lake.dataset_path(feed), [*RUN_DAY_COLUMNS, "batch_id"])
-            overwrite_folder(rejects(batch, feed, "landed_at", *notes), f"{lake.error_path(feed)}/{own}", CSV)
-            counts = batch.agg(F.count_if(is_valid(feed)), F.count_if(~is_valid(feed))).first()
-        recorded = literal_rows(batch.sparkSession, [counts], _COUNTS_SCHEMA)
-        overwrite_folder(recorded, f"{_counts_path(lake, feed)}/{own}", CSV)
-        log.info("Batch %d of %s: %d valid and %d invalid rows.", batch_id, feed.name, *counts)
-
-    return start_batches(raw, split, lake.checkpoint_path(feed.name), pace)
-
-
-def read(spark: SparkSession, lake: Lake, feed: Dataset = LIVE) -> DataFrame:
-    """Per landing day, the stored valid rows, different rejects across all batches, and invalid rows with repeats."""
-    landing_date = utc_date("landed_at").alias("landing_date")
-    valid = read_valid(spark, lake, feed).groupBy(landing_date).agg(F.count("*").alias("valid_count"))
-    invalid = (
-        read_rejects(spark, lake, feed)
-        .groupBy(landing_date)
-        .agg(F.count_distinct(F.struct(*feed.columns)).alias("invalid_count"), F.sum("copies").alias("invalid_rows"))
-    )
-    return valid.join(invalid, "landing_date", "full").fillna(0)
+        def prepare(change: Change, _totals: dict[str, int]) -> dict[str, int]:
+            routes = [Route.DAILY, Route.BACKFILL] if "file_path" in batch.columns else []
+            new = taken_files.not_taken(batch, CLICKS, lake, routes)
+            counts = arrivals.add(change, new, CLICKS, lake, route, run_day("landed_at"))
+            change.note(f"{_counts_path(lake, route)}/batch-{batch_id}.json", {"batch_id": batch_id, **counts})
+            log.info("Batch %d of the %s clicks: %s", batch_id, route, counts)
+            return counts
+
+        store_once(batch.sparkSession, lake.dataset_path(CLICKS), checkpoint, batch_id, prepare)
+        catalog.refresh_table(raw.sparkSession, lake, CLICKS)
 
+    return start_batches(raw, split, checkpoint, pace)
 
-def read_valid(spark: SparkSession, lake: Lake, feed: Dataset = LIVE, **notes: DataType) -> DataFrame:
-    """A feed's valid clicks with ``landed_at`` and the ``notes`` that the feed keeps."""
-    schema = schema_of(*feed.processed_schema, landed_at=TimestampType(), **notes)
-    return read_folder(spark, lake.dataset_path(feed), schema)
 
+def landed_clicks(arriving: Landing) -> DataFrame:
+    """The raw clicks of the landing tables, named so that none that a backfill has stored is stored again."""
+    return arriving.raw(CLICKS).select("*", taken_files.landed_day(CLICKS, run_day("landed_at")))
 
-def read_rejects(spark: SparkSession, lake: Lake, feed: Dataset = LIVE, **notes: DataType) -> DataFrame:
-    """A feed's invalid rows with ``landed_at``, all the feed's ``notes`` and their ``copies`` in one batch."""
-    schema = schema_of(*feed.schema, landed_at=TimestampType(), **notes, copies=LongType())
-    return read_folder(spark, lake.error_path(feed), schema, CSV)
+
+def read(spark: SparkSession, lake: Lake, route: Route = Route.LIVE) -> DataFrame:
+    """Per landing day, a route's valid rows, different rejects across all batches, and invalid rows with repeats."""
+    valid, invalid = (
+        stored(spark, lake, CLICKS, landed_at=TimestampType(), route=StringType())
+        .filter(F.col("route") == route.value)
+        .groupBy(utc_date("landed_at").alias("landing_date"))
+        for stored in (arrivals.read_valid, arrivals.read_quarantine)
+    )
+    different = F.count_distinct(F.struct(*CLICKS.columns)).alias("invalid_count")
+    rejected = invalid.agg(different, F.sum("copies").alias("invalid_rows"))
+    return valid.agg(F.count("*").alias("valid_count")).join(rejected, "landing_date", "full").fillna(0)
 
 
-def read_batch_counts(spark: SparkSession, lake: Lake, feed: Dataset = LIVE) -> DataFrame:
+def read_batch_counts(spark: SparkSession, lake: Lake, route: Route = Route.LIVE) -> DataFrame:
     """The valid and invalid rows of every batch so far."""
-    return read_folder(spark, _counts_path(lake, feed), f"batch_id bigint, {_COUNTS_SCHEMA}", CSV)
+    schema = "batch_id bigint, valid_count bigint, invalid_rows bigint"
+    return read_folder(spark, _counts_path(lake, route), schema, JSON)
 
 
-def _counts_path(lake: Lake, feed: Dataset) -> str:
-    return lake.processed_path(f"batch_counts/{feed.name}")
+def _counts_path(lake: Lake, route: Route) -> str:
+    return lake.processed_path(f"batch_counts/{route}")
