@@ -36,11 +36,12 @@ def build_index(vectors: DataFrame, shard_size: int = 4096, leaf_size: int = 64)
             "shard": [shard["part"][0].as_py()] * len(trees),
             "leaf_size": [leaf_size] * len(trees),
             "ids": [tree.ids for tree in trees],
-            "points": [tree.points.tobytes() for tree in trees],
+            "points": [tree.points.ravel() for tree in trees],
             "shells": [tree.shells.tobytes() for tree in trees],
         }
 
-    schema = "shard int, leaf_size int, ids array<long>, points binary, shells binary"
+    precision = dict(vectors.dtypes)["embedding"]
+    schema = f"shard int, leaf_size int, ids array<long>, points {precision}, shells binary"
     return stored(map_groups(_in_parts(vectors, shard_size)[0], ["part"], plant, schema), "vantage-trees")
 
 
@@ -56,12 +57,12 @@ def search(
     if relaxation < EXACT or k < 1:
         raise ValueError("Both k and the relaxation must be at least one.")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asking, blocks = _in_parts(queries.select("vec_id", "embedding").distinct(), block_size)
+    asking, blocks = _in_parts(stored(queries.select("vec_id", "embedding").distinct(), "queries"), block_size)
     trees = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def answer(group: pa.Table) -> Columns:
-        planted = {tree.points.shape[1]: tree for tree in map(_tree, group.filter(group["ids"].is_valid()).to_pylist())}
+        planted = {tree.points.shape[1]: tree for tree in _trees(group.filter(group["ids"].is_valid()))}
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
         for ids, points in _by_length(group.filter(group["ids"].is_null())):
             if points.shape[1] in planted:
@@ -87,12 +88,11 @@ def recall(index: DataFrame, queries: DataFrame, k: int = 10, relaxation: float
 def _in_parts(vectors: DataFrame, part_size: int) -> tuple[DataFrame, int]:
     """The rows with a ``part`` of about ``part_size`` rows each, and the number of parts.
 
-    Rows are dealt by their place in a stored table, so copies spread evenly and a repeated task deals alike.
+    A row's part follows from its values and its partition, so copies spread too and a repeated task deals alike.
     """
-    present = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    placed = stored(present.withColumn("place", F.monotonically_increasing_id()), "vectors")
-    parts = max(1, math.ceil(placed.count() / part_size))
-    return placed.withColumn("part", F.pmod(F.hash("place"), F.lit(parts))).drop("place"), parts
+    parts = max(1, math.ceil(vectors.count() / part_size))
+    part = F.pmod(F.hash("vec_id", "embedding", F.spark_partition_id()), F.lit(parts))
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").dropna().withColumn("part", part), parts
 
 
 def _by_length(vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,6 +107,8 @@ def _by_length(vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield vectors["vec_id"].to_numpy()[chosen][usable], points[usable]
 
 
-def _tree(row: dict) -> VantageTree:
-    points = np.frombuffer(row["points"]).reshape(len(row["ids"]), -1)
-    return VantageTree(np.array(row["ids"]), points, np.frombuffer(row["shells"]).reshape(-1, 2, 2), row["leaf_size"])
+def _trees(index: pa.Table) -> Iterator[VantageTree]:
+    for ids, points, shells, leaf_size in zip(*index.select(["ids", "points", "shells", "leaf_size"]).columns):
+        matrix = points.values.to_numpy().astype(float).reshape(len(ids), -1)
+        bounds = np.frombuffer(shells.as_py()).reshape(-1, 2, 2)
+        yield VantageTree(ids.values.to_numpy(), matrix, bounds, leaf_size.as_py())
