@@ -85,9 +85,12 @@ class PassageRemover:
         claim, key = F.col("claim"), F.xxhash64("doc_id", "text_hash")
         earliest = F.min("doc_id").over(Window.partitionBy(F.coalesce(claim, key)))
         lost = matches.withColumn("lost", claim.isNull() | (F.col("doc_id") > earliest)).filter("lost")
-        cuts = lost.groupBy(key.alias("key")).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+        cuts = lost.groupBy(key.alias("key")).agg(F.collect_set(F.struct("doc_id", "start", "end")).alias("cuts"))
+        # Among billions of documents two may have the same key.
+        own_cuts = F.filter("cuts", lambda cut: cut["doc_id"] == F.col("doc_id"))
+        marked = keyed.join(cuts, "key", "left").withColumn("cuts", own_cuts)
         carried = [texts.select(name).schema.toNullable().toDDL() for name in texts.columns[2:]]
-        return map_chunks(keyed.join(cuts, "key", "left"), _cut, ", ".join([_CLEANED, *carried]))
+        return map_chunks(marked, _cut, ", ".join([_CLEANED, *carried]))
 
     def _shared_anchors(self, texts: DataFrame) -> DataFrame:
         """Each text's ``key`` and the anchors ``shared`` with others, with the number of parts for each."""
@@ -144,8 +147,7 @@ class PassageRemover:
 
         undecided = ~repeated & np.asarray(contexts["split"])[suffixes]
         claimed = suffixes[undecided], shifts[undecided], shifts[undecided] + self.min_words
-        windows = symbols[(offsets[claimed[0]] + claimed[1]) + np.arange(self.min_words)[:, None]]
-        claims = _window_hashes(windows)
+        claims = _window_hashes(symbols, offsets[suffixes[undecided]] + shifts[undecided], self.min_words)
 
         rows, low, high = map(np.concatenate, zip(settled, claimed))
         claims = pa.concat_arrays([pa.nulls(len(settled[0]), pa.int64()), pa.array(claims)])
@@ -161,11 +163,10 @@ class PassageRemover:
         }
 
 
-def _window_hashes(windows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each column of symbols."""
-    hashes = np.zeros(windows.shape[1], np.uint64)
-    for symbols in windows:
-        hashes = mixed(hashes, symbols)
+def _window_hashes(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes = mixed(hashes, symbols[starts + step])
     return hashes.view(np.int64)
 
 
