@@ -50,9 +50,9 @@ def prose(rng: random.Random, words: int) -> str:
 
 
 def junk(rng: random.Random, words: int) -> str:
-    """Prose that is deliberately spoilt by symbols, shouting or stuttering."""
+    """Prose that is deliberately spoilt by symbols, shouting or stuttering, and otherwise laid out alike."""
     spoil = rng.choice([lambda word: f"{word}$$$", lambda word: f"{word.upper()}!!", lambda word: f"{word} {word}"])
-    return " ".join(map(spoil, prose(rng, words).split()))
+    return re.sub(r"\S+", lambda word: spoil(word[0]), prose(rng, words))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -56,7 +56,8 @@ def test_viterbi_finds_the_best_of_all_state_sequences(model):
     transcripts = [describe(rng.choices(pool, k=rng.randint(0, 4))) for _ in range(25)]
 
     def score(lines, states):
-        rows = [[model.values.get(pair, model.values[pair[0], None]) for pair in zip(FEATURES, line[2])] for line in lines]
+        observed = [zip(FEATURES, line.features) for line in lines]
+        rows = [[model.values.get(pair, model.values[pair[0], None]) for pair in pairs] for pairs in observed]
         moves = zip([-1, *states], states)
         return sum(model.emissions[own, move[1]].sum() + model.moves[move] for own, move in zip(rows, moves))
 

@@ -43,8 +43,8 @@ def corpus(spark):
 
 def test_seats_are_those_of_awarding_the_highest_quotient_one_at_a_time(spark):
     rng = random.Random(1)
-    houses = [([rng.choice([0, 1, 1, 3, 5, 40, 999]) for _ in range(rng.randint(1, 12))], seats) for seats in range(120)]
-    rows = [(house, party, each, seats) for house, (votes, seats) in enumerate(houses) for party, each in enumerate(votes)]
+    houses = [(rng.choices([0, 1, 1, 3, 5, 40, 999], k=rng.randint(1, 12)), seats) for seats in range(120)]
+    rows = [(house, *party, seats) for house, (votes, seats) in enumerate(houses) for party in enumerate(votes)]
     parties = frame(spark, rows, "house int, party int, votes long, seats long")
     won = sainte_lague(parties, "won", F.col("votes"), F.col("seats"), "party", ["house"])
     assert [row[-1] for row in sorted(rows_of(won))] == [seats for house in houses for seats in seat_by_seat(*house)]

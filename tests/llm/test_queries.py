@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.support import plain_ids, words_of
 from tests.support import assert_same_rows, data_folder, rows_of, side_by_side, stated_rows
+from tillhouse.llm import __main__ as command
 from tillhouse.llm import queries, recipe, stages
 
 QUERIES = [
@@ -122,3 +123,9 @@ def test_empty_tables_give_empty_results_with_the_same_columns(spark, results, s
     assert [len(table) for table in empty["stages"].result()] == [0] * 6
     for name in QUERIES:
         assert (len(empty[name].result()), empty[name].result().schema) == (0, results[name].result().schema)
+
+
+def test_the_command_line_writes_what_the_query_returns(spark, results, sample, tmp_path):
+    arguments = ["--corpus", sample, "--output", f"{tmp_path}/out", "--query", "token_file_contents"]
+    command.run(spark, command.build_parser().parse_args(arguments))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(results["token_file_contents"].result()))

@@ -29,7 +29,7 @@ def test_the_tree_finds_positions_past_empty_leaves_and_keeps_its_sums():
     tree = SegmentTree.over(np.array([[4, 1], [3, 2], [5, 3], [2, 4], [1, 5]]))
     tree.replace(1, np.array([[0, 0], [6, 7]]))
     assert tree.tokens == 17
-    assert [tree.locate(position) for position in (-1, 3, 4, 12, 99)] == [(0, 0, 4)] * 2 + [(2, 4, 10)] + [(4, 12, 13)] * 2
+    assert list(map(tree.locate, (-1, 3, 4, 12, 99))) == [(0, 0, 4)] * 2 + [(2, 4, 10)] + [(4, 12, 13)] * 2
     assert SegmentTree.from_bytes(tree.to_bytes()).sums.tolist() == SegmentTree.over(tree.leaves).sums.tolist()
 
 
