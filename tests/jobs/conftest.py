@@ -9,39 +9,39 @@ from tillhouse import storage
 from tillhouse.sinks import mutable
 
 
+@contextmanager
+def _dying_in(module, name, last_act):
+    """A block whose job, in place of calling ``name``, does ``last_act`` with the same arguments and dies."""
+
+    def die(*arguments):
+        last_act(*arguments)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(module, name, die)
+        yield
+
+
 @pytest.fixture
-def dying_mid_swap(monkeypatch):
+def dying_mid_swap():
     """A block whose job dies after Spark has dropped a table's old partitions and before the new ones are in."""
 
-    def drop_and_die(rows, path, partition_by):
+    def drop(rows, path, partition_by):
         for values in rows.select(*partition_by).distinct().collect():
             folder = Path(path, *(f"{name}={value}" for name, value in zip(partition_by, values)))
             for file in folder.glob("part-*"):
                 file.unlink()
-        raise InterruptedError
-
-    @contextmanager
-    def block():
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(mutable, "overwrite_partitions", drop_and_die)
-            yield
 
-    return block
+    return lambda: _dying_in(mutable, "overwrite_partitions", drop)
 
 
 @pytest.fixture
-def dying_mid_change(monkeypatch):
-    """A block whose job dies when it has moved the files for the first of several tables."""
-    move_files = storage.move_files
+def dying_mid_change():
+    """A block whose job dies just after it has moved the new files of one table into place."""
+    return lambda: _dying_in(storage, "move_files", storage.move_files)
 
-    def move_and_die(*arguments):
-        move_files(*arguments)
-        raise InterruptedError
 
-    @contextmanager
-    def block():
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(storage, "move_files", move_and_die)
-            yield
-
-    return block
+@pytest.fixture
+def dying_with_days_vacated():
+    """A block whose job dies when the days that it replaces have lost their old files and not yet got the new."""
+    return lambda: _dying_in(storage, "move_files", lambda *_: None)

@@ -48,6 +48,16 @@ def test_a_day_above_the_target_gets_as_many_files_as_its_size_calls_for(spark,
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
+def test_a_file_near_the_target_size_is_left_alone(spark, clicks, table):
+    (full,) = (name for name in data_files(table) if "day=2/" in name)
+    few = landed(spark, CLICKS, [click("E1")]).drop("landed_at")
+    for _ in range(2):
+        with_run_day(few, F.lit(TIDY)).write.parquet(table, "append", list(RUN_DAY_COLUMNS))
+    assert (TIDY, 3, 2) in rows_of(compact(spark, table, target_bytes=Path(table, full).stat().st_size))
+    assert full in data_files(table)
+    assert_same_rows(read_folder(spark, table, CLICKS.schema), 2 * (rows_of(clicks) + rows_of(few)))
+
+
 def test_a_column_that_only_newer_files_have_is_kept(spark, clicks, table):
     newer = with_run_day(clicks.limit(1).withColumn("device", F.lit("phone")), F.lit(CROWDED))
     newer.write.parquet(table, "append", list(RUN_DAY_COLUMNS))
@@ -55,15 +65,16 @@ def test_a_column_that_only_newer_files_have_is_kept(spark, clicks, table):
     assert rows_of(read_folder(spark, table, "device string").dropna()) == [("phone",)]
 
 
-def test_a_compaction_that_died_half_way_loses_no_rows(spark, clicks, table, dying_mid_swap):
-    with dying_mid_swap():
-        compact(spark, table)
+def test_a_compaction_that_dies_twice_loses_no_rows(spark, clicks, table, dying_with_days_vacated, dying_mid_change):
+    for dying in (dying_with_days_vacated, dying_mid_change):
+        with dying():
+            compact(spark, table)
     assert rows_of(compact(spark, table).select("files_after")) == [(1,), (1,)]
     assert_same_rows(read_folder(spark, table, CLICKS.schema), clicks.union(clicks))
 
 
-def test_a_day_rerun_after_a_failed_compaction_is_not_undone_by_the_next(spark, lake, table, dying_mid_swap):
-    with dying_mid_swap():
+def test_a_day_rerun_after_a_failed_compaction_is_not_undone_by_the_next(spark, lake, table, dying_with_days_vacated):
+    with dying_with_days_vacated():
         compact(spark, table)
     store_day(landed(spark, CLICKS, [click("rerun")]), CLICKS, lake, CROWDED)
     compact(spark, table)

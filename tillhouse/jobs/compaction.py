@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import storage
 from tillhouse.datasets import Dataset
+from tillhouse.functions.aggregates import sum_if
 from tillhouse.lake import RUN_DAY_COLUMNS, Lake, day_folder
 from tillhouse.runtime import checkpointed
 from tillhouse.sinks import catalog
@@ -20,6 +21,8 @@ from tillhouse.sources.folders import no_rows
 from tillhouse.sources.processed import stored_run_date
 
 TARGET_FILE_BYTES = 128 * 2**20
+# A file of this part of the target size is not worth rewriting.
+_FULL_SHARE = 0.75
 
 
 def compact_dataset(
@@ -34,43 +37,56 @@ def compact_dataset(
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the days that have more files than their size calls for; report ``files_before`` and ``files_after``.
 
-    Days that are already compact are not read. Other writers wait meanwhile, so streams need not be stopped. After
-    a stop, the next writer first completes the interrupted run.
+    Days that are already compact are not read, nor are files near ``target_bytes`` unless their whole day fits one.
+    Other writers wait meanwhile, so streams need not be stopped, and the next of them completes an interrupted run.
     """
-    with SharedTable(spark, path).held() as table:
-        before = checkpointed(files_by_day(spark, path))
-        days = before.collect()
-        wanted = {day.run_date: max(1, math.ceil(day.bytes / target_bytes)) for day in days}
-        crowded = {day.run_date: wanted[day.run_date] for day in days if day.files > wanted[day.run_date]}
+    full_bytes = math.ceil(_FULL_SHARE * target_bytes)
+    with SharedTable(spark, path).change() as change:
+        before = checkpointed(files_by_day(spark, path, full_bytes))
+        crowded, spare = {}, {}
+        for day in before.collect():
+            fits_one = day.bytes <= target_bytes
+            files, size = (day.files, day.bytes) if fits_one else (day.small_files, day.small_bytes)
+            if files > (wanted := max(1, math.ceil(size / target_bytes))):
+                crowded[day.run_date] = wanted
+                if files < day.files:
+                    spare[day.run_date] = full_bytes
         if crowded:
             # The files' own schemas are used, so that a column that only some of them have is kept too.
             reader = spark.read.options(basePath=path, mergeSchema=True)
             rows = reader.parquet(*(day_folder(path, day) for day in crowded))
-            table.rewrite(rows, lambda saved: _into_files(saved, crowded))
-        after = files_by_day(spark, path).select("run_date", F.col("files").alias("files_after"))
-    return before.select("run_date", F.col("files").alias("files_before")).join(after, "run_date")
-
-
-def files_by_day(spark: SparkSession, path: str) -> DataFrame:
-    """The ``files`` and ``bytes`` of each ``run_date``, from the listing alone."""
-    if not storage.matches_anything(spark, f"{path}/{RUN_DAY_COLUMNS[0]}=*"):
-        return no_rows(spark, "run_date date, files bigint, bytes bigint")
-    files = spark.read.format("binaryFile").load(path)
-    return files.groupBy(stored_run_date().alias("run_date")).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes")
+            rows = rows.withColumn("_place", F.hash("_metadata.file_name") + F.col("_metadata.row_index"))
+            is_sparing = stored_run_date().isin(list(spare))
+            small = rows.filter(is_sparing & (F.col("_metadata.file_size") < full_bytes))
+            change.replace_days(_into_files(rows.filter(~is_sparing).union(small), crowded), path, crowded, spare)
+    after = files_by_day(spark, path, full_bytes).select("run_date", F.col("files").alias("files_after"))
+    return before.select("run_date", F.col("files").alias("files_before")).join(checkpointed(after), "run_date")
+
+
+def files_by_day(spark: SparkSession, path: str, full_bytes: int) -> DataFrame:
+    """The ``files`` and ``bytes`` of each ``run_date``, in all and of those below ``full_bytes``, from the listing."""
+    if storage.matches_anything(spark, f"{path}/{RUN_DAY_COLUMNS[0]}=*/*/*/[^_.]*"):
+        files = spark.read.format("binaryFile").load(path).withColumn("run_date", stored_run_date())
+    else:
+        files = no_rows(spark, "run_date date, length bigint")
+    is_small = F.col("length") < full_bytes
+    return files.groupBy("run_date").agg(
+        F.count("*").alias("files"),
+        F.sum("length").alias("bytes"),
+        F.count_if(is_small).alias("small_files"),
+        sum_if(is_small, "length").alias("small_bytes"),
     )
 
 
 def _into_files(rows: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
     """Deal each day's rows evenly over its number of files, with one task for each file.
 
-    A row's file follows from its place in the saved copy rather than its values, so that repeated rows spread too.
+    A row's file follows from its ``_place`` in the old ones rather than its values, so that repeated rows spread too.
     """
 
     def of_day(numbers: Iterable[int]) -> Column:
         return F.map_from_arrays(F.lit(list(files_per_day)), F.lit(list(numbers)))[stored_run_date()]
 
-    place = F.hash("_metadata.file_name") + F.col("_metadata.row_index")
-    task = of_day(accumulate(files_per_day.values())) - 1 - F.pmod(place, of_day(files_per_day.values()))
-    numbered = rows.withColumn("_task", task.cast("int"))
+    task = of_day(accumulate(files_per_day.values())) - 1 - F.pmod("_place", of_day(files_per_day.values()))
+    numbered = rows.withColumn("_task", task.cast("int")).drop("_place")
     return numbered.repartitionById(sum(files_per_day.values()), "_task").drop("_task")

@@ -24,7 +24,8 @@ from tillhouse.operators.parsing import parse_payloads
 from tillhouse.operators.validation import is_valid, processed_rows
 from tillhouse.runtime import cached
 from tillhouse.sinks import arrivals, catalog
-from tillhouse.sinks.folders import clustered, partition_values
+from tillhouse.sinks.folders import clustered
+from tillhouse.sinks.processed import run_days_of
 from tillhouse.sinks.shared import Change, SharedTable
 from tillhouse.sources.processed import stored_run_date
 
@@ -43,11 +44,11 @@ def replay(spark: SparkSession, lake: Lake, days: DayRange | None = None, readin
     tables change together, so a replay that stops or is repeated neither loses nor doubles a click.
     """
     root = lake.quarantine_path(CLICKS)
-    folders = [f"{root}/{RUN_DAY_COLUMNS[0]}=*"]
+    folders = [f"{root}/{RUN_DAY_COLUMNS[0]}=*/*/*"]
     if days:
         folders = [day_folder(root, days[0] + offset * DAY) for offset in range((days[1] - days[0]).days + 1)]
     with SharedTable(spark, lake.dataset_path(CLICKS)).change() as change:
-        if present := [folder for folder in folders if storage.matches_anything(spark, folder)]:
+        if present := [folder for folder in folders if storage.matches_anything(spark, f"{folder}/part-*")]:
             quarantined = spark.read.options(basePath=root, mergeSchema=True).parquet(*present)
             if "line_text" in quarantined.columns:
                 _release(change, quarantined, lake, reading)
@@ -76,12 +77,13 @@ def _release(change: Change, quarantined: DataFrame, lake: Lake, reading: Readin
     texts = quarantined.withColumns({"as_stored": F.struct("*"), "payload": F.col("line_text")})
     with cached(reading(texts.drop(*CLICKS.columns))) as reread:
         recovered = processed_rows(reread, CLICKS).select(*quarantined.drop("line_text").columns)
-        if changed_days := partition_values(recovered, stored_run_date()):
+        if changed_days := run_days_of(recovered, stored_run_date()):
             clicks = _repeated(recovered.withColumn("route", F.lit(Route.REPLAY.value)))
             change.add(clustered(clicks, RUN_DAY_COLUMNS), lake.dataset_path(CLICKS), RUN_DAY_COLUMNS)
-            failing = reread.filter(~is_valid(CLICKS) & stored_run_date().cast("string").isin(changed_days))
-            change.replace_days(failing.select("as_stored.*"), lake.quarantine_path(CLICKS), changed_days)
-            log.info("Recovering clicks of the run days %s.", ", ".join(sorted(changed_days)))
+            failing = reread.filter(~is_valid(CLICKS) & stored_run_date().isin(changed_days))
+            failing = clustered(failing.select("as_stored.*"), RUN_DAY_COLUMNS)
+            change.replace_days(failing, lake.quarantine_path(CLICKS), changed_days)
+            log.info("Recovering clicks of the run days %s.", ", ".join(map(str, changed_days)))
 
 
 def _repeated(rows: DataFrame) -> DataFrame:

@@ -27,8 +27,7 @@ from tillhouse.pace import CATCH_UP
 from tillhouse.plans.defaults import FIRST_LOAD_END, RAW_DAY, RUN_DATE
 from tillhouse.runtime import in_parallel
 from tillhouse.sinks import arrivals, catalog
-from tillhouse.sinks.folders import partition_values
-from tillhouse.sinks.processed import store_day, store_landed
+from tillhouse.sinks.processed import run_days_of, store_day, store_landed
 from tillhouse.sinks.shared import SharedTable
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.processed import read_day, stored_run_date
@@ -119,7 +118,7 @@ def unified_click_table(spark: SparkSession, data_dir: str, day: date = RAW_DAY)
     catalog.declare_tables(spark, lake)
     lines = Landing(spark, data_dir).lines(CLICKS)
     of_day = lines.filter(F.col("file_path").startswith(f"{day:%Y/%m/%d}/"))
-    for run_date in map(date.fromisoformat, partition_values(of_day, run_day("landed_at"))):
+    for run_date in run_days_of(of_day, run_day("landed_at")):
         records = parse_lines(backfill.landed_for(of_day, (run_date, run_date)), CLICKS)
         raw_to_processed.process_dataset(records, CLICKS, lake, run_date)
     new_files.ingest(lines, CLICKS, lake, run_no=1)

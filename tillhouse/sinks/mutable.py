@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables that are changed in place: merged into, upserted or compacted."""
+"""Partitioned Parquet tables that are changed in place: merged into or upserted."""
 
 from __future__ import annotations
 
@@ -16,9 +16,6 @@ from tillhouse.sources.folders import read_folder, read_partitions
 
 log = logging.getLogger(__name__)
 
-# Decides which rows share a file, in place of the default clustering by partition.
-Arrangement = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class MutableTable:
@@ -45,17 +42,16 @@ class MutableTable:
             storage.write_text(self.spark, self._note, "")
             log.warning("Completed an interrupted change of %s; %s is no longer needed.", self.path, pending)
 
-    def overwrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` lie, where those can be computed again without the table."""
-        arranged = arrange(rows) if arrange else clustered(rows, self.partition_by)
-        overwrite_partitions(arranged, self.path, self.partition_by)
+        overwrite_partitions(clustered(rows, self.partition_by), self.path, self.partition_by)
 
-    def rewrite(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` lie. Call :meth:`recover` before reading them from the table."""
         with storage.staging_folder(self.spark, self._staging) as folder:
             saved = publish(rows, folder)
             storage.write_text(self.spark, self._note, folder)
-            self.overwrite(saved, arrange)
+            self.overwrite(saved)
             storage.write_text(self.spark, self._note, "")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

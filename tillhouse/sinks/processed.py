@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,8 +16,7 @@ from tillhouse.operators.columns import union_all
 from tillhouse.operators.validation import processed_rows
 from tillhouse.sinks import catalog
 from tillhouse.sinks.folders import clustered, overwrite_partitions, partition_values, publish
-from tillhouse.sinks.mutable import MutableTable
-from tillhouse.sinks.shared import SharedTable, empty_day
+from tillhouse.sinks.shared import SharedTable
 from tillhouse.sources.folders import CSV, PARQUET, FileFormat, read_folder
 
 
@@ -27,6 +26,11 @@ def with_run_day(rows: DataFrame, run_date: Column) -> DataFrame:
     return rows.withColumns(dict(zip(RUN_DAY_COLUMNS, parts)))
 
 
+def run_days_of(rows: DataFrame, run_date: Column) -> list[date]:
+    """The different values of ``run_date``, in order."""
+    return sorted(map(date.fromisoformat, partition_values(rows, run_date)))
+
+
 def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> None:
     """File each row under its ``run_date``, replacing the days that occur and no others."""
     partitioned = with_run_day(rows, F.col("run_date")).drop("run_date")
@@ -36,17 +40,11 @@ def write_by_run_date(rows: DataFrame, path: str, file_format: FileFormat = PARQ
 def store_day(raw: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> int:
     """Replace the daily rows of one run day by the valid rows of ``raw``, and return their number.
 
-    Rows that reached the day by other routes stay. Where there are none, nothing is shuffled.
+    Rows that reached the day by other routes stay. Nothing is shuffled.
     """
     written = Observation()
     rows = processed_rows(raw, dataset).select(*dataset.columns).observe(written, F.count("*").alias("rows"))
-    with SharedTable(raw.sparkSession, lake.dataset_path(dataset)).held() as table:
-        others = _arrivals(table, [run_date], Route)
-        _replace(table, with_run_day(rows, F.lit(run_date)), others)
-        if others is None and not written.get["rows"]:
-            # No rows means no partition to replace, which would leave an earlier run's rows in place.
-            empty_day(raw.sparkSession, table.path, run_date, rows.schema)
-    catalog.refresh_table(raw.sparkSession, lake, dataset)
+    _replace_days(with_run_day(rows, F.lit(run_date)), dataset, lake, lambda: [run_date], keeping=Route)
     return written.get["rows"]
 
 
@@ -57,10 +55,7 @@ def store_landed(raw: DataFrame, dataset: Dataset, lake: Lake) -> None:
     the order of time, so its rows are written where they lie.
     """
     rows = with_run_day(processed_rows(raw, dataset), run_day("landed_at")).select(*dataset.columns, *RUN_DAY_COLUMNS)
-    with SharedTable(raw.sparkSession, lake.dataset_path(dataset)).held() as table:
-        days = partition_values(raw, run_day("landed_at")) if storage.exists(table.spark, table.path) else []
-        _replace(table, rows, _arrivals(table, map(date.fromisoformat, days), set(Route) - {Route.LIVE}))
-    catalog.refresh_table(raw.sparkSession, lake, dataset)
+    _replace_days(rows, dataset, lake, lambda: run_days_of(raw, run_day("landed_at")), set(Route) - {Route.LIVE})
 
 
 def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: date) -> DataFrame:
@@ -73,17 +68,20 @@ def store_rejects(rejects: DataFrame, dataset: Dataset, lake: Lake, run_date: da
     return stored.select(*rejects.columns)
 
 
-def _arrivals(table: MutableTable, days: Iterable[date], routes: Iterable[Route]) -> DataFrame | None:
-    """The rows of ``days``, with all their notes, that name one of ``routes``, if any do. Daily rows name none."""
-    folders = [folder for day in days if storage.exists(table.spark, folder := day_folder(table.path, day))]
-    is_wanted = F.col("route").isin([route.value for route in routes])
-    if not folders or read_folder(table.spark, table.path, "route string", only=folders).filter(is_wanted).isEmpty():
-        return None
-    return table.spark.read.options(basePath=table.path, mergeSchema=True).parquet(*folders).filter(is_wanted)
-
-
-def _replace(table: MutableTable, rows: DataFrame, staying: DataFrame | None) -> None:
-    if staying is None:
-        overwrite_partitions(rows, table.path, RUN_DAY_COLUMNS)
-    else:
-        table.rewrite(union_all([rows, staying]))
+def _replace_days(
+    rows: DataFrame, dataset: Dataset, lake: Lake, find_days: Callable[[], list[date]], keeping: Iterable[Route]
+) -> None:
+    """Replace some days by ``rows`` and their stored rows that name a route in ``keeping``. Daily rows name none."""
+    spark, path = rows.sparkSession, lake.dataset_path(dataset)
+    with SharedTable(spark, path).change() as change:
+        days = find_days() if storage.exists(spark, path) else []
+        filled = {day: folder for day in days if storage.exists(spark, folder := day_folder(path, day))}
+        if not filled:
+            overwrite_partitions(rows, path, RUN_DAY_COLUMNS)
+        else:
+            stays = F.col("route").isin([route.value for route in keeping])
+            if not read_folder(spark, path, "route string", only=list(filled.values())).filter(stays).isEmpty():
+                stored = spark.read.options(basePath=path, mergeSchema=True).parquet(*filled.values())
+                rows = union_all([rows, stored.filter(stays)])
+            change.replace_days(rows, path, filled)
+    catalog.refresh_table(spark, lake, dataset)

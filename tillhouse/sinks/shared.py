@@ -8,21 +8,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillhouse import storage
 from tillhouse.lake import RUN_DAY_COLUMNS, day_folder
-from tillhouse.sinks.folders import clustered, overwrite_folder, overwrite_partitions, partition_values, publish
-from tillhouse.sinks.mutable import MutableTable
+from tillhouse.runtime import in_parallel
+from tillhouse.sinks.folders import overwrite_folder
 from tillhouse.sources.folders import PARQUET, FileFormat, no_rows
-from tillhouse.sources.processed import stored_run_date
 
 _held_paths: ContextVar[tuple[str, ...]] = ContextVar("held_paths", default=())
 
@@ -47,11 +45,16 @@ class Change:
         overwrite_folder(rows, staged, file_format, levels)
         self.steps.append(["move", staged, path, len(levels), len(partition_by)])
 
-    def replace_days(self, rows: DataFrame, path: str, days: Iterable[str]) -> None:
-        """Make ``rows``, which may come from the table at ``path``, all that it holds of these run days."""
+    def replace_days(
+        self, rows: DataFrame, path: str, days: Iterable[date], spare: Mapping[date, int] | None = None
+    ) -> None:
+        """Make ``rows``, which may come from the table at ``path``, all that it holds of these run days.
+
+        On the days in ``spare``, files of at least that many bytes stay as they are.
+        """
         staged = self._new_folder()
-        emptied = set(days) - set(partition_values(publish(rows, staged), stored_run_date()))
-        self.steps.append(["replace", staged, path, sorted(emptied)])
+        overwrite_folder(rows, staged, partition_by=RUN_DAY_COLUMNS)
+        self.steps.append(["replace", staged, path, {day.isoformat(): (spare or {}).get(day) for day in days}])
 
     def note(self, path: str, content: object) -> None:
         """Create or replace a small JSON file."""
@@ -69,18 +72,16 @@ class SharedTable:
     path: str
 
     @contextmanager
-    def held(self) -> Iterator[MutableTable]:
+    def held(self) -> Iterator[None]:
         """Keep other writers waiting during the block, which finds no change half done. Blocks may be nested."""
-        table = MutableTable(self.spark, self.path, RUN_DAY_COLUMNS)
         if self.path in _held_paths.get():
-            yield table
+            yield
             return
         with storage.exclusive(self.spark, f"{self.path}.staging/writers"):
             outside = _held_paths.set((*_held_paths.get(), self.path))
             try:
-                table.recover()
                 self._finish_pending()
-                yield table
+                yield
             finally:
                 _held_paths.reset(outside)
 
@@ -108,13 +109,20 @@ class SharedTable:
         return f"{self.path}.staging/pending-change"
 
 
-def empty_day(spark: SparkSession, path: str, run_date: date, schema: StructType) -> None:
-    """Leave one run day of a Parquet table without rows."""
-    overwrite_folder(no_rows(spark, schema).drop(*RUN_DAY_COLUMNS), day_folder(path, run_date))
+def empty_day(spark: SparkSession, path: str, run_date: date) -> None:
+    """Overwrite one run day with no rows. As a partitioned write, this leaves no empty file either."""
+    overwrite_folder(no_rows(spark, "value int, part int"), day_folder(path, run_date), partition_by=["part"])
+
 
+def _replace_days(spark: SparkSession, staged: str, path: str, days: Mapping[str, int | None]) -> None:
+    def vacate(text: str) -> None:
+        day = date.fromisoformat(text)
+        if days[text]:
+            storage.move_files(spark, day_folder(path, day), day_folder(staged, day), min_bytes=days[text])
+        empty_day(spark, path, day)
 
-def _replace_days(spark: SparkSession, staged: str, path: str, emptied: Sequence[str]) -> None:
-    rows = spark.read.parquet(staged)
-    overwrite_partitions(clustered(rows, RUN_DAY_COLUMNS), path, RUN_DAY_COLUMNS)
-    for day in emptied:
-        empty_day(spark, path, date.fromisoformat(day), rows.schema)
+    # Once files have begun to move in, the days must not be overwritten again.
+    if not storage.exists(spark, vacated := f"{staged}/_vacated"):
+        in_parallel(spark, vacate, days)
+        storage.write_text(spark, vacated, "")
+    storage.move_files(spark, staged, path, len(RUN_DAY_COLUMNS), len(RUN_DAY_COLUMNS))

@@ -58,14 +58,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def move_files(spark: SparkSession, source: str, target: str, levels: int, kept_levels: int) -> None:
+def move_files(
+    spark: SparkSession, source: str, target: str, levels: int = 0, kept_levels: int = 0, min_bytes: int = 0
+) -> None:
     """Move the data files that lie ``levels`` partition folders below ``source`` to the same folders of ``target``.
 
-    The values of folders beyond the first ``kept_levels`` become part of the file's name. Repeating an interrupted
-    move completes it.
+    The values of folders beyond the first ``kept_levels`` become part of the file's name. Files smaller than
+    ``min_bytes`` stay. Repeating an interrupted move completes it.
     """
     file_system, pattern = _resolve(spark, f"{source}/{'*=*/' * levels}part-*")
     for status in file_system.globStatus(pattern) or []:
+        if status.getLen() < min_bytes:
+            continue
         *folders, name = status.getPath().toString().split("/")[-levels - 1 :]
         labels = "".join(f"{folder.partition('=')[2]}-" for folder in folders[kept_levels:])
         _, location = _resolve(spark, "/".join([target, *folders[:kept_levels], name.replace("-", f"-{labels}", 1)]))
