@@ -31,7 +31,7 @@ from tillhouse.llm.arrays import (
     ranges,
 )
 from tillhouse.llm.corpus import id_and_text, text_hash
-from tillhouse.llm.suffixes import SYMBOL, Suffixes, cut_spans, merged_spans, window_classes
+from tillhouse.llm.suffixes import SYMBOL, Suffixes, cut_spans, merged_spans, window_classes, window_hashes
 from tillhouse.llm.tasks import Columns, map_chunks, map_small_groups
 from tillhouse.llm.words import Words
 from tillhouse.runtime import stored
@@ -115,13 +115,12 @@ class PassageRemover:
         suffixes = Suffixes.select(words, self.min_words, self.anchor_words)
         parts = _parts_of(suffixes, chunk["shared"])
         shared = np.flatnonzero(parts)
-        lengths = suffixes.lengths[shared]
-        contexts = binary_column(suffixes.symbols[ranges(suffixes.starts[shared], lengths)], offsets_of(lengths))
-        kinds = suffixes.owners[shared] << 32 | contexts.dictionary_encode().indices.to_numpy()
+        kinds = suffixes.context_hashes(shared, self.min_words)
         order = np.argsort(kinds, kind="stable")
-        bounds = np.flatnonzero(changes(kinds[order]))
-        every, first = shared[order], shared[order[bounds]]
-        owners = suffixes.owners[first]
+        every = shared[order]
+        bounds = np.flatnonzero(changes(kinds[order], suffixes.owners[every]))
+        first = every[bounds]
+        owners, lengths = suffixes.owners[first], suffixes.lengths[first]
         part = chunk["key"].to_numpy()[owners] % parts[first]
         starts = suffixes.starts[every] - words.offsets[suffixes.owners[every]]
         return {
@@ -131,7 +130,7 @@ class PassageRemover:
             "text_hash": chunk["text_hash"].take(owners),
             "starts": list_column(starts, np.append(bounds, len(every))),
             "lead": suffixes.leads[first],
-            "context": contexts.take(order[bounds]),
+            "context": binary_column(suffixes.symbols[ranges(suffixes.starts[first], lengths)], offsets_of(lengths)),
         }
 
     def _matches(self, contexts: pa.RecordBatch) -> Columns:
@@ -147,10 +146,10 @@ class PassageRemover:
 
         undecided = ~repeated & np.asarray(contexts["split"])[suffixes]
         claimed = suffixes[undecided], shifts[undecided], shifts[undecided] + self.min_words
-        claims = _window_hashes(symbols, offsets[suffixes[undecided]] + shifts[undecided], self.min_words)
+        claims = window_hashes(symbols, offsets[suffixes[undecided]] + shifts[undecided], self.min_words)
 
         rows, low, high = map(np.concatenate, zip(settled, claimed))
-        claims = pa.concat_arrays([pa.nulls(len(settled[0]), pa.int64()), pa.array(claims)])
+        claims = pa.concat_arrays([pa.nulls(len(settled[0]), pa.int64()), pa.array(claims.view(np.int64))])
         starts, start_offsets = list_values(contexts["starts"])
         repeats = np.diff(start_offsets)[rows]
         spans, origins = owners_of(repeats), starts[ranges(start_offsets[rows], repeats)]
@@ -163,13 +162,6 @@ class PassageRemover:
         }
 
 
-def _window_hashes(symbols: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        hashes = mixed(hashes, symbols[starts + step])
-    return hashes.view(np.int64)
-
-
 def _parts_of(suffixes: Suffixes, shared: pa.Array) -> np.ndarray:
     """Into how many parts each suffix's anchor is split; zero if it is not among ``shared``."""
     entries = shared.flatten()

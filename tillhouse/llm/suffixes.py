@@ -50,6 +50,21 @@ class Suffixes:
         anchors = runs[places].view(np.int64)
         return cls(words.owners[starts], anchors, starts, places - starts, lengths, hashes.astype(SYMBOL))
 
+    def context_hashes(self, chosen: np.ndarray, window_words: int) -> np.ndarray:
+        """A 64-bit hash of the contexts of the ``chosen`` suffixes, which their first and last windows cover."""
+        starts, lengths = self.starts[chosen], self.lengths[chosen]
+        first = window_hashes(self.symbols, starts, window_words)
+        last = window_hashes(self.symbols, starts + lengths - window_words, window_words)
+        return mixed(mixed(first, last), lengths.view(np.uint64))
+
+
+def window_hashes(symbols: np.ndarray, starts: np.ndarray, window_words: int) -> np.ndarray:
+    """A 64-bit hash of the window at each of ``starts``."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(window_words):
+        hashes = mixed(hashes, symbols[starts + step])
+    return hashes
+
 
 def window_classes(
     groups: np.ndarray, leads: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, window_words: int
