@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, unpacked, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, session_with
 from tillhouse.llm import recipe, token_files
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.huffman import HuffmanCode, code_lengths
@@ -57,6 +57,7 @@ def test_too_few_bits_for_the_ids_are_refused():
 
 
 def test_files_hold_every_document_in_order_and_give_back_any_range(spark, tmp_path):
+    spark = session_with(spark, {"spark.sql.shuffle.partitions": "8"})
     rng = random.Random(3)
     texts = [*ODD_TEXTS, prose(rng, 5000), *(prose(rng, 60) for _ in range(80))]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *((7 * place, text) for place, text in enumerate(texts))]

@@ -40,7 +40,9 @@ def write(
     block_ids: int = 256,
     shard_ids: int = 2**24,
 ) -> None:
-    """Tokenize every whole text once, append ``end_id`` and write shards of about ``shard_ids`` ids to a new folder.
+    """Tokenize every whole text once, append ``end_id`` and write the coded ids to a new folder.
+
+    A shard holds about ``shard_ids`` ids, or more if there would otherwise be more shards than shuffle partitions.
 
     A null or empty text is stored as just the end id. Rows without an id come first. Rows that share an id are all
     stored, in the order of their bits. Other columns are ignored, and no documents give a readable, empty folder.
@@ -48,7 +50,8 @@ def write(
     tokens = stored(tokenize(documents, vocabulary, end_id), "tokens", compression="zstd")
     counts = _id_counts(tokens)
     code = HuffmanCode(code_lengths(counts, max_bits), block_ids)
-    bounds = _shard_bounds(tokens, math.ceil(counts.sum() / shard_ids))
+    most_shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = _shard_bounds(tokens, min(math.ceil(counts.sum() / shard_ids), most_shards))
     shard_starts = _shard_starts(tokens, bounds)
 
     def compress(chunk: pa.RecordBatch) -> Columns:
