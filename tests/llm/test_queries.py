@@ -1,5 +1,6 @@
 """The ready-made queries and the chain of stages, on sample and on empty tables."""
 
+import random
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -8,8 +9,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import plain_ids, words_of
-from tests.support import assert_same_rows, data_folder, rows_of, side_by_side, stated_rows
+from corpus_pipeline import STAGES
+from tests.llm.support import LABELS, ODD_TEXTS, documents, plain_ids, prose, with_clashing_columns, words_of
+from tests.support import assert_same_rows, data_folder, frame, rows_of, side_by_side, stated_rows
 from tillhouse.llm import __main__ as command
 from tillhouse.llm import queries, recipe, stages
 
@@ -23,16 +25,9 @@ QUERIES = [
     "passages_removed",
     "token_file_contents",
 ]
-STAGES = [
-    stages.drop_low_quality,
-    stages.drop_near_duplicates,
-    stages.cut_repeated_passages,
-    stages.mix_sources,
-    stages.pack_sequences,
-]
 
 
-def run_all(spark, folder):
+def run_all(spark, folder, names=("stages", *QUERIES)):
     """Each query's result, and under ``stages`` the input of every stage followed by the last one's output."""
 
     def run(name):
@@ -43,10 +38,10 @@ def run_all(spark, folder):
         def watched(stage):
             return lambda spark, docs, sf_dir: seen.append(docs.toArrow()) or stage(spark, docs, sf_dir)
 
-        packed = stages.run_stages(spark, [(stage.__name__, watched(stage)) for stage in STAGES], folder)
+        packed = stages.run_stages(spark, [(label, watched(stage)) for label, stage in STAGES], folder)
         return [*seen, packed.toArrow()]
 
-    return side_by_side(spark, run, ["stages", *QUERIES])
+    return side_by_side(spark, run, names)
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +111,25 @@ def test_every_stage_takes_effect(results):
     assert Counter(doc_id for doc_id, piece in rows_of(packed.select(["doc_id", "piece"])) if not piece) == copies
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
+    rng = random.Random(0)
+    passage = prose(rng, 70)
+    rows = [*enumerate(ODD_TEXTS), (20, prose(rng, 30_000)), (None, "no id", None), *[(21, "a repeated row")] * 2]
+    rows += [(22, f"{prose(rng, 99)} {passage}", None), (23, f"{passage} {prose(rng, 99)}", None)]
+    docs = with_clashing_columns(documents(spark, rows)).replace("en", None).replace(0, None, "n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [(20, 1, None), (None, 0, 0), (21, None, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+
+    *tables, packed = run_all(spark, str(tmp_path), ["stages"])["stages"].result()
+    _, good, unique, cut, mixed = tables
+    assert all(table.column_names == docs.columns for table in tables)
+    assert len(good) == len(rows)
+    assert Counter(unique["doc_id"].to_pylist()) == dict.fromkeys({row[0] for row in rows} - {1, 2}, 1)
+    assert texts_of(cut) == {**texts_of(unique), 23: rows[-1][1].removeprefix(f"{passage} ")}
+    tokens = sum(len(plain_ids(recipe.PACKING_TOKENIZER, text)) + 1 for text in mixed["text"].to_pylist())
+    assert sum(packed["length"].to_pylist()) == tokens > 30_000
+
+
 def test_empty_tables_give_empty_results_with_the_same_columns(spark, results, sample, tmp_path):
     for name in ("documents", "labels", "embeddings"):
         pq.write_table(pq.read_table(f"{sample}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
