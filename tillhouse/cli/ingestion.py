@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import storage
 from tillhouse.cli.options import (
     Commands,
     add_command,
@@ -127,5 +128,8 @@ def _files_to_revenue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in each day of a processed table."""
-    emit(compaction.compact_dataset(spark, lake_of(args), _BY_TABLE[args.table], args.target_bytes), args)
+    """Merge the small files in each day of a processed table and of its quarantine."""
+    lake, dataset = lake_of(args), _BY_TABLE[args.table]
+    if storage.exists(spark, lake.quarantine_path(dataset)):
+        compaction.compact(spark, lake.quarantine_path(dataset), args.target_bytes, beside=lake.dataset_path(dataset))
+    emit(compaction.compact_dataset(spark, lake, dataset, args.target_bytes), args)

@@ -34,14 +34,17 @@ def compact_dataset(
     return report
 
 
-def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES, beside: str | None = None
+) -> DataFrame:
     """Rewrite the days that have more files than their size calls for; report ``files_before`` and ``files_after``.
 
     Days that are already compact are not read, nor are files near ``target_bytes`` unless their whole day fits one.
     Other writers wait meanwhile, so streams need not be stopped, and the next of them completes an interrupted run.
+    For a table that changes together with another, as a quarantine does, ``beside`` is the path of that other.
     """
     full_bytes = math.ceil(_FULL_SHARE * target_bytes)
-    with SharedTable(spark, path).change() as change:
+    with SharedTable(spark, beside or path).change() as change:
         before = checkpointed(files_by_day(spark, path, full_bytes))
         crowded, spare = {}, {}
         for day in before.collect():

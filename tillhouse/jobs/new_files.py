@@ -25,7 +25,7 @@ from tillhouse.operators.parsing import parse_json_lines, parse_uploads
 from tillhouse.runtime import checkpointed, in_parallel
 from tillhouse.sinks import arrivals, catalog
 from tillhouse.sinks.shared import SharedTable
-from tillhouse.sinks.taken_files import not_taken
+from tillhouse.sinks.taken_files import left_for
 from tillhouse.sources import raw_files
 from tillhouse.sources.raw_zone import upload_folders
 
@@ -47,7 +47,8 @@ def run(
             return
         read = raw_files.read_numbered_lines if dataset.csv_folder else raw_files.read_lines
         with SharedTable(spark, lake.dataset_path(dataset)).held():
-            new = checkpointed(not_taken(raw_files.list_files(spark, folders), dataset, lake, Route).hint("rebalance"))
+            listed = raw_files.list_files(spark, folders)
+            new = checkpointed(left_for(Route.FILES, listed, dataset, lake).hint("rebalance"))
         paths = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in new.toLocalIterator())
         while step := list(islice(paths, _FILES_PER_STEP)):
             ingest(read(spark, step), dataset, lake, run_no, run_date)
@@ -63,7 +64,7 @@ def ingest(lines: DataFrame, dataset: Dataset, lake: Lake, run_no: int, run_date
     """
     with SharedTable(lines.sparkSession, lake.dataset_path(dataset)).change() as change:
         parse = parse_uploads if dataset.csv_folder else parse_json_lines
-        records = parse(not_taken(lines, dataset, lake, Route), dataset).drop("line_no", "damaged")
+        records = parse(left_for(Route.FILES, lines, dataset, lake), dataset).drop("line_no", "damaged")
         day = F.lit(run_date) if run_date else run_day("landed_at")
         counts = arrivals.add(change, records.withColumn("run_no", F.lit(run_no)), dataset, lake, Route.FILES, day)
     catalog.refresh_table(lines.sparkSession, lake, dataset)

@@ -37,7 +37,7 @@ def add(change: Change, raw: DataFrame, dataset: Dataset, lake: Lake, route: Rou
             (processed_rows(counted, dataset).drop("line_text"), lake.dataset_path(dataset), RUN_DAY_COLUMNS),
             (invalid, lake.quarantine_path(dataset), RUN_DAY_COLUMNS),
         ]
-        if "file_path" in rows.columns:
+        if taken_files.must_list(rows, route):
             additions.append((taken_files.names_of(rows), lake.taken_files_path(dataset, route), ()))
         in_parallel(raw.sparkSession, lambda addition: change.add(*addition), additions)
     return counts.get

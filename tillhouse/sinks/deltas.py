@@ -57,6 +57,9 @@ class DeltaTable:
         (folder,) = later - earlier
         overwrite_folder(clustered(rows, self.order[:1]).sortWithinPartitions(*self.order), folder)
         storage.write_text(self.spark, self._note(batch_id), str(batch_id + 1))
+        if batch_id == 0:
+            # A stream that starts afresh must not inherit the count of an earlier one.
+            storage.write_text(self.spark, self._note(1), "0")
 
     def _folders(self, batches: int) -> list[str]:
         """The folders that hold the first ``batches`` batches: as many of each level as that number's digit says."""

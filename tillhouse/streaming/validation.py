@@ -35,8 +35,7 @@ def start(raw: DataFrame, lake: Lake, pace: Pace = EVERY_MINUTE, route: Route =
 
     def split(batch: DataFrame, batch_id: int) -> None:
         def prepare(change: Change, _totals: dict[str, int]) -> dict[str, int]:
-            routes = [Route.DAILY, Route.BACKFILL] if "file_path" in batch.columns else []
-            new = taken_files.not_taken(batch, CLICKS, lake, routes)
+            new = taken_files.left_for(route, batch, CLICKS, lake)
             counts = arrivals.add(change, new, CLICKS, lake, route, run_day("landed_at"))
             change.note(f"{_counts_path(lake, route)}/batch-{batch_id}.json", {"batch_id": batch_id, **counts})
             log.info("Batch %d of the %s clicks: %s", batch_id, route, counts)
