@@ -1,10 +1,14 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows_of
 from tillhouse.llm.passages import PassageRemover
+from tillhouse.llm.suffixes import Suffixes, recurring_runs
+from tillhouse.llm.words import Words
 
 
 def brute_force(rows, width):
@@ -46,6 +50,18 @@ def test_overlapping_excerpts_of_a_long_text_are_cut_as_by_brute_force(spark):
     assert_like_brute_force(spark, PassageRemover(part_documents=10), [*rows, (90, long_text), (91, long_text[999:])])
 
 
+def test_windows_that_only_overlap_a_common_passage_are_anchored_outside_it():
+    rng = random.Random(7)
+    passage = prose(rng, 80)
+    texts = [f"{prose(rng, 60)} a{number} {passage} z{number} {prose(rng, 60)}" for number in range(40)]
+    words = Words(pa.array(texts))
+    suffixes = Suffixes.select(words, 50, 12, recurring_runs(words, 12, min_texts=3)[0])
+    _, anchors, holders = np.unique(suffixes.anchors, return_inverse=True, return_counts=True)
+    shared = holders[anchors] > 1
+    starts = (suffixes.starts - words.offsets[suffixes.owners])[shared]
+    assert starts.min() == 61 and (starts + suffixes.lengths[shared]).max() == 141
+
+
 def test_fifty_shared_words_go_whatever_their_spacing_and_forty_nine_stay(spark):
     fifty = [f"w{number}" for number in range(50)]
     shorter = " ".join(fifty[1:])

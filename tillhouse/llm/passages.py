@@ -1,9 +1,10 @@
 """Removing passages that repeat across documents, found with a sparse suffix array.
 
-1. Every text keeps the suffixes at its minimisers, about one word in twenty, and only their anchors are counted.
-2. Suffixes whose anchor is in several documents are sent to it with their context.
-3. There they are sorted, neighbours are compared and matches extended both ways (:mod:`~tillhouse.llm.suffixes`).
-4. The matched spans go back to their documents and are cut out.
+1. The commonest runs of words are found, so that minimisers can avoid them.
+2. Every text keeps the suffixes at its minimisers, about one word in twenty, and only their anchors are counted.
+3. Suffixes whose anchor is in several documents are sent to it with their context.
+4. There they are sorted, neighbours are compared and matches extended both ways (:mod:`~tillhouse.llm.suffixes`).
+5. The matched spans go back to their documents and are cut out.
 
 An anchor that very many documents share is split into parts. Each part settles what it can, and lays a *claim* to the
 windows that it saw first; the earliest claim to a window wins. So the result does not depend on the splitting.
@@ -11,7 +12,9 @@ windows that it saw first; the earliest claim to a window wins. So the result do
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +34,25 @@ from tillhouse.llm.arrays import (
     ranges,
 )
 from tillhouse.llm.corpus import id_and_text, text_hash
-from tillhouse.llm.suffixes import SYMBOL, Suffixes, cut_spans, merged_spans, window_classes, window_hashes
+from tillhouse.llm.suffixes import (
+    SYMBOL,
+    Suffixes,
+    cut_spans,
+    merged_spans,
+    recurring_runs,
+    window_classes,
+    window_hashes,
+)
 from tillhouse.llm.tasks import Columns, map_chunks, map_small_groups
 from tillhouse.llm.words import Words
 from tillhouse.runtime import stored
 
+_Selection = Callable[[Words], Suffixes]
+
+# A run is common if this many texts of one batch have it. The list of such runs saves work and changes no result.
+_COMMON_TEXTS = 3
+_LISTED_RUNS = 2**17
+
 _CONTEXTS = "group long, split boolean, doc_id long, text_hash long, starts array<int>, lead int, context binary"
 _MATCHES = "doc_id long, text_hash long, start int, end int, claim long"
 _CLEANED = "doc_id long, text string, n_words long, n_removed_words long, spans array<struct<start: int, end: int>>"
@@ -76,10 +93,13 @@ class PassageRemover:
         return cleaned.filter(remains).select(restored).select("document.*")
 
     def _cleaned(self, texts: DataFrame) -> DataFrame:
+        select = partial(
+            Suffixes.select, window_words=self.min_words, anchor_words=self.anchor_words, common=self._common(texts)
+        )
         # Both joins below see the same rows under the same key, so Spark shuffles the texts once.
         keyed = texts.withColumn("key", F.xxhash64("doc_id", text_hash()))
-        sharing = keyed.join(self._shared_anchors(texts), "key").select("*", text_hash())
-        contexts = map_chunks(sharing, self._contexts, _CONTEXTS)
+        sharing = keyed.join(_shared_anchors(texts, select, self.part_documents), "key").select("*", text_hash())
+        contexts = map_chunks(sharing, partial(self._contexts, select=select), _CONTEXTS)
         matches = map_small_groups(contexts, "group", self._matches, _MATCHES)
 
         claim, key = F.col("claim"), F.xxhash64("doc_id", "text_hash")
@@ -92,27 +112,19 @@ class PassageRemover:
         carried = [texts.select(name).schema.toNullable().toDDL() for name in texts.columns[2:]]
         return map_chunks(marked, _cut, ", ".join([_CLEANED, *carried]))
 
-    def _shared_anchors(self, texts: DataFrame) -> DataFrame:
-        """Each text's ``key`` and the anchors ``shared`` with others, with the number of parts for each."""
+    def _common(self, texts: DataFrame) -> np.ndarray:
+        """The runs that most often recur within a batch, over all batches."""
 
-        def anchors_of(chunk: pa.RecordBatch) -> Columns:
-            suffixes = Suffixes.select(Words(chunk["text"]), self.min_words, self.anchor_words)
-            order = np.lexsort((suffixes.anchors, suffixes.owners))
-            different = order[changes(suffixes.owners[order], suffixes.anchors[order])]
-            return {"key": chunk["key"].take(suffixes.owners[different]), "anchor": suffixes.anchors[different]}
+        def recurring(chunk: pa.RecordBatch) -> Columns:
+            return dict(zip(["run", "texts"], recurring_runs(Words(chunk["text"]), self.anchor_words, _COMMON_TEXTS)))
 
-        identified = texts.dropna(subset="doc_id").select(F.xxhash64("doc_id", text_hash()).alias("key"), "text")
-        anchors = stored(map_chunks(identified, anchors_of, "key long, anchor long"), "anchors")
-        counted = anchors.groupBy("anchor").count().filter(F.col("count") > 1)
-        parts = F.ceil(F.col("count") / self.part_documents).cast("int").alias("parts")
-        # Stored, both sides come straight from a shuffle, which lets Spark split a busy anchor.
-        shared = anchors.join(stored(counted.select("anchor", parts), "shared-anchors"), "anchor")
-        return shared.groupBy("key").agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+        counted = map_chunks(texts.select("text"), recurring, "run long, texts long").groupBy("run").sum("texts")
+        return counted.orderBy(F.desc("sum(texts)"), "run").limit(_LISTED_RUNS).toArrow()["run"].to_numpy()
 
-    def _contexts(self, chunk: pa.RecordBatch) -> Columns:
+    def _contexts(self, chunk: pa.RecordBatch, select: _Selection) -> Columns:
         """The suffixes at shared anchors. Those that one text repeats, as periodic text does, travel as one row."""
         words = Words(chunk["text"])
-        suffixes = Suffixes.select(words, self.min_words, self.anchor_words)
+        suffixes = select(words)
         parts = _parts_of(suffixes, chunk["shared"])
         shared = np.flatnonzero(parts)
         kinds = suffixes.context_hashes(shared, self.min_words)
@@ -162,6 +174,24 @@ class PassageRemover:
         }
 
 
+def _shared_anchors(texts: DataFrame, select: _Selection, part_documents: int) -> DataFrame:
+    """Each text's ``key`` and the anchors ``shared`` with others, with the number of parts for each."""
+
+    def anchors_of(chunk: pa.RecordBatch) -> Columns:
+        suffixes = select(Words(chunk["text"]))
+        order = np.lexsort((suffixes.anchors, suffixes.owners))
+        different = order[changes(suffixes.owners[order], suffixes.anchors[order])]
+        return {"key": chunk["key"].take(suffixes.owners[different]), "anchor": suffixes.anchors[different]}
+
+    identified = texts.dropna(subset="doc_id").select(F.xxhash64("doc_id", text_hash()).alias("key"), "text")
+    anchors = stored(map_chunks(identified, anchors_of, "key long, anchor long"), "anchors")
+    counted = anchors.groupBy("anchor").count().filter(F.col("count") > 1)
+    parts = F.ceil(F.col("count") / part_documents).cast("int").alias("parts")
+    # Stored, both sides come straight from a shuffle, which lets Spark split a busy anchor.
+    shared = anchors.join(stored(counted.select("anchor", parts), "shared-anchors"), "anchor")
+    return shared.groupBy("key").agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+
+
 def _parts_of(suffixes: Suffixes, shared: pa.Array) -> np.ndarray:
     """Into how many parts each suffix's anchor is split; zero if it is not among ``shared``."""
     entries = shared.flatten()

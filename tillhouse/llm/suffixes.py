@@ -3,6 +3,9 @@
 A *window* is ``window_words`` consecutive words. Its *anchor* is the run of ``anchor_words`` words in it with the least
 hash, its minimiser. Equal windows have equal anchors at the same place, so it is enough to keep the suffixes that
 start at anchors, each with the windows that chose it as its *context*.
+
+Runs known to be common rank after all others (weighted minimisers; Jain et al., Bioinformatics 2020). A window that
+only overlaps a popular passage is then anchored in its own words, and never joins the crowd at the passage's anchors.
 """
 
 from __future__ import annotations
@@ -12,13 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from tillhouse.llm.arrays import changes, mixed, offsets_of, over_windows, owners_of, ranges
+from tillhouse.llm.arrays import changes, distinct_pairs, mixed, offsets_of, over_windows, owners_of, ranges
 from tillhouse.llm.words import Words
 
 # Words are compared as 32-bit hashes, and only beside anchors that agree in 64 bits.
 SYMBOL = np.dtype("<u4")
 
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
+_SLOT_BITS = 2**22 - 1
 
 
 @dataclass(frozen=True)
@@ -36,11 +40,15 @@ class Suffixes:
     symbols: np.ndarray
 
     @classmethod
-    def select(cls, words: Words, window_words: int, anchor_words: int) -> Suffixes:
-        """Keep a suffix at the leftmost minimiser of every window."""
+    def select(cls, words: Words, window_words: int, anchor_words: int, common: np.ndarray) -> Suffixes:
+        """Keep a suffix at the leftmost minimiser of every window, avoiding the ``common`` runs where possible."""
         hashes = words.hashes()
         runs = over_windows(hashes, anchor_words, mixed)
-        ranked = runs & ~_PLACE_BITS | np.arange(len(runs), dtype=np.uint64)
+        # A rare run that shares a slot with a common one is avoided too, which does no harm.
+        avoided = np.zeros(_SLOT_BITS + 1, bool)
+        avoided[common & _SLOT_BITS] = True
+        ranked = runs >> np.uint64(1) & ~_PLACE_BITS | np.arange(len(runs), dtype=np.uint64)
+        ranked[avoided[runs.view(np.int64) & _SLOT_BITS]] |= np.uint64(1 << 63)
         least = over_windows(ranked, window_words - anchor_words + 1, np.minimum)
         windows = np.flatnonzero(words.within_one_text(window_words))
         chosen = (least[windows] & _PLACE_BITS).astype(np.int64)
@@ -58,6 +66,16 @@ class Suffixes:
         return mixed(mixed(first, last), lengths.view(np.uint64))
 
 
+def recurring_runs(words: Words, anchor_words: int, min_texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Short hashes of the runs that at least ``min_texts`` of a batch's texts have, and how many have each."""
+    whole = words.within_one_text(anchor_words)
+    runs = over_windows(words.hashes(), anchor_words, mixed)[whole].view(np.int64)
+    runs, _ = distinct_pairs(runs & 0x7FFFFFFF, words.owners[: len(whole)][whole])
+    first = np.flatnonzero(changes(runs))
+    texts = np.diff(first, append=len(runs))
+    return runs[first[texts >= min_texts]], texts[texts >= min_texts]
+
+
 def window_hashes(symbols: np.ndarray, starts: np.ndarray, window_words: int) -> np.ndarray:
     """A 64-bit hash of the window at each of ``starts``."""
     hashes = np.zeros(len(starts), np.uint64)
