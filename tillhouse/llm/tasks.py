@@ -51,7 +51,13 @@ def map_partitions(
     """Let ``work`` turn each partition's batches into sets of columns, named as in ``schema``."""
     ship_package(rows.sparkSession)
     target = _arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (_batch(columns, target) for columns in work(batches)), schema)
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, target) for columns in work(batches))
+        # The worker outlives its task, and would sit idle on all the memory that Arrow ever took.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_task, schema)
 
 
 def map_chunks(
