@@ -154,23 +154,29 @@ class PassageRemover:
         earliest = np.full(len(classes), np.iinfo(np.int64).max)
         np.minimum.at(earliest, classes, doc_ids)
         repeated = doc_ids > earliest[classes]
-        settled = merged_spans(suffixes[repeated], shifts[repeated], shifts[repeated] + self.min_words)
+        starts, start_offsets = list_values(contexts["starts"])
+
+        def in_texts(rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            repeats = np.diff(start_offsets)[rows]
+            each, origins = owners_of(repeats), starts[ranges(start_offsets[rows], repeats)]
+            return rows[each], origins + low[each], origins + high[each]
+
+        in_contexts = merged_spans(suffixes[repeated], shifts[repeated], shifts[repeated] + self.min_words)
+        settled = merged_spans(*in_texts(*in_contexts))
 
         undecided = ~repeated & np.asarray(contexts["split"])[suffixes]
-        claimed = suffixes[undecided], shifts[undecided], shifts[undecided] + self.min_words
-        claims = window_hashes(symbols, offsets[suffixes[undecided]] + shifts[undecided], self.min_words)
+        claimants, shifts = suffixes[undecided], shifts[undecided]
+        claimed = in_texts(claimants, shifts, shifts + self.min_words)
+        claims = window_hashes(symbols, offsets[claimants] + shifts, self.min_words).view(np.int64)
+        claims = pa.array(np.repeat(claims, np.diff(start_offsets)[claimants]))
 
         rows, low, high = map(np.concatenate, zip(settled, claimed))
-        claims = pa.concat_arrays([pa.nulls(len(settled[0]), pa.int64()), pa.array(claims.view(np.int64))])
-        starts, start_offsets = list_values(contexts["starts"])
-        repeats = np.diff(start_offsets)[rows]
-        spans, origins = owners_of(repeats), starts[ranges(start_offsets[rows], repeats)]
         return {
-            "doc_id": contexts["doc_id"].take(rows[spans]),
-            "text_hash": contexts["text_hash"].take(rows[spans]),
-            "start": origins + low[spans],
-            "end": origins + high[spans],
-            "claim": claims.take(spans),
+            "doc_id": contexts["doc_id"].take(rows),
+            "text_hash": contexts["text_hash"].take(rows),
+            "start": low,
+            "end": high,
+            "claim": pa.concat_arrays([pa.nulls(len(settled[0]), pa.int64()), claims]),
         }
 
 
