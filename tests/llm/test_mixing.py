@@ -50,8 +50,9 @@ def test_seats_are_those_of_awarding_the_highest_quotient_one_at_a_time(spark):
     assert [row[-1] for row in sorted(rows_of(won))] == [seats for house in houses for seats in seat_by_seat(*house)]
 
 
-def test_sources_get_their_capped_targets_whatever_the_partitioning(corpus):
-    mixture = replace(recipe.MIXTURE, shard_words=3000)
+@pytest.mark.parametrize("district_shards", [3, 4096])
+def test_sources_get_their_capped_targets_whatever_the_partitioning(corpus, district_shards):
+    mixture = replace(recipe.MIXTURE, shard_words=3000, district_shards=district_shards)
     selected = mixture.select(corpus)
     assert not any(mark in physical_plan(selected) for mark in ("Python", "Pandas", "Arrow"))
     rows = selected.collect()
@@ -80,3 +81,14 @@ def test_resampling_repeats_whole_rows_by_named_weights_and_the_seed_picks_which
     assert set(rows) <= set(rows_of(corpus))
     assert words.keys() == {"hot", None} and words[None] == pytest.approx(6200, rel=0.05)
     assert set(rows) != set(rows_of(replace(mixture, seed=1).resample(corpus)))
+
+
+@pytest.mark.parametrize("text", ["the same three", None])
+def test_a_third_of_all_rows_alike_and_without_ids_are_spread_over_the_tasks(strained, text):
+    strained.conf.set("spark.sql.shuffle.partitions", "8")
+    docs = documents(strained, [(None, text, "copies")] * 1000 + [(number, "a b", "web") for number in range(2000)])
+    mixture = Mixture({"copies": 3, "web": 4}, budget=1.5, shard_words=50, district_shards=8)
+    selected = mixture.select(docs).withColumn("task", F.spark_partition_id())
+    copies = [row for row in selected.collect() if row.source == "copies"]
+    assert len(copies) == 1000 and max(Counter(row.task for row in copies).values()) < 400
+    assert sum(row.taken for row in copies) == pytest.approx(4500 if text else 0, rel=0.011)

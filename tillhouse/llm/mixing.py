@@ -1,9 +1,9 @@
 """Mixing sources to target weights in blocks of equally many words, with DataFrame functions only.
 
-Sources win whole blocks by the Sainte-Laguë method, and each source's blocks are apportioned to its shards in the same
-way. A shard lays its documents end to end in a seeded order, on a ring, and takes its quota of consecutive blocks
-from a seeded block on. Going round more than once repeats documents evenly, and at most two documents of a shard are
-taken in part. A large source has many shards, so no task ever holds a whole one.
+Sources win whole blocks by the Sainte-Laguë method. Each source's blocks are apportioned in the same way to districts
+of its shards, and each district's to its shards. A shard lays its documents end to end in a seeded order, on a ring,
+and takes its quota of consecutive blocks from a seeded block on. Going round more than once repeats documents evenly,
+and at most two documents of a shard are taken in part. No task holds all documents or all shards of a large source.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ class Mixture:
     max_repeats: int = 2
     block_words: int = 1024
     shard_words: int = 250_000
+    district_shards: int = 4096
     seed: int = 0
 
     def select(self, documents: DataFrame) -> DataFrame:
@@ -46,20 +47,22 @@ class Mixture:
 
         Sizes are in words. ``spans`` has the ``start`` and ``end`` word of each use, and ``taken`` is their sum.
         """
-        size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sized = stored(documents.select("doc_id", F.col("source").cast("string"), size.alias("size")), "sizes")
-        sources = stored(self.source_quotas(sized), "source-quotas")
-
-        shard_count = F.greatest(F.ceil(F.col("source_size") / self.shard_words), F.lit(1))
-        shard = F.pmod(self._seeded("shard", "doc_id", "size"), shard_count)
-        sharded = join_null_safe(sized, sources, ["source"]).withColumn("shard", shard)
-        shards = sharded.groupBy("source", "blocks", "shard").agg(F.sum("size").alias("ring"))
-        quotas = sainte_lague(shards, "quota", F.col("ring"), F.col("blocks"), "shard", ["source"])
-        quotas = stored(quotas.drop("blocks"), "shard-quotas")
-
-        shuffled = Window.partitionBy("source", "shard").orderBy(self._seeded("order", "doc_id"), "doc_id", "size")
-        position = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-        placed = join_null_safe(sharded.withColumn("position", position), quotas, ["source", "shard"])
+        bundles = stored(self._bundles(documents), "sizes")
+        sources = stored(self._source_quotas(bundles), "source-quotas")
+
+        first_shard = F.pmod(self._seeded("shard", "doc_id", "size"), "shards")
+        shard = (first_shard + F.col("bundle")) % F.col("shards")
+        sharded = join_null_safe(bundles, sources, ["source"]).withColumn("shard", shard)
+        quotas = stored(self._shard_quotas(sharded), "shard-quotas")
+
+        order = self._seeded("order", "doc_id"), "doc_id", "size", "bundle"
+        so_far = Window.partitionBy("source", "shard").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        laid_out = sharded.withColumn("bundle_end", F.sum("words").over(so_far))
+        placed = (
+            join_null_safe(laid_out, quotas, ["source", "shard"])
+            .withColumn("from_end", F.explode(F.sequence(F.lit(1), "rows")))
+            .withColumn("position", F.col("bundle_end") - F.col("from_end") * F.col("size"))
+        )
         taken = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
         return placed.withColumn("spans", self._spans()).select(
             "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "spans"
@@ -72,10 +75,25 @@ class Mixture:
         marked = with_decisions(documents, wanted, doc_id=F.col("doc_id"), source=F.col("source").cast("string"))
         return marked.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
-    def source_quotas(self, sized: DataFrame) -> DataFrame:
-        """Each ``source`` of rows with a ``size``: its ``source_size``, ``target``, ``block_size`` and ``blocks``."""
+    def _bundles(self, documents: DataFrame) -> DataFrame:
+        """Rows alike in ``doc_id``, ``source`` and ``size``, counted, with a ``bundle`` number for each shard's worth.
+
+        Nothing else tells such rows apart, and without the number they would all fall into one shard.
+        """
+        size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+        sized = documents.select("doc_id", F.col("source").cast("string"), size.alias("size"))
+        most = F.ceil(self.shard_words / F.greatest("size", F.lit(1)))
+        bundle = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / most) - 1))
+        rows = F.least(most, F.col("count") - F.col("bundle") * most)
+        numbered = sized.groupBy(*sized.columns).count().withColumn("bundle", bundle)
+        return numbered.select(*sized.columns, "bundle", rows.alias("rows"), (rows * F.col("size")).alias("words"))
+
+    def _source_quotas(self, bundles: DataFrame) -> DataFrame:
+        """Each ``source`` with its ``source_size``, ``target``, ``block_size``, ``blocks`` and number of ``shards``."""
         everything = Window.partitionBy()
-        sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+        # Texts without words take no room on a ring, but they do in a task.
+        shards = F.ceil(F.greatest(F.sum("words"), F.sum("rows")) / self.shard_words)
+        sources = bundles.groupBy("source").agg(F.sum("words").alias("source_size"), shards.alias("shards"))
         weighed = sources.withColumns(
             {"weight": self._weight(), "budget": self.budget * F.sum("source_size").over(everything)}
         )
@@ -86,7 +104,18 @@ class Mixture:
         seats = F.round(F.sum("target").over(everything) / F.col("block_size")).cast("long")
         house = targets.withColumn("block_size", block_size).withColumn("seats", seats)
         won = sainte_lague(house, "blocks", F.col("target"), F.col("seats"), "source")
-        return won.select("source", "source_size", "target", "block_size", "blocks")
+        return won.select("source", "source_size", "target", "block_size", "blocks", "shards")
+
+    def _shard_quotas(self, sharded: DataFrame) -> DataFrame:
+        """Each ``source`` and ``shard`` with the words on its ``ring`` and its ``quota`` of blocks."""
+        shards = sharded.groupBy("source", "blocks", "shard").agg(F.sum("words").alias("ring"))
+        shards = shards.withColumn("district", F.floor(F.col("shard") / self.district_shards))
+        districts = shards.groupBy("source", "blocks", "district").agg(F.sum("ring").alias("votes"))
+        seated = sainte_lague(districts, "seats", F.col("votes"), F.col("blocks"), "district", ["source"])
+        house = ["source", "district"]
+        members = join_null_safe(shards, seated.select(*house, "seats"), house)
+        quotas = sainte_lague(members, "quota", F.col("ring"), F.col("seats"), "shard", house)
+        return quotas.select("source", "shard", "ring", "quota")
 
     def _weight(self) -> Column:
         source = F.col("source")
