@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.revenue import takings
 from tillhouse.datasets import ADD_TO_CART, PAGE_VIEW, PURCHASE
 from tillhouse.functions.aggregates import summed
-from tillhouse.functions.times import DAY, HOUR, shifted, time_slice, utc_date
+from tillhouse.functions.times import DAY, shifted, utc_date
 from tillhouse.functions.values import holds, page_path
 from tillhouse.operators.graphs import propagate
 from tillhouse.operators.lookahead import with_next
@@ -49,12 +49,10 @@ def funnel(timed_clicks: DataFrame) -> DataFrame:
         F.count_if(F.col("first_view") < F.col("last_cart")).alias("carted"),
     )
 
-    # The last step needs a cart addition between the first view and the last purchase. Looking for it hour by
-    # hour keeps a busy user's day from meeting in one task.
-    hours = F.sequence(time_slice("first_view", HOUR), time_slice("last_purchase", HOUR))
-    hopeful = visits.filter(F.col("first_view") < F.col("last_purchase")).withColumn("hour", F.explode(hours))
-    carts = timed_clicks.filter(F.col("action") == ADD_TO_CART).select("user_id", "ts").distinct()
-    between = hopeful.join(carts.withColumn("hour", time_slice("ts", HOUR)), ["user_id", "hour"]).filter(
+    # The last step needs a cart addition between the first view and the last purchase.
+    hopeful = visits.filter(F.col("first_view") < F.col("last_purchase")).withColumn("visit", _visit_at("first_view"))
+    carts = timed_clicks.filter(F.col("action") == ADD_TO_CART).select(_visit_at("ts").alias("visit"), "ts")
+    between = salted_join(checkpointed(carts), hopeful, "visit").filter(
         (F.col("first_view") < F.col("ts")) & (F.col("ts") < F.col("last_purchase"))
     )
     buyers = between.groupBy("activity_date").agg(F.count_distinct("user_id").alias("purchased"))
@@ -96,6 +94,10 @@ def _time_of(action: str) -> Column:
     return F.when(F.col("action") == action, F.col("ts"))
 
 
+def _visit_at(time: str) -> Column:
+    return F.concat_ws(" ", F.unix_date(utc_date(time)), "user_id")
+
+
 def _moves(timed_clicks: DataFrame, state: Sequence[str], gap: timedelta) -> DataFrame:
     """The move that each click with a page makes: its ``state`` columns, the ``next`` state and a ``move_count``.
 
