@@ -6,9 +6,10 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of
-from tillhouse.operators.lookahead import count_ahead, sums_ahead, with_next
+from tillhouse.operators.lookahead import sums_ahead, with_next
 
 REACH = timedelta(minutes=10)
+BURSTS = [("a", 20), ("a", 30), (None, 48)]
 
 
 def moments(seed, count):
@@ -18,6 +19,14 @@ def moments(seed, count):
     return random.sample([(key, time) for key in ("a", "b", None) for time in times], count)
 
 
+def one_short_burst(spark):
+    """Rows for 16 tasks, a third of them on key 0 and within a second."""
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    return spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "timestamp_micros(if(id % 3 = 0, id, id * 10000000)) AS t", "0 AS tie", "1 AS n"
+    )
+
+
 def with_sum_ahead(rows):
     def ahead(key, time):
         return sum(amount for owner, later, amount in rows if owner == key and time <= later < time + REACH)
@@ -37,10 +46,7 @@ def test_the_next_row_is_found_within_reach_only(strained):
 
 
 def test_a_third_of_all_rows_on_one_key_within_a_second_are_spread_over_the_tasks(strained):
-    strained.conf.set("spark.sql.shuffle.partitions", "16")
-    rows = strained.range(30_000).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "timestamp_micros(if(id % 3 = 0, id, id * 10000000)) AS t", "0 AS tie"
-    )
+    rows = one_short_burst(strained)
     linked = with_next(rows, "key", "t", ["tie"], REACH).withColumn("task", F.spark_partition_id())
     by_task = [size for _, size in rows_of(linked.filter("key = 0").groupBy("task").agg(F.count("next")))]
     assert sum(by_task) == 9_999 and max(by_task) < 4_000
@@ -48,7 +54,7 @@ def test_a_third_of_all_rows_on_one_key_within_a_second_are_spread_over_the_task
 
 def test_counts_cover_the_span_without_its_end(strained):
     rows = [(*moment, 1 + place % 3) for place, moment in enumerate(moments(3, 200))]
-    result = count_ahead(frame(strained, rows, "key string, t timestamp, n bigint"), "key", "t", REACH, "n", "ahead")
+    result = sums_ahead(frame(strained, rows, "key string, t timestamp, n bigint"), "key", "t", REACH, ahead="n")
     assert_same_rows(result, with_sum_ahead(rows))
 
 
@@ -56,3 +62,17 @@ def test_sums_cover_the_span_without_its_end_and_stay_sharp_beside_huge_amounts(
     rows = [(*moment, 1e18 if place % 20 == 0 else 0.01 * place) for place, moment in enumerate(moments(2, 200))]
     result = sums_ahead(frame(strained, rows, "key string, t timestamp, x double"), "key", "t", REACH, ahead="x")
     assert_same_rows(result, with_sum_ahead(rows))
+
+
+def test_sums_reach_from_quiet_slices_into_crowded_ones_and_out_again(strained):
+    bursts = [(key, at(minute, seconds=second + 0.5)) for key, minute in BURSTS for second in range(200)]
+    rows = [(*moment, 1 + place % 3) for place, moment in enumerate([*moments(4, 200), *bursts])]
+    result = sums_ahead(frame(strained, rows, "key string, t timestamp, n bigint"), "key", "t", REACH, ahead="n")
+    assert_same_rows(result, with_sum_ahead(rows))
+
+
+def test_the_sums_of_a_third_of_all_rows_within_a_second_are_spread_over_the_tasks(strained):
+    summed = sums_ahead(one_short_burst(strained), "key", "t", REACH, ahead="n")
+    burst = summed.withColumn("task", F.spark_partition_id()).filter("key = 0")
+    assert sorted(rows_of(burst.select("ahead"))) == [(count,) for count in range(1, 10_001)]
+    assert max(size for _, size in rows_of(burst.groupBy("task").agg(F.count_if(F.col("ahead") > 0)))) < 4_000

@@ -11,8 +11,9 @@ from tillhouse.datasets import CLICKS
 from tillhouse.functions.aggregates import sum_if
 from tillhouse.functions.times import floor_div, parse_instant, utc_date, utc_hour
 from tillhouse.operators.columns import with_costly_column
-from tillhouse.operators.lookahead import count_ahead
+from tillhouse.operators.lookahead import sums_ahead
 from tillhouse.operators.running import exact_percentile, value_ranks
+from tillhouse.runtime import checkpointed
 
 _ACTIVE_PERIODS = {"daily_users": 1, "users_7d": 7, "users_28d": 28}
 
@@ -62,7 +63,7 @@ def bursts(clicks_as_sent: DataFrame, span: timedelta = timedelta(seconds=60), s
     distinct = clicks_as_sent.select(*CLICKS.columns).distinct()
     timed = with_costly_column(distinct, "ts", parse_instant(F.col("ts"))).dropna(subset="ts")
     instants = timed.groupBy("user_id", "ts").agg(F.count("*").alias("clicks"))
-    windows = count_ahead(instants, "user_id", "ts", span, "clicks", name="burst")
+    windows = sums_ahead(checkpointed(instants), "user_id", "ts", span, burst="clicks")
     peak = F.min(F.struct((-F.col("burst")).alias("negated"), "ts"))
     peaks = windows.groupBy("user_id").agg(
         F.sum("clicks").alias("click_count"), (-peak["negated"]).alias("peak_clicks"), peak["ts"].alias("peak_start")

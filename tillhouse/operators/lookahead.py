@@ -1,73 +1,49 @@
-"""Looking a bounded time ahead along each key's rows.
-
-Time is cut into slices, and rows that the slice before can see are copied into it. Each key and slice is then a
-window of its own, so a busy key is spread over as many tasks as it has slices.
-"""
+"""Looking a bounded time ahead along each key's rows, however many of them fall into however short a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import micros, shifted, time_slice
-from tillhouse.operators.running import After, along_time
+from tillhouse.operators.running import After, Before, along_time, within_small_groups
 from tillhouse.runtime import checkpointed
 
-# Longer slices copy fewer rows but split a busy key less finely.
-_REACHES_PER_SLICE = 8
-
 
 def with_next(rows: DataFrame, key: str, time: str, ties: Sequence[str], reach: timedelta) -> DataFrame:
     """Add ``next``: the ``ties`` columns of the key's following row if that is at most ``reach`` later, else null.
 
-    Rows are ordered by ``time`` and then ``ties``, and no two of a key may be equal in all of those. This needs no
-    overlapping slices: only the first row of each band of time is passed back to the band before.
+    Rows are ordered by ``time`` and then ``ties``, and no two of a key may be equal in all of those. Only the first
+    row of each band of time is passed back to the band before.
     """
     linked = along_time(checkpointed(rows), [key], [time, *ties], next=After(F.min, F.struct(time, *ties)))
     following = F.col("next")
     return linked.withColumn("next", F.when(following[time] <= shifted(time, reach), following.dropFields(time)))
 
 
-def count_ahead(rows: DataFrame, key: str, time: str, span: timedelta, count: str, name: str) -> DataFrame:
-    """Add ``name``: the key's sum of the whole numbers ``count`` from the row's time until just before ``span`` later.
-
-    It is the difference of two running totals, which take one pass however many rows a span holds.
-    """
-    in_order = Window.partitionBy(key, "_slice").orderBy(F.unix_micros(time))
-    up_to_end = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, micros(span) - 1))
-    before_start = F.zeroifnull(F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, -1)))
-    sliced = _with_overlap(rows, time, span * _REACHES_PER_SLICE, span)
-    return sliced.withColumn(name, up_to_end - before_start).filter(~F.col("_copy")).select(*rows.columns, name)
-
-
 def sums_ahead(rows: DataFrame, key: str, time: str, span: timedelta, **sums: str) -> DataFrame:
     """Add, for each ``name=column``, the key's sum of ``column`` from the row's time until just before ``span`` later.
 
-    There must be one row per key and time. With slices as long as the span, a sum is the rest of the row's own
+    There must be one row per key and time, and ``rows`` should be cheap to read again. Time is cut into slices as
+    long as the span, and each row is copied into the slice before its own. A sum is then the rest of the row's own
     slice plus the start of the next. That takes one pass each way however many rows a span holds, and subtracts
-    nothing, so a huge amount nearby cannot blur a small sum.
+    nothing, so a huge amount nearby cannot blur a small sum. A crowded slice is split over many tasks.
     """
     is_copy = F.col("_copy")
-    in_slice = Window.partitionBy(key, "_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest_of_own = in_slice.orderBy(F.desc("_offset"))
-    start_of_next = in_slice.orderBy("_offset", "_copy")
-    totals = {
-        name: F.zeroifnull(F.sum(F.when(~is_copy, F.col(column))).over(rest_of_own))
-        + F.zeroifnull(F.sum(F.when(is_copy, F.col(column))).over(start_of_next))
-        for name, column in sums.items()
-    }
-    sliced = _with_overlap(rows, time, span, span).filter(~is_copy | F.coalesce(*sums.values()).isNotNull())
-    return sliced.withColumns(totals).filter(~is_copy).select(*rows.columns, *sums)
-
-
-def _with_overlap(rows: DataFrame, time: str, length: timedelta, reach: timedelta) -> DataFrame:
-    own = F.array(F.lit(False))
-    both = F.array(F.lit(False), F.lit(True))
-    return (
-        rows.withColumn("_offset", F.pmod(F.unix_micros(time), F.lit(micros(length))))
-        .withColumn("_copy", F.explode(F.when(F.col("_offset") <= micros(reach), both).otherwise(own)))
-        .withColumn("_slice", time_slice(time, length) - F.col("_copy").cast("int"))
+    sliced = (
+        rows.withColumn("_copy", F.explode(F.lit([False, True])))
+        .filter(~is_copy | F.coalesce(*sums.values()).isNotNull())
+        .withColumn("_slice", time_slice(time, span) - is_copy.cast("int"))
+        .withColumn("_offset", F.pmod(F.unix_micros(time), F.lit(micros(span))))
     )
+    measures, totals = {}, {}
+    for name, column in sums.items():
+        rest_of_own, start_of_next = f"_rest_{name}", f"_start_{name}"
+        measures[rest_of_own] = After(F.sum, F.when(~is_copy, F.col(column)))
+        measures[start_of_next] = Before(F.sum, F.when(is_copy, F.col(column)))
+        totals[name] = F.zeroifnull(column) + F.zeroifnull(rest_of_own) + F.zeroifnull(start_of_next)
+    measured = within_small_groups(sliced, [key, "_slice"], ["_offset", "_copy"], **measures)
+    return measured.filter(~is_copy).withColumns(totals).select(*rows.columns, *sums)

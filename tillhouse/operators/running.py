@@ -8,7 +8,7 @@ then placed at the head of its band, where a window over the band alone finishes
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import union_all
+from tillhouse.operators.skew import Salting
 from tillhouse.runtime import checkpointed
 
 # Numbers fall into bands on a logarithmic scale, each under one percent wide.
@@ -64,18 +65,12 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], band: Co
     ``rows`` are used twice, for the carries and for the result. If they are an aggregate of which the measures use
     every column, Spark reads its shuffle twice rather than compute it again.
     """
-    banded = rows.withColumns({"_band": band, **{name: measure.value for name, measure in measures.items()}})
-
-    def spread(frame: DataFrame, group: Sequence[str], first: Sequence[Column], by: Sequence[str]) -> DataFrame:
-        return frame.withColumns(
-            {name: measure.aggregate(name).over(measure.frame(group, first, by)) for name, measure in measures.items()}
-        )
-
+    banded = rows.withColumns({"_band": band, **_values(measures)})
     bands = banded.groupBy(*keys, "_band").agg(*(each.aggregate(name).alias(name) for name, each in measures.items()))
-    carries = spread(bands, keys, [], ["_band"]).withColumn("_carry", F.lit(True))
+    carries = _windowed(bands, keys, [], ["_band"], measures).withColumn("_carry", F.lit(True))
     # An overall carry already includes its own band, whose rows must not add to it again.
     members = banded.drop(*(name for name, measure in measures.items() if isinstance(measure, Overall)))
-    finished = spread(union_all([members, carries]), [*keys, "_band"], [F.desc("_carry")], order)
+    finished = _windowed(union_all([members, carries]), [*keys, "_band"], [F.desc("_carry")], order, measures)
     return finished.filter(F.col("_carry").isNull()).select(*rows.columns, *measures)
 
 
@@ -84,12 +79,21 @@ def along_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **mea
 
     The bands are narrow where rows are dense, so a key's burst is split however short it is. Finding them runs a job.
     """
-    bands = _BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = rows.withColumn("_time", F.unix_micros(order[0]).cast("double"))
-    bounds = placed.approxQuantile("_time", [band / bands for band in range(1, bands)], 0.25 / bands) or [0.0]
-    bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="_time", outputCol="_period")
-    banded = bucketizer.transform(placed).drop("_time")
-    return running(banded, keys, order, F.col("_period").cast("int"), **measures).drop("_period")
+    return _in_equal_bands(rows, keys, order, F.unix_micros(order[0]), measures)
+
+
+def within_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """:func:`running` where most keys have few rows and ``order`` begins with a number.
+
+    Carries would be as many as the rows, so only the keys measured to be busy are cut into bands, and the others take
+    a plain window. Measuring runs a job, so ``rows`` should be cheap to read again.
+    """
+    salting = Salting.measure(rows, *keys)
+    is_busy = salting.is_busy(*keys)
+    parts = [_windowed(rows.filter(~is_busy).withColumns(_values(measures)), keys, [], order, measures)]
+    if salting.salts:
+        parts.append(_in_equal_bands(rows.filter(is_busy), keys, order, F.col(order[0]), measures))
+    return union_all(parts)
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Column) -> DataFrame:
@@ -139,3 +143,28 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         shifts[number] = passed + 1 - first_id
         passed += size
     return ranges.select(*rows.columns, (F.col("_id") + F.get(F.lit(shifts), "_range")).alias(name))
+
+
+def _values(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    return {name: measure.value for name, measure in measures.items()}
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], first: Sequence[Column], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Replace each measure's column of values by their aggregate over its frame."""
+    return rows.withColumns(
+        {name: measure.aggregate(name).over(measure.frame(keys, first, order)) for name, measure in measures.items()}
+    )
+
+
+def _in_equal_bands(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: Column, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """:func:`running` in bands between the quantiles of the number ``place``."""
+    bands = _BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("_place", place.cast("double"))
+    bounds = placed.approxQuantile("_place", [band / bands for band in range(1, bands)], 0.25 / bands) or [0.0]
+    bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="_place", outputCol="_period")
+    banded = bucketizer.transform(placed).drop("_place")
+    return running(banded, keys, order, F.col("_period").cast("int"), **measures).drop("_period")

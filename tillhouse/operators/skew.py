@@ -25,10 +25,10 @@ class Salting:
     salts: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Salting:
+    def measure(cls, rows: DataFrame, *keys: str) -> Salting:
         """Find the busy keys of ``rows``. This runs a job, so ``rows`` should be cheap to read again."""
         portions = _PORTIONS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sizes = rows.select(F.xxhash64(key).alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("size"))
+        sizes = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").agg(F.count("*").alias("size"))
         # The total comes with the largest keys, and fewer than ``portions`` keys can hold more than a portion each.
         largest = dict(sizes.orderBy(F.desc("size")).limit(portions).collect())
         portion = math.ceil(largest.pop(None, 0) / portions)
@@ -47,11 +47,16 @@ class Salting:
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(copied, [key, "_salt"], how).drop("_salt")
 
-    def _salt_count(self, key: str) -> Column:
+    def is_busy(self, *keys: str) -> Column:
+        """Whether a row's ``keys`` were measured to be busy."""
+        return self._salt_count(*keys) > 1 if self.salts else F.lit(False)
+
+    def _salt_count(self, *keys: str) -> Column:
         hashes_by_count = defaultdict(list)
         for key_hash, count in self.salts.items():
             hashes_by_count[count].append(f"{key_hash}L")
-        cases = [f"WHEN xxhash64(`{key}`) IN ({', '.join(own)}) THEN {count}" for count, own in hashes_by_count.items()]
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        cases = [f"WHEN {hashed} IN ({', '.join(own)}) THEN {count}" for count, own in hashes_by_count.items()]
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 

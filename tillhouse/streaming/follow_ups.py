@@ -74,9 +74,10 @@ class FollowUps:
             both = union_all([table.before(batch_id, nearby), arrived.withColumn("is_new", F.lit(True))])
             marks = [F.max(name).alias(name) for name in ("is_new", "affected")]
             known = both.groupBy(*_KEYS).agg(*summed(*_TALLIES), *marks, F.max("follow_ups").alias("answered"))
-            answers = sums_ahead(known, "user_id", "at", span, follow_ups="events", total="amount")
             corrected = F.col("affected") & (F.col("triggers") > 0) & (F.col("follow_ups") != F.col("answered"))
-            table.write(answers.filter(F.col("is_new") | corrected).withColumn("day", utc_date("at")), batch_id)
+            with cached(known):
+                answers = sums_ahead(known, "user_id", "at", span, follow_ups="events", total="amount")
+                table.write(answers.filter(F.col("is_new") | corrected).withColumn("day", utc_date("at")), batch_id)
 
 
 def _day(shift: timedelta) -> Column:
