@@ -62,3 +62,13 @@ def test_odd_rows_and_edits_have_defined_results_and_little_of_a_long_text_is_en
     expected = [(row[0], text, len(plain_ids(recipe.STORAGE_TOKENIZER, text))) for row, text in zip(rows, texts)]
     assert_same_rows([row[:3] for row in got], expected)
     assert max(row[3] for row in got) < 400
+
+
+def test_rows_without_a_tree_are_counted_whole_before_they_are_edited(spark):
+    vocabulary = Vocabulary.load(spark, recipe.STORAGE_TOKENIZER)
+    docs = documents(spark, enumerate(ODD_TEXTS))
+    grown = token_counts.count(docs, vocabulary).unionByName(docs, allowMissingColumns=True).repartition(1)
+    edited = token_counts.apply_edits(grown, F.expr("array(struct(0, 0, 'New '))"), vocabulary)
+    pairs = [(text, f"New {text or ''}") for text in ODD_TEXTS]
+    expected = [tuple(len(plain_ids(recipe.STORAGE_TOKENIZER, text)) for text in pair) for pair in pairs]
+    assert_same_rows(edited.select("n_tokens_before", "n_tokens"), expected * 2)

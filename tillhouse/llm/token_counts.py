@@ -51,12 +51,14 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: Vocabulary) -> Da
     An edit replaces ``length`` characters from the zero-based ``start`` by ``replacement``; all positions refer to
     the text before any of them. Edits apply in the order of their starts, ties in the order given. What lies outside
     the text or was replaced already is left out of an edit's range. A null length or replacement is empty, and a null
-    edit or one without a start is ignored. A null text is edited as an empty one, and stays null without edits.
+    edit or one without a start is ignored. A null text is edited as an empty one, and stays null without edits. A
+    row with a null ``tree``, such as a document added to the table since, is counted whole first.
     """
 
     def edit(chunk: pa.RecordBatch) -> Columns:
         texts = chunk["text"].to_pylist()
-        trees = [SegmentTree.from_bytes(content) for content in chunk["tree"].to_pylist()]
+        trees = _stored_trees(chunk, vocabulary)
+        tokens_before = [tree.tokens for tree in trees]
         regions = [
             _touched_regions(tree, len(text or ""), own or [])
             for tree, text, own in zip(trees, texts, chunk["edits"].to_pylist())
@@ -69,11 +71,11 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: Vocabulary) -> Da
             "text": [_spliced(text or "", 0, None, own) if own else text for text, own in zip(texts, replaced)],
             "n_tokens": [tree.tokens for tree in trees],
             "tree": [tree.to_bytes() for tree in trees],
-            "n_tokens_before": chunk["n_tokens"],
+            "n_tokens_before": tokens_before,
             "encoded_chars": [sum(map(len, own)) for own in rewritten],
         }
 
-    rows = id_and_text(counted, "n_tokens", "tree", edits.cast(EDITS).alias("edits"))
+    rows = id_and_text(counted, "tree", edits.cast(EDITS).alias("edits"))
     schema = f"{_COUNTED}, n_tokens_before long, encoded_chars long"
     return map_chunks(rows, edit, schema, chunk_bytes=ENCODING_CHUNK_BYTES)
 
@@ -81,7 +83,7 @@ def apply_edits(counted: DataFrame, edits: Column, vocabulary: Vocabulary) -> Da
 def apply_edit_table(counted: DataFrame, edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`apply_edits` for rows of ``doc_id``, ``start``, ``length`` and ``replacement``; repeats count once."""
     listed = F.sort_array(F.collect_set(F.struct("start", "length", "replacement"))).alias("edits")
-    joined = id_and_text(counted, "n_tokens", "tree").join(edits.groupBy("doc_id").agg(listed), "doc_id", "left")
+    joined = id_and_text(counted, "tree").join(edits.groupBy("doc_id").agg(listed), "doc_id", "left")
     return apply_edits(joined, F.col("edits"), vocabulary)
 
 
@@ -99,6 +101,13 @@ class _Region:
         return _spliced(text, self.start, self.end, self.replacements)
 
 
+def _stored_trees(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> list[SegmentTree]:
+    """Each row's tree, or a new one if it has none."""
+    uncounted = chunk["text"].filter(chunk["tree"].is_null())
+    new = map(SegmentTree.over, _leaves(uncounted, vocabulary) if len(uncounted) else [])
+    return [next(new) if content is None else SegmentTree.from_bytes(content) for content in chunk["tree"].to_pylist()]
+
+
 def _touched_regions(tree: SegmentTree, size: int, edits: Iterable[dict | None]) -> list[_Region]:
     """The regions that hold the edits and one character on either side of each."""
     regions: list[_Region] = []
