@@ -6,7 +6,7 @@ import pytest
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_same_rows, frame
 from tillhouse.llm import neighbours
-from tillhouse.llm.vantage_tree import VantageTree
+from tillhouse.llm.vantage_tree import Nearest, VantageTree
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -26,7 +26,7 @@ def test_a_factor_of_one_is_exact_with_ties_and_copies(leaf_size, shift):
     points = np.random.default_rng(0).integers(0, 5, (400, 3)) + shift
     points[::3] = points[0]
     ids = np.random.default_rng(1).permutation(400)
-    nearest = VantageTree.build(ids, points, leaf_size).search(ids[:60], points[:60], 5, neighbours.EXACT)
+    nearest = VantageTree.build(ids, points, leaf_size).search(Nearest(ids[:60], points[:60], 5), neighbours.EXACT)
     rows = list(zip(ids.tolist(), points.tolist()))
     assert nearest.ids.ravel().tolist() == [row[2] for row in brute_force(rows, rows[:60], 5)]
 
@@ -34,11 +34,24 @@ def test_a_factor_of_one_is_exact_with_ties_and_copies(leaf_size, shift):
 def test_a_greater_factor_examines_less_and_errs_by_at_most_that_factor():
     points, ids = np.random.default_rng(2).normal(size=(4000, 6)), np.arange(4000)
     tree = VantageTree.build(ids, points, 16)
-    exact, relaxed = (tree.search(ids[:200], points[:200], 10, factor) for factor in (1.0, 3.0))
+    exact, relaxed = (tree.search(Nearest(ids[:200], points[:200], 10), factor) for factor in (1.0, 3.0))
     assert 2 * relaxed.examined.mean() < exact.examined.mean() < 2500
     assert (relaxed.distances[:, -1] <= 3 * exact.distances[:, -1]).all()
 
 
+@pytest.mark.parametrize("dimensions", [4, 8, 64])
+def test_a_radius_carried_from_tree_to_tree_keeps_nine_in_ten_true_neighbours(dimensions):
+    points, ids = np.random.default_rng(5).normal(size=(16_000, dimensions)), np.arange(16_000)
+    exact, relaxed = (Nearest(ids[:50], points[:50], 10) for _ in range(2))
+    for shard in np.split(ids, 4):
+        tree = VantageTree.build(shard, points[shard], 64)
+        tree.search(exact, neighbours.EXACT)
+        tree.search(relaxed, neighbours.RELAXED)
+    true = [np.argsort(np.linalg.norm(points - query, axis=1))[1:11].tolist() for query in points[:50]]
+    assert exact.ids.tolist() == true
+    assert np.mean([np.isin(*pair) for pair in zip(true, relaxed.ids)]) >= 0.9
+
+
 def test_many_shards_and_blocks_give_the_brute_force_answer_and_skip_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     usable = [(number, rng.integers(1, 6, 4).astype(float).tolist()) for number in range(300)]

@@ -9,21 +9,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import list_values
-from tillhouse.llm.tasks import Columns, map_groups
-from tillhouse.llm.vantage_tree import VantageTree
-from tillhouse.runtime import stored
+from tillhouse.llm.tasks import Columns, map_groups, map_partitions
+from tillhouse.llm.vantage_tree import Nearest, VantageTree
+from tillhouse.runtime import scratch_folder, stored
 
 EXACT = 1.0
 # Finds over nine in ten true neighbours of normally distributed vectors in 4 to 64 dimensions.
 RELAXED = 2.0
 
+# A block of queries has about this many numbers at most, which take 32 MB.
+_BLOCK_NUMBERS = 2**22
+# The queries that walk a tree together have this many. Measuring them against a leaf takes that times its size.
+_WALK_NUMBERS = 2**17
+_FOUND = "query_id long, vec_id long, score double"
+
 
 def build_index(vectors: DataFrame, shard_size: int = 4096, leaf_size: int = 64) -> DataFrame:
     """One row per tree, which together hold every usable vector. The table can be written and searched later."""
@@ -33,7 +41,6 @@ def build_index(vectors: DataFrame, shard_size: int = 4096, leaf_size: int = 64)
     def plant(shard: pa.Table) -> Columns:
         trees = [VantageTree.build(ids, points, leaf_size) for ids, points in _by_length(shard)]
         return {
-            "shard": [shard["part"][0].as_py()] * len(trees),
             "leaf_size": [leaf_size] * len(trees),
             "ids": [tree.ids for tree in trees],
             "points": [tree.points.ravel() for tree in trees],
@@ -41,40 +48,36 @@ def build_index(vectors: DataFrame, shard_size: int = 4096, leaf_size: int = 64)
         }
 
     precision = dict(vectors.dtypes)["embedding"]
-    schema = f"shard int, leaf_size int, ids array<long>, points {precision}, shells binary"
-    return stored(map_groups(_in_parts(vectors, shard_size)[0], ["part"], plant, schema), "vantage-trees")
+    schema = f"leaf_size int, ids array<long>, points {precision}, shells binary"
+    # A row's shard follows from its values and its partition, so copies spread too and a repeated task deals alike.
+    shards = max(1, math.ceil(vectors.count() / shard_size))
+    shard = F.pmod(F.hash("vec_id", "embedding", F.spark_partition_id()), F.lit(shards))
+    sharded = _id_and_vector(vectors).withColumn("shard", shard)
+    return stored(map_groups(sharded, ["shard"], plant, schema), "vantage-trees")
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXED, block_size: int = 4096
+    index: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXED, block_size: int = 65_536
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and distance ``score`` of each query's ``k`` nearest, or of all if fewer.
 
     A query never finds its own id, and ties go to the smaller id. Query rows that share an id share one list. With a
-    ``relaxation`` of :data:`EXACT` the result is exact; above it more is pruned, and the k-th distance found is at
-    most that many times the true one. Each task holds one shard and one block of queries, so neither side is broadcast.
+    ``relaxation`` of :data:`EXACT` the result is exact. Above it more is pruned, and the k-th distance found is at
+    most that many times the true one; which neighbours are missed may then depend on which trees share a task.
+
+    The index is read where it lies, once for each block of queries, and never shuffled. A block has about
+    ``block_size`` queries, or fewer if they would exceed 32 MB, and only one is broadcast at a time.
     """
     if relaxation < EXACT or k < 1:
         raise ValueError("Both k and the relaxation must be at least one.")
-    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asking, blocks = _in_parts(stored(queries.select("vec_id", "embedding").distinct(), "queries"), block_size)
-    trees = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-
-    def answer(group: pa.Table) -> Columns:
-        planted = {tree.points.shape[1]: tree for tree in _trees(group.filter(group["ids"].is_valid()))}
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        for ids, points in _by_length(group.filter(group["ids"].is_null())):
-            if points.shape[1] in planted:
-                nearest = planted[points.shape[1]].search(ids, points, k, relaxation)
-                filled = np.isfinite(nearest.distances)
-                found.append((np.repeat(ids, filled.sum(axis=1)), nearest.ids[filled], nearest.distances[filled]))
-        return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found))))
-
-    meetings = trees.unionByName(asking, allowMissingColumns=True)
-    candidates = map_groups(meetings, ["shard", "part"], answer, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return candidates.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+    spark = index.sparkSession
+    folder = scratch_folder(spark, "neighbours")
+    for block in _blocks(queries, block_size):
+        asking = spark.sparkContext.broadcast(list(_by_length(block)))
+        found = map_partitions(index, partial(_search_trees, asking=asking, k=k, relaxation=relaxation), _FOUND)
+        _ranked(found, k).drop("rank").write.parquet(folder, mode="append")
+        asking.destroy()
+    return _ranked(spark.read.schema(_FOUND).parquet(folder), k)
 
 
 def recall(index: DataFrame, queries: DataFrame, k: int = 10, relaxation: float = RELAXED) -> float:
@@ -85,14 +88,38 @@ def recall(index: DataFrame, queries: DataFrame, k: int = 10, relaxation: float
     return hits / wanted if wanted else 1.0
 
 
-def _in_parts(vectors: DataFrame, part_size: int) -> tuple[DataFrame, int]:
-    """The rows with a ``part`` of about ``part_size`` rows each, and the number of parts.
+def _id_and_vector(vectors: DataFrame) -> DataFrame:
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").dropna()
 
-    A row's part follows from its values and its partition, so copies spread too and a repeated task deals alike.
-    """
-    parts = max(1, math.ceil(vectors.count() / part_size))
-    part = F.pmod(F.hash("vec_id", "embedding", F.spark_partition_id()), F.lit(parts))
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").dropna().withColumn("part", part), parts
+
+def _blocks(queries: DataFrame, block_size: int) -> Iterator[pa.Table]:
+    """The different queries, a block at a time. Without copies among them, a hash deals them evenly."""
+    different = stored(_id_and_vector(queries).distinct(), "queries")
+    rows, numbers = different.agg(F.count("*"), F.zeroifnull(F.sum(F.size("embedding")))).first()
+    blocks = math.ceil(max(1, rows / block_size, numbers / _BLOCK_NUMBERS))
+    for block in range(blocks):
+        yield different.filter(F.pmod(F.hash("vec_id", "embedding"), F.lit(blocks)) == block).toArrow()
+
+
+def _search_trees(index: Iterator[pa.RecordBatch], asking: Broadcast, k: int, relaxation: float) -> Iterator[Columns]:
+    """Each query's nearest in all trees of one task. What one tree yields narrows the search of the next."""
+    walks = []
+    for ids, points in asking.value:
+        step = math.ceil(_WALK_NUMBERS / points.shape[1])
+        walks += [Nearest(ids[at : at + step], points[at : at + step], k) for at in range(0, len(ids), step)]
+    for tree in (tree for batch in index for tree in _trees(batch)):
+        for nearest in walks:
+            if nearest.queries.shape[1] == tree.points.shape[1]:
+                tree.search(nearest, relaxation)
+    for nearest in walks:
+        filled = np.isfinite(nearest.distances)
+        query_ids = np.repeat(nearest.query_ids, filled.sum(axis=1))
+        yield {"query_id": query_ids, "vec_id": nearest.ids[filled], "score": nearest.distances[filled]}
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
 def _by_length(vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -107,7 +134,7 @@ def _by_length(vectors: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield vectors["vec_id"].to_numpy()[chosen][usable], points[usable]
 
 
-def _trees(index: pa.Table) -> Iterator[VantageTree]:
+def _trees(index: pa.RecordBatch) -> Iterator[VantageTree]:
     for ids, points, shells, leaf_size in zip(*index.select(["ids", "points", "shells", "leaf_size"]).columns):
         matrix = points.values.to_numpy().astype(float).reshape(len(ids), -1)
         bounds = np.frombuffer(shells.as_py()).reshape(-1, 2, 2)

@@ -51,13 +51,13 @@ class VantageTree:
                 pending.append((low, high))
         return cls(ids[order], points[order], shells, leaf_size)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> Nearest:
-        """The ``k`` nearest points found for each query, other than those with its own id.
+    def search(self, nearest: Nearest, relaxation: float) -> Nearest:
+        """Improve ``nearest``, which may hold finds from other trees, by this one's points, and return it.
 
         By the triangle inequality no point of a half is nearer than the query is to the half's shell. The half is
         skipped if ``relaxation`` times that gap exceeds the k-th distance so far, so a factor of one is exact.
         """
-        nearest = Nearest(query_ids, queries, k)
+        queries = nearest.queries
 
         def gaps(asking: np.ndarray, start: int) -> np.ndarray:
             radii = distances(queries[asking], self.points[start])
@@ -91,21 +91,24 @@ class VantageTree:
 
 
 class Nearest:
-    """Each query's best ``ids`` and ``distances`` so far, nearest first, and how many points it has ``examined``."""
+    """Each query's best ``ids`` and ``distances`` so far, nearest first, and how many points it has ``examined``.
+
+    A query never takes a point with its own id.
+    """
 
     def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
         self.ids = np.full((len(queries), k), _NO_ID)
         self.distances = np.full((len(queries), k), np.inf)
         self.examined = np.zeros(len(queries), int)
-        self._query_ids, self._queries = query_ids, queries
+        self.query_ids, self.queries = query_ids, queries
         self._squares = np.square(queries).sum(axis=1)
 
     def offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
         """Let the queries ``asking`` consider ``points``. A matrix product screens them; the rest are measured."""
         self.examined[asking] += len(ids)
         squares = self._squares[asking, None] + np.square(points).sum(axis=1)
-        at_least = (1 - _ROUNDING) * squares - 2 * (self._queries[asking] @ points.T)
-        hopeful = (at_least <= np.square(self.distances[asking, -1:])) & (self._query_ids[asking, None] != ids)
+        at_least = (1 - _ROUNDING) * squares - 2 * (self.queries[asking] @ points.T)
+        hopeful = (at_least <= np.square(self.distances[asking, -1:])) & (self.query_ids[asking, None] != ids)
         rows, columns = np.nonzero(hopeful)
         if not len(rows):
             return
@@ -114,7 +117,7 @@ class Nearest:
         changed, entries = asking[offered > 0], offered[offered > 0] + k
         owners = np.concatenate([np.repeat(changed, k), asking[rows]])
         all_ids = np.concatenate([self.ids[changed].ravel(), ids[columns]])
-        measured = distances(self._queries[asking[rows]], points[columns])
+        measured = distances(self.queries[asking[rows]], points[columns])
         all_distances = np.concatenate([self.distances[changed].ravel(), measured])
         leading = ranges(np.cumsum(entries) - entries, np.full(len(changed), k))
         best = np.lexsort((all_ids, all_distances, owners))[leading].reshape(-1, k)
