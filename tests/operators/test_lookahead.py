@@ -1,11 +1,12 @@
 """Looking ahead slice by slice agrees with looking along each key's whole timeline."""
 
+import re
 from datetime import timedelta
 from random import Random
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of
 from tillhouse.operators.lookahead import sums_ahead, with_next
 
 REACH = timedelta(minutes=10)
@@ -76,3 +77,35 @@ def test_the_sums_of_a_third_of_all_rows_within_a_second_are_spread_over_the_tas
     burst = summed.withColumn("task", F.spark_partition_id()).filter("key = 0")
     assert sorted(rows_of(burst.select("ahead"))) == [(count,) for count in range(1, 10_001)]
     assert max(size for _, size in rows_of(burst.groupBy("task").agg(F.count_if(F.col("ahead") > 0)))) < 4_000
+
+
+def test_the_rows_of_quiet_keys_are_shuffled_once_and_without_their_copies(strained):
+    rows = strained.range(6_000).selectExpr("id % 3000 AS key", "timestamp_millis(id) AS t", "id % 2 AS n")
+    summed = sums_ahead(rows, "key", "t", REACH, ahead="n").select("key", "ahead")
+    assert_same_rows(summed, [(key, left * (key % 2)) for key in range(3000) for left in (1, 2)])
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=(.*)\)", physical_plan(summed))
+    assert list(map(float, shuffled)) == [6_000]
+
+
+def test_rows_without_a_time_or_an_amount_come_back_once_for_quiet_and_busy_keys(strained):
+    rows = [(key, at(minute), 1) for minute in range(200) for key in ("busy", str(minute))]
+    odd = [(key, time, None, ahead) for key in ("busy", "0") for time, ahead in [(None, 0), (at(-9.5), 1)]]
+    given = frame(strained, [*rows, *(row[:3] for row in odd)], "key string, t timestamp, n bigint")
+    assert_same_rows(sums_ahead(given, "key", "t", REACH, ahead="n"), [*with_sum_ahead(rows), *odd])
+
+
+def test_quiet_steady_and_bursting_keys_are_summed_side_by_side(strained):
+    quiet = [(key, at(minute)) for key in [None, "", *map(str, range(150))] for minute in (-1, 8, 9)]
+    steady = [("steady", at(minute)) for minute in range(400)]
+    bursting = [("bursting", at(9, seconds=second)) for second in range(400)]
+    rows = [(*moment, 1 + place % 3) for place, moment in enumerate([*quiet, *steady, *bursting])]
+    result = sums_ahead(frame(strained, rows, "key string, t timestamp, n bigint"), "key", "t", REACH, ahead="n")
+    assert_same_rows(result, with_sum_ahead(rows))
+
+
+def test_the_sums_of_a_steady_key_with_a_third_of_all_rows_are_spread_over_the_tasks(strained):
+    strained.conf.set("spark.sql.shuffle.partitions", "16")
+    rows = strained.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "timestamp_seconds(id * 9) AS t", "1 AS n")
+    summed = sums_ahead(rows, "key", "t", REACH, ahead="n").withColumn("task", F.spark_partition_id())
+    by_task = rows_of(summed.filter("key = 0").groupBy("task").agg(F.count_if(F.col("ahead") > 0)))
+    assert sum(size for _, size in by_task) == 10_000 and max(size for _, size in by_task) < 2_000

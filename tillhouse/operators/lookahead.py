Shuffle the rows of click_bursts before copying them

Symptom: click_bursts wrote and read 307 MB of shuffle for 23 MB of input.
Evidence: sums_ahead doubled and widened every row before any shuffle; counting those rows per user and minute moved 53 MB and sending them to the windows moved 140 MB.
Fix: Find busy keys from bucket counts of the uncopied rows, send each row of a quiet key once and copy it on arrival. Busy keys still spread by slice and crowded slices by band. The two follow-up streams share this operator.
Effect: at 1 GB of input CPU 655 -> 617 s, shuffle 3.32 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2889 -> 2517 s, shuffle 20.06 -> 9.40 GB, spill 2.70 -> 2.70 GB, read 1.32 -> 1.32 GB, longest task 36 -> 44 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 655 -> 531 s, shuffle 3.16 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import micros, shifted, time_slice
-from tillhouse.operators.running import After, Before, along_time, within_small_groups
+from tillhouse.operators.running import After, Before, along_time, marked_busy, within_small_groups
 from tillhouse.runtime import checkpointed
 
 
@@ -33,17 +33,23 @@ def sums_ahead(rows: DataFrame, key: str, time: str, span: timedelta, **sums: st
     nothing, so a huge amount nearby cannot blur a small sum. A crowded slice is split over many tasks.
     """
     is_copy = F.col("_copy")
-    sliced = (
-        rows.withColumn("_copy", F.explode(F.lit([False, True])))
-        .filter(~is_copy | F.coalesce(*sums.values()).isNotNull())
-        .withColumn("_slice", time_slice(time, span) - is_copy.cast("int"))
-        .withColumn("_offset", F.pmod(F.unix_micros(time), F.lit(micros(span))))
-    )
+    roles = F.when(F.coalesce(*sums.values()).isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    slice_no = time_slice(time, span) - is_copy.cast("int")
+
+    def sliced(part: DataFrame) -> DataFrame:
+        copied = part.withColumn("_copy", F.explode(F.when(is_copy.isNull(), roles).otherwise(F.array(is_copy))))
+        return copied.withColumns({"_slice": slice_no, "_offset": F.pmod(F.unix_micros(time), F.lit(micros(span)))})
+
+    # Only a busy key's rows are copied before the shuffle, so that they spread by slice. The others have a null
+    # ``_copy`` and ``_spread``: they travel once, together with the rest of their key, and are copied on arrival.
+    marked, _ = marked_busy(rows, key)
+    sent = marked.select(*rows.columns, F.explode_outer(F.when(F.col("_busy"), roles)).alias("_copy"))
+    sent = sent.withColumn("_spread", slice_no)
     measures, totals = {}, {}
     for name, column in sums.items():
         rest_of_own, start_of_next = f"_rest_{name}", f"_start_{name}"
         measures[rest_of_own] = After(F.sum, F.when(~is_copy, F.col(column)))
         measures[start_of_next] = Before(F.sum, F.when(is_copy, F.col(column)))
         totals[name] = F.zeroifnull(column) + F.zeroifnull(rest_of_own) + F.zeroifnull(start_of_next)
-    measured = within_small_groups(sliced, [key, "_slice"], ["_offset", "_copy"], **measures)
+    measured = within_small_groups(sent, [key, "_slice", "_spread"], ["_offset", "_copy"], sliced, **measures)
     return measured.filter(~is_copy).withColumns(totals).select(*rows.columns, *sums)

@@ -22,6 +22,10 @@ from tillhouse.runtime import checkpointed
 # Numbers fall into bands on a logarithmic scale, each under one percent wide.
 _BANDS_PER_LOG_UNIT = 128
 _BANDS_PER_TASK = 2
+# So many that a bucket of ordinary keys stays well below the share at which it would count as busy.
+_BUCKETS_PER_TASK = 32
+# Spark sizes tasks by their shuffled bytes, so rows that double after a shuffle are given twice the tasks instead.
+_EXPANSION_ROOM = 2
 
 
 @dataclass(frozen=True)
@@ -82,20 +86,43 @@ def along_time(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **mea
     return _in_equal_bands(rows, keys, order, F.unix_micros(order[0]), measures)
 
 
-def within_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
-    """:func:`running` where most keys have few rows and ``order`` begins with a number.
+def within_small_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **measures: Measure,
+) -> DataFrame:
+    """:func:`running` over ``expand(rows)``, where most keys have few rows and ``order`` begins with a number.
 
     Carries would be as many as the rows, so only the keys measured to be busy are cut into bands, and the others take
     a plain window. Measuring runs a job, so ``rows`` should be cheap to read again.
+
+    ``expand`` may double each row and add columns, further ``keys`` among them. For the plain window the rows are
+    shuffled before that, by the keys that they already have.
     """
-    salting = Salting.measure(rows, *keys)
-    is_busy = salting.is_busy(*keys)
-    parts = [_windowed(rows.filter(~is_busy).withColumns(_values(measures)), keys, [], order, measures)]
-    if salting.salts:
-        parts.append(_in_equal_bands(rows.filter(is_busy), keys, order, F.col(order[0]), measures))
+    given = [key for key in keys if key in rows.columns]
+    marked, any_busy = marked_busy(rows, *given)
+    quiet, busy = (marked.filter(F.col("_busy") == is_busy).drop("_busy") for is_busy in (False, True))
+    gathered = quiet.repartition(_EXPANSION_ROOM * _shuffle_partitions(rows), *given)
+    parts = [_windowed(expand(gathered).withColumns(_values(measures)), keys, [], order, measures)]
+    if any_busy:
+        parts.append(_in_equal_bands(expand(busy), keys, order, F.col(order[0]), measures))
     return union_all(parts)
 
 
+def marked_busy(rows: DataFrame, *keys: str) -> tuple[DataFrame, bool]:
+    """``rows`` with a column ``_busy`` that is true for busy ``keys``, and whether there are any. This runs a job.
+
+    A count per key would shuffle nearly as many rows as there are, so keys are counted in buckets. The few quiet keys
+    that share a bucket with a busy one are marked too.
+    """
+    buckets = _BUCKETS_PER_TASK * _shuffle_partitions(rows)
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+    salting = Salting.measure(bucketed, "_bucket")
+    return bucketed.withColumn("_busy", salting.is_busy("_bucket")).drop("_bucket"), bool(salting.salts)
+
+
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Column) -> DataFrame:
     """The exact distribution of the non-null number ``value`` within each key.
 
@@ -145,6 +172,10 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranges.select(*rows.columns, (F.col("_id") + F.get(F.lit(shifts), "_range")).alias(name))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _values(measures: Mapping[str, Measure]) -> dict[str, Column]:
     return {name: measure.value for name, measure in measures.items()}
 
@@ -162,7 +193,7 @@ def _in_equal_bands(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], place: Column, measures: Mapping[str, Measure]
 ) -> DataFrame:
     """:func:`running` in bands between the quantiles of the number ``place``."""
-    bands = _BANDS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = _BANDS_PER_TASK * _shuffle_partitions(rows)
     placed = rows.withColumn("_place", place.cast("double"))
     bounds = placed.approxQuantile("_place", [band / bands for band in range(1, bands)], 0.25 / bands) or [0.0]
     bucketizer = Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol="_place", outputCol="_period")
